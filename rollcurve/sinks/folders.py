@@ -1,0 +1,19 @@
+"""Looking at folders through the session's Hadoop file systems."""
+
+from pyspark.sql import SparkSession
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
