@@ -3,6 +3,13 @@
 BEGINNING_OF_TIME = "DATE'1900-01-01'"
 UPDATE_LOOKBACK_DAYS = 91
 
+# For each timeframe: the number of a day's period, and the last day of a numbered period. Weeks run
+# from Monday to Sunday, and day 0 of the Unix calendar is a Thursday.
+_PERIODS = {
+    "weekly": ("INT(floor((unix_date({}) + 3) / 7))", "date_from_unix_date(({}) * 7 + 3)"),
+    "monthly": ("((year({0}) - 1970) * 12 + month({0}) - 1)", "last_day(add_months(DATE'1970-01-01', {}))"),
+}
+
 
 def load_cutoff(run_date: str, is_update: str, lookback_days: int = UPDATE_LOOKBACK_DAYS) -> str:
     """The day on or after which a contract must have traded for a run to fetch it."""
@@ -14,11 +21,16 @@ def month_start_before(day: str) -> str:
     return f"trunc(date_sub({day}, 1), 'MM')"
 
 
-def week_end(day: str) -> str:
-    """The Sunday on or after ``day``."""
-    return f"date_add({day}, 6 - weekday({day}))"
+def period_no(timeframe: str, day: str) -> str:
+    """A number for the 'weekly' or 'monthly' period of ``day`` that rises by one with each period."""
+    return _PERIODS[timeframe][0].format(day)
+
 
+def period_end(timeframe: str, number: str) -> str:
+    """The Sunday or month end that closes the period with this ``period_no``."""
+    return _PERIODS[timeframe][1].format(number)
 
-def month_index(day: str) -> str:
-    """A number that rises by one with every calendar month."""
-    return f"(year({day}) * 12 + month({day}))"
+
+def week_end(day: str) -> str:
+    """The Sunday on or after ``day``."""
+    return period_end("weekly", period_no("weekly", day))

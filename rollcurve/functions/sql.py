@@ -22,6 +22,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def computed_once(expression: str) -> str:
+    """Select a costly ``expression`` behind a generator, so that the optimizer cannot copy it into each use."""
+    return f"explode(array({expression}))"
+
+
 def date_literal(day: date) -> str:
     return f"DATE'{day.isoformat()}'"
 

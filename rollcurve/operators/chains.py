@@ -11,19 +11,26 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcurve.functions.codes import contract_code, month_letter_of, year_of
+from rollcurve.functions.codes import contract_code
 from rollcurve.functions.daysets import slice_of
 from rollcurve.functions.sql import UP_TO_HERE, over
+from rollcurve.operators.bars import FILE_KEY, bars_from_lines, lines_of
 from rollcurve.operators.catalog import product_specs
 from rollcurve.schemas import BAR_VALUES
+from rollcurve.session import materialize
+
+# A contract's ``place`` is one integer that sorts in chain order and spells the rest of its code:
+# the digits of the year, two for the position in the cycle, and two for the month letter.
+_PLACE = "contract_year * 10000 + cycle_index * 100 + ascii(month_code)"
+CONTRACT_AT_PLACE = contract_code("symbol", "chr(place % 100)", "place DIV 10000")
 
 
 @dataclass(frozen=True)
 class Chains:
     """The bars of many chains, partitioned by ``keys`` and ``slice_no``.
 
-    ``keys`` are the columns that tell one chain from another. ``bars`` also has ``contract``,
-    its place in the chain as ``chain_pos``, ``trade_date`` and the bar's values.
+    ``keys`` are ``symbol`` and any other columns that tell one chain from another. ``bars`` also
+    has ``contract``, its ``place``, ``trade_date`` and the bar's values.
     """
 
     bars: DataFrame
@@ -35,53 +42,80 @@ class Chains:
         return ("slice_no", *self.keys)
 
 
-def product_chains(
-    bars: DataFrame,
-    products: DataFrame,
-    catalog: DataFrame,
-    cycle: str = "priced_cycle",
-    values: Sequence[str] = BAR_VALUES,
-    by: Sequence[str] = (),
+def chain_entries(specs: DataFrame) -> DataFrame:
+    """Every ``contract`` that a spec's symbol, years and cycle name, with its ``place``."""
+    return (
+        specs.selectExpr("*", "explode(sequence(first_year, last_year)) AS contract_year")
+        .selectExpr("*", "posexplode(split(month_cycle, '')) AS (cycle_index, month_code)")
+        .selectExpr("*", f"{contract_code('symbol', 'month_code', 'contract_year')} AS contract", f"{_PLACE} AS place")
+    )
+
+
+def product_entries(products: DataFrame, catalog: DataFrame, cycle: str = "priced_cycle") -> DataFrame:
+    """The chain entries of every product, along the months in its ``cycle`` column."""
+    return chain_entries(product_specs(products, catalog, cycle))
+
+
+def link_entries(entries: DataFrame, bars: DataFrame) -> DataFrame:
+    """Number each product's entries by ``chain_pos``, and those with bars by ``seq``, with their successors."""
+    traded = bars.selectExpr("contract AS traded").distinct()
+    along = over(["symbol"], "place")
+    return entries.join(traded, F.expr("contract = traded"), "left").selectExpr(
+        "symbol",
+        f"row_number() {along} - 1 AS chain_pos",
+        "contract",
+        "month_code",
+        "contract_year",
+        "traded IS NOT NULL AS has_bars",
+        f"IF(traded IS NULL, NULL, INT(count(traded) {over(['symbol'], 'place', UP_TO_HERE)}) - 1) AS seq",
+        f"IF(traded IS NULL, NULL, lead(traded) IGNORE NULLS {along}) AS next_contract",
+    )
+
+
+def chain_bars(
+    bars: DataFrame, entries: DataFrame, by: Sequence[str] = (), values: Sequence[str] = BAR_VALUES
+) -> Chains:
+    """Put clean bars into the chains whose ``entries`` name their contracts.
+
+    ``by`` lists columns of either side that tell a product's chains apart. Only ``values`` are read
+    and shuffled; a bar's other values come out null.
+    """
+    places = entries.selectExpr("contract", "symbol", "place", *(name for name in by if name in entries.columns))
+    return _slice(bars.drop("symbol").join(materialize(places), "contract"), by, values)
+
+
+def chain_files(
+    files: DataFrame, lines: DataFrame, entries: DataFrame, by: Sequence[str] = (), values: Sequence[str] = BAR_VALUES
 ) -> Chains:
-    """Chain every product's bars along the months in its ``cycle`` column.
+    """``chain_bars`` straight from the lines of the chosen ``files``.
 
-    Only ``values`` are read and shuffled; a bar's other values come out null. ``by`` names columns
-    of ``bars`` that hold versions of the market apart, such as a report date, each with its own chains.
+    Choosing, cleaning and placing are all keyed by file, so together they shuffle the lines once.
     """
-    return chain_bars(bars.join(product_specs(products, catalog, cycle), "symbol"), (*by, "symbol"), values)
-
-
-def chain_bars(bars: DataFrame, keys: Sequence[str], values: Sequence[str] = BAR_VALUES) -> Chains:
-    """Chain bars that carry ``month_cycle``, ``first_year`` and ``last_year``; others drop out."""
-    placed = (
-        bars.selectExpr(
-            "*",
-            f"{year_of('contract')} AS chain_year",
-            f"instr(month_cycle, {month_letter_of('contract')}) AS cycle_pos",
-            f"{slice_of('trade_date')} AS slice_no",
-        )
-        .where("cycle_pos > 0 AND chain_year BETWEEN first_year AND last_year")
-        .where(" AND ".join(f"{key} IS NOT NULL" for key in ("slice_no", *keys)))
+    bars = bars_from_lines(lines_of(lines, files))
+    # The shuffle measures the places, so that adaptive execution broadcasts them only if they are small.
+    places = files.join(entries, "contract").selectExpr(*FILE_KEY, "symbol", "place", *by).repartition(*FILE_KEY)
+    return _slice(bars.drop("symbol").join(places, FILE_KEY), by, values)
+
+
+def _slice(bars: DataFrame, by: Sequence[str], values: Sequence[str]) -> Chains:
+    # Dating the rolls reads one value and stitching reads all. Spark runs this shuffle once for both
+    # only if their plans agree. So the values cross it as one array, which cannot be pruned, and
+    # the null checks that a later join would add to one side are stated here for both.
+    keys = ("symbol", *by)
+    address = (*keys, "place", "trade_date")
+    sliced = (
+        bars.selectExpr(*address, f"{slice_of('trade_date')} AS slice_no", f"array({', '.join(values)}) AS bar")
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*address, "slice_no")))
+        .repartition("slice_no", *keys)
     )
-    # Dating the rolls reads one value and stitching reads all. Spark runs a shuffle once for both
-    # only if their plans agree, so the values cross it as one array that cannot be pruned, and the
-    # null checks that a later join would add to one side are stated above for both.
-    sliced = placed.selectExpr(
-        *keys,
-        "slice_no",
-        "(chain_year - first_year) * length(month_cycle) + cycle_pos - 1 AS chain_pos",
-        "contract",
-        "trade_date",
-        f"array({', '.join(values)}) AS bar",
-    ).repartition("slice_no", *keys)
     carried = {name: f"bar[{index}]" for index, name in enumerate(values)}
     unpacked = (f"{carried.get(name, 'DOUBLE(NULL)')} AS {name}" for name in BAR_VALUES)
-    return Chains(sliced.selectExpr("* EXCEPT (bar)", *unpacked), tuple(keys))
+    return Chains(sliced.selectExpr(*address, "slice_no", f"{CONTRACT_AT_PLACE} AS contract", *unpacked), keys)
 
 
 def with_nearer_contract(chains: Chains, columns: Sequence[str]) -> Chains:
     """Add ``nearer_<column>`` from the closest earlier contract that has a bar on the same day."""
-    same_day = over(("trade_date", *chains.slice_keys), "chain_pos")
+    same_day = over(("trade_date", *chains.slice_keys), "place")
     lags = (f"lag({name}) {same_day} AS nearer_{name}" for name in columns)
     return replace(chains, bars=chains.bars.selectExpr("*", *lags))
 
@@ -91,44 +125,18 @@ def bars_within(
 ) -> DataFrame:
     """Range join: give each bar the ``columns`` of its contract's spans that cover its date.
 
-    ``spans`` has the chain keys and ``chain_pos``; ``start`` and ``end`` are date expressions over
-    it, both inclusive. A span is copied to the slices it touches, and the bars do not move.
+    ``spans`` has the chain keys and ``place``; ``start`` and ``end`` are date expressions over it,
+    both inclusive. A span is copied to the slices it touches, and the bars do not move.
     """
     pieces = spans.where(f"{start} <= {end}").selectExpr(
-        *(f"{key} AS span_{key}" for key in (*chains.keys, "chain_pos")),
+        *(f"{key} AS span_{key}" for key in (*chains.keys, "place")),
         f"explode(sequence({slice_of(start)}, {slice_of(end)})) AS span_slice_no",
         f"{start} AS span_start",
         f"{end} AS span_end",
         *(name for name in columns if name not in chains.keys),
     )
     same_slice = " AND ".join(f"{key} = span_{key}" for key in chains.slice_keys)
-    # As a plain equality the position would become a join key, and the bars would be shuffled by it.
-    covered = "chain_pos - span_chain_pos = 0 AND trade_date BETWEEN span_start AND span_end"
+    # As a plain equality the place would become a join key, and the bars would be shuffled by it.
+    covered = "place - span_place = 0 AND trade_date BETWEEN span_start AND span_end"
     joined = chains.bars.join(pieces.hint("shuffle_hash"), F.expr(f"{same_slice} AND {covered}"), how)
-    return joined.drop(*(f"span_{name}" for name in (*chains.slice_keys, "chain_pos", "start", "end")))
-
-
-def list_chain_entries(specs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Every contract that a product's years and cycle name, whether or not it has bars.
-
-    Those with bars are numbered by ``seq`` and linked by ``next_contract``.
-    """
-    entries = (
-        specs.selectExpr("*", "explode(sequence(first_year, last_year)) AS contract_year")
-        .selectExpr("*", "posexplode(split(month_cycle, '')) AS (cycle_index, month_code)")
-        .selectExpr(
-            "symbol",
-            "(contract_year - first_year) * length(month_cycle) + cycle_index AS chain_pos",
-            f"{contract_code('symbol', 'month_code', 'contract_year')} AS contract",
-            "month_code",
-            "contract_year",
-        )
-    )
-    traded = bars.selectExpr("contract AS traded").distinct()
-    along = over(["symbol"], "chain_pos")
-    return entries.join(traded, F.expr("contract = traded"), "left").selectExpr(
-        "* EXCEPT (traded)",
-        "traded IS NOT NULL AS has_bars",
-        f"IF(traded IS NULL, NULL, INT(count(traded) {over(['symbol'], 'chain_pos', UP_TO_HERE)}) - 1) AS seq",
-        f"IF(traded IS NULL, NULL, lead(traded) IGNORE NULLS {along}) AS next_contract",
-    )
+    return joined.drop(*(f"span_{name}" for name in (*chains.slice_keys, "place", "start", "end")))

@@ -3,13 +3,11 @@
 With decay k = 1 - 2 / (span + 1), the average at row t is sum(k^(t-j) * x[j]) / sum(k^(t-j)) over
 the rows j <= t that have a value. The factor k^t cancels, which leaves two running sums of k^-j,
 but those overflow after some thousands of rows. So the sums restart in blocks, and each block adds
-the scaled total of the one before. A block is so long that anything older weighs less than 1e-40,
-far below what a double resolves.
+the scaled total of the one before. A block is at least as long as the average's memory.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -19,21 +17,13 @@ EMA_SPAN = 20
 _NEGLIGIBLE_WEIGHT = 1e-40
 
 
-@dataclass(frozen=True)
-class _Average:
-    name: str
-    span: int
+def decay_of(span: int) -> float:
+    return (span - 1) / (span + 1)
 
-    @property
-    def decay(self) -> float:
-        return (self.span - 1) / (self.span + 1)
 
-    @property
-    def block_rows(self) -> int:
-        """A power of two, so that the blocks of different spans nest and share one sort."""
-        if self.span == 1:
-            return 1
-        return 2 ** math.ceil(math.log2(math.log(_NEGLIGIBLE_WEIGHT, self.decay)))
+def memory_of(span: int) -> int:
+    """The number of rows after which a value's weight is far below what a double resolves."""
+    return 1 if span == 1 else math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay_of(span)))
 
 
 def with_ema(
@@ -52,8 +42,10 @@ def with_ema(
     spans = spans or {"ema": EMA_SPAN}
     if min(spans.values()) < 1:
         raise ValueError(f"spans must be at least 1, not {dict(spans)}")
-    averages = sorted((_Average(*entry) for entry in spans.items()), key=lambda average: -average.span)
-    blocks = [f"_{average.name}_block" for average in averages]
+    # Powers of two, longest first: the blocks of all spans then nest and share one sort.
+    lengths = {name: 2 ** memory_of(spans[name]).bit_length() for name in sorted(spans, key=spans.get, reverse=True)}
+    lengths.update({name: 1 for name in spans if spans[name] == 1})
+    blocks = [f"_{name}_block" for name in lengths]
     block_order = ", ".join([*blocks, "_row"])
 
     so_far = over(keys, order, UP_TO_HERE)
@@ -63,27 +55,23 @@ def with_ema(
         f"count({value}) {so_far} AS _seen",
         f"min({value}) {so_far} AS _least",
         f"max({value}) {so_far} AS _greatest",
-    ).selectExpr("*", *(f"_row DIV {average.block_rows} AS {block}" for average, block in zip(averages, blocks)))
+    ).selectExpr("*", *(f"_row DIV {length} AS _{name}_block" for name, length in lengths.items()))
 
-    sums, ratios, results = [], [], {}
-    for depth, average in enumerate(averages, start=1):
-        name, rows = average.name, average.block_rows
+    sums, means = [], []
+    for depth, (name, length) in enumerate(lengths.items(), start=1):
+        decay = decay_of(spans[name])
         in_block = over([*keys, *blocks[:depth]], ", ".join([*blocks[depth:], "_row"]), UP_TO_HERE)
-        weight = f"pow({average.decay}D, -(_row % {rows}))"
-        sums += [
-            f"sum(coalesce({value}, 0D) * {weight}) {in_block} AS _{name}_sum",
-            f"sum(IF({value} IS NULL, 0D, 1D) * {weight}) {in_block} AS _{name}_weight",
-        ]
-        total, total_weight = (
-            f"""({running} + {average.decay**rows}D * coalesce(
-                last(IF(_row % {rows} = {rows - 1}, {running}, NULL), true) {over(keys, block_order, BEFORE_HERE)}, 0D))"""
-            for running in (f"_{name}_sum", f"_{name}_weight")
-        )
-        # Holding the ratio within the values seen keeps the average of a flat series exact.
-        ratio = f"least(greatest(try_divide({total}, {total_weight}), _least), _greatest)"
-        needed = average.span if min_values is None else min_values
-        ratios.append(f"IF({value} IS NOT NULL AND _seen >= {needed:d}, {ratio}, NULL) AS _{name}_ratio")
-        results[name] = f"last(_{name}_ratio, true) {over(keys, block_order, UP_TO_HERE)} AS {name}"
+        terms = {f"_{name}_sum": f"coalesce({value}, 0D)", f"_{name}_weight": f"IF({value} IS NULL, 0D, 1D)"}
+        totals = []
+        for running, term in terms.items():
+            sums.append(f"sum({term} * pow({decay}D, -(_row % {length}))) {in_block} AS {running}")
+            at_block_end = f"IF(_row % {length} = {length - 1}, {running}, NULL)"
+            previous_block = f"last({at_block_end}, true) {over(keys, block_order, BEFORE_HERE)}"
+            totals.append(f"{running} + {decay**length}D * coalesce({previous_block}, 0D)")
+        # Holding the mean within the values seen keeps the average of a flat series exact.
+        mean = f"least(greatest(try_divide({', '.join(totals)}), _least), _greatest)"
+        needed = spans[name] if min_values is None else min_values
+        means.append(f"IF({value} IS NOT NULL AND _seen >= {needed:d}, {mean}, NULL) AS _{name}_mean")
 
-    averaged = numbered.selectExpr("*", *sums).selectExpr("*", *ratios)
-    return averaged.selectExpr(*series.columns, *(results[name] for name in spans))
+    carried = (f"last(_{name}_mean, true) {over(keys, block_order, UP_TO_HERE)} AS {name}" for name in spans)
+    return numbered.selectExpr("*", *sums).selectExpr("*", *means).selectExpr(*series.columns, *carried)

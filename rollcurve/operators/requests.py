@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from rollcurve.functions.codes import is_valid_cycle, year_of
+from rollcurve.functions.codes import is_valid_cycle
 from rollcurve.functions.sql import named
-from rollcurve.operators.chains import chain_bars
+from rollcurve.operators.chains import chain_bars, chain_entries
 from rollcurve.operators.rolls import EXPIRATION, ROLL_RULES
 from rollcurve.operators.series import shift_prices, stitch_with_offsets
 from rollcurve.schemas import BAR_VALUES
@@ -33,18 +33,12 @@ def _sound_requests(requests: DataFrame) -> DataFrame:
 def requested_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per request and date. An unknown rule means 'expiration'.
 
-    Requests with equal arguments share one build. Bars meet the builds by symbol and contract
-    year, so a popular product's history is not copied for requests that want a part of it.
+    Requests with equal arguments share one build, and a build gets only the contracts it names.
     """
     sound = _sound_requests(requests)
     builds = sound.groupBy(*_ARGUMENTS).agg(*named(build_id="min(request_id)"))
-    years = builds.selectExpr("*", "explode(sequence(first_year, last_year)) AS contract_year")
-    # Spark sizes the years by the requests before they are exploded, which is no ground for a broadcast.
-    wanted = bars.selectExpr("*", f"{year_of('contract')} AS contract_year").join(
-        years.hint("merge"), ["symbol", "contract_year"]
-    )
-    series = stitch_with_offsets(chain_bars(wanted, ["build_id", "roll_rule"]))
-    callers = sound.join(builds, _ARGUMENTS).select("build_id", "request_id", "is_backadjusted")
+    series = stitch_with_offsets(chain_bars(bars, chain_entries(builds), by=["build_id", "roll_rule"]))
+    callers = sound.join(builds, _ARGUMENTS).selectExpr("build_id", "request_id", "is_backadjusted")
     served = shift_prices(series.join(callers, "build_id"), when="is_backadjusted")
     return served.selectExpr("request_id", "trade_date", "roll_rule AS rule_used", "contract", *BAR_VALUES)
 

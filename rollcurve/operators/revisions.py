@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from rollcurve.functions.prices import PRICE_TOLERANCE
 from rollcurve.functions.sql import BEFORE_HERE, UP_TO_HERE, date_literal, named, over
 from rollcurve.operators.bars import FETCH_ORDER, FILE_KEY, bars_from_lines, lines_of, newest_files
-from rollcurve.operators.chains import product_chains
+from rollcurve.operators.chains import chain_bars
 from rollcurve.operators.numbering import number_rows
 from rollcurve.operators.series import continuous_series
 from rollcurve.schemas import BAR_COLUMNS, BAR_VALUES
@@ -22,15 +22,11 @@ FILES_PER_BLOCK = 10_000
 _BAR_IN_BLOCK = ["trade_date", "contract", "block"]
 
 
-def bars_as_known(deliveries: DataFrame, lines: DataFrame, report_dates: Sequence[date]) -> DataFrame:
-    """For each ``report_date``, the bars of the newest files that had landed by the end of that day.
-
-    A file that was current on several of the dates is cleaned once.
-    """
+def files_as_known(deliveries: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+    """For each ``report_date``, each contract's newest file among those that had landed by the end of that day."""
     days = f"array({', '.join(map(date_literal, report_dates))})"
-    landed = deliveries.selectExpr("*", f"explode(filter({days}, day -> day >= DATE(landed_at))) AS report_date")
-    current = newest_files(landed, by=["report_date"]).selectExpr(*FILE_KEY, "report_date")
-    return bars_from_lines(lines_of(lines, current)).join(current, FILE_KEY)
+    landed = deliveries.selectExpr("*", f"explode({days}) AS report_date").where("DATE(landed_at) <= report_date")
+    return newest_files(landed, by=["report_date"])
 
 
 def delivery_changes(deliveries: DataFrame, lines: DataFrame, files_per_block: int = FILES_PER_BLOCK) -> DataFrame:
@@ -131,20 +127,17 @@ def _across_blocks(changes: DataFrame, split_contracts: DataFrame) -> DataFrame:
     )
 
 
-def series_restatements(
-    bars: DataFrame, replaced: DataFrame, new_bars: DataFrame, products: DataFrame, catalog: DataFrame
-) -> DataFrame:
+def series_restatements(bars: DataFrame, replaced: DataFrame, new_bars: DataFrame, entries: DataFrame) -> DataFrame:
     """The days of the back-adjusted series that change when ``new_bars`` replace the ``replaced`` contracts.
 
     Only the products of those contracts are built, the old and the new series in one plan.
     """
-    stored = (
-        bars.join(replaced.select("symbol"), "symbol", "left_semi")
-        .join(replaced.selectExpr("contract", "true AS is_replaced"), "contract", "left")
-        .selectExpr(*BAR_COLUMNS, "explode(IF(is_replaced, array(false), array(false, true))) AS is_new")
+    stored = bars.join(replaced.selectExpr("contract", "true AS is_replaced"), "contract", "left").selectExpr(
+        *BAR_COLUMNS, "explode(IF(is_replaced, array(false), array(false, true))) AS is_new"
     )
     both = stored.unionByName(new_bars.selectExpr(*BAR_COLUMNS, "true AS is_new"))
-    chains = product_chains(both, products, catalog, values=["close_price", "open_interest"], by=["is_new"])
+    touched = entries.join(replaced.select("symbol"), "symbol", "left_semi")
+    chains = chain_bars(both, touched, ["is_new"], ["close_price", "open_interest"])
     day = "struct(contract, close_price, raw_close, price_offset)"
     paired = (
         continuous_series(chains, is_backadjusted=True)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from rollcurve.functions.dates import BEGINNING_OF_TIME, month_start_before
 from rollcurve.functions.daysets import bit_of, day_count, days_from, first_day
 from rollcurve.functions.sql import named, over
-from rollcurve.operators.chains import Chains, bars_within, with_nearer_contract
+from rollcurve.operators.chains import CONTRACT_AT_PLACE, Chains, bars_within, with_nearer_contract
 
 EXPIRATION = "expiration"
 OPEN_INTEREST = "open_interest"
@@ -31,8 +31,8 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
 
     Chains that have ``roll_rule`` among their keys follow their own rule, one of ``rules``.
 
-    - ``contract``, ``seq``, ``chain_pos``: its place among the contracts with bars, and among all.
-    - ``previous_contract``, ``previous_pos``, ``next_contract``: its neighbours with bars.
+    - ``contract``, ``place``, ``seq``: which it is, and its number among those with bars.
+    - ``previous_contract``, ``previous_place``, ``next_contract``: its neighbours with bars.
     - ``first_date``, ``last_date``, ``previous_last_date``: its bars, and its predecessor's end.
     - ``roll_date``, ``previous_roll_date``, ``by_crossover``: the roll into it; null for seq 0.
     - ``is_kept``, ``stop_date``: a schedule ends before the first two rolls that share a date.
@@ -50,7 +50,7 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
         summary = summary.selectExpr("*", f"explode(array({', '.join(map(repr, rules))})) AS roll_rule")
 
     crossover = first_day(
-        days_from("filter(links[i].days, d -> d.overtaken_pos = links[i - 1].chain_pos)", "date_add(dates[i - 1], 1)")
+        days_from("filter(links[i].days, d -> d.overtaken = links[i - 1].place)", "date_add(dates[i - 1], 1)")
     )
     roll_date = f"""
         CASE roll_rule WHEN '{OPEN_INTEREST}' THEN coalesce({crossover}, links[i - 1].last_date)
@@ -69,8 +69,8 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
         *series_keys(chains),
         f"""inline(transform(links, (link, i) -> named_struct(
             'seq', i,
-            'chain_pos', link.chain_pos,
-            'previous_pos', get(links, i - 1).chain_pos,
+            'place', link.place,
+            'previous_place', get(links, i - 1).place,
             'contract', link.contract,
             'previous_contract', get(links, i - 1).contract,
             'next_contract', get(links, i + 1).contract,
@@ -100,22 +100,23 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
 def _summarize(chains: Chains, compare_interest: bool) -> DataFrame:
     """One row per chain with its ordered ``links``: each contract's last date and day set.
 
-    An entry of the day set also names the ``overtaken_pos``: the nearer contract, if any, that had
+    An entry of the day set also names the ``overtaken``: the nearer contract, if any, that had
     less open interest on those days.
     """
     bars, overtaken = chains.bars, "INT(NULL)"
     if compare_interest:
-        bars = with_nearer_contract(chains, ["chain_pos", "open_interest"]).bars
-        overtaken = "IF(open_interest > nearer_open_interest, nearer_chain_pos, NULL)"
+        bars = with_nearer_contract(chains, ["place", "open_interest"]).bars
+        overtaken = "IF(open_interest > nearer_open_interest, nearer_place, NULL)"
     return (
-        bars.selectExpr("*", f"{overtaken} AS overtaken_pos")
-        .groupBy(*chains.slice_keys, "chain_pos", "contract", "overtaken_pos")
+        bars.selectExpr("*", f"{overtaken} AS overtaken")
+        .groupBy(*chains.slice_keys, "place", "overtaken")
         .agg(*named(bits=f"bit_or({bit_of('trade_date')})", last_date="max(trade_date)"))
         .repartition(*chains.keys)
-        .groupBy(*chains.keys, "chain_pos", "contract")
-        .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken_pos))"))
+        .groupBy(*chains.keys, "place")
+        .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken))"))
+        .selectExpr("*", f"{CONTRACT_AT_PLACE} AS contract")
         .groupBy(*chains.keys)
-        .agg(*named(links="sort_array(collect_list(struct(chain_pos, contract, last_date, days)))"))
+        .agg(*named(links="sort_array(collect_list(struct(place, contract, last_date, days)))"))
     )
 
 
@@ -146,7 +147,7 @@ def neighbour_days(
 
     The incoming contract's values keep their names, and the outgoing one's start with ``nearer_``.
     """
-    aligned = with_nearer_contract(chains, ["chain_pos", "close_price", "volume", "open_interest"])
-    days = bars_within(aligned, rolls, start, end, ["seq", "from_contract", "previous_pos", *columns])
+    aligned = with_nearer_contract(chains, ["place", "close_price", "volume", "open_interest"])
+    days = bars_within(aligned, rolls, start, end, ["seq", "from_contract", "previous_place", *columns])
     # On a day that the outgoing contract misses, the nearer one lies further back in the chain.
-    return days.where("nearer_chain_pos >= previous_pos")
+    return days.where("nearer_place >= previous_place")

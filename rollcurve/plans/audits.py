@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcurve.jobs.inbox import inbox_bars, qualifying_files
 from rollcurve.operators import revisions
 from rollcurve.operators.catalog import followed_contracts
+from rollcurve.operators.chains import product_entries
 from rollcurve.operators.series import continuous_series
 from rollcurve.plans.common import CLOSES_ONLY, INTEREST_ONLY, bars_in, chains_in, scratch_warehouse
 from rollcurve.schemas import BAR_VALUES
@@ -62,6 +63,5 @@ def series_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The back-adjusted prices that merging the inbox would add, withdraw or rewrite."""
     tables = MarketTables(spark, sf_dir)
     replaced = materialize(qualifying_files(tables.inbox, tables))
-    return revisions.series_restatements(
-        bars_in(spark, sf_dir), replaced, inbox_bars(tables.inbox, replaced), tables.products, tables.catalog
-    )
+    entries = product_entries(tables.products, tables.catalog)
+    return revisions.series_restatements(bars_in(spark, sf_dir), replaced, inbox_bars(tables.inbox, replaced), entries)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcurve.operators import catalog, manifest
-from rollcurve.operators.chains import list_chain_entries
+from rollcurve.operators.chains import link_entries, product_entries
 from rollcurve.plans.common import bars_in
 from rollcurve.sources.tables import MarketTables
 from rollcurve.sources.vendor_files import file_ledger, parse_files
@@ -60,4 +60,4 @@ def product_spec(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contract_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's contracts in chain order, with successors, showing which have no bars."""
     tables = MarketTables(spark, sf_dir)
-    return list_chain_entries(catalog.product_specs(tables.products, tables.catalog), bars_in(spark, sf_dir))
+    return link_entries(product_entries(tables.products, tables.catalog), bars_in(spark, sf_dir))

@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.operators.bars import current_bars
-from rollcurve.operators.chains import Chains, product_chains
+from rollcurve.operators.bars import current_bars, newest_files
+from rollcurve.operators.chains import Chains, chain_files, product_entries
 from rollcurve.operators.ema import with_ema
 from rollcurve.operators.series import continuous_series
 from rollcurve.schemas import BAR_VALUES
@@ -32,9 +32,12 @@ def bars_in(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_bars(tables.deliveries, tables.lines)
 
 
-def chains_in(spark: SparkSession, sf_dir: str, values: Sequence[str] = BAR_VALUES, cycle: str = "priced_cycle") -> Chains:
+def chains_in(
+    spark: SparkSession, sf_dir: str, values: Sequence[str] = BAR_VALUES, cycle: str = "priced_cycle"
+) -> Chains:
     tables = MarketTables(spark, sf_dir)
-    return product_chains(bars_in(spark, sf_dir), tables.products, tables.catalog, cycle, values)
+    entries = product_entries(tables.products, tables.catalog, cycle)
+    return chain_files(newest_files(tables.deliveries), tables.lines, entries, values=values)
 
 
 def closes_in(spark: SparkSession, sf_dir: str, is_backadjusted: bool) -> DataFrame:

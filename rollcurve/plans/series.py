@@ -59,19 +59,14 @@ def highest_interest_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curves.highest_interest_series(chains_in(spark, sf_dir, CLOSES_ONLY))
 
 
-def _period_bars(spark: SparkSession, sf_dir: str, timeframe: str) -> DataFrame:
-    periods = resample(continuous_series(spark, sf_dir), ["symbol"], [timeframe])
-    return periods.selectExpr("symbol", "bar_date AS period_end", *BAR_VALUES, "day_count")
-
-
 def weekly_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's continuous series as weekly bars, with a row for every empty week in between."""
-    return _period_bars(spark, sf_dir, "weekly")
+    return resample(continuous_series(spark, sf_dir), ["symbol"], "weekly")
 
 
 def monthly_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's continuous series as monthly bars, with a row for every empty month in between."""
-    return _period_bars(spark, sf_dir, "monthly")
+    return resample(continuous_series(spark, sf_dir), ["symbol"], "monthly")
 
 
 def daily_ema(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_roll_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_latest_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The board of every contract's newest quoted close, kept from the stream of parsed lines."""
     tables, warehouse = MarketTables(spark, sf_dir), scratch_warehouse(spark)
-    boards.keep_quote_board(tables.stream("contract_bars"), tables.deliveries, warehouse)
+    boards.keep_quote_board(tables.stream("contract_bars"), tables, warehouse)
     return warehouse.quote_board.read()
 
 

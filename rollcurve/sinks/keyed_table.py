@@ -87,8 +87,8 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the current rows as one full folder, after which a read needs no join."""
-        rows = self.read()
-        self.replace_all(self.read_keys(), lambda _: rows)
+        if len(self._live_folders()) > 1:
+            self.replace_all(self.read_keys(), lambda _: self.read())
 
     def _write(self, kind: str, keys: DataFrame, rows_of: RowsOfKeys) -> None:
         folder = self._new_folder(kind)

@@ -58,6 +58,10 @@ class Warehouse:
         """Append a stream's batch exactly once: a replay replaces its own partition, if it has rows."""
         self.replace_partitions(table, "batch_id", rows.selectExpr("*", f"{batch_id:d}L AS batch_id"))
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        """The tables below, whose rows are replaced a key at a time."""
+        return [getattr(self, name) for name, member in vars(Warehouse).items() if isinstance(member, property)]
+
     def _keyed(self, table: str, key_schema: str, row_schema: str, *layout: str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(table), key_schema, row_schema, layout)
 
@@ -105,7 +109,7 @@ class Warehouse:
             "contract STRING, symbol STRING, trade_date DATE, close_price DOUBLE, volume DOUBLE, "
             "open_interest DOUBLE, file_id BIGINT, fetched_at TIMESTAMP_NTZ"
         )
-        return self._keyed("quote_board", "contract STRING", rows, "contract")
+        return self._keyed("quote_board", f"{rows}, line_no INT", rows, "contract")
 
     @property
     def delivery_windows(self) -> KeyedTable:

@@ -1,12 +1,13 @@
-"""Stateful aggregations whose changed rows are written to a live table."""
+"""Live boards: each contract's newest quote, and the loader's activity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcurve.functions.codes import symbol_of
 from rollcurve.functions.sql import named
-from rollcurve.operators.bars import BAR_FROM_LINE
+from rollcurve.operators.bars import BAR_FROM_LINE, FETCH_ORDER, FILE_KEY
 from rollcurve.sinks.warehouse import Warehouse
+from rollcurve.sources.tables import MarketTables
 from rollcurve.streaming.runner import run_stream
 
 # The vendor allows this many calls per window.
@@ -15,20 +16,28 @@ CALL_LIMIT = 2000
 LATE_AFTER_SECONDS = 3600
 
 _QUOTED = ("close_price", "volume", "open_interest")
+_QUOTE_ORDER = ("trade_date", *FETCH_ORDER, "line_no")
+# One number for the order of a file's lines, which keeps their aggregation on a hash map.
+_DAY_THEN_LINE = "shiftleft(BIGINT(unix_date(trade_date)), 32) + line_no"
 
 
 def latest_quotes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each contract's newest line with a close, from any of its files. The state is one line per contract."""
-    quotes = (
-        lines.selectExpr("contract", "trade_date", "file_id", "line_no", *(f"{BAR_FROM_LINE[v]} AS {v}" for v in _QUOTED))
+    """Each contract's newest line with a close, from any of its files.
+
+    Every file shrinks to its own newest line before the join that looks up when it was fetched.
+    """
+    quoted = ", ".join(_QUOTED)
+    per_file = (
+        lines.selectExpr(*FILE_KEY, "trade_date", "line_no", *(f"{BAR_FROM_LINE[name]} AS {name}" for name in _QUOTED))
         .where("trade_date IS NOT NULL AND close_price IS NOT NULL")
-        .join(deliveries.select("file_id", "fetched_at").distinct(), "file_id")
+        .groupBy(*FILE_KEY)
+        .agg(*named(**{name: f"max_by({name}, {_DAY_THEN_LINE})" for name in ("trade_date", "line_no", *_QUOTED)}))
     )
-    newest = f"max(struct(trade_date, fetched_at, file_id, line_no, {', '.join(_QUOTED)}))"
     return (
-        quotes.groupBy("contract")
-        .agg(*named(newest=newest))
-        .selectExpr("contract", f"{symbol_of('contract')} AS symbol", "newest.* EXCEPT (line_no)")
+        per_file.join(deliveries.select("file_id", "fetched_at").distinct(), "file_id")
+        .groupBy("contract")
+        .agg(*named(newest=f"max(struct({', '.join(_QUOTE_ORDER)}, {quoted}))"))
+        .selectExpr("contract", f"{symbol_of('contract')} AS symbol", "newest.*")
     )
 
 
@@ -51,15 +60,16 @@ def delivery_windows(notices: DataFrame) -> DataFrame:
     )
 
 
-def keep_quote_board(lines: DataFrame, deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
-    """Keep the warehouse's quote board current from a stream of lines."""
-    run_stream(
-        latest_quotes(lines, deliveries),
-        warehouse.checkpoint_of("latest_quotes"),
-        lambda changed, _: warehouse.quote_board.upsert(changed),
-        every,
-        output_mode="update",
-    )
+def keep_quote_board(lines: DataFrame, tables: MarketTables, warehouse: Warehouse, every: str | None = None) -> None:
+    """Keep the quote board current from a stream of lines.
+
+    The board itself is the state. Each batch reads the notices afresh, so it knows the newest files.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        warehouse.quote_board.replace_newer(latest_quotes(batch, tables.deliveries), _QUOTE_ORDER, lambda newer: newer)
+
+    run_stream(lines, warehouse.checkpoint_of("latest_quotes"), apply, every)
 
 
 def monitor_deliveries(notices: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:

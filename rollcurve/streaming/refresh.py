@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rollcurve.functions.codes import symbol_of
 from rollcurve.jobs.inbox import qualifying_files, seed_bar_store, store_deliveries, store_inbox_files
-from rollcurve.operators.chains import product_chains
+from rollcurve.operators.chains import chain_bars, product_entries
 from rollcurve.operators.reports import market_panels, with_market_title
 from rollcurve.operators.rolls import OPEN_INTEREST, kept_rolls, roll_calendar
 from rollcurve.session import materialize
@@ -33,7 +33,8 @@ def refresh_report(files: DataFrame, tables: MarketTables, warehouse: Warehouse,
     """Merge a stream of inbox files into the bar store, and rebuild the pages of the touched products."""
 
     def pages(bars: DataFrame) -> DataFrame:
-        return with_market_title(market_panels(product_chains(bars, tables.products, tables.catalog)), tables.products)
+        chains = chain_bars(bars, product_entries(tables.products, tables.catalog))
+        return with_market_title(market_panels(chains), tables.products)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch("report_refresh_quarantine", batch_id, bad_lines(parse_files(batch)))
@@ -57,7 +58,7 @@ def watch_rolls(notices: DataFrame, tables: MarketTables, warehouse: Warehouse,
 
         def reschedule(symbols: DataFrame) -> DataFrame:
             bars = warehouse.bar_store.read_groups(symbols)
-            chains = product_chains(bars, tables.products, tables.catalog, values=["open_interest"])
+            chains = chain_bars(bars, product_entries(tables.products, tables.catalog), values=["open_interest"])
             old = warehouse.live_rolls.read().join(symbols, "symbol", "left_semi")
             new = materialize(kept_rolls(roll_calendar(chains, [OPEN_INTEREST])).selectExpr(*old.columns))
             # Alerts go out before the schedule changes. A replay then finds the same ones, or none.

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from rollcurve.functions.sql import ALL_ROWS, named, over
 from rollcurve.operators.chains import Chains, bars_within
-from rollcurve.operators.rolls import EXPIRATION, OPEN_INTEREST, all_rolls, held_contracts, neighbour_days, roll_calendar
+from rollcurve.operators.rolls import OPEN_INTEREST, all_rolls, held_contracts, neighbour_days, roll_calendar
 
 
 def adjacent_pairs(chains: Chains) -> DataFrame:
     """Each contract with the next one on their common days: calendar spread and open-interest crossover."""
     # Only the chain's order is needed, which is the same under every rule.
-    days = neighbour_days(chains, all_rolls(roll_calendar(chains, [EXPIRATION])))
+    days = neighbour_days(chains, all_rolls(roll_calendar(chains, [OPEN_INTEREST])))
     return days.selectExpr(
         *chains.keys,
         "seq",
@@ -27,14 +27,14 @@ def adjacent_pairs(chains: Chains) -> DataFrame:
 def forward_curve(chains: Chains) -> DataFrame:
     """Each day's closes in chain order, with their spreads to the nearest and the next contract."""
     day = ("trade_date", *chains.slice_keys)
-    along = over(day, "chain_pos")
+    along = over(day, "place")
     return chains.bars.where("close_price IS NOT NULL").selectExpr(
         *chains.keys,
         "trade_date",
         f"row_number() {along} AS tenor",
         "contract",
         "close_price",
-        f"INT(count(*) {over(day, 'chain_pos', ALL_ROWS)}) AS curve_length",
+        f"INT(count(*) {over(day, 'place', ALL_ROWS)}) AS curve_length",
         f"close_price - first(close_price) {along} AS front_spread",
         f"lead(close_price) {along} - close_price AS next_spread",
     )
@@ -43,10 +43,10 @@ def forward_curve(chains: Chains) -> DataFrame:
 def highest_interest_series(chains: Chains) -> DataFrame:
     """Each day's contract with the most open interest, beside the one that the rolled series shows."""
     bars = bars_within(chains, held_contracts(chains, [OPEN_INTEREST]), "in_date", "last_date", ["seq"], "left")
-    # In a struct null ranks below every number, and the negated position sends ties to the nearer contract.
+    # In a struct null ranks below every number, and the negated place sends ties to the nearer contract.
     days = bars.groupBy("trade_date", *chains.slice_keys).agg(
         *named(
-            top="max(struct(open_interest, -chain_pos, contract, close_price))",
+            top="max(struct(open_interest, -place, contract, close_price))",
             rolled_contract="max_by(contract, seq)",
         )
     )

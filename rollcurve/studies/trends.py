@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from rollcurve.functions.prices import side_of
 from rollcurve.functions.sql import named, over
 from rollcurve.operators.catalog import with_exchange
-from rollcurve.operators.resample import TIMEFRAMES
+from rollcurve.operators.panels import TIMEFRAMES
 
 _SIDE = side_of("close_price", "ema")
 
