@@ -2,17 +2,19 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from rollcurve.jobs import daily, inbox, load, publish, reports, requests
-from rollcurve.operators.bars import newest_files
+from rollcurve.operators.bars import bars_from_lines, newest_files
 from rollcurve.operators.chains import Chains, chain_bars, product_entries
 from rollcurve.operators.rolls import OPEN_INTEREST, ROLL_RULES
 from rollcurve.operators.series import continuous_series
 from rollcurve.plans.registry import named_queries
-from rollcurve.session import build_session
-from rollcurve.sinks.contract_tree import write_contract_tree
+from rollcurve.session import build_session, scratch_scope
+from rollcurve.sinks.contract_tree import read_contract_tree, write_contract_tree
 from rollcurve.sinks.warehouse import Warehouse
 from rollcurve.sources.tables import MarketTables
 from rollcurve.sources.vendor_files import read_file_folder
@@ -21,15 +23,22 @@ from rollcurve.streaming import boards, ingest, refresh
 Options = argparse.Namespace
 
 
-def _stored_chains(tables: MarketTables, warehouse: Warehouse, cycle: str = "priced_cycle") -> Chains:
+def _bars(tables: MarketTables, warehouse: Warehouse, options: Options) -> DataFrame:
+    if options.from_tree:
+        return read_contract_tree(tables.spark, options.from_tree)
+    if options.from_line_store:
+        return bars_from_lines(warehouse.line_store.read())
     inbox.seed_bar_store(tables, warehouse)
-    return chain_bars(warehouse.bar_store.read(), product_entries(tables.products, tables.catalog, cycle))
+    return warehouse.bar_store.read()
+
+
+def _chains(tables: MarketTables, warehouse: Warehouse, options: Options, cycle: str = "priced_cycle") -> Chains:
+    return chain_bars(_bars(tables, warehouse, options), product_entries(tables.products, tables.catalog, cycle))
 
 
 def _publish(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
-    """Publish the product list and the catalog from CSV files."""
-    publish.load_products_csv(options.products, warehouse)
-    publish.load_catalog_csv(options.catalog, warehouse)
+    """Publish the product list and the catalog."""
+    publish.publish_dimensions(tables, warehouse)
 
 
 def _load(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
@@ -51,24 +60,23 @@ def _export(tables: MarketTables, warehouse: Warehouse, options: Options) -> Non
 
 def _series(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Write every product's continuous series."""
-    series = continuous_series(_stored_chains(tables, warehouse, options.cycle), options.rule, options.backadjusted)
-    warehouse.replace_table("series", series)
+    chains = _chains(tables, warehouse, options, options.cycle)
+    warehouse.replace_table("series", continuous_series(chains, options.rule, options.backadjusted))
 
 
 def _requests(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Answer the users' requests for series."""
-    inbox.seed_bar_store(tables, warehouse)
-    requests.serve_requests(tables.requests, warehouse.bar_store.read(), warehouse)
+    requests.serve_requests(tables.requests, _bars(tables, warehouse, options), warehouse)
 
 
 def _report(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
-    """Write a date's market report from the bar store."""
-    reports.write_market_report(_stored_chains(tables, warehouse), tables, warehouse, options.date)
+    """Write a date's market report."""
+    reports.write_market_report(_chains(tables, warehouse, options), tables, warehouse, options.date)
 
 
 def _variants(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Write every product's comparison of the roll rules."""
-    reports.write_variant_reports(_stored_chains(tables, warehouse), tables.products, warehouse)
+    reports.write_variant_reports(_chains(tables, warehouse, options), tables.products, warehouse)
 
 
 def _daily(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
@@ -84,7 +92,7 @@ def _backfill(tables: MarketTables, warehouse: Warehouse, options: Options) -> N
 def _stream(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Run a stream until its input is used up, or for good with --every."""
 
-    def source(name: str):
+    def source(name: str) -> DataFrame:
         return tables.stream(name, options.files_per_batch)
 
     match options.name:
@@ -114,34 +122,40 @@ def _query(tables: MarketTables, warehouse: Warehouse, options: Options) -> None
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rollcurve")
-    parser.add_argument("--tables", default=".", help="folder or object-store address of the input tables")
-    parser.add_argument("--warehouse", required=True, help="folder or object-store address for the output tables")
+    parser = argparse.ArgumentParser(prog="rollcurve", epilog="Any path may be an object-store address.")
+    parser.add_argument("--tables", default=".", help="folder of the input tables")
+    parser.add_argument("--products-csv", help="read the product list from this CSV file instead")
+    parser.add_argument("--catalog-csv", help="read the catalog from this CSV file instead")
+    parser.add_argument("--warehouse", required=True, help="folder for the output tables")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(job, dated: bool = False) -> argparse.ArgumentParser:
-        sub = commands.add_parser(job.__name__.lstrip("_"), help=inspect.getdoc(job), description=inspect.getdoc(job))
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("date", type=date.fromisoformat, help="YYYY-MM-DD")
+    on_bars = argparse.ArgumentParser(add_help=False)
+    source = on_bars.add_mutually_exclusive_group()
+    source.add_argument("--from-tree", metavar="ROOT", help="read a tree of contract files, not the bar store")
+    source.add_argument("--from-line-store", action="store_true", help="read what 'load' stored, not the bar store")
+
+    def command(job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        summary = inspect.getdoc(job)
+        sub = commands.add_parser(job.__name__.lstrip("_"), parents=parents, help=summary, description=summary)
         sub.set_defaults(job=job)
-        if dated:
-            sub.add_argument("date", type=date.fromisoformat, help="YYYY-MM-DD")
         return sub
 
-    sub = command(_publish)
-    sub.add_argument("products", help="the product list")
-    sub.add_argument("catalog", help="the vendor's catalog")
-    command(_load, dated=True).add_argument("--mode", choices=load.LOAD_MODES, default="update")
+    command(_publish)
+    command(_load, dated).add_argument("--mode", choices=load.LOAD_MODES, default="update")
     sub = command(_ingest)
     sub.add_argument("folder")
     sub.add_argument("run_id", type=int)
     command(_export)
-    sub = command(_series)
+    sub = command(_series, on_bars)
     sub.add_argument("--rule", choices=ROLL_RULES, default=OPEN_INTEREST)
     sub.add_argument("--cycle", choices=("priced_cycle", "hold_cycle", "listed_months"), default="priced_cycle")
     sub.add_argument("--backadjusted", action="store_true")
-    command(_requests)
-    command(_report, dated=True)
-    command(_variants)
-    command(_daily, dated=True)
+    command(_requests, on_bars)
+    command(_report, dated, on_bars)
+    command(_variants, on_bars)
+    command(_daily, dated)
     command(_backfill)
     sub = command(_stream)
     sub.add_argument("name", choices=("contracts", "report", "rolls", "inbox", "quotes", "deliveries"))
@@ -155,4 +169,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = build_session()
-    options.job(MarketTables(spark, options.tables), Warehouse(spark, options.warehouse), options)
+    tables = MarketTables(spark, options.tables, options.products_csv, options.catalog_csv)
+    with scratch_scope(spark):
+        options.job(tables, Warehouse(spark, options.warehouse), options)

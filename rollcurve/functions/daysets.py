@@ -17,6 +17,10 @@ def bit_of(day: str) -> str:
     return f"shiftleft(1L, pmod(unix_date({day}), {SLICE_DAYS}))"
 
 
+def day_at(slice_no: str, bit_no: str) -> str:
+    return f"date_from_unix_date({slice_no} * {SLICE_DAYS} + {bit_no})"
+
+
 def days_from(days: str, start: str) -> str:
     """The part of a day set that is on or after ``start``; all of it if ``start`` is null."""
     skipped = f"least(greatest(unix_date({start}) - part.slice_no * {SLICE_DAYS}, 0), {SLICE_DAYS})"
@@ -26,8 +30,8 @@ def days_from(days: str, start: str) -> str:
 
 def first_day(days: str) -> str:
     """The earliest date of a day set; null if it is empty."""
-    earliest = f"part.slice_no * {SLICE_DAYS} + bit_count((part.bits & -part.bits) - 1)"
-    return f"date_from_unix_date(array_min(transform({days}, part -> {earliest})))"
+    earliest = day_at("part.slice_no", "bit_count((part.bits & -part.bits) - 1)")
+    return f"array_min(transform({days}, part -> {earliest}))"
 
 
 def day_count(days: str) -> str:

@@ -31,6 +31,10 @@ def date_literal(day: date) -> str:
     return f"DATE'{day.isoformat()}'"
 
 
+def date_array(days: Iterable[date]) -> str:
+    return f"CAST(array({', '.join(map(date_literal, days))}) AS ARRAY<DATE>)"
+
+
 def first_known(value: str, order: str) -> str:
     """Aggregate: the non-null ``value`` with the least ``order``."""
     return f"min_by({value}, IF({value} IS NULL, NULL, {order}))"

@@ -35,8 +35,9 @@ def weekly_change_vectors(
     adjusted: DataFrame, last_sunday: date, weeks: int = WEEKS, min_changes: int = MIN_CHANGES
 ) -> DataFrame:
     """Each product's weekly changes up to ``last_sunday`` as a ``vector``, 0 where a close is missing."""
+    recent = adjusted.where(f"datediff({date_literal(last_sunday)}, trade_date) BETWEEN 0 AND {7 * weeks + 6}")
     changes = (
-        weekly_closes(adjusted.where(f"datediff({date_literal(last_sunday)}, trade_date) BETWEEN 0 AND {7 * weeks + 6}"))
+        weekly_closes(recent)
         .where("previous_close IS NOT NULL")
         .selectExpr("*", f"INT(datediff({date_literal(last_sunday)}, period_end) DIV 7) AS weeks_back")
         .groupBy("symbol")

@@ -34,12 +34,16 @@ def requested_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per request and date. An unknown rule means 'expiration'.
 
     Requests with equal arguments share one build, and a build gets only the contracts it names.
+    A popular build's callers are salted into lanes, each with its own copy of the series.
     """
     sound = _sound_requests(requests)
-    builds = sound.groupBy(*_ARGUMENTS).agg(*named(build_id="min(request_id)"))
-    series = stitch_with_offsets(chain_bars(bars, chain_entries(builds), by=["build_id", "roll_rule"]))
-    callers = sound.join(builds, _ARGUMENTS).selectExpr("build_id", "request_id", "is_backadjusted")
-    served = shift_prices(series.join(callers, "build_id"), when="is_backadjusted")
+    builds = sound.groupBy(*_ARGUMENTS).agg(*named(build_id="min(request_id)", lanes="INT(sqrt(count(*)))"))
+    callers = sound.join(builds, _ARGUMENTS).selectExpr(
+        "build_id", "pmod(hash(request_id), lanes) AS lane", "request_id", "is_backadjusted"
+    )
+    chains = chain_bars(bars, chain_entries(builds), by=["build_id", "lanes", "roll_rule"])
+    copies = stitch_with_offsets(chains).selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    served = shift_prices(copies.join(callers.hint("shuffle_hash"), ["build_id", "lane"]), when="is_backadjusted")
     return served.selectExpr("request_id", "trade_date", "roll_rule AS rule_used", "contract", *BAR_VALUES)
 
 

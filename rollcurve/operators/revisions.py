@@ -1,4 +1,4 @@
-"""How bars change from one delivery of a contract to the next.
+"""How bars, rolls and series change from one delivery to the next.
 
 A busy contract may be fetched any number of times, so nothing here windows over all its files at
 once. They are numbered across the cluster and compared in blocks.
@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.prices import PRICE_TOLERANCE
-from rollcurve.functions.sql import BEFORE_HERE, UP_TO_HERE, date_literal, named, over
+from rollcurve.functions.sql import BEFORE_HERE, UP_TO_HERE, date_array, named, over
 from rollcurve.operators.bars import FETCH_ORDER, FILE_KEY, bars_from_lines, lines_of, newest_files
-from rollcurve.operators.chains import chain_bars
+from rollcurve.operators.chains import Chains, chain_bars
 from rollcurve.operators.numbering import number_rows
+from rollcurve.operators.rolls import OPEN_INTEREST, kept_rolls, roll_calendar
 from rollcurve.operators.series import continuous_series
 from rollcurve.schemas import BAR_COLUMNS, BAR_VALUES
 from rollcurve.session import materialize
@@ -24,9 +25,27 @@ _BAR_IN_BLOCK = ["trade_date", "contract", "block"]
 
 def files_as_known(deliveries: DataFrame, report_dates: Sequence[date]) -> DataFrame:
     """For each ``report_date``, each contract's newest file among those that had landed by the end of that day."""
-    days = f"array({', '.join(map(date_literal, report_dates))})"
-    landed = deliveries.selectExpr("*", f"explode({days}) AS report_date").where("DATE(landed_at) <= report_date")
-    return newest_files(landed, by=["report_date"])
+    dated = deliveries.selectExpr("*", f"explode({date_array(report_dates)}) AS report_date")
+    return newest_files(dated.where("DATE(landed_at) <= report_date"), by=["report_date"])
+
+
+def roll_revisions(chains: Chains, report_dates: Sequence[date]) -> DataFrame:
+    """The open-interest rolls that one report date showed and the next one moved or withdrew.
+
+    ``chains`` are kept apart by ``report_date``, and ``report_dates`` lists those dates in order.
+    """
+    days = date_array(report_dates)
+    by_date = over(["symbol", "from_contract", "to_contract"], "report_date")
+    following = f"get({days}, INT(array_position({days}, report_date)))"
+    rolls = kept_rolls(roll_calendar(chains, [OPEN_INTEREST])).selectExpr(
+        "symbol",
+        "from_contract",
+        "to_contract",
+        f"{following} AS revised_on",
+        "roll_date AS old_date",
+        f"IF(lead(report_date) {by_date} = {following}, lead(roll_date) {by_date}, NULL) AS new_date",
+    )
+    return rolls.where("revised_on IS NOT NULL AND old_date IS DISTINCT FROM new_date")
 
 
 def delivery_changes(deliveries: DataFrame, lines: DataFrame, files_per_block: int = FILES_PER_BLOCK) -> DataFrame:
@@ -67,13 +86,19 @@ def bar_versions(deliveries: DataFrame, lines: DataFrame, files_per_block: int =
 def _files_in_order(deliveries: DataFrame) -> DataFrame:
     """Each file once, with its ``file_no`` among its contract's files and its two neighbours."""
     notices = deliveries.select("contract", *FETCH_ORDER).distinct()
-    files = materialize(number_rows(notices, ["contract"], FETCH_ORDER, "file_no"))
-    before = files.selectExpr("contract", "file_no + 1 AS file_no", "file_id AS previous_file_id")
-    after = files.selectExpr(
-        "contract", "file_no - 1 AS file_no", "file_id AS next_file_id", "fetched_at AS next_fetched_at"
+    files = number_rows(notices, ["contract"], FETCH_ORDER, "file_no")
+    # Each file also reports to the numbers next to its own, so no window spans a contract's files.
+    reports = files.selectExpr("*", "explode(array(-1, 0, 1)) AS distance")
+    linked = reports.groupBy("contract", *named(file_no="file_no - distance")).agg(
+        *named(
+            previous_file_id="max(file_id) FILTER (WHERE distance = -1)",
+            file_id="max(file_id) FILTER (WHERE distance = 0)",
+            fetched_at="max(fetched_at) FILTER (WHERE distance = 0)",
+            next_file_id="max(file_id) FILTER (WHERE distance = 1)",
+            next_fetched_at="max(fetched_at) FILTER (WHERE distance = 1)",
+        )
     )
-    place = ["contract", "file_no"]
-    return files.join(before, place, "left").join(after, place, "left")
+    return materialize(linked.where("file_id IS NOT NULL"))
 
 
 def _changes(files: DataFrame, lines: DataFrame, files_per_block: int) -> DataFrame:

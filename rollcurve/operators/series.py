@@ -15,6 +15,11 @@ from rollcurve.schemas import BAR_VALUES, PRICES
 
 _AT_A_ROLL = "trade_date IN (in_date, exit_date)"
 _ENTERS = "seq > 0 AND trade_date = in_date"
+_APPLIES = f"{_ENTERS} AND is_applied"
+
+# Frames over a series sorted newest first, where a growing frame sums the later days in one pass.
+_SAME_DAY = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+_LATER_DAYS = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def continuous_series(chains: Chains, roll_rule: str = OPEN_INTEREST, is_backadjusted: bool = False) -> DataFrame:
@@ -33,10 +38,28 @@ def variant_series(chains: Chains) -> DataFrame:
     return shift_prices(both, when="is_backadjusted")
 
 
+def ratio_adjusted_series(chains: Chains, roll_rule: str = OPEN_INTEREST) -> DataFrame:
+    """The series with earlier prices scaled by each roll's ratio of closes, in all by ``price_factor``.
+
+    Unlike shifting, this keeps percentage moves and signs. A roll without two positive closes counts as 1.
+    """
+    closes_are_positive = "close_price > 0 AND outgoing.close_price > 0"
+    ratios = f"sum(IF({_APPLIES} AND {closes_are_positive}, ln(close_price) - ln(outgoing.close_price), 0D))"
+    factor = f"exp(coalesce({ratios} {over(series_keys(chains), 'trade_date DESC', _LATER_DAYS)}, 0D))"
+    series = _shown_and_roll_bars(chains, [roll_rule]).selectExpr("*", f"{factor} AS price_factor").where("is_shown")
+    scaled = series.withColumns({name: F.expr(f"{name} * price_factor") for name in PRICES})
+    return scaled.selectExpr(*_series_columns(chains), "price_factor")
+
+
 def segment_bars(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
-    """The bars of each held contract from its roll-in on. A segment has no end date."""
+    """The bars of each held contract from its roll-in on. A segment has no end date.
+
+    Of the bars of one date, that of the latest contract ``is_shown`` in the series.
+    """
     columns = ["roll_rule", "seq", "roll_in", "in_date", "exit_date", "is_applied"]
-    return bars_within(chains, held_contracts(chains, rules), "in_date", "last_date", columns)
+    bars = bars_within(chains, held_contracts(chains, rules), "in_date", "last_date", columns)
+    in_slice = over(("slice_no", *series_keys(chains)), "trade_date, seq")
+    return bars.selectExpr("*", f"lead(trade_date) {in_slice} IS DISTINCT FROM trade_date AS is_shown")
 
 
 def stitch(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
@@ -44,23 +67,17 @@ def stitch(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
 
     Where the contract that is due lacks a day, an older one therefore shows through.
     """
-    return _mark_shown(chains, rules).where("is_shown").selectExpr(*_series_columns(chains))
+    return segment_bars(chains, rules).where("is_shown").selectExpr(*_series_columns(chains))
 
 
 def stitch_with_offsets(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
-    """The unadjusted series with each date's ``gap`` and the sum of all later ones, ``price_offset``.
-
-    The two bars of each roll travel with the series, so the gaps need no join and no second pass.
-    """
+    """The unadjusted series with each date's ``gap`` and the sum of all later ones, ``price_offset``."""
     keys = series_keys(chains)
-    rows = _with_gaps(_mark_shown(chains, rules).where(f"is_shown OR {_AT_A_ROLL}"), chains)
-    applied = f"sum(IF({_ENTERS} AND is_applied, gap, 0D))"
-    same_day = over(keys, "trade_date DESC", "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
-    later_days = over(keys, "trade_date DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    summed = rows.selectExpr(
+    gaps = f"sum(IF({_APPLIES}, gap, 0D))"
+    summed = _shown_and_roll_bars(chains, rules).selectExpr(
         *_series_columns(chains),
-        f"{applied} {same_day} AS gap",
-        f"coalesce({applied} {later_days}, 0D) AS price_offset",
+        f"{gaps} {over(keys, 'trade_date DESC', _SAME_DAY)} AS gap",
+        f"coalesce({gaps} {over(keys, 'trade_date DESC', _LATER_DAYS)}, 0D) AS price_offset",
         "is_shown",
     )
     return summed.where("is_shown").drop("is_shown")
@@ -74,14 +91,12 @@ def shift_prices(series: DataFrame, when: str = "true") -> DataFrame:
 
 
 def roll_gaps(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
-    """One row per roll into a held contract: the outgoing bar, the incoming bar and their gap.
+    """One row per roll into a held contract: the outgoing close, the incoming close and their gap.
 
     Each side is its contract's first bar on or after the roll, so the two dates may differ.
     """
-    keys = series_keys(chains)
-    entries = _with_gaps(segment_bars(chains, rules).where(_AT_A_ROLL), chains).where(_ENTERS)
-    return entries.selectExpr(
-        *keys,
+    return _entry_bars(chains, rules).selectExpr(
+        *series_keys(chains),
         "seq",
         "contract",
         "outgoing.contract AS from_contract",
@@ -95,24 +110,34 @@ def roll_gaps(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
     )
 
 
+def roll_bars(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
+    """Two rows per roll into a held contract: the whole 'outgoing' bar and the whole 'incoming' one."""
+    fields = ("contract", "trade_date", *BAR_VALUES)
+    sides = _entry_bars(chains, rules, BAR_VALUES).selectExpr(
+        "*", f"stack(2, 'outgoing', outgoing, 'incoming', struct({', '.join(fields)})) AS (side, bar)"
+    )
+    return sides.selectExpr(*series_keys(chains), "seq", "roll_in", "side", "bar.*")
+
+
 def _series_columns(chains: Chains) -> list[str]:
     return [*series_keys(chains), "trade_date", "contract", *BAR_VALUES]
 
 
-def _mark_shown(chains: Chains, rules: Sequence[str]) -> DataFrame:
-    """Segment bars with ``is_shown`` on the last one of each date."""
-    in_slice = over(("slice_no", *series_keys(chains)), "trade_date, seq")
-    return segment_bars(chains, rules).selectExpr(
-        "*", f"lead(trade_date) {in_slice} IS DISTINCT FROM trade_date AS is_shown"
-    )
+def _shown_and_roll_bars(chains: Chains, rules: Sequence[str]) -> DataFrame:
+    """The two bars of each roll travel with the series, so the gaps need no join and no second pass."""
+    return _with_gaps(segment_bars(chains, rules).where(f"is_shown OR {_AT_A_ROLL}"), chains, ["close_price"])
+
+
+def _entry_bars(chains: Chains, rules: Sequence[str], values: Sequence[str] = ("close_price",)) -> DataFrame:
+    return _with_gaps(segment_bars(chains, rules).where(_AT_A_ROLL), chains, values).where(_ENTERS)
 
 
-def _with_gaps(bars: DataFrame, chains: Chains) -> DataFrame:
-    """Add the ``outgoing`` bar and the ``gap`` to it; they are meant for the bar a contract enters with.
+def _with_gaps(bars: DataFrame, chains: Chains, values: Sequence[str]) -> DataFrame:
+    """Add the ``values`` of the ``outgoing`` bar and the ``gap``; they hold for the bar a contract enters with.
 
     The rows leave partitioned by chain, which later windows and aggregates over a series reuse.
     """
-    exit_bar = "IF(trade_date = exit_date, struct(contract, trade_date, close_price), NULL)"
+    exit_bar = f"IF(trade_date = exit_date, struct(contract, trade_date, {', '.join(values)}), NULL)"
     before = over(series_keys(chains), "seq, trade_date", BEFORE_HERE)
     return (
         bars.repartition(*chains.keys)

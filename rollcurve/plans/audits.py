@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcurve.jobs.inbox import inbox_bars, qualifying_files
+from rollcurve.jobs.load import run_dates
 from rollcurve.operators import revisions
 from rollcurve.operators.catalog import followed_contracts
-from rollcurve.operators.chains import product_entries
+from rollcurve.operators.chains import chain_files, product_entries
 from rollcurve.operators.series import continuous_series
 from rollcurve.plans.common import CLOSES_ONLY, INTEREST_ONLY, bars_in, chains_in, scratch_warehouse
 from rollcurve.schemas import BAR_VALUES
@@ -25,6 +26,11 @@ def bar_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.failed_checks(bars_in(spark, sf_dir))
 
 
+def price_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The closes that jump to at least twice, or at most half, of both their neighbours."""
+    return audits.price_spikes(bars_in(spark, sf_dir))
+
+
 def missing_bar_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holes in each contract's history: runs of days on which its product traded and it has no bar."""
     return audits.missing_spans(bars_in(spark, sf_dir))
@@ -59,6 +65,15 @@ def bar_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scratch_warehouse(spark).replace_table("bar_history", versions)
 
 
+def roll_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The open-interest rolls that were known on one run date, and moved or withdrawn by the next."""
+    tables = MarketTables(spark, sf_dir)
+    dates = run_dates(tables.runs)
+    files = revisions.files_as_known(tables.deliveries, dates)
+    entries = product_entries(tables.products, tables.catalog)
+    return revisions.roll_revisions(chain_files(files, tables.lines, entries, ["report_date"], INTEREST_ONLY), dates)
+
+
 def series_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The back-adjusted prices that merging the inbox would add, withdraw or rewrite."""
     tables = MarketTables(spark, sf_dir)

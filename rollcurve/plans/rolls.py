@@ -48,6 +48,11 @@ def roll_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return series.roll_gaps(chains_in(spark, sf_dir, CLOSES_ONLY))
 
 
+def roll_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole outgoing and incoming bar of every roll, to see how liquid both sides were."""
+    return series.roll_bars(chains_in(spark, sf_dir))
+
+
 def adjacent_contract_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each contract aligned with the next by date, with the calendar spread and the crossover days."""
     return curves.adjacent_pairs(chains_in(spark, sf_dir, CLOSES_ONLY))

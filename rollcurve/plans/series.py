@@ -34,6 +34,17 @@ def hold_cycle_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backadjusted_series(spark, sf_dir, cycle="hold_cycle")
 
 
+def ratio_adjusted_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each product's continuous series with the roll gaps removed by scaling, which keeps percentage moves."""
+    return series.ratio_adjusted_series(chains_in(spark, sf_dir)).drop("roll_rule")
+
+
+def series_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every bar that a held contract offers to the continuous series, and whether it is the one shown."""
+    offered = series.segment_bars(chains_in(spark, sf_dir), [OPEN_INTEREST])
+    return offered.selectExpr("symbol", "seq", "roll_in", *_DAY, "is_shown")
+
+
 def roll_variant_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All six series of every product: three roll rules, each unadjusted and back-adjusted."""
     variants = series.variant_series(chains_in(spark, sf_dir))

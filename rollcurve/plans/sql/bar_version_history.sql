@@ -1,6 +1,7 @@
 -- Runs of consecutive files that hold the same bar.
 -- uses: ordered_files file_bars
-SELECT contract, trade_date, row_number() OVER (PARTITION BY contract, trade_date ORDER BY min(file_no))::INT AS version_no,
+SELECT contract, trade_date,
+       row_number() OVER (PARTITION BY contract, trade_date ORDER BY min(file_no))::INT AS version_no,
        min(fetched_at) AS valid_from, arg_max_null(next_fetched_at, file_no) AS valid_to,
        open_price, high_price, low_price, close_price, volume, open_interest
 FROM (

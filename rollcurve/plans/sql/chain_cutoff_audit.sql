@@ -10,5 +10,6 @@ SELECT symbol, roll_rule, chain_length, coalesce(kept, 0)::INT AS kept_rolls, st
        series_end, (chain_end - series_end)::INT AS days_lost
 FROM (SELECT symbol, count(*)::INT AS chain_length, max(last_date) AS chain_end FROM chain_links GROUP BY ALL)
 JOIN (SELECT symbol, roll_rule, count(*) AS held FROM holding_segments GROUP BY ALL) USING (symbol)
-JOIN (SELECT symbol, roll_rule, max(trade_date) AS series_end FROM stitched_series GROUP BY ALL) USING (symbol, roll_rule)
+JOIN (SELECT symbol, roll_rule, max(trade_date) AS series_end FROM stitched_series GROUP BY ALL)
+     USING (symbol, roll_rule)
 LEFT JOIN rolls USING (symbol, roll_rule)

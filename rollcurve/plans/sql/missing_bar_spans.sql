@@ -8,5 +8,6 @@ WITH days AS (
     FROM contract_lifetimes JOIN days USING (symbol) ANTI JOIN canonical_bars USING (contract, trade_date)
     WHERE trade_date BETWEEN first_date AND last_date
 )
-SELECT symbol, contract, min(trade_date) AS first_missing, max(trade_date) AS last_missing, count(*)::INT AS missing_days
+SELECT symbol, contract, min(trade_date) AS first_missing, max(trade_date) AS last_missing,
+       count(*)::INT AS missing_days
 FROM missed GROUP BY symbol, contract, run

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcurve.folders import locate
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,8 +20,14 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One report compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The delivery monitor remembers every file, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results do not depend on the tuning."""
@@ -52,4 +62,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = new_scratch_folder(spark)
     rows.write.parquet(table)
+    _made_in_scope.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` wrote inside it, and nothing else."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            file_system, path = locate(spark, table)
+            file_system.delete(path, True)

@@ -6,7 +6,6 @@ files themselves, through Arrow's file systems: a shared folder, HDFS, S3, GCS o
 """
 
 import itertools
-import os
 import posixpath
 import sys
 import uuid
@@ -18,6 +17,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcurve.folders import full_uri
 from rollcurve.functions.codes import CONTRACT_FOLDER, storage_path
 from rollcurve.operators.bars import bars_from_lines, distinct_lines, lines_of
 from rollcurve.schemas import BAR_COLUMNS, LINE_VALUES
@@ -50,12 +50,12 @@ def write_contract_tree(files: DataFrame, lines: DataFrame, root: str) -> int:
         .sortWithinPartitions("contract", "line_no")
         .selectExpr(f"{storage_path('contract')} AS file_path", "line")
     )
-    return text.mapInArrow(partial(_write_files, _absolute(root)), "file_path STRING").count()
+    return text.mapInArrow(partial(_write_files, full_uri(files.sparkSession, root)), "file_path STRING").count()
 
 
 def read_contract_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole tree as daily bars. Tasks list the product folders and share out their files."""
-    root = _absolute(root)
+    root = full_uri(spark, root)
     file_system, base = _open_root(root)
     entries = file_system.get_file_info(fs.FileSelector(f"{base}/{CONTRACT_FOLDER}", allow_not_found=True))
     folders = pa.table({"folder": pa.array([e.path for e in entries if e.type == fs.FileType.Directory], pa.string())})
@@ -70,10 +70,6 @@ def read_contract_tree(spark: SparkSession, root: str) -> DataFrame:
     return bars_from_lines(good_lines(parse_files(files, number=SCIENTIFIC_NUMBER))).selectExpr(*BAR_COLUMNS)
 
 
-def _absolute(root: str) -> str:
-    return root if ":/" in root else os.path.abspath(root)
-
-
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 

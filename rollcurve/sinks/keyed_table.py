@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcurve.sinks.folders import list_names, path_exists
+from rollcurve.folders import list_names, path_exists
 
 RowsOfKeys = Callable[[DataFrame], DataFrame]
 
@@ -97,11 +97,12 @@ class KeyedTable:
 
     def _save(self, data: DataFrame, folder: str, part: str) -> DataFrame:
         """Write one part and read it back, so that it is computed once and the planner knows its size."""
-        layout = self.layout if part == "rows" else [self.key]
         write_no = int(_FOLDER_NAME.fullmatch(folder)[1])
         columns = data.selectExpr(*StructType.fromDDL(self._schema(part)).names, f"{write_no} AS write_no")
-        writer = columns.hint("rebalance", layout[0]).sortWithinPartitions(*layout).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.root}/{folder}/{part}")
+        if part == "rows":
+            columns = columns.hint("rebalance", self.layout[0]).sortWithinPartitions(*self.layout)
+        writer = columns.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.root}/{folder}/{part}")
         return self._scan([folder], part).drop("write_no")
 
     def _current(self, part: str) -> DataFrame:

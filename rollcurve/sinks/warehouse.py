@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollcurve.folders import path_exists
 from rollcurve.schemas import BAR_FIELDS, LINE_FIELDS, PANEL_FIELDS
-from rollcurve.sinks.folders import path_exists
 from rollcurve.sinks.keyed_table import KeyedTable
 
 _FILE_FACTS = "fetched_at TIMESTAMP_NTZ, file_id BIGINT"

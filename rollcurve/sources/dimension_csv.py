@@ -9,23 +9,37 @@ from rollcurve.schemas import INPUT_SCHEMAS
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character and a quoted field may span
 # lines. A malformed record, or a file with another header than the first, fails the read.
-CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+CSV_DIALECT = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
 
+# The headings of the hand-kept product sheet. Our own column names are accepted as well.
+PRODUCT_HEADINGS = {
+    "Futures Symbol": "symbol",
+    "Exchange": "exchange_code",
+    "Name": "product_name",
+    "Hold Roll Cycle": "hold_cycle",
+    "Priced Roll Cycle": "priced_cycle",
+    "CME Months": "listed_months",
+    "Start Year": "start_year",
+}
 
-def read_products_csv(spark: SparkSession, path: str, headings: Mapping[str, str] | None = None) -> DataFrame:
-    """Read the product list. ``headings`` maps a file's own headings to our column names.
 
-    A list without a ``product_order`` column is ordered as it is written.
-    """
+def read_products_csv(spark: SparkSession, path: str, headings: Mapping[str, str] = PRODUCT_HEADINGS) -> DataFrame:
+    """Read the product list. One without a ``product_order`` column is ordered as it is written."""
     required = ("symbol", "priced_cycle", "start_year")
     defaults = {"product_order": "monotonically_increasing_id()"}
-    return _read_csv(spark, path, INPUT_SCHEMAS["products"], required, headings or {}, defaults).fillna({"symbol": ""})
+    return _read_csv(spark, path, INPUT_SCHEMAS["products"], required, headings, defaults).fillna({"symbol": ""})
 
 
-def read_catalog_csv(spark: SparkSession, path: str, headings: Mapping[str, str] | None = None) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the vendor's catalog, refusing a source whose header lacks ``code`` or ``to_date``."""
-    schema = INPUT_SCHEMAS["contract_catalog"]
-    return _read_csv(spark, path, schema, ("code", "to_date"), headings or {}, {}).fillna({"code": ""})
+    return _read_csv(spark, path, INPUT_SCHEMAS["contract_catalog"], ("code", "to_date"), {}, {}).fillna({"code": ""})
 
 
 def _read_csv(

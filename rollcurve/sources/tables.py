@@ -5,14 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcurve.schemas import INPUT_SCHEMAS
+from rollcurve.sources.dimension_csv import read_catalog_csv, read_products_csv
 
 
 @dataclass(frozen=True)
 class MarketTables:
-    """The Parquet tables ``<root>/<name>.parquet``, each a file or a folder, on any Hadoop file system."""
+    """The Parquet tables ``<root>/<name>.parquet``, each a file or a folder, on any Hadoop file system.
+
+    The products and the catalog are read from CSV instead where their paths are given.
+    """
 
     spark: SparkSession
     root: str
+    products_csv: str | None = None
+    catalog_csv: str | None = None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
@@ -28,12 +34,12 @@ class MarketTables:
     @property
     def products(self) -> DataFrame:
         """The followed products, one row per symbol."""
-        return self.read("products")
+        return read_products_csv(self.spark, self.products_csv) if self.products_csv else self.read("products")
 
     @property
     def catalog(self) -> DataFrame:
         """The vendor's list of data sets, one row per code."""
-        return self.read("contract_catalog")
+        return read_catalog_csv(self.spark, self.catalog_csv) if self.catalog_csv else self.read("contract_catalog")
 
     @property
     def runs(self) -> DataFrame:

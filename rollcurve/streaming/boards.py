@@ -21,22 +21,24 @@ _QUOTE_ORDER = ("trade_date", *FETCH_ORDER, "line_no")
 _DAY_THEN_LINE = "shiftleft(BIGINT(unix_date(trade_date)), 32) + line_no"
 
 
-def latest_quotes(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each contract's newest line with a close, from any of its files.
+def quoted_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have a date and a close."""
+    values = (f"{BAR_FROM_LINE[name]} AS {name}" for name in _QUOTED)
+    quotes = lines.selectExpr(*FILE_KEY, "trade_date", "line_no", *values)
+    return quotes.where("trade_date IS NOT NULL AND close_price IS NOT NULL")
+
+
+def latest_quotes(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each contract's newest quoted line, from any of its files.
 
     Every file shrinks to its own newest line before the join that looks up when it was fetched.
     """
-    quoted = ", ".join(_QUOTED)
-    per_file = (
-        lines.selectExpr(*FILE_KEY, "trade_date", "line_no", *(f"{BAR_FROM_LINE[name]} AS {name}" for name in _QUOTED))
-        .where("trade_date IS NOT NULL AND close_price IS NOT NULL")
-        .groupBy(*FILE_KEY)
-        .agg(*named(**{name: f"max_by({name}, {_DAY_THEN_LINE})" for name in ("trade_date", "line_no", *_QUOTED)}))
-    )
+    newest_line = {name: f"max_by({name}, {_DAY_THEN_LINE})" for name in ("trade_date", "line_no", *_QUOTED)}
+    per_file = quotes.groupBy(*FILE_KEY).agg(*named(**newest_line))
     return (
         per_file.join(deliveries.select("file_id", "fetched_at").distinct(), "file_id")
         .groupBy("contract")
-        .agg(*named(newest=f"max(struct({', '.join(_QUOTE_ORDER)}, {quoted}))"))
+        .agg(*named(newest=f"max(struct({', '.join(_QUOTE_ORDER + _QUOTED)}))"))
         .selectExpr("contract", f"{symbol_of('contract')} AS symbol", "newest.*")
     )
 
@@ -69,7 +71,7 @@ def keep_quote_board(lines: DataFrame, tables: MarketTables, warehouse: Warehous
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.quote_board.replace_newer(latest_quotes(batch, tables.deliveries), _QUOTE_ORDER, lambda newer: newer)
 
-    run_stream(lines, warehouse.checkpoint_of("latest_quotes"), apply, every)
+    run_stream(quoted_lines(lines), warehouse.checkpoint_of("latest_quotes"), apply, every)
 
 
 def monitor_deliveries(notices: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from rollcurve.session import scratch_scope
+
 
 def run_stream(
     rows: DataFrame,
@@ -17,7 +19,12 @@ def run_stream(
     Returns when the available input is used up. Given ``every``, such as '5 minutes', it polls at
     that interval until the query is stopped.
     """
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     try:

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.codes import symbol_of
-from rollcurve.functions.sql import ALL_ROWS, BEFORE_HERE, named, over
+from rollcurve.functions.daysets import SLICE_DAYS, bit_of, day_at, slice_of
+from rollcurve.functions.sql import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, named, over
 from rollcurve.operators.asof import join_as_of
 from rollcurve.operators.chains import Chains
 from rollcurve.operators.rolls import held_contracts, roll_calendar, series_keys
 from rollcurve.operators.series import stitch
 
 PREVIEW_ROWS = 5
+SPIKE_FACTOR = 2.0
 
 # Each check's name, and the condition under which a bar fails it. A negative price is no fault.
 BAR_CHECKS = {
@@ -51,27 +53,59 @@ def reconcile_catalog(bars: DataFrame, followed: DataFrame) -> DataFrame:
 
 
 def missing_spans(bars: DataFrame) -> DataFrame:
-    """The runs of its product's trading days on which a contract has no bar, between its first and last."""
-    by_date = over(["symbol"], "trade_date")
-    trading_days = (
-        bars.select("symbol", "trade_date")
-        .distinct()
-        .selectExpr(
+    """The runs of its product's trading days on which a contract has no bar, between its first and last.
+
+    The bars shrink to day bitmaps before any shuffle, and only the missed days become rows again.
+    Those of one run are told by having the same number of the contract's bars before them.
+    """
+    contract = ["symbol", "contract"]
+    own = bars.groupBy(*contract, *named(own_slice=slice_of("trade_date"))).agg(
+        *named(bits=f"bit_or({bit_of('trade_date')})")
+    )
+    traded = own.groupBy("symbol", *named(slice_no="own_slice")).agg(*named(traded="bit_or(bits)"))
+    lifetime = (
+        own.selectExpr(
             "*",
-            f"row_number() {by_date} AS day_no",
-            f"lag(trade_date) {by_date} AS day_before",
-            f"lead(trade_date) {by_date} AS day_after",
+            f"sum(bit_count(bits)) {over(contract, 'own_slice', UP_TO_HERE)} AS bars_so_far",
+            f"sum(bit_count(bits)) {over(contract, 'own_slice', ALL_ROWS)} AS bar_count",
+            f"lead(own_slice) {over(contract, 'own_slice')} AS next_slice",
         )
+        .selectExpr("*", "explode(sequence(own_slice, coalesce(next_slice - 1, own_slice))) AS slice_no")
+        .selectExpr("*", "IF(slice_no = own_slice, bits, 0L) AS present")
+    )
+    missed = (
+        lifetime.join(traded, ["symbol", "slice_no"])
+        .where("traded > present")
+        .selectExpr("*", f"explode(sequence(0, {SLICE_DAYS - 1})) AS bit_no")
+        .selectExpr("*", "bars_so_far - bit_count(shiftright(present, bit_no)) AS bars_before")
+        .where("getbit(traded - present, bit_no) = 1 AND bars_before BETWEEN 1 AND bar_count - 1")
     )
-    in_contract = over(["contract", "symbol"], "day_no")
-    steps = bars.join(trading_days, ["symbol", "trade_date"]).selectExpr(
+    day = day_at("slice_no", "bit_no")
+    return (
+        missed.groupBy(*contract, "bars_before")
+        .agg(*named(first_missing=f"min({day})", last_missing=f"max({day})", missing_days="INT(count(*))"))
+        .drop("bars_before")
+    )
+
+
+def price_spikes(bars: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The closes that are ``factor`` times above, or below, both neighbouring closes of their contract.
+
+    A slipped decimal point looks like this. Only positive closes take part.
+    """
+    by_date = over(["contract"], "trade_date")
+    closes = bars.where("close_price > 0").selectExpr(
         "symbol",
         "contract",
-        f"lag(day_after) {in_contract} AS first_missing",
-        "day_before AS last_missing",
-        f"day_no - lag(day_no) {in_contract} - 1 AS missing_days",
+        "trade_date",
+        f"lag(close_price) {by_date} AS previous_close",
+        "close_price",
+        f"lead(close_price) {by_date} AS next_close",
+    )
+    return closes.where(
+        f"""close_price >= {factor}D * previous_close AND close_price >= {factor}D * next_close
+            OR previous_close >= {factor}D * close_price AND next_close >= {factor}D * close_price"""
     )
-    return steps.where("missing_days > 0")
 
 
 def show_through_days(chains: Chains) -> DataFrame:

@@ -25,7 +25,8 @@ def expected(folder: str, name: str, **stand_ins: str) -> pa.Table:
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows; doubles may differ in their last digits, but not by NaN."""
     actual, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
+    assert actual.schema.names == wanted.schema.names
+    assert actual.schema.types == wanted.schema.types
     assert actual.num_rows == wanted.num_rows
     pd.testing.assert_frame_equal(_sorted(actual), _sorted(wanted), rtol=1e-9, atol=1e-9)
     assert [column.null_count for column in actual.columns] == [column.null_count for column in wanted.columns]

@@ -168,5 +168,5 @@ def _add_requests(market: Market, rng: random.Random, symbols: list[str | None])
             "roll_rule": rng.choice(["open_interest", "exp_month", "expiration", "open_interes", None]),
         }
         for twin in range(rng.randint(1, 2)):
-            flag = rng.choice([True, False, None])
-            market.rows["series_requests"].append(arguments | {"request_id": request_id + twin, "is_backadjusted": flag})
+            caller = {"request_id": request_id + twin, "is_backadjusted": rng.choice([True, False, None])}
+            market.rows["series_requests"].append(arguments | caller)

@@ -5,8 +5,11 @@ from types import SimpleNamespace
 import pytest
 
 from rollcurve.cli import main
-from rollcurve.session import materialize, shared_folder
-from tests.compare import assert_same, expected
+from rollcurve.folders import path_exists
+from rollcurve.jobs.reports import read_market_reports
+from rollcurve.session import materialize, scratch_scope, shared_folder
+from rollcurve.sources.dimension_csv import PRODUCT_HEADINGS
+from tests.compare import assert_same, database, expected
 
 
 def test_jobs_build_on_each_other_in_one_warehouse(spark, tiny, warehouse):
@@ -27,6 +30,18 @@ def test_jobs_build_on_each_other_in_one_warehouse(spark, tiny, warehouse):
     assert_same(spark.read.parquet(warehouse.path("results/product_spec")), expected(tiny.root, "product_spec"))
 
 
+def test_a_report_needs_only_csv_files(spark, tiny, tmp_path, warehouse):
+    sheet = ", ".join(f'{name} AS "{heading}"' for heading, name in PRODUCT_HEADINGS.items())
+    connection = database(tiny.root)
+    connection.sql(f"COPY (SELECT {sheet} FROM products ORDER BY product_order) TO '{tmp_path}/products.csv'")
+    connection.sql(f"COPY contract_catalog TO '{tmp_path}/catalog.csv'")
+    main(["--tables", tiny.root, "--warehouse", f"{tmp_path}/a tree", "export"])
+
+    sources = ["--products-csv", f"{tmp_path}/products.csv", "--catalog-csv", f"{tmp_path}/catalog.csv"]
+    main([*sources, "--warehouse", warehouse.root, "report", "2024-06-03", "--from-tree", f"{tmp_path}/a tree"])
+    assert_same(read_market_reports(warehouse), expected(tiny.root, "market_report"))
+
+
 @pytest.mark.parametrize("command", ["query no_such_query", "report yesterday", "series --rule open_interes"])
 def test_bad_arguments_are_refused(tmp_path, command):
     with pytest.raises(SystemExit):
@@ -38,6 +53,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3)).inputFiles()
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert all(path_exists(spark, path) for path in outside)
+    assert inside and not any(path_exists(spark, path) for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

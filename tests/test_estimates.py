@@ -47,5 +47,6 @@ def test_distinct_counts_hold_beyond_the_size_of_the_sketch(spark):
     lines = spark.range(300_000).selectExpr(
         "'D' AS symbol", "STRING(id DIV 3) AS contract", "make_date(2024, id % 3 + 1, 1) AS trade_date", "1D AS volume"
     )
-    counts = rows_of(active_contracts(lines, spark.sql("SELECT 'D' AS symbol, 'X' AS exchange_code")), "active_contracts")
+    products = spark.sql("SELECT 'D' AS symbol, 'X' AS exchange_code")
+    counts = rows_of(active_contracts(lines, products), "active_contracts")
     assert [count for (count,) in counts] == pytest.approx([100_000] * 4, rel=0.03)

@@ -1,13 +1,16 @@
 """Change feeds and restatements, and the paths that hot contracts take."""
 
+from itertools import pairwise
+
 import pytest
 
 from rollcurve.operators.numbering import number_rows
 from rollcurve.operators.revisions import bar_versions, delivery_changes
-from rollcurve.plans.audits import series_restatements
+from rollcurve.plans.audits import roll_revisions, series_restatements
 from rollcurve.plans.sql import statement
-from tests.compare import assert_same, database, expected
+from tests.compare import assert_same, database, expected, rows_of
 from tests.faults import session_with
+from tests.markets import RUN_DATES
 
 
 def test_a_large_group_is_numbered_across_partitions(spark):
@@ -42,3 +45,18 @@ def test_restatements_are_the_difference_of_two_whole_builds(request, spark, mar
         FROM old FULL JOIN new USING (symbol, trade_date) WHERE change_kind IS NOT NULL""").to_arrow_table()
     assert len(wanted["change_kind"].unique()) == 5
     assert_same(series_restatements(spark, root), wanted)
+
+
+def test_roll_revisions_are_the_difference_of_consecutive_schedules(spark, hostile):
+    connection, schedules = database(hostile.root), {}
+    for day in sorted(RUN_DATES.values(), reverse=True):
+        connection.sql(f"DELETE FROM deliveries WHERE landed_at::DATE > '{day}'")
+        rolls = connection.sql(statement("stream_roll_alerts")).select("symbol, from_contract, to_contract, roll_date")
+        schedules[day] = {roll[:3]: roll[3] for roll in rolls.fetchall()}
+    wanted = [
+        (*roll, later, old_date, schedules[later].get(roll))
+        for earlier, later in pairwise(sorted(schedules))
+        for roll, old_date in schedules[earlier].items()
+        if schedules[later].get(roll) != old_date
+    ]
+    assert wanted and rows_of(roll_revisions(spark, hostile.root)) == sorted(wanted)

@@ -59,7 +59,8 @@ def test_the_tree_holds_one_file_per_contract_and_replaces_it(spark, tmp_path):
         assert write_contract_tree(newest_files(tables.deliveries), tables.lines, root.as_uri()) == 3
         market.deliver("DH2024", [line(None, 5), line(date(2024, 1, 2), 3)], run_id=2)
 
-    assert sorted(path.name for path in root.rglob("*") if path.is_file()) == ["DH2024.csv", "DM2024.csv", "_XH2024.csv"]
+    names = sorted(path.name for path in root.rglob("*") if path.is_file())
+    assert names == ["DH2024.csv", "DM2024.csv", "_XH2024.csv"]
     assert (root / "raw_csv/futures/D/daily/DM2024.csv").read_text() == f"{HEADER}\n"
     assert (root / "raw_csv/futures/D/daily/DH2024.csv").read_text().splitlines() == [
         HEADER,
@@ -70,7 +71,7 @@ def test_the_tree_holds_one_file_per_contract_and_replaces_it(spark, tmp_path):
 
 
 def test_free_text_survives_the_catalog_load(tmp_path, warehouse):
-    texts = ['a,"b"', "ends with \\", '\\"', "one\ntwo", "one\r\ntwo", "lone\rreturn", " padded ", "#", "NA", "ü" * 20_000]
+    texts = ['a,"b"', "ends with \\", '\\"\0', "a\nb", "a\r\nb", "a\rb", " padded ", "#", "NA", "ü" * 20_000]
     records = [(text, "ignored", "2024-01-02", f"C{number} ") for number, text in enumerate(texts)]
     source = write_csv(tmp_path / "catalog.csv", ("description", "extra", "to_date", "code"), *records)
     published = rows_of(load_catalog_csv(source, warehouse), "code", "description", "from_date", "to_date")
