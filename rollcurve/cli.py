@@ -71,7 +71,7 @@ def _requests(tables: MarketTables, warehouse: Warehouse, options: Options) -> N
 
 def _report(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Write a date's market report."""
-    reports.write_market_report(_chains(tables, warehouse, options), tables, warehouse, options.date)
+    reports.write_market_report(_chains(tables, warehouse, options), tables.products, warehouse, options.date)
 
 
 def _variants(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:

@@ -21,10 +21,14 @@ def day_at(slice_no: str, bit_no: str) -> str:
     return f"date_from_unix_date({slice_no} * {SLICE_DAYS} + {bit_no})"
 
 
+def bits_from(slice_no: str, start: str) -> str:
+    """A mask for the days of a slice that are on or after ``start``; for all of them if it is null."""
+    return f"shiftleft(-1L, least(greatest(unix_date({start}) - {slice_no} * {SLICE_DAYS}, 0), {SLICE_DAYS}))"
+
+
 def days_from(days: str, start: str) -> str:
     """The part of a day set that is on or after ``start``; all of it if ``start`` is null."""
-    skipped = f"least(greatest(unix_date({start}) - part.slice_no * {SLICE_DAYS}, 0), {SLICE_DAYS})"
-    trimmed = f"named_struct('slice_no', part.slice_no, 'bits', part.bits & shiftleft(-1L, {skipped}))"
+    trimmed = f"named_struct('slice_no', part.slice_no, 'bits', part.bits & {bits_from('part.slice_no', start)})"
     return f"filter(transform({days}, part -> {trimmed}), part -> part.bits <> 0)"
 
 

@@ -55,6 +55,7 @@ def comovement_groups(
     blocks = max(1, math.ceil(vectors.count() / tile_side))
     tiled = (
         vectors.selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block")
+        .repartition(blocks, "symbol")
         .selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS other")
         .selectExpr(
             "symbol",

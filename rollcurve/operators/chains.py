@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcurve.functions.codes import contract_code
-from rollcurve.functions.daysets import slice_of
+from rollcurve.functions.daysets import bit_of, bits_from, slice_of
 from rollcurve.functions.sql import UP_TO_HERE, over
 from rollcurve.operators.bars import FILE_KEY, bars_from_lines, lines_of
 from rollcurve.operators.catalog import product_specs
@@ -120,23 +120,30 @@ def with_nearer_contract(chains: Chains, columns: Sequence[str]) -> Chains:
     return replace(chains, bars=chains.bars.selectExpr("*", *lags))
 
 
-def bars_within(
-    chains: Chains, spans: DataFrame, start: str, end: str, columns: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Range join: give each bar the ``columns`` of its contract's spans that cover its date.
+def bars_on(chains: Chains, days: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give each bar the ``columns`` of the rows of ``days`` that name it. The bars do not move.
 
-    ``spans`` has the chain keys and ``place``; ``start`` and ``end`` are date expressions over it,
-    both inclusive. A span is copied to the slices it touches, and the bars do not move.
+    ``days`` names a contract by the chain keys and ``place``, and dates by ``slice_no`` and ``bits``.
     """
-    pieces = spans.where(f"{start} <= {end}").selectExpr(
-        *(f"{key} AS span_{key}" for key in (*chains.keys, "place")),
-        f"explode(sequence({slice_of(start)}, {slice_of(end)})) AS span_slice_no",
-        f"{start} AS span_start",
-        f"{end} AS span_end",
-        *(name for name in columns if name not in chains.keys),
+    address = (*chains.slice_keys, "place", "bits")
+    wanted = days.selectExpr(
+        *(f"{name} AS wanted_{name}" for name in address), *(name for name in columns if name not in chains.keys)
     )
-    same_slice = " AND ".join(f"{key} = span_{key}" for key in chains.slice_keys)
+    same_slice = " AND ".join(f"{key} = wanted_{key}" for key in chains.slice_keys)
     # As a plain equality the place would become a join key, and the bars would be shuffled by it.
-    covered = "place - span_place = 0 AND trade_date BETWEEN span_start AND span_end"
-    joined = chains.bars.join(pieces.hint("shuffle_hash"), F.expr(f"{same_slice} AND {covered}"), how)
-    return joined.drop(*(f"span_{name}" for name in (*chains.slice_keys, "place", "start", "end")))
+    named_bar = f"place - wanted_place = 0 AND wanted_bits & {bit_of('trade_date')} <> 0"
+    joined = chains.bars.join(wanted.hint("shuffle_hash"), F.expr(f"{same_slice} AND {named_bar}"), how)
+    return joined.drop(*(f"wanted_{name}" for name in address))
+
+
+def bars_within(
+    chains: Chains, spans: DataFrame, start: str, end: str, columns: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``bars_on`` as a range join: each row of ``spans`` names the dates from ``start`` to ``end``, inclusive."""
+    bits = f"{bits_from('slice_no', start)} & ~{bits_from('slice_no', f'date_add({end}, 1)')}"
+    days = (
+        spans.where(f"{start} <= {end}")
+        .selectExpr("*", f"explode(sequence({slice_of(start)}, {slice_of(end)})) AS slice_no")
+        .selectExpr("*", f"{bits} AS bits")
+    )
+    return bars_on(chains, days, columns, how)

@@ -2,8 +2,8 @@
 
 Two steps are recurrences. An open-interest roll is sought only after the previous roll, and a
 contract with no bars left at its turn hands its roll date on to the next. Both are folded over one
-summary row per chain. That row holds no bars, only a bitmap per contract and nine weeks, so the
-calendar bounds it however many files and lines the product has.
+summary row per chain. That row holds no bars, only bitmaps per contract and nine weeks. A chain has
+at most twelve contracts a year, so the calendar bounds the row, however many files a product has.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,15 @@ OPEN_INTEREST = "open_interest"
 EXP_MONTH = "exp_month"
 ROLL_RULES = (EXPIRATION, OPEN_INTEREST, EXP_MONTH)
 
+# The date of the roll into contract i of a chain's ``links``, given the earlier roll ``dates``.
+_CROSSOVERS = "filter(links[i].days, d -> d.overtaken_place = links[i - 1].place)"
+_NEXT_CROSSOVER = first_day(days_from(_CROSSOVERS, "date_add(dates[i - 1], 1)"))
+_ROLL_DATE = {
+    EXPIRATION: "links[i - 1].last_date",
+    OPEN_INTEREST: f"coalesce({_NEXT_CROSSOVER}, links[i - 1].last_date)",
+    EXP_MONTH: month_start_before("links[i - 1].last_date"),
+}
+
 
 def series_keys(chains: Chains) -> tuple[str, ...]:
     """The columns that tell one rolled series from another."""
@@ -39,84 +48,23 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
       Contracts that still trade share their last date, so this finds the front contract.
     - ``is_held``, ``held_before``, ``roll_in``: whether it has bars left at its turn, which
       contract it then takes over from, and when.
-    - ``in_date``, ``exit_date``, ``bar_count``: its first bar from ``roll_in`` on, the first of
-      these bars from the next roll on, and their number.
+    - ``held_days``, ``bar_count``: the day set of its bars from ``roll_in`` on, and their number.
+    - ``in_date``, ``exit_date``: the first of these bars, and the first from the next roll on.
     """
-    unknown = [rule for rule in rules if rule not in ROLL_RULES]
-    if unknown or not rules:
+    if not rules or not set(rules) <= set(ROLL_RULES):
         raise ValueError(f"roll rules must be among {ROLL_RULES}, not {list(rules)}")
     summary = _summarize(chains, compare_interest=OPEN_INTEREST in rules)
     if "roll_rule" not in chains.keys:
         summary = summary.selectExpr("*", f"explode(array({', '.join(map(repr, rules))})) AS roll_rule")
-
-    crossover = first_day(
-        days_from("filter(links[i].days, d -> d.overtaken = links[i - 1].place)", "date_add(dates[i - 1], 1)")
-    )
-    roll_date = f"""
-        CASE roll_rule WHEN '{OPEN_INTEREST}' THEN coalesce({crossover}, links[i - 1].last_date)
-                       WHEN '{EXP_MONTH}' THEN {month_start_before("links[i - 1].last_date")}
-                       ELSE links[i - 1].last_date END"""
-    latest_held = "IF(links[i].last_date >= dates[held[i - 1] + 1], i, held[i - 1])"
-    steps = "slice(sequence(0, size(links) - 1), 2, size(links))"
-    folded = summary.selectExpr(
-        "*", f"aggregate({steps}, array({BEGINNING_OF_TIME}), (dates, i) -> array_append(dates, {roll_date})) AS dates"
-    ).selectExpr(
-        "*",
-        f"aggregate({steps}, array(0), (held, i) -> array_append(held, {latest_held})) AS held",
-        f"array_min(filter({steps}, i -> i > 1 AND dates[i] = dates[i - 1])) - 1 AS stop_seq",
-    )
-    contracts = folded.selectExpr(
-        *series_keys(chains),
-        f"""inline(transform(links, (link, i) -> named_struct(
-            'seq', i,
-            'place', link.place,
-            'previous_place', get(links, i - 1).place,
-            'contract', link.contract,
-            'previous_contract', get(links, i - 1).contract,
-            'next_contract', get(links, i + 1).contract,
-            'last_date', link.last_date,
-            'previous_last_date', get(links, i - 1).last_date,
-            'roll_date', IF(i > 0, dates[i], NULL),
-            'previous_roll_date', IF(i > 1, dates[i - 1], NULL),
-            'by_crossover', IF(i > 0, roll_rule = '{OPEN_INTEREST}' AND {crossover} IS NOT NULL, NULL),
-            'is_kept', stop_seq IS NULL OR i < stop_seq,
-            'stop_date', get(dates, stop_seq),
-            'has_bars_left', held[i] = i,
-            'held_before', get(links, get(held, i - 1)).contract,
-            'roll_in', get(dates, get(held, i - 1) + 1),
-            'roll_out', get(dates, i + 1),
-            'days', link.days)))""",
-    )
-    return contracts.selectExpr(
+    held_days = days_from("days", "roll_in")
+    return _unfold(_fold(summary, rules), series_keys(chains)).selectExpr(
         "* EXCEPT (has_bars_left, roll_out, days)",
         "is_kept AND has_bars_left AS is_held",
         f"{first_day('days')} AS first_date",
-        f"{first_day(days_from('days', 'roll_in'))} AS in_date",
+        f"{held_days} AS held_days",
+        f"{day_count(held_days)} AS bar_count",
+        f"{first_day(held_days)} AS in_date",
         f"{first_day(days_from('days', 'greatest(roll_in, roll_out)'))} AS exit_date",
-        f"{day_count(days_from('days', 'roll_in'))} AS bar_count",
-    )
-
-
-def _summarize(chains: Chains, compare_interest: bool) -> DataFrame:
-    """One row per chain with its ordered ``links``: each contract's last date and day set.
-
-    An entry of the day set also names the ``overtaken``: the nearer contract, if any, that had
-    less open interest on those days.
-    """
-    bars, overtaken = chains.bars, "INT(NULL)"
-    if compare_interest:
-        bars = with_nearer_contract(chains, ["place", "open_interest"]).bars
-        overtaken = "IF(open_interest > nearer_open_interest, nearer_place, NULL)"
-    return (
-        bars.selectExpr("*", f"{overtaken} AS overtaken")
-        .groupBy(*chains.slice_keys, "place", "overtaken")
-        .agg(*named(bits=f"bit_or({bit_of('trade_date')})", last_date="max(trade_date)"))
-        .repartition(*chains.keys)
-        .groupBy(*chains.keys, "place")
-        .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken))"))
-        .selectExpr("*", f"{CONTRACT_AT_PLACE} AS contract")
-        .groupBy(*chains.keys)
-        .agg(*named(links="sort_array(collect_list(struct(place, contract, last_date, days)))"))
     )
 
 
@@ -151,3 +99,70 @@ def neighbour_days(
     days = bars_within(aligned, rolls, start, end, ["seq", "from_contract", "previous_place", *columns])
     # On a day that the outgoing contract misses, the nearer one lies further back in the chain.
     return days.where("nearer_place >= previous_place")
+
+
+def _summarize(chains: Chains, compare_interest: bool) -> DataFrame:
+    """One row per chain with its ordered ``links``: each contract's last date and day set.
+
+    An entry of a day set also has the ``overtaken_place`` of the nearer contract, if any, that had
+    less open interest on those days.
+    """
+    bars, overtaken = chains.bars, "INT(NULL)"
+    if compare_interest:
+        bars = with_nearer_contract(chains, ["place", "open_interest"]).bars
+        overtaken = "IF(open_interest > nearer_open_interest, nearer_place, NULL)"
+    link = f"struct(place, {CONTRACT_AT_PLACE} AS contract, last_date, days)"
+    return (
+        bars.groupBy(*chains.slice_keys, "place", *named(overtaken_place=overtaken))
+        .agg(*named(bits=f"bit_or({bit_of('trade_date')})", last_date="max(trade_date)"))
+        .repartition(*chains.keys)
+        .groupBy(*chains.keys, "place")
+        .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken_place))"))
+        .groupBy(*chains.keys)
+        .agg(*named(links=f"sort_array(collect_list({link}))"))
+    )
+
+
+def _fold(summary: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """Walk along each chain's ``links``.
+
+    ``dates[i]`` is the roll into contract i, and ``held[i]`` the latest contract up to i that is held.
+    The roll after a held contract stays pending until another has bars left on that date.
+    ``stop_seq`` is the first roll that shares its date with the next.
+    """
+    steps = "slice(sequence(0, size(links) - 1), 2, size(links))"
+    roll_date = "CASE roll_rule " + " ".join(f"WHEN '{rule}' THEN {_ROLL_DATE[rule]}" for rule in rules) + " END"
+    latest_held = "IF(links[i].last_date >= dates[held[i - 1] + 1], i, held[i - 1])"
+    return summary.selectExpr(
+        "*", f"aggregate({steps}, array({BEGINNING_OF_TIME}), (dates, i) -> array_append(dates, {roll_date})) AS dates"
+    ).selectExpr(
+        "*",
+        f"aggregate({steps}, array(0), (held, i) -> array_append(held, {latest_held})) AS held",
+        f"array_min(filter({steps}, i -> i > 1 AND dates[i] = dates[i - 1])) - 1 AS stop_seq",
+    )
+
+
+def _unfold(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per link. The rows are built inside the array, so that none carries a copy of the chain."""
+    return folded.selectExpr(
+        *keys,
+        f"""inline(transform(links, (link, i) -> named_struct(
+            'seq', i,
+            'place', link.place,
+            'previous_place', get(links, i - 1).place,
+            'contract', link.contract,
+            'previous_contract', get(links, i - 1).contract,
+            'next_contract', get(links, i + 1).contract,
+            'last_date', link.last_date,
+            'previous_last_date', get(links, i - 1).last_date,
+            'roll_date', IF(i > 0, dates[i], NULL),
+            'previous_roll_date', IF(i > 1, dates[i - 1], NULL),
+            'by_crossover', IF(i > 0, roll_rule = '{OPEN_INTEREST}' AND {_NEXT_CROSSOVER} IS NOT NULL, NULL),
+            'is_kept', stop_seq IS NULL OR i < stop_seq,
+            'stop_date', get(dates, stop_seq),
+            'has_bars_left', held[i] = i,
+            'held_before', get(links, get(held, i - 1)).contract,
+            'roll_in', get(dates, get(held, i - 1) + 1),
+            'roll_out', get(dates, i + 1),
+            'days', link.days)))""",
+    )

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcurve.functions.daysets import bit_of
 from rollcurve.functions.sql import BEFORE_HERE, over
-from rollcurve.operators.chains import Chains, bars_within
+from rollcurve.operators.chains import Chains, bars_on
 from rollcurve.operators.rolls import OPEN_INTEREST, ROLL_RULES, held_contracts, series_keys
 from rollcurve.schemas import BAR_VALUES, PRICES
 
@@ -54,12 +55,17 @@ def ratio_adjusted_series(chains: Chains, roll_rule: str = OPEN_INTEREST) -> Dat
 def segment_bars(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
     """The bars of each held contract from its roll-in on. A segment has no end date.
 
-    Of the bars of one date, that of the latest contract ``is_shown`` in the series.
+    Of the bars of one date, that of the latest contract ``is_shown`` in the series. The contracts'
+    day sets settle this, so the bars themselves are not sorted.
     """
-    columns = ["roll_rule", "seq", "roll_in", "in_date", "exit_date", "is_applied"]
-    bars = bars_within(chains, held_contracts(chains, rules), "in_date", "last_date", columns)
-    in_slice = over(("slice_no", *series_keys(chains)), "trade_date, seq")
-    return bars.selectExpr("*", f"lead(trade_date) {in_slice} IS DISTINCT FROM trade_date AS is_shown")
+    later_contracts = over((*series_keys(chains), "slice_no"), "seq DESC", BEFORE_HERE)
+    days = (
+        held_contracts(chains, rules)
+        .selectExpr("*", "inline(held_days)")
+        .selectExpr("*", f"coalesce(bit_or(bits) {later_contracts}, 0L) AS taken")
+    )
+    bars = bars_on(chains, days, ["roll_rule", "seq", "roll_in", "in_date", "exit_date", "is_applied", "taken"])
+    return bars.selectExpr("* EXCEPT (taken)", f"taken & {bit_of('trade_date')} = 0 AS is_shown")
 
 
 def stitch(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join lines to their files by hash, without sorting them, where each partition of files is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Folds and windows take long per byte, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One report compiles more classes than the default cache of 100 holds.

@@ -6,9 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
+from rollcurve.operators.bars import current_bars
 from rollcurve.operators.reports import market_panels
 from rollcurve.plans.common import chains_in
 from rollcurve.plans.registry import named_queries
+from rollcurve.session import materialize
+from rollcurve.sources.tables import MarketTables
+from tests.compare import assert_same, expected
 from tests.faults import session_with
 
 QUERIES = named_queries() | {"market_panels": lambda spark, root: market_panels(chains_in(spark, root))}
@@ -74,3 +78,17 @@ def test_roll_dates_read_no_prices(plans):
 
 def test_top_movers_are_cut_before_their_shuffle(plans):
     assert re.search(r"WindowGroupLimit .* Partial", plans["weekly_top_movers"])
+
+
+def test_a_flood_of_copies_of_one_line_is_split_over_tasks(spark, tiny):
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    tables = MarketTables(session_with(spark, small_scale), tiny.root)
+    one = tables.lines.limit(1).selectExpr("*", "explode(sequence(1, 16)) AS part").repartition(16, "part")
+    copies = materialize(one.selectExpr("*", "explode(sequence(1, 40000)) AS copy").drop("part", "copy"))
+    bars = current_bars(tables.deliveries, tables.lines.unionByName(copies))
+    assert "skew=true" in final_plan(bars)
+    assert_same(bars, expected(tiny.root, "stream_contract_refresh"))
