@@ -162,7 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="polling interval, such as '5 minutes'")
     sub.add_argument("--files-per-batch", type=int)
     command(_compact)
-    command(_query).add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    sub = command(_query)
+    sub.add_argument("name", choices=named_queries(), metavar="name")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in named_queries().items())
     return parser
 
 

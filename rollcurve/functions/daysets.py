@@ -17,6 +17,11 @@ def bit_of(day: str) -> str:
     return f"shiftleft(1L, pmod(unix_date({day}), {SLICE_DAYS}))"
 
 
+def bit_in(slice_no: str, day: str) -> str:
+    """The bit of ``day`` if it lies in this slice, and otherwise none."""
+    return f"IF({slice_of(day)} = {slice_no}, {bit_of(day)}, 0L)"
+
+
 def day_at(slice_no: str, bit_no: str) -> str:
     return f"date_from_unix_date({slice_no} * {SLICE_DAYS} + {bit_no})"
 

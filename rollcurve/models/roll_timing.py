@@ -1,6 +1,7 @@
 """The chance that a product rolls on open interest within the next week."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,30 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcurve.functions.codes import month_of, year_of
-from rollcurve.functions.sql import UP_TO_HERE, date_literal, over
+from rollcurve.functions.sql import UP_TO_HERE, date_literal, named, over
 from rollcurve.operators.chains import Chains
 from rollcurve.operators.rolls import OPEN_INTEREST, kept_rolls, neighbour_days, roll_calendar
 from rollcurve.session import materialize
 
 HORIZON_DAYS = 7
 
-
-def _incoming_share(value: str) -> str:
-    return f"IF(least({value}, nearer_{value}) >= 0, try_divide({value}, {value} + nearer_{value}), NULL)"
-
-
-def _ramps(value: str, knots: tuple[float, ...]) -> list[str]:
-    """One feature per interval between ``knots``, which lets a linear model fit a bent curve."""
-    return [f"least(greatest(({value} - {low}D) / {high - low}D, 0D), 1D)" for low, high in zip(knots, knots[1:])]
-
-
-_FEATURES = [
-    *_ramps("interest_share", (0, 0.1, 0.2, 0.3, 0.4, 0.5)),
-    *_ramps("share_gain", (-0.05, 0, 0.05, 0.2)),
-    *_ramps("volume_share", (0, 0.25, 0.6)),
-    *_ramps("days_to_delivery", (-30, -15, 0, 15, 30, 60, 120)),
-    "IF(interest_share IS NULL, 1D, 0D)",
-]
+# Each feature's grid step, and the knots at which the model may bend its response to it.
+_FEATURES = {
+    "interest_share": (0.02, (0, 0.1, 0.2, 0.3, 0.4, 0.5)),
+    "share_gain": (0.025, (-0.05, 0, 0.05, 0.2)),
+    "volume_share": (0.1, (0, 0.3, 0.6)),
+    "days_to_delivery": (3, (-30, -15, 0, 15, 30, 60, 120)),
+}
 
 
 def roll_examples(chains: Chains, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -43,7 +34,7 @@ def roll_examples(chains: Chains, horizon_days: int = HORIZON_DAYS) -> DataFrame
     """
     rolls = kept_rolls(roll_calendar(chains, [OPEN_INTEREST]))
     start = "greatest(date_add(previous_roll_date, 1), first_date)"
-    days = neighbour_days(chains, rolls, start, "date_sub(roll_date, 1)", ["roll_date"])
+    days = neighbour_days(chains, rolls, (start, "date_sub(roll_date, 1)"), ["roll_date"])
     roll = (*chains.keys, "seq")
     recently = over(roll, "trade_date", "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW")
     share = f"last({_incoming_share('open_interest')}, true) {over(roll, 'trade_date', UP_TO_HERE)}"
@@ -63,15 +54,46 @@ def roll_examples(chains: Chains, horizon_days: int = HORIZON_DAYS) -> DataFrame
 def score_roll_chances(examples: DataFrame, split_date: date) -> DataFrame:
     """Train on the rolls before ``split_date``, and give each example from that day on a ``probability``.
 
-    It is 0.5 if the earlier rolls lack either label.
+    It is 0.5 if the earlier rolls lack either label. The examples are counted per cell of the
+    feature grid first, so that the optimizer's passes run over a table of bounded size.
     """
     examples = materialize(examples)
-    encoded = examples.withColumns(
-        {"features": array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")), "label": F.expr("DOUBLE(rolls_soon)")}
+    cells = materialize(
+        _on_grid(examples.where(f"roll_date < {date_literal(split_date)}"))
+        .groupBy(*_FEATURES, *named(label="DOUBLE(rolls_soon)"))
+        .count()
     )
-    earlier = encoded.where(f"roll_date < {date_literal(split_date)}")
-    later = encoded.where(f"trade_date >= {date_literal(split_date)}")
-    if not earlier.selectExpr("min(label) < max(label)").first()[0]:
-        return later.selectExpr(*examples.columns, "0.5D AS probability")
-    model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4, probabilityCol="chances").fit(earlier)
-    return model.transform(later).select(*examples.columns, vector_to_array(F.col("chances"))[1].alias("probability"))
+    later = examples.where(f"trade_date >= {date_literal(split_date)}")
+    described = [name for name in examples.columns if name not in _FEATURES]
+    if not cells.selectExpr("min(label) < max(label)").first()[0]:
+        return later.selectExpr(*described, "0.5D AS probability")
+    learner = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4, weightCol="count", probabilityCol="chances")
+    scored = learner.fit(_encode(cells)).transform(_encode(later))
+    return scored.select(*described, vector_to_array(F.col("chances"))[1].alias("probability"))
+
+
+def _on_grid(examples: DataFrame) -> DataFrame:
+    snapped = {
+        name: F.expr(f"IF({name} IS NULL, NULL, rint({_clamp(name, knots[0], knots[-1])} / {step}D) * {step}D)")
+        for name, (step, knots) in _FEATURES.items()
+    }
+    return examples.withColumns(snapped)
+
+
+def _encode(examples: DataFrame) -> DataFrame:
+    """Add ``features``: how far each value is through each interval between its knots, 0 if it is null."""
+    ramps = [
+        f"({_clamp(name, low, high)} - {low}D) / {high - low}D"
+        for name, (_, knots) in _FEATURES.items()
+        for low, high in pairwise(knots)
+    ]
+    values = f"array({', '.join(ramps)}, DOUBLE(interest_share IS NULL))"
+    return examples.withColumn("features", array_to_vector(F.expr(values)))
+
+
+def _clamp(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {low}D), {high}D)"
+
+
+def _incoming_share(value: str) -> str:
+    return f"IF(least({value}, nearer_{value}) >= 0, try_divide({value}, {value} + nearer_{value}), NULL)"

@@ -121,12 +121,14 @@ def with_nearer_contract(chains: Chains, columns: Sequence[str]) -> Chains:
 
 
 def bars_on(chains: Chains, days: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each bar the ``columns`` of the rows of ``days`` that name it. The bars do not move.
+    """Pick out the bars that the rows of ``days`` name, and add these rows' ``columns``.
 
     ``days`` names a contract by the chain keys and ``place``, and dates by ``slice_no`` and ``bits``.
+    The bars do not move, and each is tested against its slice's rows. That suits a selection of few
+    contracts per slice, such as one per day; to annotate every contract, use ``join_contracts``.
     """
     address = (*chains.slice_keys, "place", "bits")
-    wanted = days.selectExpr(
+    wanted = days.where("bits <> 0").selectExpr(
         *(f"{name} AS wanted_{name}" for name in address), *(name for name in columns if name not in chains.keys)
     )
     same_slice = " AND ".join(f"{key} = wanted_{key}" for key in chains.slice_keys)
@@ -136,9 +138,7 @@ def bars_on(chains: Chains, days: DataFrame, columns: Sequence[str], how: str =
     return joined.drop(*(f"wanted_{name}" for name in address))
 
 
-def bars_within(
-    chains: Chains, spans: DataFrame, start: str, end: str, columns: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def bars_within(chains: Chains, spans: DataFrame, start: str, end: str, columns: Sequence[str]) -> DataFrame:
     """``bars_on`` as a range join: each row of ``spans`` names the dates from ``start`` to ``end``, inclusive."""
     bits = f"{bits_from('slice_no', start)} & ~{bits_from('slice_no', f'date_add({end}, 1)')}"
     days = (
@@ -146,4 +146,10 @@ def bars_within(
         .selectExpr("*", f"explode(sequence({slice_of(start)}, {slice_of(end)})) AS slice_no")
         .selectExpr("*", f"{bits} AS bits")
     )
-    return bars_on(chains, days, columns, how)
+    return bars_on(chains, days, columns)
+
+
+def join_contracts(chains: Chains, contracts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All bars of the ``contracts``, named by the chain keys and ``place``, with their ``columns``."""
+    address = [*chains.keys, "place"]
+    return chains.bars.join(contracts.selectExpr(*address, *columns).hint("shuffle_hash"), address)

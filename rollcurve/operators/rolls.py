@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from rollcurve.functions.dates import BEGINNING_OF_TIME, month_start_before
 from rollcurve.functions.daysets import bit_of, day_count, days_from, first_day
-from rollcurve.functions.sql import named, over
-from rollcurve.operators.chains import CONTRACT_AT_PLACE, Chains, bars_within, with_nearer_contract
+from rollcurve.functions.sql import BEFORE_HERE, named, over
+from rollcurve.operators.chains import CONTRACT_AT_PLACE, Chains, bars_within, join_contracts, with_nearer_contract
 
 EXPIRATION = "expiration"
 OPEN_INTEREST = "open_interest"
@@ -88,15 +88,26 @@ def held_contracts(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFra
     return held.selectExpr("*", f"seq = max(seq) {same_entry} AS is_applied")
 
 
+def shown_days(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
+    """The ``held_contracts`` by slice: ``held_bits`` are their days, and ``shown_bits`` those no later one has."""
+    later_contracts = over((*series_keys(chains), "slice_no"), "seq DESC", BEFORE_HERE)
+    return (
+        held_contracts(chains, rules)
+        .selectExpr("*", "inline(held_days) AS (slice_no, held_bits)")
+        .selectExpr("*", f"held_bits & ~coalesce(bit_or(held_bits) {later_contracts}, 0L) AS shown_bits")
+    )
+
+
 def neighbour_days(
-    chains: Chains, rolls: DataFrame, start: str = "first_date", end: str = "last_date", columns: Sequence[str] = ()
+    chains: Chains, rolls: DataFrame, between: tuple[str, str] | None = None, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Align the two contracts of each roll on the days from ``start`` to ``end`` when both have a bar.
+    """Align the two contracts of each roll on the days when both have a bar, or on those ``between`` two dates.
 
     The incoming contract's values keep their names, and the outgoing one's start with ``nearer_``.
     """
     aligned = with_nearer_contract(chains, ["place", "close_price", "volume", "open_interest"])
-    days = bars_within(aligned, rolls, start, end, ["seq", "from_contract", "previous_place", *columns])
+    columns = ["seq", "from_contract", "previous_place", *columns]
+    days = bars_within(aligned, rolls, *between, columns) if between else join_contracts(aligned, rolls, columns)
     # On a day that the outgoing contract misses, the nearer one lies further back in the chain.
     return days.where("nearer_place >= previous_place")
 

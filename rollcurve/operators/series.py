@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcurve.functions.daysets import bit_of
+from rollcurve.functions.daysets import bit_in, bit_of
 from rollcurve.functions.sql import BEFORE_HERE, over
-from rollcurve.operators.chains import Chains, bars_on
-from rollcurve.operators.rolls import OPEN_INTEREST, ROLL_RULES, held_contracts, series_keys
+from rollcurve.operators.chains import Chains, bars_on, join_contracts
+from rollcurve.operators.rolls import OPEN_INTEREST, ROLL_RULES, held_contracts, series_keys, shown_days
 from rollcurve.schemas import BAR_VALUES, PRICES
 
-_AT_A_ROLL = "trade_date IN (in_date, exit_date)"
+_ROLL_BITS = f"{bit_in('slice_no', 'in_date')} | {bit_in('slice_no', 'exit_date')}"
 _ENTERS = "seq > 0 AND trade_date = in_date"
 _APPLIES = f"{_ENTERS} AND is_applied"
 
@@ -52,28 +52,19 @@ def ratio_adjusted_series(chains: Chains, roll_rule: str = OPEN_INTEREST) -> Dat
     return scaled.selectExpr(*_series_columns(chains), "price_factor")
 
 
-def segment_bars(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
-    """The bars of each held contract from its roll-in on. A segment has no end date.
-
-    Of the bars of one date, that of the latest contract ``is_shown`` in the series. The contracts'
-    day sets settle this, so the bars themselves are not sorted.
-    """
-    later_contracts = over((*series_keys(chains), "slice_no"), "seq DESC", BEFORE_HERE)
-    days = (
-        held_contracts(chains, rules)
-        .selectExpr("*", "inline(held_days)")
-        .selectExpr("*", f"coalesce(bit_or(bits) {later_contracts}, 0L) AS taken")
-    )
-    bars = bars_on(chains, days, ["roll_rule", "seq", "roll_in", "in_date", "exit_date", "is_applied", "taken"])
-    return bars.selectExpr("* EXCEPT (taken)", f"taken & {bit_of('trade_date')} = 0 AS is_shown")
+def segment_bars(chains: Chains, roll_rule: str = OPEN_INTEREST) -> DataFrame:
+    """The bars of each held contract from its roll-in on; of one date, the latest contract's ``is_shown``."""
+    bars = join_contracts(chains, held_contracts(chains, [roll_rule]), ["seq", "roll_in", "in_date"])
+    is_latest = f"seq = max(seq) {over(('trade_date', *chains.keys))}"
+    return bars.where("trade_date >= in_date").selectExpr("*", f"{is_latest} AS is_shown")
 
 
 def stitch(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
     """The unadjusted series: on each date the latest held contract with a bar supplies all of it.
 
-    Where the contract that is due lacks a day, an older one therefore shows through.
+    A held contract has no end date, so where the one that is due lacks a day, an older one shows through.
     """
-    return segment_bars(chains, rules).where("is_shown").selectExpr(*_series_columns(chains))
+    return _held_bars(chains, rules, "shown_bits").selectExpr(*_series_columns(chains))
 
 
 def stitch_with_offsets(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
@@ -129,13 +120,20 @@ def _series_columns(chains: Chains) -> list[str]:
     return [*series_keys(chains), "trade_date", "contract", *BAR_VALUES]
 
 
+def _held_bars(chains: Chains, rules: Sequence[str], wanted_bits: str) -> DataFrame:
+    """The held contracts' bars on the wanted days. Day sets settle which ``is_shown``, so no bars are sorted."""
+    days = shown_days(chains, rules).selectExpr("*", f"held_bits & ({wanted_bits}) AS bits")
+    bars = bars_on(chains, days, ["roll_rule", "seq", "roll_in", "in_date", "exit_date", "is_applied", "shown_bits"])
+    return bars.selectExpr("*", f"shown_bits & {bit_of('trade_date')} <> 0 AS is_shown")
+
+
 def _shown_and_roll_bars(chains: Chains, rules: Sequence[str]) -> DataFrame:
     """The two bars of each roll travel with the series, so the gaps need no join and no second pass."""
-    return _with_gaps(segment_bars(chains, rules).where(f"is_shown OR {_AT_A_ROLL}"), chains, ["close_price"])
+    return _with_gaps(_held_bars(chains, rules, f"shown_bits | {_ROLL_BITS}"), chains, ["close_price"])
 
 
 def _entry_bars(chains: Chains, rules: Sequence[str], values: Sequence[str] = ("close_price",)) -> DataFrame:
-    return _with_gaps(segment_bars(chains, rules).where(_AT_A_ROLL), chains, values).where(_ENTERS)
+    return _with_gaps(_held_bars(chains, rules, _ROLL_BITS), chains, values).where(_ENTERS)
 
 
 def _with_gaps(bars: DataFrame, chains: Chains, values: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def ratio_adjusted_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def series_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every bar that a held contract offers to the continuous series, and whether it is the one shown."""
-    offered = series.segment_bars(chains_in(spark, sf_dir), [OPEN_INTEREST])
+    offered = series.segment_bars(chains_in(spark, sf_dir))
     return offered.selectExpr("symbol", "seq", "roll_in", *_DAY, "is_shown")
 
 

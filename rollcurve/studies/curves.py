@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.sql import ALL_ROWS, named, over
-from rollcurve.operators.chains import Chains, bars_within
-from rollcurve.operators.rolls import OPEN_INTEREST, all_rolls, held_contracts, neighbour_days, roll_calendar
+from rollcurve.operators.chains import Chains, bars_on
+from rollcurve.operators.rolls import OPEN_INTEREST, all_rolls, neighbour_days, roll_calendar, shown_days
 
 
 def adjacent_pairs(chains: Chains) -> DataFrame:
@@ -42,7 +42,7 @@ def forward_curve(chains: Chains) -> DataFrame:
 
 def highest_interest_series(chains: Chains) -> DataFrame:
     """Each day's contract with the most open interest, beside the one that the rolled series shows."""
-    bars = bars_within(chains, held_contracts(chains, [OPEN_INTEREST]), "in_date", "last_date", ["seq"], "left")
+    bars = bars_on(chains, shown_days(chains, [OPEN_INTEREST]).selectExpr("*", "shown_bits AS bits"), ["seq"], "left")
     # In a struct null ranks below every number, and the negated place sends ties to the nearer contract.
     days = bars.groupBy("trade_date", *chains.slice_keys).agg(
         *named(

@@ -70,8 +70,8 @@ def compare_rules(chains: Chains) -> DataFrame:
 
 def roll_window_profile(chains: Chains, days: int = PROFILE_DAYS) -> DataFrame:
     """The incoming contract's mean share of open interest on each day around a rule's rolls."""
-    start, end = f"date_sub(roll_date, {days:d})", f"date_add(roll_date, {days:d})"
-    around = neighbour_days(chains, kept_rolls(roll_calendar(chains)), start, end, ["roll_rule", "roll_date"])
+    window = (f"date_sub(roll_date, {days:d})", f"date_add(roll_date, {days:d})")
+    around = neighbour_days(chains, kept_rolls(roll_calendar(chains)), window, ["roll_rule", "roll_date"])
     return (
         around.selectExpr("*", "open_interest + nearer_open_interest AS both_interest")
         .where("both_interest > 0 AND least(open_interest, nearer_open_interest) >= 0")
