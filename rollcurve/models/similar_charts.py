@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NEIGHBOURS = 5
 CELL_SIZE = 512
 # A shape visits a cell whose border is closer than this share of the way to its own pivot.
-REACH = 0.25
+REACH = 0.3
 # Holds the broadcast pivots to about 40 MB; with more shapes the cells grow instead.
 MAX_PIVOTS = 65_536
 VISITORS_PER_TASK = 50_000

@@ -19,7 +19,7 @@ from rollcurve.operators.series import continuous_series
 from rollcurve.schemas import BAR_COLUMNS, BAR_VALUES
 from rollcurve.session import materialize
 
-FILES_PER_BLOCK = 10_000
+FILES_PER_BLOCK = 100_000
 _BAR_IN_BLOCK = ["trade_date", "contract", "block"]
 
 

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcurve.folders import list_names, path_exists
+from rollcurve.operators.lookup import narrow_scan
 
 RowsOfKeys = Callable[[DataFrame], DataFrame]
 
 _FOLDER_NAME = re.compile(r"(\d+)-(?:full|part)")
-_PUSHED_DOWN_VALUES = 1_000
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,8 @@ class KeyedTable:
         return self._current("keys")
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The current rows of the groups in ``groups``: by a scan filter if they are few, else by a join."""
-        column = self.layout[0]
-        few = groups.select(column).take(_PUSHED_DOWN_VALUES + 1)
-        if len(few) > _PUSHED_DOWN_VALUES:
-            return self.read().join(groups, column, "left_semi")
-        return self.read().where(F.col(column).isin([row[0] for row in few]))
+        """The current rows of the groups that ``groups`` lists."""
+        return narrow_scan(self.read(), groups, self.layout[0]).join(groups, self.layout[0], "left_semi")
 
     def replace(self, keys: DataFrame, rows_of: RowsOfKeys) -> None:
         """Replace the rows of ``keys`` by ``rows_of(keys)``. A key that gets no rows is emptied."""

@@ -1,12 +1,15 @@
 """Streams that keep the bar store current, and the report and roll schedule that follow from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.codes import symbol_of
 from rollcurve.jobs.inbox import qualifying_files, seed_bar_store, store_deliveries, store_inbox_files
-from rollcurve.operators.chains import chain_bars, product_entries
+from rollcurve.operators.chains import Chains, chain_bars, product_entries
 from rollcurve.operators.reports import market_panels, with_market_title
 from rollcurve.operators.rolls import OPEN_INTEREST, kept_rolls, roll_calendar
+from rollcurve.schemas import BAR_VALUES
 from rollcurve.session import materialize
 from rollcurve.sinks.warehouse import Warehouse
 from rollcurve.sources.tables import MarketTables
@@ -32,21 +35,19 @@ def refresh_contracts(notices: DataFrame, tables: MarketTables, warehouse: Wareh
 def refresh_report(files: DataFrame, tables: MarketTables, warehouse: Warehouse, every: str | None = None) -> None:
     """Merge a stream of inbox files into the bar store, and rebuild the pages of the touched products."""
 
-    def pages(bars: DataFrame) -> DataFrame:
-        chains = chain_bars(bars, product_entries(tables.products, tables.catalog))
-        return with_market_title(market_panels(chains), tables.products)
+    def pages(symbols: DataFrame) -> DataFrame:
+        return with_market_title(market_panels(_stored_chains(symbols, tables, warehouse)), tables.products)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch("report_refresh_quarantine", batch_id, bad_lines(parse_files(batch)))
         chosen = materialize(qualifying_files(batch, tables))
         store_inbox_files(batch, chosen, warehouse)
         # The batch says what is touched: on a replay the store no longer changes, but the report may be behind.
-        touched = chosen.select("symbol").distinct()
-        warehouse.live_report.replace(touched, lambda symbols: pages(warehouse.bar_store.read_groups(symbols)))
+        warehouse.live_report.replace(chosen.select("symbol").distinct(), pages)
 
     seed_bar_store(tables, warehouse)
     if not warehouse.live_report.exists():
-        warehouse.live_report.replace_all(tables.products, lambda _: pages(warehouse.bar_store.read()))
+        warehouse.live_report.replace_all(tables.products, pages)
     run_stream(files, warehouse.checkpoint_of("report_refresh"), apply, every)
 
 
@@ -57,8 +58,7 @@ def watch_rolls(notices: DataFrame, tables: MarketTables, warehouse: Warehouse,
         store_deliveries(batch, tables.lines, warehouse)
 
         def reschedule(symbols: DataFrame) -> DataFrame:
-            bars = warehouse.bar_store.read_groups(symbols)
-            chains = chain_bars(bars, product_entries(tables.products, tables.catalog), values=["open_interest"])
+            chains = _stored_chains(symbols, tables, warehouse, ["open_interest"])
             old = warehouse.live_rolls.read().join(symbols, "symbol", "left_semi")
             new = materialize(kept_rolls(roll_calendar(chains, [OPEN_INTEREST])).selectExpr(*old.columns))
             # Alerts go out before the schedule changes. A replay then finds the same ones, or none.
@@ -90,3 +90,10 @@ def roll_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def read_roll_alerts(warehouse: Warehouse) -> DataFrame:
     """All alerts that ``watch_rolls`` has raised."""
     return warehouse.read(_ROLL_ALERTS, _ALERT_SCHEMA)
+
+
+def _stored_chains(
+    symbols: DataFrame, tables: MarketTables, warehouse: Warehouse, values: Sequence[str] = BAR_VALUES
+) -> Chains:
+    entries = product_entries(tables.products.join(symbols, "symbol", "left_semi"), tables.catalog)
+    return chain_bars(warehouse.bar_store.read_groups(symbols), entries, values=values)
