@@ -91,10 +91,15 @@ def chain_files(
 
     Choosing, cleaning and placing are all keyed by file, so together they shuffle the lines once.
     """
-    bars = bars_from_lines(lines_of(lines, files))
+    bars = bars_from_lines(lines_of(lines, files)).drop("symbol")
+    return _slice(with_file_places(bars, files, entries, by), by, values)
+
+
+def with_file_places(rows: DataFrame, files: DataFrame, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``symbol``, ``place`` and ``by`` to the rows of those ``files`` whose contracts are in a chain."""
+    places = files.join(entries, "contract").selectExpr(*FILE_KEY, "symbol", "place", *by)
     # The shuffle measures the places, so that adaptive execution broadcasts them only if they are small.
-    places = files.join(entries, "contract").selectExpr(*FILE_KEY, "symbol", "place", *by).repartition(*FILE_KEY)
-    return _slice(bars.drop("symbol").join(places, FILE_KEY), by, values)
+    return rows.join(places.repartition(*FILE_KEY), FILE_KEY)
 
 
 def _slice(bars: DataFrame, by: Sequence[str], values: Sequence[str]) -> Chains:

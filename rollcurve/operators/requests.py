@@ -47,13 +47,19 @@ def requested_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
     return served.selectExpr("request_id", "trade_date", "roll_rule AS rule_used", "contract", *BAR_VALUES)
 
 
-def request_problems(requests: DataFrame, series: DataFrame) -> DataFrame:
+def servable_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ``request_id`` of each request that names a contract with bars, without building its series."""
+    entries = chain_entries(_sound_requests(requests))
+    return entries.join(bars.select("contract").distinct(), "contract", "left_semi").select("request_id")
+
+
+def request_problems(requests: DataFrame, served: DataFrame) -> DataFrame:
     """One row per request and ``problem``, to answer the callers who got nothing or something else.
 
-    'missing_argument', 'bad_cycle', 'bad_years' and 'no_contracts' say why it has no rows in
-    ``series``. 'unknown_rule' means that 'expiration' stood in for its rule.
+    'missing_argument', 'bad_cycle', 'bad_years' and 'no_contracts' say why it is not among the
+    ``served``. 'unknown_rule' means that 'expiration' stood in for its rule.
     """
-    served = series.select("request_id").distinct().selectExpr("request_id", "true AS is_served")
+    served = served.select("request_id").distinct().selectExpr("request_id", "true AS is_served")
     problems = f"""array_compact(array(
         IF(is_served, NULL, coalesce({_ARGUMENT_FAULT}, 'no_contracts')),
         IF(roll_rule IN {ROLL_RULES}, NULL, 'unknown_rule')))"""

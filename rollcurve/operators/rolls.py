@@ -11,9 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.dates import BEGINNING_OF_TIME, month_start_before
-from rollcurve.functions.daysets import bit_of, day_count, days_from, first_day
+from rollcurve.functions.daysets import bit_of, day_count, days_from, first_day, slice_of
 from rollcurve.functions.sql import BEFORE_HERE, named, over
-from rollcurve.operators.chains import CONTRACT_AT_PLACE, Chains, bars_within, join_contracts, with_nearer_contract
+from rollcurve.operators.bars import FILE_KEY, lines_of
+from rollcurve.operators.chains import (
+    CONTRACT_AT_PLACE,
+    Chains,
+    bars_within,
+    join_contracts,
+    with_file_places,
+    with_nearer_contract,
+)
 
 EXPIRATION = "expiration"
 OPEN_INTEREST = "open_interest"
@@ -51,21 +59,23 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
     - ``held_days``, ``bar_count``: the day set of its bars from ``roll_in`` on, and their number.
     - ``in_date``, ``exit_date``: the first of these bars, and the first from the next roll on.
     """
-    if not rules or not set(rules) <= set(ROLL_RULES):
-        raise ValueError(f"roll rules must be among {ROLL_RULES}, not {list(rules)}")
-    summary = _summarize(chains, compare_interest=OPEN_INTEREST in rules)
-    if "roll_rule" not in chains.keys:
-        summary = summary.selectExpr("*", f"explode(array({', '.join(map(repr, rules))})) AS roll_rule")
-    held_days = days_from("days", "roll_in")
-    return _unfold(_fold(summary, rules), series_keys(chains)).selectExpr(
-        "* EXCEPT (has_bars_left, roll_out, days)",
-        "is_kept AND has_bars_left AS is_held",
-        f"{first_day('days')} AS first_date",
-        f"{held_days} AS held_days",
-        f"{day_count(held_days)} AS bar_count",
-        f"{first_day(held_days)} AS in_date",
-        f"{first_day(days_from('days', 'greatest(roll_in, roll_out)'))} AS exit_date",
-    )
+    _check_rules(rules, ROLL_RULES)
+    bars, overtaken = chains.bars, "INT(NULL)"
+    if OPEN_INTEREST in rules:
+        bars = with_nearer_contract(chains, ["place", "open_interest"]).bars
+        overtaken = "IF(open_interest > nearer_open_interest, nearer_place, NULL)"
+    return _calendar(_day_bits(bars, [*chains.slice_keys, "place"], overtaken), chains.keys, rules)
+
+
+def expiry_calendar(files: DataFrame, lines: DataFrame, entries: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """The ``roll_calendar`` of the chosen ``files`` under rules that need dates alone.
+
+    Repeated dates do no harm here, so the lines shrink to bitmaps before any shuffle.
+    """
+    _check_rules(rules, (EXPIRATION, EXP_MONTH))
+    dated = lines_of(lines, files).where("trade_date IS NOT NULL")
+    days = _day_bits(dated.selectExpr("*", f"{slice_of('trade_date')} AS slice_no"), [*FILE_KEY, "slice_no"])
+    return _calendar(with_file_places(days, files, entries), ["symbol"], rules)
 
 
 def all_rolls(calendar: DataFrame) -> DataFrame:
@@ -112,24 +122,43 @@ def neighbour_days(
     return days.where("nearer_place >= previous_place")
 
 
-def _summarize(chains: Chains, compare_interest: bool) -> DataFrame:
-    """One row per chain with its ordered ``links``: each contract's last date and day set.
+def _check_rules(rules: Sequence[str], known: Sequence[str]) -> None:
+    if not rules or not set(rules) <= set(known):
+        raise ValueError(f"roll rules must be among {known}, not {list(rules)}")
 
-    An entry of a day set also has the ``overtaken_place`` of the nearer contract, if any, that had
-    less open interest on those days.
-    """
-    bars, overtaken = chains.bars, "INT(NULL)"
-    if compare_interest:
-        bars = with_nearer_contract(chains, ["place", "open_interest"]).bars
-        overtaken = "IF(open_interest > nearer_open_interest, nearer_place, NULL)"
+
+def _day_bits(bars: DataFrame, contract_slice: Sequence[str], overtaken: str = "INT(NULL)") -> DataFrame:
+    """A contract's days in each slice, apart by the ``overtaken_place`` of a nearer contract with less interest."""
+    return bars.groupBy(*contract_slice, *named(overtaken_place=overtaken)).agg(
+        *named(bits=f"bit_or({bit_of('trade_date')})", last_date="max(trade_date)")
+    )
+
+
+def _calendar(day_bits: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
+    summary = _summarize(day_bits, keys)
+    if "roll_rule" not in keys:
+        summary = summary.selectExpr("*", f"explode(array({', '.join(map(repr, rules))})) AS roll_rule")
+        keys = [*keys, "roll_rule"]
+    held_days = days_from("days", "roll_in")
+    return _unfold(_fold(summary, rules), keys).selectExpr(
+        "* EXCEPT (has_bars_left, roll_out, days)",
+        "is_kept AND has_bars_left AS is_held",
+        f"{first_day('days')} AS first_date",
+        f"{held_days} AS held_days",
+        f"{day_count(held_days)} AS bar_count",
+        f"{first_day(held_days)} AS in_date",
+        f"{first_day(days_from('days', 'greatest(roll_in, roll_out)'))} AS exit_date",
+    )
+
+
+def _summarize(day_bits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per chain with its ordered ``links``: each contract's last date and day set."""
     link = f"struct(place, {CONTRACT_AT_PLACE} AS contract, last_date, days)"
     return (
-        bars.groupBy(*chains.slice_keys, "place", *named(overtaken_place=overtaken))
-        .agg(*named(bits=f"bit_or({bit_of('trade_date')})", last_date="max(trade_date)"))
-        .repartition(*chains.keys)
-        .groupBy(*chains.keys, "place")
+        day_bits.repartition(*keys)
+        .groupBy(*keys, "place")
         .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken_place))"))
-        .groupBy(*chains.keys)
+        .groupBy(*keys)
         .agg(*named(links=f"sort_array(collect_list({link}))"))
     )
 

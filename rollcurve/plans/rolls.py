@@ -5,29 +5,35 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcurve.operators import rolls, series
+from rollcurve.operators.bars import newest_files
+from rollcurve.operators.chains import product_entries
 from rollcurve.plans.common import CLOSES_ONLY, INTEREST_ONLY, REPORT_DATE, chains_in
+from rollcurve.sources.tables import MarketTables
 from rollcurve.studies import curves, rolling
 
 _ROLL = ("seq", "from_contract", "to_contract", "roll_date")
 
 
-def _rolls_by(spark: SparkSession, sf_dir: str, rule: str) -> DataFrame:
-    return rolls.all_rolls(rolls.roll_calendar(chains_in(spark, sf_dir, INTEREST_ONLY), [rule]))
+def _expiry_rolls(spark: SparkSession, sf_dir: str, rule: str) -> DataFrame:
+    tables = MarketTables(spark, sf_dir)
+    entries = product_entries(tables.products, tables.catalog)
+    return rolls.all_rolls(rolls.expiry_calendar(newest_files(tables.deliveries), tables.lines, entries, [rule]))
 
 
 def roll_open_interest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each roll at the first day, after the previous roll, when the next contract has more open interest."""
-    return _rolls_by(spark, sf_dir, rolls.OPEN_INTEREST).selectExpr("symbol", *_ROLL, "by_crossover")
+    calendar = rolls.roll_calendar(chains_in(spark, sf_dir, INTEREST_ONLY), [rolls.OPEN_INTEREST])
+    return rolls.all_rolls(calendar).selectExpr("symbol", *_ROLL, "by_crossover")
 
 
 def roll_exp_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each roll at the start of the month in which the outgoing contract last traded."""
-    return _rolls_by(spark, sf_dir, rolls.EXP_MONTH).selectExpr("symbol", *_ROLL, "previous_last_date AS last_date")
+    return _expiry_rolls(spark, sf_dir, rolls.EXP_MONTH).selectExpr("symbol", *_ROLL, "previous_last_date AS last_date")
 
 
 def roll_expiration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each roll at the outgoing contract's last traded day."""
-    return _rolls_by(spark, sf_dir, rolls.EXPIRATION).selectExpr("symbol", *_ROLL)
+    return _expiry_rolls(spark, sf_dir, rolls.EXPIRATION).selectExpr("symbol", *_ROLL)
 
 
 def roll_schedule(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.operators.reports import market_panels
-from rollcurve.plans.common import CLOSES_ONLY, averaged_closes_in, chains_in, closes_in
+from rollcurve.plans.common import averaged_closes_in, closes_in
 from rollcurve.sources.tables import MarketTables
 from rollcurve.studies import market, trends
 
 
 def trend_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each product's latest close is above or below its average on all three charts."""
-    return trends.trend_screen(market_panels(chains_in(spark, sf_dir, CLOSES_ONLY)))
+    return trends.trend_screen(closes_in(spark, sf_dir, is_backadjusted=False))
 
 
 def ema_crossings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.jobs.requests import Answers, serve_requests
-from rollcurve.operators import series
+from rollcurve.jobs.requests import serve_requests
+from rollcurve.operators import requests, series
 from rollcurve.operators.ema import with_ema
 from rollcurve.operators.resample import resample
 from rollcurve.operators.rolls import OPEN_INTEREST
@@ -51,18 +51,15 @@ def roll_variant_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return variants.selectExpr("symbol", "roll_rule", "is_backadjusted", *_DAY, "price_offset")
 
 
-def _answers(spark: SparkSession, sf_dir: str) -> Answers:
-    return serve_requests(MarketTables(spark, sf_dir).requests, bars_in(spark, sf_dir), scratch_warehouse(spark))
-
-
 def requested_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The series that users asked for, each with its own symbol, months, years, rule and adjustment."""
-    return _answers(spark, sf_dir).series
+    return serve_requests(MarketTables(spark, sf_dir).requests, bars_in(spark, sf_dir), scratch_warehouse(spark)).series
 
 
 def request_problems(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that give no rows or name an unknown rule, each with the cause."""
-    return _answers(spark, sf_dir).problems
+    asked = MarketTables(spark, sf_dir).requests
+    return requests.request_problems(asked, requests.servable_requests(asked, bars_in(spark, sf_dir)))
 
 
 def highest_interest_series(spark: SparkSession, sf_dir: str) -> DataFrame:

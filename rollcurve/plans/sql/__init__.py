@@ -16,7 +16,7 @@ def has_statement(name: str) -> bool:
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
 
-def statement(name: str, **stand_ins: str) -> str:
+def statement(name: str) -> str:
     """The complete statement for ``name``, with all that it uses as common table expressions."""
     steps: dict[str, str] = {}
 
@@ -28,8 +28,6 @@ def statement(name: str, **stand_ins: str) -> str:
             include(*used.split("="))
         steps[step] = text
 
-    for step, stand_in in stand_ins.items():
-        include(step, stand_in)
     include(name)
     tables = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
     return f"WITH {tables}\nSELECT * FROM {name}"

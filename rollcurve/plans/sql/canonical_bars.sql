@@ -1,3 +1,3 @@
 -- The bars of each contract's newest file.
--- uses: stream_contract_refresh
-SELECT * EXCLUDE (file_id) FROM stream_contract_refresh
+-- uses: current_bars
+SELECT * EXCLUDE (file_id) FROM current_bars

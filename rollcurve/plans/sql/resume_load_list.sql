@@ -1,10 +1,10 @@
 -- The manifest rows without a usable file from their own run.
--- uses: contract_manifest stream_inbox_ingest
+-- uses: contract_manifest file_ledger
 WITH tried AS (
     SELECT DISTINCT file_id, run_id, contract, file_id IN (SELECT file_id FROM contract_bars) AS is_usable
     FROM deliveries
     UNION ALL
-    SELECT file_id, run_id, contract, good_lines > 0 FROM stream_inbox_ingest
+    SELECT file_id, run_id, contract, good_lines > 0 FROM file_ledger
 )
 SELECT run_id, contract, symbol, source_url, count(file_id) AS attempts,
        if(count(file_id) = 0, 'never_fetched', 'unusable') AS reason

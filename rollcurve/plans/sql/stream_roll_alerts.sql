@@ -1,4 +1,3 @@
--- The open-interest schedule.
--- uses: roll_open_interest roll_schedule
-SELECT * FROM roll_open_interest
-SEMI JOIN (SELECT * FROM roll_schedule WHERE roll_rule = 'open_interest') USING (symbol, seq)
+-- The schedule once every notice has been applied.
+-- uses: open_interest_schedule
+SELECT * FROM open_interest_schedule

@@ -25,7 +25,8 @@ class MarketTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the Parquet files that are added to it."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        # By default a file would be ignored if it arrived with a time stamp over a week old.
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.

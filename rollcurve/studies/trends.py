@@ -5,19 +5,20 @@ from pyspark.sql import DataFrame
 from rollcurve.functions.prices import side_of
 from rollcurve.functions.sql import named, over
 from rollcurve.operators.catalog import with_exchange
-from rollcurve.operators.panels import TIMEFRAMES
+from rollcurve.operators.panels import TIMEFRAMES, chart_panels
 
 _SIDE = side_of("close_price", "ema")
 
 
-def trend_screen(panels: DataFrame) -> DataFrame:
+def trend_screen(series: DataFrame) -> DataFrame:
     """Per product, the side of its average on which each chart ends, and whether the three agree."""
 
     def at_end(value: str, timeframe: str) -> str:
-        return f"max_by({value}, x) FILTER (WHERE timeframe = '{timeframe}')"
+        return f"max({value}) FILTER (WHERE timeframe = '{timeframe}')"
 
     sides = {f"{timeframe}_side": at_end(_SIDE, timeframe) for timeframe in TIMEFRAMES}
-    ends = panels.groupBy("symbol").agg(
+    last_bars = chart_panels(series, ["symbol"], bars=1)
+    ends = last_bars.groupBy("symbol").agg(
         *named(as_of=at_end("bar_date", "daily"), close_price=at_end("close_price", "daily"), **sides)
     )
     every_side = f"array({', '.join(sides)})"

@@ -17,9 +17,14 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def expected(folder: str, name: str, **stand_ins: str) -> pa.Table:
+def expected(folder: str, name: str) -> pa.Table:
     """The result of a named SQL statement over ``folder``."""
-    return database(folder).sql(statement(name, **stand_ins)).to_arrow_table()
+    return database(folder).sql(statement(name)).to_arrow_table()
+
+
+def expected_rows(folder: str, name: str) -> list[tuple]:
+    """``expected`` as sorted tuples."""
+    return database(folder).sql(statement(name)).order("ALL").fetchall()
 
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:

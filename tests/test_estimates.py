@@ -5,9 +5,8 @@ import math
 import pytest
 
 from rollcurve.plans.screens import approx_active_contracts, approx_move_quantiles
-from rollcurve.plans.sql import statement
 from rollcurve.studies.market import active_contracts
-from tests.compare import database, rows_of
+from tests.compare import expected_rows, rows_of
 
 RANK_ERROR = 0.002
 
@@ -15,13 +14,8 @@ RANK_ERROR = 0.002
 @pytest.mark.parametrize("market", ["sample", "hostile"])
 def test_quantiles_are_near_their_ranks(request, spark, market):
     root = request.getfixturevalue(market).root
-    exact = database(root).sql(f"""
-        SELECT coalesce(exchange_code, 'unknown'), year(trade_date), list(change / base ORDER BY change / base)
-        FROM (SELECT *, close_price - lag(close_price) OVER days AS change, lag(raw_close) OVER days AS base
-              FROM ({statement("adjusted_series")}) WHERE roll_rule = 'open_interest' AND close_price IS NOT NULL
-              WINDOW days AS (PARTITION BY symbol ORDER BY trade_date))
-        JOIN products USING (symbol) WHERE base > 0 GROUP BY ALL ORDER BY 1, 2""")
-    for found, (*group, moves) in zip(rows_of(approx_move_quantiles(spark, root)), exact.fetchall(), strict=True):
+    exact = expected_rows(root, "sorted_daily_moves")
+    for found, (*group, moves) in zip(rows_of(approx_move_quantiles(spark, root)), exact, strict=True):
         assert found[:3] == (*group, len(moves))
         for estimate, share in zip(found[3:], (0.01, 0.5, 0.99)):
             least = max(math.floor((share - RANK_ERROR) * len(moves)), 1)
@@ -32,12 +26,8 @@ def test_quantiles_are_near_their_ranks(request, spark, market):
 @pytest.mark.parametrize("market", ["sample", "hostile"])
 def test_distinct_counts_are_near_the_truth(request, spark, market):
     root = request.getfixturevalue(market).root
-    exact = database(root).sql("""
-        SELECT coalesce(exchange_code, 'unknown'), grain, date_trunc(grain, trade_date)::DATE,
-               count(DISTINCT contract), count(DISTINCT symbol)
-        FROM (SELECT *, unnest(['month', 'year']) AS grain FROM contract_bars) JOIN products USING (symbol)
-        WHERE trade_date IS NOT NULL AND volume > 0 AND NOT isnan(volume) GROUP BY ALL ORDER BY ALL""")
-    for found, wanted in zip(rows_of(approx_active_contracts(spark, root)), exact.fetchall(), strict=True):
+    exact = expected_rows(root, "active_contract_counts")
+    for found, wanted in zip(rows_of(approx_active_contracts(spark, root)), exact, strict=True):
         assert found[:3] == wanted[:3]
         assert min(found[3:]) >= 1
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)

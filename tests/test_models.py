@@ -14,9 +14,8 @@ from rollcurve.models.roll_timing import roll_examples, score_roll_chances
 from rollcurve.models.similar_charts import most_similar
 from rollcurve.plans import models
 from rollcurve.plans.common import chains_in
-from rollcurve.plans.sql import statement
 from rollcurve.session import materialize
-from tests.compare import assert_same, database, expected, rows_of
+from tests.compare import assert_same, expected, rows_of
 
 
 def named_vectors(vectors: np.ndarray) -> pd.DataFrame:
@@ -93,13 +92,7 @@ def test_similar_charts_compare_the_latest_known_closes(spark, sample):
 
 def test_roll_chances_rank_held_out_days(spark, sample):
     scored = models.roll_timing_model(spark, sample.root).toArrow()
-    wanted = database(sample.root).sql(f"""
-        SELECT symbol, seq, trade_date, roll_date - trade_date <= 7 AS rolls_soon
-        FROM (SELECT *, lag(roll_date) OVER (PARTITION BY symbol ORDER BY seq) AS previous
-              FROM ({statement("stream_roll_alerts")}))
-        JOIN ({statement("adjacent_contract_pairs")}) USING (symbol, seq)
-        WHERE trade_date >= '2024-01-01' AND trade_date < roll_date AND (previous IS NULL OR trade_date > previous)""")
-    assert_same(scored.drop_columns("probability"), wanted.to_arrow_table())
+    assert_same(scored.drop_columns("probability"), expected(sample.root, "held_out_roll_days"))
 
     days = scored.to_pandas()
     assert days["probability"].between(0, 1).all()
@@ -124,13 +117,7 @@ def test_without_both_labels_the_chance_is_even(examples):
 
 def test_regimes_are_tight_ordered_clusters_of_the_right_features(spark, sample):
     months = models.market_regime_clusters(spark, sample.root).toArrow()
-    wanted = database(sample.root).sql(f"""
-        SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start,
-               sum(change) / sum(abs(change)) AS efficiency, avg((close_price - ema_20 > 1e-6)::INT) AS above_share
-        FROM (SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS change
-              FROM ({statement("ema_span_sweep")}) WHERE close_price IS NOT NULL)
-        WHERE ema_20 IS NOT NULL GROUP BY ALL HAVING count(*) >= 10 AND sum(abs(change)) > 0""")
-    assert_same(months.drop_columns("regime"), wanted.to_arrow_table())
+    assert_same(months.drop_columns("regime"), expected(sample.root, "month_features"))
 
     points, regimes = months.select(["efficiency", "above_share"]).to_pandas().to_numpy(), months["regime"].to_numpy()
     means = np.array([points[regimes == regime].mean(axis=0) for regime in range(3)])

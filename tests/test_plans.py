@@ -31,7 +31,7 @@ OVER_CHAINS = (
     "show_through_days",
     "weekly_top_movers",
 )
-OTHERS = ("missing_bar_spans", "roll_schedule")
+OTHERS = ("missing_bar_spans", "roll_expiration", "roll_schedule")
 WITH_A_SCALAR = ("catalog_prefix_matches", "contract_manifest")
 
 
@@ -91,4 +91,4 @@ def test_a_flood_of_copies_of_one_line_is_split_over_tasks(spark, tiny):
     copies = materialize(one.selectExpr("*", "explode(sequence(1, 40000)) AS copy").drop("part", "copy"))
     bars = current_bars(tables.deliveries, tables.lines.unionByName(copies))
     assert "skew=true" in final_plan(bars)
-    assert_same(bars, expected(tiny.root, "stream_contract_refresh"))
+    assert_same(bars, expected(tiny.root, "current_bars"))

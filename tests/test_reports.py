@@ -1,4 +1,4 @@
-"""The report jobs: snapshots, their order, restarts and the backfill."""
+"""The report and request jobs: snapshots, their order, restarts and the backfill."""
 
 from datetime import date
 from pathlib import Path
@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from rollcurve.jobs.daily import run_daily_update
 from rollcurve.jobs.load import run_dates
 from rollcurve.jobs.reports import backfill_reports, read_market_reports, write_variant_reports
-from rollcurve.operators.bars import newest_files
+from rollcurve.jobs.requests import serve_requests
+from rollcurve.operators.bars import current_bars, newest_files
 from rollcurve.operators.chains import chain_files, product_entries
 from rollcurve.operators.panels import TIMEFRAMES
 from rollcurve.plans.common import UPDATE_DATE
@@ -75,3 +76,8 @@ def test_a_rerun_replaces_the_variant_reports_of_its_products_only(tiny, warehou
         chains = chain_files(newest_files(tiny.deliveries), tiny.lines, product_entries(products, tiny.catalog))
         written = write_variant_reports(chains, products, warehouse)
     assert_same(written, expected(tiny.root, "variant_report"))
+
+
+def test_serving_requests_also_lists_the_faulty_ones(hostile, warehouse):
+    answers = serve_requests(hostile.requests, current_bars(hostile.deliveries, hostile.lines), warehouse)
+    assert_same(answers.problems, expected(hostile.root, "request_problems"))

@@ -6,7 +6,7 @@ import pytest
 
 from rollcurve.operators.numbering import number_rows
 from rollcurve.operators.revisions import bar_versions, delivery_changes
-from rollcurve.plans.audits import roll_revisions, series_restatements
+from rollcurve.plans.audits import roll_revisions
 from rollcurve.plans.sql import statement
 from tests.compare import assert_same, database, expected, rows_of
 from tests.faults import session_with
@@ -28,31 +28,17 @@ def test_comparing_files_in_blocks_changes_nothing(hostile, files_per_block):
 
 
 @pytest.mark.parametrize("market", ["sample", "hostile"])
-def test_restatements_are_the_difference_of_two_whole_builds(request, spark, market):
-    root = request.getfixturevalue(market).root
-    connection = database(root)
-    for name, stand_ins in (("old", {}), ("new", {"canonical_bars": "inbox_merge"})):
-        series = statement("adjusted_series", **stand_ins)
-        connection.sql(f"CREATE TABLE {name} AS FROM ({series}) WHERE roll_rule = 'open_interest'")
-    wanted = connection.sql("""
-        SELECT symbol, trade_date,
-               CASE WHEN old.contract IS NULL THEN 'added' WHEN new.contract IS NULL THEN 'removed'
-                    WHEN old.contract <> new.contract THEN 'contract'
-                    WHEN old.raw_close IS DISTINCT FROM new.raw_close THEN 'corrected'
-                    WHEN abs(old.price_offset - new.price_offset) > 1e-6 THEN 'shifted' END AS change_kind,
-               old.contract AS old_contract, new.contract AS new_contract,
-               old.close_price AS old_close, new.close_price AS new_close
-        FROM old FULL JOIN new USING (symbol, trade_date) WHERE change_kind IS NOT NULL""").to_arrow_table()
-    assert len(wanted["change_kind"].unique()) == 5
-    assert_same(series_restatements(spark, root), wanted)
+def test_the_compared_markets_hold_every_kind_of_restatement(request, market):
+    kinds = expected(request.getfixturevalue(market).root, "series_restatements")["change_kind"]
+    assert set(kinds.to_pylist()) == {"added", "removed", "contract", "corrected", "shifted"}
 
 
 def test_roll_revisions_are_the_difference_of_consecutive_schedules(spark, hostile):
     connection, schedules = database(hostile.root), {}
     for day in sorted(RUN_DATES.values(), reverse=True):
         connection.sql(f"DELETE FROM deliveries WHERE landed_at::DATE > '{day}'")
-        rolls = connection.sql(statement("stream_roll_alerts")).select("symbol, from_contract, to_contract, roll_date")
-        schedules[day] = {roll[:3]: roll[3] for roll in rolls.fetchall()}
+        rolls = connection.sql(statement("open_interest_schedule")).fetchall()
+        schedules[day] = {(symbol, old, new): roll_date for symbol, _, old, new, roll_date, _ in rolls}
     wanted = [
         (*roll, later, old_date, schedules[later].get(roll))
         for earlier, later in pairwise(sorted(schedules))

@@ -67,6 +67,7 @@ def test_the_tree_holds_one_file_per_contract_and_replaces_it(spark, tmp_path):
         ",5.0,6.0,4.0,5.0,,,10.0,1.0",
         "2024-01-02,3.0,4.0,2.0,3.0,,,10.0,1.0",
     ]
+    (root / "raw_csv/futures/D/daily/DH2024.csv.left-by-a-lost-task.draft").write_text(f"{HEADER}\n2024-01-09,,,,1,,,,")
     assert rows_of(read_contract_tree(spark, str(root)), "symbol", "close_price") == [("D", 3), ("_X", 1e-9)]
 
 
