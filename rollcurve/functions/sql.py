@@ -17,6 +17,14 @@ def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} {ordering} {frame})"
 
 
+def day_sort_key(owner: str) -> str:
+    """A redundant first partition key for windows over one ``owner`` and ``trade_date``.
+
+    Spark's sort is fast only while its first key tells rows apart, and this number nearly always does.
+    """
+    return f"shiftleft(BIGINT(hash({owner})), 24) + unix_date(trade_date)"
+
+
 def named(**expressions: str) -> list[Column]:
     """Columns for ``agg`` or ``select``, each named by its keyword."""
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcurve.functions.codes import contract_code
 from rollcurve.functions.daysets import bit_of, bits_from, slice_of
-from rollcurve.functions.sql import UP_TO_HERE, over
+from rollcurve.functions.sql import UP_TO_HERE, day_sort_key, over
 from rollcurve.operators.bars import FILE_KEY, bars_from_lines, lines_of
 from rollcurve.operators.catalog import product_specs
 from rollcurve.schemas import BAR_VALUES
@@ -41,6 +41,11 @@ class Chains:
         """Grouping or windowing on these columns, and any others, needs no shuffle."""
         return ("slice_no", *self.keys)
 
+    @property
+    def day_keys(self) -> tuple[str, ...]:
+        """The partition of a window over one chain's bars of one day."""
+        return (day_sort_key("symbol"), "trade_date", *self.slice_keys)
+
 
 def chain_entries(specs: DataFrame) -> DataFrame:
     """Every ``contract`` that a spec's symbol, years and cycle name, with its ``place``."""
@@ -120,7 +125,7 @@ def _slice(bars: DataFrame, by: Sequence[str], values: Sequence[str]) -> Chains:
 
 def with_nearer_contract(chains: Chains, columns: Sequence[str]) -> Chains:
     """Add ``nearer_<column>`` from the closest earlier contract that has a bar on the same day."""
-    same_day = over(("trade_date", *chains.slice_keys), "place")
+    same_day = over(chains.day_keys, "place")
     lags = (f"lag({name}) {same_day} AS nearer_{name}" for name in columns)
     return replace(chains, bars=chains.bars.selectExpr("*", *lags))
 

@@ -8,19 +8,21 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollcurve.functions.codes import symbol_of
 from rollcurve.functions.prices import PRICE_TOLERANCE
-from rollcurve.functions.sql import BEFORE_HERE, UP_TO_HERE, date_array, named, over
+from rollcurve.functions.sql import BEFORE_HERE, UP_TO_HERE, date_array, day_sort_key, named, over
 from rollcurve.operators.bars import FETCH_ORDER, FILE_KEY, bars_from_lines, lines_of, newest_files
-from rollcurve.operators.chains import Chains, chain_bars
+from rollcurve.operators.chains import Chains, chain_files
 from rollcurve.operators.numbering import number_rows
 from rollcurve.operators.rolls import OPEN_INTEREST, kept_rolls, roll_calendar
 from rollcurve.operators.series import continuous_series
-from rollcurve.schemas import BAR_COLUMNS, BAR_VALUES
+from rollcurve.schemas import BAR_VALUES
 from rollcurve.session import materialize
 
 FILES_PER_BLOCK = 100_000
-_BAR_IN_BLOCK = ["trade_date", "contract", "block"]
+_BAR_IN_BLOCK = ["sort_key", "contract", "trade_date", "block"]
 
 
 def files_as_known(deliveries: DataFrame, report_dates: Sequence[date]) -> DataFrame:
@@ -110,6 +112,7 @@ def _changes(files: DataFrame, lines: DataFrame, files_per_block: int) -> DataFr
         .selectExpr(
             "*",
             f"struct({', '.join(BAR_VALUES)}) AS bar",
+            f"{day_sort_key('contract')} AS sort_key",
             f"explode(sequence(file_no DIV {files_per_block:d}, (file_no + 1) DIV {files_per_block:d})) AS block",
         )
     )
@@ -152,22 +155,26 @@ def _across_blocks(changes: DataFrame, split_contracts: DataFrame) -> DataFrame:
     )
 
 
-def series_restatements(bars: DataFrame, replaced: DataFrame, new_bars: DataFrame, entries: DataFrame) -> DataFrame:
-    """The days of the back-adjusted series that change when ``new_bars`` replace the ``replaced`` contracts.
+def series_restatements(files: DataFrame, replacements: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The days of the back-adjusted series that change when ``replacements`` take over from ``files``.
 
-    Only the products of those contracts are built, the old and the new series in one plan.
+    Only the products with a replacement are built, the old and the new series in one plan.
     """
-    stored = bars.join(replaced.selectExpr("contract", "true AS is_replaced"), "contract", "left").selectExpr(
-        *BAR_COLUMNS, "explode(IF(is_replaced, array(false), array(false, true))) AS is_new"
+    kept = files.join(replacements.selectExpr("contract", "true AS is_replaced"), "contract", "left").selectExpr(
+        *FILE_KEY, "explode(IF(is_replaced, array(false), array(false, true))) AS is_new"
     )
-    both = stored.unionByName(new_bars.selectExpr(*BAR_COLUMNS, "true AS is_new"))
-    touched = entries.join(replaced.select("symbol"), "symbol", "left_semi")
-    chains = chain_bars(both, touched, ["is_new"], ["close_price", "open_interest"])
-    day = "struct(contract, close_price, raw_close, price_offset)"
+    both = kept.unionByName(replacements.selectExpr(*FILE_KEY, "true AS is_new"))
+    symbols = replacements.selectExpr(f"{symbol_of('contract')} AS symbol")
+    touched = materialize(both.join(symbols, F.expr(f"{symbol_of('contract')} = symbol"), "left_semi"))
+    chains = chain_files(touched, lines, entries, ["is_new"], ["close_price", "open_interest"])
+
+    sides = over([day_sort_key("symbol"), "symbol", "trade_date"], "is_new")
     paired = (
         continuous_series(chains, is_backadjusted=True)
-        .groupBy("trade_date", "symbol")
-        .agg(*named(old=f"any_value(IF(is_new, NULL, {day}), true)", new=f"any_value(IF(is_new, {day}, NULL), true)"))
+        .selectExpr("symbol", "trade_date", "is_new", "struct(contract, close_price, raw_close, price_offset) AS day")
+        .selectExpr("*", f"lead(day) {sides} AS other_day", f"lag(is_new) {sides} IS NULL AS is_first")
+        .where("is_first")
+        .selectExpr("*", "IF(is_new, NULL, day) AS old", "IF(is_new, day, other_day) AS new")
     )
     change_kind = f"""
         CASE WHEN old IS NULL THEN 'added'

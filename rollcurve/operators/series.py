@@ -55,7 +55,7 @@ def ratio_adjusted_series(chains: Chains, roll_rule: str = OPEN_INTEREST) -> Dat
 def segment_bars(chains: Chains, roll_rule: str = OPEN_INTEREST) -> DataFrame:
     """The bars of each held contract from its roll-in on; of one date, the latest contract's ``is_shown``."""
     bars = join_contracts(chains, held_contracts(chains, [roll_rule]), ["seq", "roll_in", "in_date"])
-    is_latest = f"seq = max(seq) {over(('trade_date', *chains.keys))}"
+    is_latest = f"seq = max(seq) {over(chains.day_keys)}"
     return bars.where("trade_date >= in_date").selectExpr("*", f"{is_latest} AS is_shown")
 
 
@@ -117,7 +117,7 @@ def roll_bars(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFrame:
 
 
 def _series_columns(chains: Chains) -> list[str]:
-    return [*series_keys(chains), "trade_date", "contract", *BAR_VALUES]
+    return [*series_keys(chains), "trade_date", "seq", "contract", *BAR_VALUES]
 
 
 def _held_bars(chains: Chains, rules: Sequence[str], wanted_bits: str) -> DataFrame:

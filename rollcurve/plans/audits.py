@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.jobs.inbox import inbox_bars, qualifying_files
+from rollcurve.jobs.inbox import inbox_lines, qualifying_files
 from rollcurve.jobs.load import run_dates
 from rollcurve.operators import revisions
+from rollcurve.operators.bars import newest_files
 from rollcurve.operators.catalog import followed_contracts
 from rollcurve.operators.chains import chain_files, product_entries
 from rollcurve.operators.series import continuous_series
@@ -77,6 +78,7 @@ def roll_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def series_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The back-adjusted prices that merging the inbox would add, withdraw or rewrite."""
     tables = MarketTables(spark, sf_dir)
-    replaced = materialize(qualifying_files(tables.inbox, tables))
+    replacements = materialize(qualifying_files(tables.inbox, tables))
+    lines = tables.lines.unionByName(inbox_lines(tables.inbox, replacements), allowMissingColumns=True)
     entries = product_entries(tables.products, tables.catalog)
-    return revisions.series_restatements(bars_in(spark, sf_dir), replaced, inbox_bars(tables.inbox, replaced), entries)
+    return revisions.series_restatements(newest_files(tables.deliveries), replacements, lines, entries)

@@ -36,7 +36,7 @@ def hold_cycle_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ratio_adjusted_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's continuous series with the roll gaps removed by scaling, which keeps percentage moves."""
-    return series.ratio_adjusted_series(chains_in(spark, sf_dir)).drop("roll_rule")
+    return series.ratio_adjusted_series(chains_in(spark, sf_dir)).drop("roll_rule", "seq")
 
 
 def series_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

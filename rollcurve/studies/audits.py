@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.codes import symbol_of
-from rollcurve.functions.daysets import SLICE_DAYS, bit_of, day_at, slice_of
-from rollcurve.functions.sql import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, named, over
+from rollcurve.functions.daysets import SLICE_DAYS, bit_of, bits_from, day_at, slice_of
+from rollcurve.functions.sql import ALL_ROWS, UP_TO_HERE, named, over
 from rollcurve.operators.asof import join_as_of
-from rollcurve.operators.chains import Chains
-from rollcurve.operators.rolls import held_contracts, roll_calendar, series_keys
-from rollcurve.operators.series import stitch
+from rollcurve.operators.chains import Chains, bars_on
+from rollcurve.operators.rolls import held_contracts, roll_calendar, series_keys, shown_days
 
 PREVIEW_ROWS = 5
 SPIKE_FACTOR = 2.0
@@ -111,15 +110,26 @@ def price_spikes(bars: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
 def show_through_days(chains: Chains) -> DataFrame:
     """The days on which the due contract has no bar, so that an older one causes a false ``jump``."""
     keys = series_keys(chains)
-    # A contract is never due if a later one rolls in no later than it does.
+    # A contract's turn ends at the earliest roll-in of any later one, which may be before it began.
+    later_contracts = over(keys, "seq DESC", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    turn_end = f"min(roll_in) {later_contracts} AS turn_end"
     turns = (
         held_contracts(chains)
-        .selectExpr("*", f"min(roll_in) {over(keys, 'seq DESC', BEFORE_HERE)} AS next_turn")
-        .where("seq > 0 AND (next_turn IS NULL OR roll_in < next_turn)")
+        .selectExpr("*", turn_end)
+        .where("seq > 0 AND (turn_end IS NULL OR roll_in < turn_end)")
         .selectExpr(*keys, "roll_in AS trade_date", "contract AS due_contract")
+        .repartition(*keys)
     )
-    shown = stitch(chains).selectExpr(*keys, "trade_date", "contract AS shown_contract", "close_price AS shown_close")
-    stand_ins = join_as_of(shown, turns, keys, "trade_date").where("shown_contract <> due_contract")
+    out_of_turn = (
+        shown_days(chains)
+        .selectExpr("*", turn_end)
+        .where("turn_end IS NOT NULL")
+        .selectExpr("*", f"shown_bits & {bits_from('slice_no', 'turn_end')} AS bits")
+    )
+    shown = bars_on(chains, out_of_turn, ["roll_rule"]).selectExpr(
+        *keys, "trade_date", "contract AS shown_contract", "close_price AS shown_close"
+    )
+    stand_ins = join_as_of(shown, turns, keys, "trade_date")
     closes = chains.bars.selectExpr(*chains.keys, "contract AS due_contract", "trade_date", "close_price AS due_close")
     return join_as_of(stand_ins, closes, ["due_contract", *chains.keys], "trade_date").selectExpr(
         *keys,

@@ -26,15 +26,14 @@ def adjacent_pairs(chains: Chains) -> DataFrame:
 
 def forward_curve(chains: Chains) -> DataFrame:
     """Each day's closes in chain order, with their spreads to the nearest and the next contract."""
-    day = ("trade_date", *chains.slice_keys)
-    along = over(day, "place")
+    along = over(chains.day_keys, "place")
     return chains.bars.where("close_price IS NOT NULL").selectExpr(
         *chains.keys,
         "trade_date",
         f"row_number() {along} AS tenor",
         "contract",
         "close_price",
-        f"INT(count(*) {over(day, 'place', ALL_ROWS)}) AS curve_length",
+        f"INT(count(*) {over(chains.day_keys, 'place', ALL_ROWS)}) AS curve_length",
         f"close_price - first(close_price) {along} AS front_spread",
         f"lead(close_price) {along} - close_price AS next_spread",
     )

@@ -52,18 +52,23 @@ def yearly_roll_costs(chains: Chains) -> DataFrame:
 def compare_rules(chains: Chains) -> DataFrame:
     """For each two rules, how far their back-adjusted series differ in dates, contracts and closes."""
     by_rule = {
-        rule: f"any_value(IF(roll_rule = '{rule}', struct(contract, close_price), NULL), true)" for rule in ROLL_RULES
+        f"{rule}_{name}": f"max({name}) FILTER (WHERE roll_rule = '{rule}')"
+        for rule in ROLL_RULES
+        for name in ("seq", "close_price")
     }
-    days = shift_prices(stitch_with_offsets(chains)).groupBy("trade_date", *chains.keys).agg(*named(**by_rule))
-    pairs = [f"'{a}', '{b}', {a}, {b}" for a, b in combinations(sorted(ROLL_RULES), 2)]
-    paired = days.selectExpr(*chains.keys, f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule_a, rule_b, a, b)")
+    days = shift_prices(stitch_with_offsets(chains)).groupBy(*chains.keys, "trade_date").agg(*named(**by_rule))
+    sides = [f"'{rule}', {rule}_seq, {rule}_close_price" for rule in sorted(ROLL_RULES)]
+    pairs = [", ".join(pair) for pair in combinations(sides, 2)]
+    paired = days.selectExpr(
+        *chains.keys, f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule_a, seq_a, close_a, rule_b, seq_b, close_b)"
+    )
     return paired.groupBy(*chains.keys, "rule_a", "rule_b").agg(
         *named(
-            common_days="count_if(a IS NOT NULL AND b IS NOT NULL)",
-            lone_days="count_if((a IS NULL) <> (b IS NULL))",
-            differing_days="count_if(a.contract <> b.contract)",
-            mean_abs_diff="avg(abs(a.close_price - b.close_price))",
-            max_abs_diff="max(abs(a.close_price - b.close_price))",
+            common_days="count(seq_a, seq_b)",
+            lone_days="count_if((seq_a IS NULL) <> (seq_b IS NULL))",
+            differing_days="count_if(seq_a <> seq_b)",
+            mean_abs_diff="avg(abs(close_a - close_b))",
+            max_abs_diff="max(abs(close_a - close_b))",
         )
     )
 
