@@ -11,7 +11,9 @@ from rollcurve.session import materialize
 
 REGIMES = 3
 MIN_DAYS = 10
-_SEED = 1
+# A fit that leaves more than this share of the variance may be a poor local optimum, and is tried again.
+_UNEXPLAINED_SHARE = 0.3
+_SEEDS = (1, 2, 3, 4)
 
 
 def month_features(averaged: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
@@ -34,10 +36,16 @@ def month_features(averaged: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
 def assign_regimes(months: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """Cluster ``month_features`` by k-means, and number the clusters by rising efficiency as ``regime``."""
     months = materialize(months)
-    if months.isEmpty():
+    spread = months.selectExpr("count(*) * (var_pop(efficiency) + var_pop(above_share))").first()[0]
+    if not spread:
         return months.selectExpr("*", "0 AS regime")
     points = months.select(array_to_vector(F.expr("array(efficiency, above_share)")).alias("features"))
-    centres = sorted(map(tuple, KMeans(k=regimes, seed=_SEED, maxIter=60, tol=1e-3).fit(points).clusterCenters()))
+    fits = []
+    for seed in _SEEDS:
+        fits.append(KMeans(k=regimes, seed=seed, maxIter=60, tol=1e-3).fit(points))
+        if fits[-1].summary.trainingCost <= _UNEXPLAINED_SHARE * spread:
+            break
+    centres = sorted(map(tuple, min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()))
     distances = ", ".join(
         f"named_struct('distance', hypot(efficiency - {x}D, above_share - {y}D), 'regime', {regime})"
         for regime, (x, y) in enumerate(centres)

@@ -2,8 +2,9 @@
 
 With decay k = 1 - 2 / (span + 1), the average at row t is sum(k^(t-j) * x[j]) / sum(k^(t-j)) over
 the rows j <= t that have a value. The factor k^t cancels, which leaves two running sums of k^-j,
-but those overflow after some thousands of rows. So the sums restart in blocks, and each block adds
-the scaled total of the one before. A block is at least as long as the average's memory.
+but those overflow after some thousands of rows. So the sums restart in blocks, weighted as seen from
+the block's last row, and each block adds the scaled total of the one before. A block is at least as
+long as the average's memory.
 """
 
 import math
@@ -64,7 +65,7 @@ def with_ema(
         terms = {f"_{name}_sum": f"coalesce({value}, 0D)", f"_{name}_weight": f"IF({value} IS NULL, 0D, 1D)"}
         totals = []
         for running, term in terms.items():
-            sums.append(f"sum({term} * pow({decay}D, -(_row % {length}))) {in_block} AS {running}")
+            sums.append(f"sum({term} * pow({decay}D, {length - 1} - _row % {length})) {in_block} AS {running}")
             at_block_end = f"IF(_row % {length} = {length - 1}, {running}, NULL)"
             previous_block = f"last({at_block_end}, true) {over(keys, block_order, BEFORE_HERE)}"
             totals.append(f"{running} + {decay**length}D * coalesce({previous_block}, 0D)")

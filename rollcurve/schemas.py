@@ -21,6 +21,18 @@ PANEL_FIELDS = (
     f"timeframe STRING, x INT, bar_date DATE, {BAR_FIELDS}, ema DOUBLE, direction STRING, axis_label STRING"
 )
 
+# What is read from a data line of a contract's CSV file.
+FILE_LINE_TYPES = {
+    "trade_date": "DATE",
+    "open_price": "DOUBLE",
+    "high_price": "DOUBLE",
+    "low_price": "DOUBLE",
+    "last_price": "DOUBLE",
+    "settle_price": "DOUBLE",
+    "volume": "DOUBLE",
+    "open_interest": "DOUBLE",
+}
+
 INPUT_SCHEMAS = {
     "products": (
         "symbol STRING, product_order BIGINT, exchange_code STRING, product_name STRING, "

@@ -118,7 +118,6 @@ def show_through_days(chains: Chains) -> DataFrame:
         .selectExpr("*", turn_end)
         .where("seq > 0 AND (turn_end IS NULL OR roll_in < turn_end)")
         .selectExpr(*keys, "roll_in AS trade_date", "contract AS due_contract")
-        .repartition(*keys)
     )
     out_of_turn = (
         shown_days(chains)
@@ -129,7 +128,8 @@ def show_through_days(chains: Chains) -> DataFrame:
     shown = bars_on(chains, out_of_turn, ["roll_rule"]).selectExpr(
         *keys, "trade_date", "contract AS shown_contract", "close_price AS shown_close"
     )
-    stand_ins = join_as_of(shown, turns, keys, "trade_date")
+    # Directly under the join's union, the turns would be worked out in a single task.
+    stand_ins = join_as_of(shown, turns.repartition(*keys), keys, "trade_date")
     closes = chains.bars.selectExpr(*chains.keys, "contract AS due_contract", "trade_date", "close_price AS due_close")
     return join_as_of(stand_ins, closes, ["due_contract", *chains.keys], "trade_date").selectExpr(
         *keys,

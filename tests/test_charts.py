@@ -27,6 +27,7 @@ def walk(rows: int, nulls: slice = slice(0), halt: slice = slice(0)) -> pd.DataF
 SERIES = {
     "one": walk(1),
     "short": walk(25),
+    "huge": walk(2100).abs() * 1e300,
     "halted": walk(4000, halt=slice(900, 3990)),
     "pause_at_the_cut": walk(1500, halt=slice(850, 1000)),
     "long": walk(16_000, nulls=slice(3000, 4500)),
