@@ -85,7 +85,7 @@ def _daily(tables: MarketTables, warehouse: Warehouse, options: Options) -> None
 
 
 def _backfill(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
-    """Write the missing reports of past run dates."""
+    """Replace each run date's report by one from the files that had landed by then; resumes if stopped."""
     reports.backfill_reports(tables, warehouse, load.run_dates(tables.runs))
 
 

@@ -7,6 +7,7 @@ import pytest
 from rollcurve.cli import main
 from rollcurve.folders import path_exists
 from rollcurve.jobs.reports import read_market_reports
+from rollcurve.plans.sql import statement
 from rollcurve.session import materialize, scratch_scope, shared_folder
 from rollcurve.sources.dimension_csv import PRODUCT_HEADINGS
 from tests.compare import assert_same, database, expected
@@ -30,6 +31,18 @@ def test_jobs_build_on_each_other_in_one_warehouse(spark, tiny, warehouse):
     assert_same(spark.read.parquet(warehouse.path("results/product_spec")), expected(tiny.root, "product_spec"))
 
 
+def test_series_can_be_built_from_what_a_load_stored(spark, tiny, warehouse):
+    places = ["--tables", tiny.root, "--warehouse", warehouse.root]
+    main([*places, "load", "2024-03-08", "--mode", "full"])
+    main([*places, "series", "--from-line-store"])
+
+    connection = database(tiny.root)
+    loaded = f"SELECT file_id FROM ({statement('full_load_store')})"
+    connection.sql(f"DELETE FROM deliveries WHERE file_id NOT IN ({loaded})")
+    wanted = connection.sql(statement("continuous_series")).to_arrow_table()
+    assert_same(spark.read.parquet(warehouse.path("series")).select(wanted.column_names), wanted)
+
+
 def test_a_report_needs_only_csv_files(spark, tiny, tmp_path, warehouse):
     sheet = ", ".join(f'{name} AS "{heading}"' for heading, name in PRODUCT_HEADINGS.items())
     connection = database(tiny.root)
