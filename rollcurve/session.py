@@ -28,6 +28,8 @@ SETTINGS = {
     ),
 }
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -56,14 +58,27 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/rollcurve-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor.
 
     The planner then knows their true size, which it can only guess after a join or an explode.
+    Nothing needs the shuffles behind the table again, so Spark frees their disk space at once.
     """
     spark = rows.sparkSession
     table = new_scratch_folder(spark)
-    rows.write.parquet(table)
+    with setting(spark, _DROP_SHUFFLES, "true"):
+        rows.write.parquet(table)
     _made_in_scope.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(table)
 
