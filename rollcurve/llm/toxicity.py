@@ -43,9 +43,9 @@ class ToxicityModel:
     def weigh(self, factors: Sequence[str]) -> float:
         return math.prod(self.weights[factor] for factor in factors)
 
-    def best_match(self, clause: Clause) -> tuple[str, ...]:
-        """A clause counts once, by its heaviest match."""
-        return max(clause.matches, key=self.weigh)
+    def weigh_clause(self, clause: Clause) -> float:
+        """The sum over a clause's matches, each with the factors that its context gave it."""
+        return sum(map(self.weigh, clause.matches))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,7 +80,7 @@ def _judge(texts: pa.Array, matcher: ClauseMatcher, model: ToxicityModel) -> tup
     words = plain_words(utf8(texts))
     weights, worst = [[] for _ in range(len(texts))], [(0.0, None)] * len(texts)
     for clause in matcher.clauses(words):
-        weight = model.weigh(model.best_match(clause))
+        weight = model.weigh_clause(clause)
         weights[clause.row].append(weight)
         if weight > worst[clause.row][0]:
             worst[clause.row] = weight, clause.text

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcurve.llm.abuse_grammar import INSULT, WORD_CLASSES
 from rollcurve.llm.clauses import STEM_MARK, ClauseMatcher, plain_words, stem_hashes
 from rollcurve.llm.rows import hashed_sample, record_batches, spark_schema
 from rollcurve.llm.text import HashIndex, Words, id_and_text, mix, pieces, rolling_hashes, run_starts, utf8
@@ -72,7 +73,7 @@ class _Evidence:
             for piece in pieces(batches):
                 words, found = plain_words(utf8(piece["text"])), [Counter() for _ in range(len(piece))]
                 for clause in matcher.clauses(words):
-                    found[clause.row][" ".join(model.best_match(clause))] += 1
+                    found[clause.row].update(map(" ".join, clause.matches))
                 yield from zip(piece["example"].to_pylist(), piece["is_toxic"].to_pylist(), words.counts, found)
 
         matched = examples.mapInArrow(lambda batches: record_batches(rows(batches), _MATCHES), spark_schema(_MATCHES))
@@ -94,11 +95,15 @@ def _gains(log_odds: np.ndarray, added: np.ndarray, is_toxic: np.ndarray) -> np.
     return np.logaddexp(0, against * log_odds) - np.logaddexp(0, against * (log_odds + added))
 
 
-def _terms(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For whole words (size 0) and each stem size, every term of every text: its hash, text, count and a word."""
-    text_of = words.text_numbers()
+def _terms(words: Words, matcher: ClauseMatcher) -> Iterator[tuple]:
+    """For whole words (size 0) and each stem size, every term of every text: its hash, text, count and a word.
+
+    Words that are known as insults already give no terms.
+    """
+    text_of, is_new = words.text_numbers(), matcher.word_classes(words) != WORD_CLASSES.index(INSULT)
     for size in (0, *STEM_BYTES):
         places, hashes = stem_hashes(words, size) if size else (np.arange(len(text_of)), words.hashes())
+        places, hashes = places[is_new[places]], hashes[is_new[places]]
         keys = hashes + mix(text_of[places].view(np.uint64))
         order = np.argsort(keys)
         heads = run_starts(keys[order])
@@ -114,9 +119,10 @@ def _learn_insults(examples: DataFrame, evidence: _Evidence, model: ToxicityMode
     keys, is_toxic, log_odds, weight = evidence.keys, evidence.is_toxic, evidence.log_odds(model), model.weights["insult"]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        matcher = ClauseMatcher(model.insults)
         for piece in pieces(batches):
             words, numbers = plain_words(utf8(piece["text"])), np.searchsorted(keys, piece["example"].to_numpy())
-            for size, terms, texts, counts, places in _terms(words):
+            for size, terms, texts, counts, places in _terms(words, matcher):
                 yield words, size, terms, numbers[texts], weight * counts * dilution(words.counts)[texts], places
 
     def lone_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
