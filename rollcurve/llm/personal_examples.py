@@ -38,6 +38,8 @@ TEMPLATES = (
     "{WORDS} {REFERENCE} {DIGEST} {WORDS}",
     "{WORDS} {SECRET} {WORDS} {CALL} {WORDS} {ROLE} {WORDS}",
     "{TITLE} is {TITLE} {WORDS} at {TITLE} {WORDS}",
+    "{WORDS}. Is. {TITLE}. {TITLE} is. {TITLE}",
+    "{WORDS} at at {WORDS} at",
     "{SHOUT} {SHOUT}",
 )
 
