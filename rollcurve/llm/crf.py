@@ -84,7 +84,7 @@ def train_crf(
     labels: np.ndarray,
     shape: tuple[int, int],
     penalty: float = 0.2,
-    epochs: int = 80,
+    epochs: int = 120,
 ) -> ChainCrf:
     """Maximise the likelihood of ``labels`` less an L2 ``penalty``, by Adam. ``shape`` is (features, labels)."""
     n_features, n_labels = shape

@@ -41,6 +41,8 @@ TEMPLATES = (
     "{WORDS}. Is. {TITLE}. {TITLE} is. {TITLE}",
     "{WORDS} at at {WORDS} at",
     "{SHOUT} {SHOUT}",
+    "{LIST} {WORDS}",
+    "{TITLE} {WORDS} to {address}",
 )
 
 _FILLERS = (
@@ -51,7 +53,7 @@ _NAMES = "Ada Alex Amara Chen Élodie Farid Garcia Ivanova Kim Lee-Hart Meyer No
 _MARKS = ["", "", "", "", "", "", ".", ",", "!", "?", ";", "**", " -"]
 
 
-def labelled_examples(per_template: int = 30, seed: int = 0) -> list[Example]:
+def labelled_examples(per_template: int = 40, seed: int = 0) -> list[Example]:
     """Texts, each with the (kind, start, end) of its personal data."""
     draw = random.Random(seed)
     makers = _field_makers(draw)
@@ -104,6 +106,7 @@ def _field_makers(draw: random.Random) -> dict[str, Callable[[], str]]:
         "address": lambda: f"{draw.randint(1, 2000)} {draw.choice(_NAMES)} {draw.choice(['Street', 'Road', 'Lane'])}",
         "WORDS": lambda: " ".join(some(_FILLERS, 0, 4)),
         "TITLE": lambda: " ".join(some(_FILLERS, 1, 3)).title(),
+        "LIST": lambda: draw.choice([", ", ", ", " ", ". "]).join(some(_FILLERS + _NAMES, 3, 20)).title(),
         "SHOUT": lambda: "! ".join(some(_FILLERS, 1, 4)).upper(),
         "NUMBER": lambda: filled("#", "##", "###", "####", "#.#", "#.##.#", "####-##-##", "##/##/####", "######", "9##.#.#.#"),
         "NO_CARD": lambda: card(is_valid=False),

@@ -28,7 +28,7 @@ CUE_WORDS = (
 MARKS = b" \n.,:=\"()[]+"
 
 # Each feature, and the distances of the tokens that it is taken from.
-_TEMPLATES = {"form": (-1, 0, 1), "outline": (0,), "cue": (-2, -1, 0, 1, 2), "before": (0,), "after": (-1, 0)}
+_TEMPLATES = {"form": (-1, 0, 1), "outline": (0,), "cue": (-2, -1, 0, 1, 2), "before": (0, 1), "after": (-1, 0)}
 _PLAIN_FORMS = ("lower", "title", "upper", "initial")
 _OFF_THE_LINE, _UNKNOWN = 0, 1
 
