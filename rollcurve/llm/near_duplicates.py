@@ -95,7 +95,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copies = materialize(copies.where("doc_id != hub").select("digest", "doc_id", "hub"))
 
     seats = _block_seats(_neighbourhoods(comparable.join(copies, ["doc_id", "digest"], "anti")), similarity)
-    members = materialize(_compare_within_blocks(seats.join(texts, "doc_id"), similarity))
+    members = materialize(_compare_within_blocks(texts.join(seats.hint("merge"), "doc_id"), similarity))
     links = (
         copies.selectExpr("doc_id AS node", "hub")
         .unionByName(members.where("doc_id != hub").selectExpr("doc_id AS node", "hub"))
