@@ -15,7 +15,7 @@ instead of words: a suffix travels as a path of 12 bytes, however large ``min_wo
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -55,15 +55,13 @@ class _Suffixes(NamedTuple):
     versions: np.ndarray
     starts: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "_Suffixes":
-        return _Suffixes(*(column[chosen] for column in self))
-
     @staticmethod
     def concatenate(parts: Sequence["_Suffixes"]) -> "_Suffixes":
         return _Suffixes(*map(np.concatenate, zip(*parts)))
 
 
 _STORED_TYPES = _Suffixes(np.uint32, np.uint64, np.int64, np.int32, np.int32)
+_PLACE = ("doc_ids", "versions", "starts")
 
 
 def remove_repeated_passages(
@@ -84,11 +82,11 @@ def remove_repeated_passages(
     if min(min_words, group_suffixes, passes) < 1:
         raise ValueError("min_words, group_suffixes and passes must be positive")
     texts = versioned(docs)
-    repeats = _repeat_starts(texts.where("doc_id IS NOT NULL"), min_words, group_suffixes, passes)
+    repeats = _repeated_spans(texts.where("doc_id IS NOT NULL"), min_words, group_suffixes, passes)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            yield _cut_out(piece, min_words, keep_spacing)
+            yield _cut_out(piece, keep_spacing)
 
     return texts.join(repeats, ["doc_id", "version"], "left").mapInArrow(clean, spark_schema(_CLEANED))
 
@@ -98,19 +96,21 @@ def level_depths(min_words: int) -> list[int]:
     return [round(min_words ** (level / _BRANCH_LEVELS)) for level in range(_BRANCH_LEVELS + 1)]
 
 
-def _repeat_starts(texts: DataFrame, min_words: int, group_suffixes: int, passes: int) -> DataFrame:
-    """Per document, the ``starts`` of its suffixes that lie under a deep internal node."""
+def _repeated_spans(texts: DataFrame, min_words: int, group_suffixes: int, passes: int) -> DataFrame:
+    """Per document that has any, the ``firsts`` and ``stops`` of its maximal repeated spans."""
+    context = texts.sparkSession.sparkContext
     counts = _prefix_counts(texts, min_words)
-    crowded = texts.sparkSession.sparkContext.broadcast(counts > group_suffixes * _SUBTREE_SHARE)
-    suffixes = counts.sum() // _BRANCH_LEVELS
-    groups = max(math.ceil(suffixes / group_suffixes / passes), texts.sparkSession.sparkContext.defaultParallelism)
-    found = []
-    for number in range(passes):
+    crowded = context.broadcast(counts > group_suffixes * _SUBTREE_SHARE)
+    groups = max(math.ceil(counts.sum() / _BRANCH_LEVELS / group_suffixes / passes), context.defaultParallelism)
+
+    def deep_leaves(number: int) -> DataFrame:
         blocks = _suffix_blocks(texts, min_words, crowded, range(number, groups * passes, passes), group_suffixes)
         forests = blocks.repartition(groups, "group").groupBy("group")
-        found.append(materialize(forests.applyInArrow(_deep_leaves, "doc_id BIGINT, version INT, starts ARRAY<INT>")))
-    per_document = reduce(DataFrame.union, found).groupBy("doc_id", "version")
-    return per_document.agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        return forests.applyInArrow(lambda forest: _deep_leaves(forest, groups * passes), _block_schema(_PLACE))
+
+    leaves = reduce(DataFrame.union, [materialize(deep_leaves(number)) for number in range(passes)])
+    schema = "doc_id BIGINT, version INT, firsts ARRAY<INT>, stops ARRAY<INT>"
+    return leaves.groupBy("group").applyInArrow(lambda blocks: _maximal_spans(blocks, min_words), schema)
 
 
 def _prefixes(words: Words, firsts: np.ndarray, min_words: int) -> list[np.ndarray]:
@@ -167,7 +167,7 @@ def _suffix_blocks(texts: DataFrame, min_words: int, crowded: Broadcast, groups:
     def flush(held: list) -> pa.RecordBatch:
         parts, group, is_unsplit = zip(*held)
         suffixes = _Suffixes.concatenate(parts)
-        return _packed(suffixes, *_spread(suffixes, np.concatenate(group), np.concatenate(is_unsplit), groups))
+        return _packed(suffixes._asdict(), *_spread(suffixes, *map(np.concatenate, (group, is_unsplit)), groups))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -179,7 +179,7 @@ def _suffix_blocks(texts: DataFrame, min_words: int, crowded: Broadcast, groups:
         if held:
             yield flush(held)
 
-    return texts.mapInArrow(blocks, ", ".join(["group BIGINT", *(f"{name} BINARY" for name in _Suffixes._fields)]))
+    return texts.mapInArrow(blocks, _block_schema(_Suffixes._fields))
 
 
 def _spread(suffixes: _Suffixes, group: np.ndarray, is_unsplit: np.ndarray, groups: range) -> tuple:
@@ -199,14 +199,24 @@ def _spread(suffixes: _Suffixes, group: np.ndarray, is_unsplit: np.ndarray, grou
     return np.append(np.arange(len(group)), envoys), np.append(moved, group[envoys])
 
 
-def _packed(suffixes: _Suffixes, chosen: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+def _block_schema(names: Iterable[str]) -> str:
+    return ", ".join(["group BIGINT", *(f"{name} BINARY" for name in names)])
+
+
+def _packed(columns: Mapping[str, np.ndarray], chosen: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``group`` of the ``chosen`` positions, with the bytes of their values in each column."""
     group, order = _sort_32(group)
     cuts = run_starts(group)
-    columns = {"group": pa.array(group[cuts], pa.int64())}
-    for name, values in suffixes.take(chosen[order])._asdict().items():
-        offsets = (np.append(cuts, len(group)) * values.itemsize).astype(np.int32)
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(cuts), [None, *map(pa.py_buffer, (offsets, values))])
-    return pa.record_batch(columns)
+    blocks = {"group": pa.array(group[cuts], pa.int64())}
+    for name, column in columns.items():
+        offsets = (np.append(cuts, len(group)) * column.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column[chosen[order]])]
+        blocks[name] = pa.Array.from_buffers(pa.binary(), len(cuts), buffers)
+    return pa.record_batch(blocks)
+
+
+def _unpacked(blocks: pa.Table, names: Iterable[str]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(blocks[name].to_pylist()), getattr(_STORED_TYPES, name)) for name in names]
 
 
 def _sort_32(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,33 +249,42 @@ def _has_sibling(*labels: np.ndarray) -> np.ndarray:
     return shared
 
 
-def _deep_leaves(blocks: pa.Table) -> pa.Table:
-    """The starts of one group's repeated suffixes, by document."""
-    columns = (np.frombuffer(b"".join(blocks[name].to_pylist()), kind) for name, kind in _STORED_TYPES._asdict().items())
-    suffixes = _Suffixes(*columns)
-    repeated = suffixes.take(np.sort(deep_nodes(suffixes.branches, suffixes.tips)[0]))
-    cuts = run_starts(repeated.doc_ids, repeated.versions)
-    starts = list_array(np.append(cuts, len(repeated.starts)), repeated.starts)
-    return pa.table({"doc_id": repeated.doc_ids[cuts], "version": repeated.versions[cuts], "starts": starts})
-
-
-def _maximal_spans(starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the runs of ``min_words`` words at ``starts`` wherever they overlap or touch."""
-    starts = np.sort(starts).astype(np.int64)
-    gaps = np.flatnonzero(np.diff(starts) > min_words)
-    return starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + min_words
-
-
-def _cut_out(piece: pa.RecordBatch, min_words: int, keep_spacing: bool) -> pa.RecordBatch:
+def _deep_leaves(forest: pa.Table, document_groups: int) -> pa.Table:
+    """The places of one group's repeated suffixes, packed for their way back to groups of documents."""
+    leaves, _ = deep_nodes(*_unpacked(forest, ["branches", "tips"]))
+    places = dict(zip(_PLACE, _unpacked(forest, _PLACE)))
+    homes = mix(places["doc_ids"][leaves].view(np.uint64)) % document_groups
+    return pa.table(_packed(places, leaves, homes))
+
+
+def _maximal_spans(blocks: pa.Table, min_words: int) -> pa.Table:
+    """Merge each document's repeated runs of ``min_words`` words wherever they overlap or touch."""
+    places = _unpacked(blocks, _PLACE)
+    order = np.lexsort(places[::-1])
+    doc_ids, versions, starts = (column[order] for column in places)
+    documents = run_starts(doc_ids, versions)
+    heads = np.union1d(documents, np.flatnonzero(np.diff(starts) > min_words) + 1)
+    offsets = np.append(np.searchsorted(heads, documents), len(heads))
+    return pa.table(
+        {
+            "doc_id": doc_ids[documents],
+            "version": versions[documents],
+            "firsts": list_array(offsets, starts[heads]),
+            "stops": list_array(offsets, starts[np.append(heads[1:], len(starts)) - 1] + min_words),
+        }
+    )
+
+
+def _cut_out(piece: pa.RecordBatch, keep_spacing: bool) -> pa.RecordBatch:
     texts = utf8(piece["text"])
     words = Words(texts)
     spans = [[] for _ in texts]
-    for row in np.flatnonzero(piece["starts"].is_valid()):
-        firsts, stops = _maximal_spans(piece["starts"][row].values.to_numpy(), min_words)
-        spans[row] = list(zip(firsts.tolist(), stops.tolist()))
+    for row in np.flatnonzero(piece["firsts"].is_valid()):
+        text, firsts, stops = texts[row], piece["firsts"][row].as_py(), piece["stops"][row].as_py()
+        spans[row] = list(zip(firsts, stops))
         # A span takes the white space after it along.
-        edges = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row], len(texts[row]))
-        texts[row] = b"".join(texts[row][start:stop] for start, stop in zip([0, *edges[stops]], [*edges[firsts], None]))
+        edges = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_starts[row], len(text))
+        texts[row] = b"".join(text[start:stop] for start, stop in zip([0, *edges[stops]], [*edges[firsts], None]))
     if not keep_spacing:
         texts = [b" ".join(text.split()) for text in texts]
     removed = [sum(stop - first for first, stop in found) for found in spans]
