@@ -23,4 +23,20 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, path = locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+    if not file_system.exists(path):
+        return []
+    # One joined string, because a call into the JVM for each entry would take longer than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return [location.rpartition("/")[2] for location in joined.split("\0") if location]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def make_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, path = locate(spark, location)
+    file_system.createNewFile(path)

@@ -1,14 +1,18 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rollcurve.folders import locate
+from rollcurve.functions.sql import named
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,7 +45,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -49,8 +53,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcurve-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="rollcurve-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -62,6 +72,9 @@ def new_scratch_folder(spark: SparkSession) -> str:
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the length of the block."""
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
@@ -83,6 +96,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some ``aggregates`` over the rows, which cost no job of their own."""
+    measures = Observation()
+    return materialize(rows.observe(measures, *named(**aggregates))), measures.get
+
+
+def together(*steps: Callable) -> list:
+    """Run independent steps at the same time, so that none leaves the cluster idle, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that ``materialize`` wrote inside it, and nothing else."""

@@ -26,13 +26,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny(spark) -> MarketTables:
-    return MarketTables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample(spark) -> MarketTables:
-    return MarketTables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+def tiny(spark, data_folder) -> MarketTables:
+    return MarketTables(spark, f"{data_folder}/sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_folder) -> MarketTables:
+    return MarketTables(spark, f"{data_folder}/sf0.01")
 
 
 @pytest.fixture(scope="session")
