@@ -10,6 +10,8 @@ UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_STATES_PER_BLOCK = 64
+
 
 def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
     """An ``OVER`` clause. It always has partition keys, so no window lands in a single task."""
@@ -35,6 +37,26 @@ def computed_once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def running_states(items: str, start: str, step: str) -> str:
+    """An array of ``start`` and the state after each of ``items``. ``step`` gives it from ``state`` and ``item``.
+
+    Appending to an array copies it. So states are gathered in blocks of fixed size, each of which takes
+    only the last state of the one before, and the time grows in proportion to the items.
+    """
+    block = f"slice({items}, block_no * {_STATES_PER_BLOCK} + 1, {_STATES_PER_BLOCK})"
+    following = f"transform(slice(states, -1, 1), state -> {step})"
+    states = f"aggregate({block}, slice(element_at(blocks, -1), -1, 1), (states, item) -> concat(states, {following}))"
+    return f"""aggregate(
+        sequence(0, INT(size({items}) DIV {_STATES_PER_BLOCK})), array(array({start})),
+        (blocks, block_no) -> concat(blocks, array(slice({states}, 2, {_STATES_PER_BLOCK}))),
+        blocks -> flatten(blocks))"""
+
+
+def literal(value: int | str) -> str:
+    """A number or any text as SQL."""
+    return f"STRING(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
+
+
 def date_literal(day: date) -> str:
     return f"DATE'{day.isoformat()}'"
 

@@ -1,9 +1,9 @@
 """When a series moves from one contract to the next.
 
 Two steps are recurrences. An open-interest roll is sought only after the previous roll, and a
-contract with no bars left at its turn hands its roll date on to the next. Both are folded over one
-summary row per chain. That row holds no bars, only bitmaps per contract and nine weeks. A chain has
-at most twelve contracts a year, so the calendar bounds the row, however many files a product has.
+contract with no bars left at its turn hands its roll date on to the next. But most contracts settle both
+whatever came before them. A chain is cut at these, and only the short stretches in between are folded,
+in linear time. All else is a window over one row per contract, of which there are twelve a year at most.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.dates import BEGINNING_OF_TIME, month_start_before
-from rollcurve.functions.daysets import bit_of, day_count, days_from, first_day, slice_of
-from rollcurve.functions.sql import BEFORE_HERE, named, over
+from rollcurve.functions.daysets import bit_of, day_count, days_from, first_day
+from rollcurve.functions.sql import ALL_ROWS, BEFORE_HERE, UP_TO_HERE, named, over, running_states
 from rollcurve.operators.bars import FILE_KEY, lines_of
 from rollcurve.operators.chains import (
     CONTRACT_AT_PLACE,
@@ -28,14 +28,9 @@ OPEN_INTEREST = "open_interest"
 EXP_MONTH = "exp_month"
 ROLL_RULES = (EXPIRATION, OPEN_INTEREST, EXP_MONTH)
 
-# The date of the roll into contract i of a chain's ``links``, given the earlier roll ``dates``.
-_CROSSOVERS = "filter(links[i].days, d -> d.overtaken_place = links[i - 1].place)"
-_NEXT_CROSSOVER = first_day(days_from(_CROSSOVERS, "date_add(dates[i - 1], 1)"))
-_ROLL_DATE = {
-    EXPIRATION: "links[i - 1].last_date",
-    OPEN_INTEREST: f"coalesce({_NEXT_CROSSOVER}, links[i - 1].last_date)",
-    EXP_MONTH: month_start_before("links[i - 1].last_date"),
-}
+# The date of the roll into a contract, given the last day of the one before. The open-interest rule
+# falls back on it where there is no crossover.
+_EXPIRY_ROLL = f"IF(roll_rule = '{EXP_MONTH}', {month_start_before('{0}')}, {{0}})"
 
 
 def series_keys(chains: Chains) -> tuple[str, ...]:
@@ -67,15 +62,16 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
     return _calendar(_day_bits(bars, [*chains.slice_keys, "place"], overtaken), chains.keys, rules)
 
 
-def expiry_calendar(files: DataFrame, lines: DataFrame, entries: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """The ``roll_calendar`` of the chosen ``files`` under rules that need dates alone.
+def expiry_rolls(files: DataFrame, lines: DataFrame, entries: DataFrame, rule: str) -> DataFrame:
+    """Every roll along the chains of the chosen ``files``, under a rule that needs only each contract's last day.
 
-    Repeated dates do no harm here, so the lines shrink to bitmaps before any shuffle.
+    These dates are no recurrence, and the lines shrink to one row per file before any shuffle.
     """
-    _check_rules(rules, (EXPIRATION, EXP_MONTH))
+    _check_rules([rule], (EXPIRATION, EXP_MONTH))
     dated = lines_of(lines, files).where("trade_date IS NOT NULL")
-    days = _day_bits(dated.selectExpr("*", f"{slice_of('trade_date')} AS slice_no"), [*FILE_KEY, "slice_no"])
-    return _calendar(with_file_places(days, files, entries), ["symbol"], rules)
+    ends = with_file_places(dated.groupBy(*FILE_KEY).agg(*named(last_date="max(trade_date)")), files, entries)
+    rolls = all_rolls(_with_neighbours(ends, ["symbol"])).selectExpr("*", f"'{rule}' AS roll_rule")
+    return rolls.selectExpr("*", f"{_EXPIRY_ROLL.format('previous_last_date')} AS roll_date")
 
 
 def all_rolls(calendar: DataFrame) -> DataFrame:
@@ -127,7 +123,7 @@ def _check_rules(rules: Sequence[str], known: Sequence[str]) -> None:
         raise ValueError(f"roll rules must be among {known}, not {list(rules)}")
 
 
-def _day_bits(bars: DataFrame, contract_slice: Sequence[str], overtaken: str = "INT(NULL)") -> DataFrame:
+def _day_bits(bars: DataFrame, contract_slice: Sequence[str], overtaken: str) -> DataFrame:
     """A contract's days in each slice, apart by the ``overtaken_place`` of a nearer contract with less interest."""
     return bars.groupBy(*contract_slice, *named(overtaken_place=overtaken)).agg(
         *named(bits=f"bit_or({bit_of('trade_date')})", last_date="max(trade_date)")
@@ -135,12 +131,18 @@ def _day_bits(bars: DataFrame, contract_slice: Sequence[str], overtaken: str = "
 
 
 def _calendar(day_bits: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
-    summary = _summarize(day_bits, keys)
+    contracts = (
+        day_bits.repartition(*keys)
+        .groupBy(*keys, "place")
+        .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken_place))"))
+        .selectExpr("*", f"{CONTRACT_AT_PLACE} AS contract")
+    )
+    stretches = _stretches(_with_neighbours(contracts, keys), keys)
     if "roll_rule" not in keys:
-        summary = summary.selectExpr("*", f"explode(array({', '.join(map(repr, rules))})) AS roll_rule")
+        stretches = stretches.selectExpr("*", f"explode(array({', '.join(map(repr, rules))})) AS roll_rule")
         keys = [*keys, "roll_rule"]
     held_days = days_from("days", "roll_in")
-    return _unfold(_fold(summary, rules), keys).selectExpr(
+    return _with_turns(_fold(stretches, keys), keys).selectExpr(
         "* EXCEPT (has_bars_left, roll_out, days)",
         "is_kept AND has_bars_left AS is_held",
         f"{first_day('days')} AS first_date",
@@ -151,58 +153,74 @@ def _calendar(day_bits: DataFrame, keys: Sequence[str], rules: Sequence[str]) ->
     )
 
 
-def _summarize(day_bits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per chain with its ordered ``links``: each contract's last date and day set."""
-    link = f"struct(place, {CONTRACT_AT_PLACE} AS contract, last_date, days)"
+def _with_neighbours(contracts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    along = over(keys, "place")
+    return contracts.selectExpr(
+        "*",
+        f"row_number() {along} - 1 AS seq",
+        *(f"lag({name}) {along} AS previous_{name}" for name in ("place", "contract", "last_date")),
+        f"lead(contract) {along} AS next_contract",
+        f"lag(last_date, 2, {BEGINNING_OF_TIME}) {along} AS latest_previous_roll",
+        f"max(last_date) {over(keys, 'place', BEFORE_HERE)} AS latest_pending_roll",
+    )
+
+
+def _stretches(contracts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per stretch of a chain, with its contracts as ordered ``links``.
+
+    No roll comes after its outgoing contract's last day. So a contract is independent of all earlier
+    rolls, and starts a stretch, if it outlives every earlier contract and has no crossover while the
+    contract before its predecessor still trades.
+    """
+    crossovers = "filter(days, day -> day.overtaken_place = previous_place)"
+    depends = f"last_date < latest_pending_roll OR {first_day('crossovers')} <= latest_previous_roll"
+    link = "seq, place, previous_place, contract, previous_contract, next_contract, last_date, previous_last_date"
     return (
-        day_bits.repartition(*keys)
-        .groupBy(*keys, "place")
-        .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken_place))"))
-        .groupBy(*keys)
-        .agg(*named(links=f"sort_array(collect_list({link}))"))
+        contracts.selectExpr("*", f"{crossovers} AS crossovers")
+        .selectExpr("*", f"max(IF({depends}, 0, seq)) {over(keys, 'place', UP_TO_HERE)} AS stretch")
+        .groupBy(*keys, "stretch")
+        .agg(*named(links=f"sort_array(collect_list(struct({link}, days, crossovers)))"))
     )
 
 
-def _fold(summary: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """Walk along each chain's ``links``.
+def _fold(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Walk along each stretch, and return its links with their ``roll_date`` and ``has_bars_left``.
 
-    ``dates[i]`` is the roll into contract i, and ``held[i]`` the latest contract up to i that is held.
+    ``rolls[i + 1]`` is the roll into link i, and ``held[i + 1]`` the latest link up to i that is held.
     The roll after a held contract stays pending until another has bars left on that date.
-    ``stop_seq`` is the first roll that shares its date with the next.
     """
-    steps = "slice(sequence(0, size(links) - 1), 2, size(links))"
-    roll_date = "CASE roll_rule " + " ".join(f"WHEN '{rule}' THEN {_ROLL_DATE[rule]}" for rule in rules) + " END"
-    latest_held = "IF(links[i].last_date >= dates[held[i - 1] + 1], i, held[i - 1])"
-    return summary.selectExpr(
-        "*", f"aggregate({steps}, array({BEGINNING_OF_TIME}), (dates, i) -> array_append(dates, {roll_date})) AS dates"
-    ).selectExpr(
-        "*",
-        f"aggregate({steps}, array(0), (held, i) -> array_append(held, {latest_held})) AS held",
-        f"array_min(filter({steps}, i -> i > 1 AND dates[i] = dates[i - 1])) - 1 AS stop_seq",
+    after = f"IF(item.seq = 1, {BEGINNING_OF_TIME}, coalesce(state.crossover, state.expiry))"
+    crossover = f"IF(roll_rule = '{OPEN_INTEREST}', {first_day(days_from('item.crossovers', f'{after} + 1'))}, NULL)"
+    roll = f"named_struct('crossover', {crossover}, 'expiry', {_EXPIRY_ROLL.format('item.previous_last_date')})"
+    rolls = running_states("links", "named_struct('crossover', DATE(NULL), 'expiry', DATE(NULL))", roll)
+    pending = "coalesce(rolls[state + 2].crossover, rolls[state + 2].expiry)"
+    held = running_states("positions", "0", f"IF(item = 0 OR links[item].last_date >= {pending}, item, state)")
+    # The rows are built inside the array, so that none carries a copy of the stretch.
+    rows = "transform(links, (link, i) -> named_struct('link', link, 'roll', rolls[i + 1], 'is_left', held[i + 1] = i))"
+    return (
+        stretches.selectExpr("*", f"{rolls} AS rolls", "sequence(0, size(links) - 1) AS positions")
+        .selectExpr("*", f"{held} AS held")
+        .selectExpr(*keys, f"inline({rows})")
+        .selectExpr(
+            *keys,
+            "link.*",
+            "coalesce(roll.crossover, roll.expiry) AS roll_date",
+            "IF(link.seq > 0, roll.crossover IS NOT NULL, NULL) AS by_crossover",
+            "is_left AS has_bars_left",
+        )
+        .drop("crossovers")
     )
 
 
-def _unfold(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per link. The rows are built inside the array, so that none carries a copy of the chain."""
-    return folded.selectExpr(
-        *keys,
-        f"""inline(transform(links, (link, i) -> named_struct(
-            'seq', i,
-            'place', link.place,
-            'previous_place', get(links, i - 1).place,
-            'contract', link.contract,
-            'previous_contract', get(links, i - 1).contract,
-            'next_contract', get(links, i + 1).contract,
-            'last_date', link.last_date,
-            'previous_last_date', get(links, i - 1).last_date,
-            'roll_date', IF(i > 0, dates[i], NULL),
-            'previous_roll_date', IF(i > 1, dates[i - 1], NULL),
-            'by_crossover', IF(i > 0, roll_rule = '{OPEN_INTEREST}' AND {_NEXT_CROSSOVER} IS NOT NULL, NULL),
-            'is_kept', stop_seq IS NULL OR i < stop_seq,
-            'stop_date', get(dates, stop_seq),
-            'has_bars_left', held[i] = i,
-            'held_before', get(links, get(held, i - 1)).contract,
-            'roll_in', get(dates, get(held, i - 1) + 1),
-            'roll_out', get(dates, i + 1),
-            'days', link.days)))""",
+def _with_turns(rolls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add where the schedule stops, and whom each contract takes over from, and when."""
+    along, earlier, chain = (over(keys, "seq", frame) for frame in ("", BEFORE_HERE, ALL_ROWS))
+    return rolls.selectExpr(
+        "*", f"lag(roll_date) {along} AS previous_roll_date", f"lead(roll_date) {along} AS roll_out"
+    ).selectExpr(
+        "*",
+        f"coalesce(seq < min(IF(roll_date = roll_out, seq, NULL)) {chain}, true) AS is_kept",
+        f"first(IF(roll_date = roll_out, roll_date, NULL), true) {chain} AS stop_date",
+        f"last(IF(has_bars_left, contract, NULL), true) {earlier} AS held_before",
+        f"last(IF(has_bars_left, roll_out, NULL), true) {earlier} AS roll_in",
     )

@@ -17,7 +17,7 @@ _ROLL = ("seq", "from_contract", "to_contract", "roll_date")
 def _expiry_rolls(spark: SparkSession, sf_dir: str, rule: str) -> DataFrame:
     tables = MarketTables(spark, sf_dir)
     entries = product_entries(tables.products, tables.catalog)
-    return rolls.all_rolls(rolls.expiry_calendar(newest_files(tables.deliveries), tables.lines, entries, [rule]))
+    return rolls.expiry_rolls(newest_files(tables.deliveries), tables.lines, entries, rule)
 
 
 def roll_open_interest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from rollcurve.operators.chains import chain_bars, chain_entries
 from rollcurve.operators.rolls import EXP_MONTH, EXPIRATION, OPEN_INTEREST, all_rolls, roll_calendar
 from rollcurve.operators.series import continuous_series, roll_gaps, variant_series
 from rollcurve.plans.common import chains_in
@@ -130,6 +131,19 @@ def test_one_rule_alone_gives_its_rows_of_the_sweep(chains, adjusted, rule):
     assert rows_of(alone) == rows_of(adjusted.where(f"roll_rule = '{rule}'"), *alone.columns)
 
 
+def test_a_long_chain_in_which_every_roll_waits_for_the_one_before(spark):
+    """Each contract always has more interest than the one before it, so it is entered a day after that one."""
+    bars = spark.range(300).selectExpr(
+        "concat('LH', 1000 + id) AS contract",
+        "DOUBLE(id) AS open_interest",
+        "explode(sequence(DATE'2000-01-01' + INT(id) - IF(id > 5, 2, 0), DATE'2000-01-05' + INT(id))) AS trade_date",
+    )
+    spec = spark.sql("SELECT 'L' AS symbol, 'H' AS month_cycle, 1000 AS first_year, 1299 AS last_year")
+    calendar = roll_calendar(chain_bars(bars, chain_entries(spec), values=["open_interest"]), [OPEN_INTEREST])
+    rolls = rows_of(all_rolls(calendar), "seq", "datediff(roll_date, DATE'2000-01-01')", "is_held")
+    assert rolls == [(seq, seq, True) for seq in range(1, 300)]
+
+
 def test_an_unknown_rule_is_refused(chains):
     with pytest.raises(ValueError, match="open_interes'"):
         continuous_series(chains, "open_interes")
