@@ -1,23 +1,27 @@
 """Groups of products whose weekly charts move together.
 
-Every correlation above the threshold counts, and at 0.7 in 80 dense dimensions no index rules out
-enough pairs to pay for itself. So the correlation matrix is multiplied out in tiles of a fixed size.
-Pairs never become rows: a tile returns one row per product, with its number of links and the least
-product it reaches there. That stays true when a third of all products are linked to each other.
+Every correlation above the threshold counts. Equal vectors are merged, and near ones packed into
+blocks. A correlation is the cosine of an angle, so two blocks whose centres lie further apart than
+their radii and the threshold's angle together have no link, and are never multiplied.
+
+Pairs never become rows: a tile of two blocks returns one row per vector, with its number of links
+and one vector that it reaches there. That stays true when a third of all products are linked.
 """
 
 import math
 import sys
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.sql import date_literal, named
+from rollcurve.models.cells import CellIndex, as_matrix, distinct_points
 from rollcurve.models.components import component_roots
-from rollcurve.models.vectors import standardize
+from rollcurve.operators.numbering import number_rows
 from rollcurve.session import materialize
 from rollcurve.studies.market import weekly_closes
 
@@ -27,8 +31,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WEEKS = 80
 MIN_CHANGES = 40
 MIN_CORRELATION = 0.7
-TILE_SIDE = 4096
+TILE_SIDE = 2048
+# A cell's vectors that are less alike than this to its pivot get blocks of their own, to keep its core narrow.
+_CORE_CORRELATION = 0.9
 _FLOAT_SLACK = 1e-12
+_ANGLE_SLACK = 1e-5
+_BLOCK_FIELDS = (
+    "name STRING, centre ARRAY<DOUBLE>, radius DOUBLE, points ARRAY<STRING>, copies ARRAY<BIGINT>, vectors BINARY"
+)
 
 
 def weekly_change_vectors(
@@ -51,49 +61,76 @@ def comovement_groups(
     vectors: DataFrame, min_correlation: float = MIN_CORRELATION, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Each product's group, named by its least symbol, with the group's size and the product's own links."""
-    vectors = materialize(standardize(vectors))
-    blocks = max(1, math.ceil(vectors.count() / tile_side))
-    tiled = (
-        vectors.selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block")
-        .repartition(blocks, "symbol")
-        .selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS other")
-        .selectExpr(
-            "symbol",
-            "vector",
-            f"least(block, other) * {blocks} + greatest(block, other) AS tile",
-            "block <= other AS is_row",
-            "block >= other AS is_column",
-        )
-    )
-    linked = materialize(
-        tiled.groupBy("tile").applyInPandas(
-            lambda tile: _link_tile(tile, min_correlation), "symbol STRING, reaches STRING, links BIGINT"
-        )
-    )
-    roots = component_roots(linked.selectExpr("symbol AS a", "reaches AS b"))
-    members = (
-        linked.groupBy("symbol")
-        .agg(*named(link_count="sum(links)"))
-        .join(roots.selectExpr("node AS symbol", "root"), "symbol", "left")
-        .selectExpr("symbol", "coalesce(root, symbol) AS group_symbol", "link_count")
-    )
-    followers = roots.groupBy(*named(group_symbol="root")).agg(*named(followers="count(*)"))
-    return members.join(followers, "group_symbol", "left").selectExpr(
-        "symbol", "group_symbol", "coalesce(followers, 0) + 1 AS group_size", "link_count"
+    products, points = distinct_points(vectors)
+    blocks = near_blocks(points, tile_side)
+    contents = "struct(points, copies, vectors)"
+    tiles = (
+        open_tiles(blocks, min_correlation)
+        .join(blocks.selectExpr("block AS row_block", f"{contents} AS row_side"), "row_block")
+        .join(blocks.selectExpr("block AS column_block", f"{contents} AS column_side"), "column_block")
+        .repartition("row_block", "column_block")
     )
+    schema = "point STRING, reaches STRING, links BIGINT"
+    linked = materialize(tiles.mapInArrow(lambda batches: _link_tiles(batches, min_correlation), schema))
+    roots = component_roots(linked.selectExpr("point AS a", "reaches AS b")).selectExpr("node AS point", "root")
+    grouped = linked.groupBy("point").agg(*named(link_count="sum(links)")).join(roots, "point", "left")
+    members = products.join(materialize(grouped), "point").selectExpr("*", "coalesce(root, point) AS group_symbol")
+    sizes = materialize(members.groupBy("group_symbol").agg(*named(group_size="count(*)")))
+    return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "link_count")
+
+
+def near_blocks(points: DataFrame, tile_side: int) -> DataFrame:
+    """Numbered blocks of at most ``tile_side`` near points, each one row with its ``centre`` and ``radius``."""
+
+    def pack(cell: pa.Table) -> pa.Table:
+        rows = []
+        for start in range(0, len(cell), tile_side):
+            block = cell.slice(start, tile_side)
+            vectors, names = as_matrix(block["vector"]), block["point"].to_pylist()
+            centre = vectors[(vectors @ vectors.sum(axis=0)).argmax()]
+            radius = math.acos(np.clip((vectors @ centre).min(), -1, 1))
+            packed = {"points": names, "copies": block["copies"].to_pylist(), "vectors": vectors.tobytes()}
+            rows.append({"name": min(names), "centre": centre, "radius": radius} | packed)
+        return pa.Table.from_pylist(rows)
+
+    homes = CellIndex(points, tile_side, probes=1).homes()
+    cells = homes.selectExpr("*", f"closeness >= {_CORE_CORRELATION} AS is_core").groupBy("cell", "is_core")
+    packed = materialize(cells.applyInArrow(pack, _BLOCK_FIELDS))
+    numbers = number_rows(packed.selectExpr("name", "0 AS every"), ["every"], ["name"], "block")
+    return materialize(packed.join(numbers.drop("every"), "name"))
+
+
+def open_tiles(blocks: DataFrame, min_correlation: float) -> DataFrame:
+    """The pairs of ``near_blocks``, each with itself included, in which the angles leave room for a link."""
+    rows = blocks.selectExpr("block AS row_block", "centre", "radius").repartition("row_block")
+    columns = blocks.selectExpr("block AS column_block", "centre AS other_centre", "radius AS other_radius")
+    cosine = "aggregate(zip_with(centre, other_centre, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    reach = f"radius + other_radius + {math.acos(min_correlation) + _ANGLE_SLACK}D"
+    pairs = rows.selectExpr("*", "explode(sequence(1L, row_block)) AS column_block").join(columns, "column_block")
+    within_reach = pairs.where(f"acos(greatest(least({cosine}, 1), -1)) <= {reach}")
+    return materialize(within_reach.select("row_block", "column_block"))
+
 
+def _link_tiles(batches: Iterator[pa.RecordBatch], min_correlation: float) -> Iterator[pa.RecordBatch]:
+    def unpacked(side: pa.StructScalar) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        names = side["points"].values
+        return names, side["copies"].values.to_numpy(), np.frombuffer(side["vectors"].as_py()).reshape(len(names), -1)
 
-def _link_tile(tile: pd.DataFrame, min_correlation: float) -> pd.DataFrame:
-    tile = tile.sort_values("symbol")
-    symbols, vectors = tile["symbol"].to_numpy(), np.stack(tile["vector"])
-    rows, columns = np.flatnonzero(tile["is_row"]), np.flatnonzero(tile["is_column"])
-    is_linked = vectors[rows] @ vectors[columns].T >= min_correlation - _FLOAT_SLACK
-    on_diagonal = len(rows) == len(columns) == len(tile)
-    row_at, column_at = np.nonzero(np.triu(is_linked, 1) if on_diagonal else is_linked)
-    ends = rows[row_at], columns[column_at]
-    links = sum(np.bincount(end, minlength=len(tile)) for end in ends)
-    found = pd.DataFrame({"symbol": symbols, "reaches": symbols[_least_reachable(len(tile), *ends)], "links": links})
-    return found if on_diagonal else found[links > 0]
+    for batch in batches:
+        for row_side, column_side in zip(batch["row_side"], batch["column_side"]):
+            row_names, row_copies, rows = unpacked(row_side)
+            column_names, column_copies, columns = unpacked(column_side)
+            is_linked = rows @ columns.T >= min_correlation - _FLOAT_SLACK
+            row_at, column_at = np.nonzero(is_linked)
+            if row_names[0] == column_names[0]:
+                # A product is linked with the copies of its vector, but not with itself.
+                names, links, is_told = row_names, is_linked @ row_copies - 1, np.ones(len(rows), bool)
+            else:
+                names, column_at = pa.concat_arrays([row_names, column_names]), column_at + len(rows)
+                links = np.append(is_linked @ column_copies, row_copies @ is_linked)
+                is_told = links > 0
+            reaches = names.take(_least_reachable(len(names), row_at, column_at))
+            yield pa.record_batch({"point": names, "reaches": reaches, "links": links}).filter(is_told)
 
 
 def _least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,35 +1,20 @@
 """For each product, the others whose daily chart has the most similar shape.
 
-Some shapes are drawn as pivots, and every shape lives in the cell of its nearest pivot. A shape
-looks for neighbours in its own cell and in each cell whose border is near it. Dense regions draw
-more pivots, so cells stay small, and equal shapes are searched for once.
+Equal shapes are searched for once. Each is compared with the residents of a fixed number of nearby
+``cells``, so its work does not grow with the number of products.
 """
 
-import math
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.sql import named, over
-from rollcurve.models.vectors import standardize
+from rollcurve.models.cells import CellIndex, distinct_points
 from rollcurve.operators.panels import PANEL_BARS
 from rollcurve.session import materialize
 
-# The task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NEIGHBOURS = 5
-CELL_SIZE = 512
-# A shape visits a cell whose border is closer than this share of the way to its own pivot.
-REACH = 0.3
-# Holds the broadcast pivots to about 40 MB; with more shapes the cells grow instead.
-MAX_PIVOTS = 65_536
-VISITORS_PER_TASK = 50_000
-_SCORES_AT_ONCE = 4_000_000
+CELL_SIZE = 256
+CANDIDATES = 6144
+VISITORS_PER_TASK = 20_000
 
 
 def chart_shapes(series: DataFrame, bars: int = PANEL_BARS) -> DataFrame:
@@ -48,90 +33,25 @@ def most_similar(
     vectors: DataFrame,
     neighbours: int = NEIGHBOURS,
     cell_size: int = CELL_SIZE,
-    reach: float = REACH,
+    candidates: int = CANDIDATES,
     visitors_per_task: int = VISITORS_PER_TASK,
 ) -> DataFrame:
-    """Each product's ``neighbours`` best matches by Pearson correlation, which is exact for those found."""
+    """Each product's ``neighbours`` best matches by Pearson correlation, which is exact for those found.
+
+    A shape probes as many cells of about ``cell_size`` as hold ``candidates`` shapes.
+    """
     wanted = neighbours + 1
-    products = materialize(standardize(vectors).selectExpr("*", "md5(STRING(vector)) AS shape"))
-    shapes = products.select("shape", "vector").dropDuplicates(["shape"])
-    cells = min(math.ceil(products.count() / cell_size), MAX_PIVOTS)
-    if cells > wanted:
-        visits = _split_busy_cells(_visit_cells(shapes, cells, wanted, reach), visitors_per_task)
-    else:
-        visits = shapes.selectExpr("*", "0 AS cell", "0 AS lane", "true AS is_resident", "true AS is_visitor")
-    matches = visits.groupBy("cell", "lane").applyInPandas(
-        lambda cell: _search_cell(cell, wanted), "shape STRING, match STRING, similarity DOUBLE"
-    )
+    products, shapes = distinct_points(vectors)
+    index = CellIndex(shapes, cell_size, max(candidates // cell_size, wanted), visitors_per_task)
+    matches = index.search(wanted).selectExpr("point", "inline(matches) AS (similarity, match)")
 
     # Among equal shapes ties go to the least symbols, so only these can be anyone's match.
-    owners = _best(products.selectExpr("shape AS match", "symbol AS similar_symbol"), "match", "similar_symbol", wanted)
+    owners = _best(products.selectExpr("point AS match", "symbol AS similar_symbol"), "match", "similar_symbol", wanted)
     by_similarity = "similarity DESC, similar_symbol"
-    candidates = _best(matches.join(owners.drop("place"), "match"), "shape", by_similarity, wanted).drop("place")
-    others = products.select("symbol", "shape").join(candidates, "shape").where("symbol <> similar_symbol")
+    offers = _best(matches.join(owners.drop("place"), "match"), "point", by_similarity, wanted).drop("place")
+    others = products.join(materialize(offers), "point").where("symbol <> similar_symbol")
     return _best(others, "symbol", by_similarity, neighbours).select("symbol", "place", "similar_symbol", "similarity")
 
 
 def _best(rows: DataFrame, key: str, order: str, places: int) -> DataFrame:
     return rows.selectExpr("*", f"row_number() {over([key], order)} AS place").where(f"place <= {places:d}")
-
-
-def _visit_cells(shapes: DataFrame, cells: int, least_visits: int, reach: float) -> DataFrame:
-    """One row per shape and cell that it searches. Its ``least_visits`` nearest cells fill its list."""
-    drawn = shapes.orderBy("shape").limit(cells).collect()
-    pivots = shapes.sparkSession.sparkContext.broadcast(np.array([row.vector for row in drawn]))
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in _strips(batch, len(pivots.value)):
-                yield _nearby_cells(part, pivots.value, least_visits, reach)
-
-    return shapes.mapInPandas(visit, "shape STRING, vector ARRAY<DOUBLE>, cell INT, is_resident BOOLEAN")
-
-
-def _split_busy_cells(visits: DataFrame, visitors_per_task: int) -> DataFrame:
-    """Share each cell's visitors among as many lanes as they need, and copy its residents to all of them."""
-    visits = materialize(visits)
-    lanes = visits.groupBy("cell").agg(*named(lanes=f"ceil(count(*) / {visitors_per_task:d})"))
-    own_lane = "pmod(xxhash64(shape), lanes)"
-    return (
-        visits.join(lanes, "cell")
-        .selectExpr("*", f"explode(IF(is_resident, sequence(0L, lanes - 1), array({own_lane}))) AS lane")
-        .selectExpr("*", f"lane = {own_lane} AS is_visitor")
-    )
-
-
-def _strips(rows: pd.DataFrame, columns: int) -> Iterator[pd.DataFrame]:
-    """Cut ``rows`` so that each part's scores against ``columns`` vectors take bounded memory."""
-    step = max(1, _SCORES_AT_ONCE // columns)
-    return (rows.iloc[start : start + step] for start in range(0, len(rows), step))
-
-
-def _nearby_cells(shapes: pd.DataFrame, pivots: np.ndarray, least_visits: int, reach: float) -> pd.DataFrame:
-    def distance(similarity: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * similarity, 0))
-
-    scores = np.stack(shapes["vector"]) @ pivots.T
-    home, home_score = scores.argmax(axis=1), scores.max(axis=1, keepdims=True)
-    # The border between two cells is (difference of scores) / (distance of their pivots) away.
-    is_near = home_score - scores <= reach * distance(home_score) * distance(pivots[home] @ pivots.T)
-    nearest = min(least_visits, len(pivots))
-    is_near |= scores >= np.partition(scores, -nearest, axis=1)[:, [-nearest]]
-    shape_at, cell = np.nonzero(is_near)
-    return shapes.iloc[shape_at].assign(cell=cell, is_resident=cell == home[shape_at])
-
-
-def _search_cell(cell: pd.DataFrame, wanted: int) -> pd.DataFrame:
-    residents, visitors = cell[cell["is_resident"]], cell[cell["is_visitor"]]
-    if residents.empty or visitors.empty:
-        return pd.DataFrame()
-    vectors, names = np.stack(residents["vector"]), residents["shape"].to_numpy()
-    wanted = min(wanted, len(names))
-    found = []
-    for part in _strips(visitors, len(names)):
-        scores = np.stack(part["vector"]) @ vectors.T
-        best = np.argpartition(scores, -wanted, axis=1)[:, -wanted:]
-        similarity = np.take_along_axis(scores, best, axis=1).clip(-1, 1).ravel()
-        shape = part["shape"].to_numpy().repeat(wanted)
-        found.append(pd.DataFrame({"shape": shape, "match": names[best].ravel(), "similarity": similarity}))
-    return pd.concat(found)

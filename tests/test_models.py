@@ -7,11 +7,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from rollcurve.models.comovement import comovement_groups
+from rollcurve.models.cells import CellIndex, distinct_points
+from rollcurve.models.comovement import comovement_groups, near_blocks, open_tiles
 from rollcurve.models.components import component_roots
 from rollcurve.models.regimes import assign_regimes
 from rollcurve.models.roll_timing import roll_examples, score_roll_chances
-from rollcurve.models.similar_charts import most_similar
+from rollcurve.models.similar_charts import CANDIDATES, CELL_SIZE, most_similar
 from rollcurve.plans import models
 from rollcurve.plans.common import chains_in
 from rollcurve.session import materialize
@@ -58,7 +59,8 @@ def test_comovement_groups_across_tiles_match_brute_force(spark):
     noise = rng.normal(size=(43, 80))
     drifting = sum(noise[shift : shift + 36] for shift in range(8))
     herd = rng.normal(size=80) + 0.4 * rng.normal(size=(100, 80))
-    vectors = named_vectors(np.vstack([drifting, herd, rng.normal(size=(160, 80)), np.full((2, 80), 0.1)]))
+    loners = rng.normal(size=(160, 80))
+    vectors = named_vectors(np.vstack([drifting, herd, loners, loners[:3], 2 * herd[:9], np.full((2, 80), 0.1)]))
 
     links = correlations(vectors).sort_index().sort_index(axis=1) >= 0.7
     reach = np.linalg.matrix_power(links.to_numpy() | np.eye(len(links), dtype=bool), 64)
@@ -66,6 +68,26 @@ def test_comovement_groups_across_tiles_match_brute_force(spark):
     assert rows_of(comovement_groups(in_spark(spark, vectors), tile_side=64)) == wanted
 
 
+def test_most_tiles_of_clustered_vectors_are_skipped(spark):
+    rng = np.random.default_rng(0)
+    vectors = named_vectors(np.repeat(rng.normal(size=(12, 80)), 250, axis=0) + 0.1 * rng.normal(size=(3000, 80)))
+    blocks = near_blocks(distinct_points(in_spark(spark, vectors))[1], tile_side=128)
+    assert open_tiles(blocks, 0.7).count() < 0.25 * blocks.count() ** 2 / 2
+
+
+def test_fifty_thousand_charts_meet_few_candidates_and_most_true_neighbours(spark):
+    vectors = named_vectors(np.random.default_rng(0).normal(size=(50_000, 80)).cumsum(axis=1))
+    index = CellIndex(distinct_points(in_spark(spark, vectors))[1], CELL_SIZE, CANDIDATES // CELL_SIZE)
+    found = index.search(6).selectExpr("point", "compared", "matches.similarity").toPandas().set_index("point")
+    # Cells vary in size, and the large ones are visited most.
+    assert found["compared"].mean() <= 1.25 * CANDIDATES and found["compared"].max() <= 2.5 * CANDIDATES
+
+    centred = vectors.sub(vectors.mean(axis=1), axis=0).to_numpy()
+    units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    fifth_best = np.partition(units[:500] @ units.T, -6, axis=1)[:, [-6]]
+    assert (np.stack(found["similarity"][vectors.index[:500]])[:, 1:] >= fifth_best - 1e-9).mean() >= 0.95
+
+
 @pytest.mark.parametrize("kind", ["walks", "noise", "copies"])
 def test_similar_charts_through_cells_find_most_true_neighbours(spark, kind):
     vectors = np.random.default_rng(0).normal(size=(3000, 80))
