@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcurve.functions.codes import contract_code
+from rollcurve.functions.codes import contract_code, month_letter_of, symbol_of, year_of
 from rollcurve.functions.daysets import bit_of, bits_from, slice_of
 from rollcurve.functions.sql import UP_TO_HERE, day_sort_key, over
 from rollcurve.operators.bars import FILE_KEY, bars_from_lines, lines_of
@@ -56,6 +56,20 @@ def chain_entries(specs: DataFrame) -> DataFrame:
     )
 
 
+def stored_entries(specs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Those ``chain_entries`` that have bars. Years are a filter here, so a wide range costs nothing."""
+    stored = bars.select("contract").distinct()
+    stored = stored.selectExpr(
+        "contract",
+        f"{symbol_of('contract')} AS symbol",
+        f"{month_letter_of('contract')} AS month_code",
+        f"{year_of('contract')} AS contract_year",
+    )
+    months = specs.selectExpr("*", "posexplode(split(month_cycle, '')) AS (cycle_index, month_code)")
+    in_range = months.join(stored, ["symbol", "month_code"]).where("contract_year BETWEEN first_year AND last_year")
+    return in_range.selectExpr("*", f"{_PLACE} AS place")
+
+
 def product_entries(products: DataFrame, catalog: DataFrame, cycle: str = "priced_cycle") -> DataFrame:
     """The chain entries of every product, along the months in its ``cycle`` column."""
     return chain_entries(product_specs(products, catalog, cycle))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rollcurve.functions.codes import is_valid_cycle
 from rollcurve.functions.sql import named
-from rollcurve.operators.chains import chain_bars, chain_entries
+from rollcurve.operators.chains import Chains, chain_bars, stored_entries
 from rollcurve.operators.rolls import EXPIRATION, ROLL_RULES
 from rollcurve.operators.series import shift_prices, stitch_with_offsets
 from rollcurve.schemas import BAR_VALUES
@@ -41,7 +41,7 @@ def requested_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
     callers = sound.join(builds, _ARGUMENTS).selectExpr(
         "build_id", "pmod(hash(request_id), lanes) AS lane", "request_id", "is_backadjusted"
     )
-    chains = chain_bars(bars, chain_entries(builds), by=["build_id", "lanes", "roll_rule"])
+    chains = chain_bars(bars, stored_entries(builds, bars), by=["build_id", "lanes", "roll_rule"])
     copies = stitch_with_offsets(chains).selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
     served = shift_prices(copies.join(callers.hint("shuffle_hash"), ["build_id", "lane"]), when="is_backadjusted")
     return served.selectExpr("request_id", "trade_date", "roll_rule AS rule_used", "contract", *BAR_VALUES)
@@ -49,8 +49,9 @@ def requested_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def servable_requests(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """The ``request_id`` of each request that names a contract with bars, without building its series."""
-    entries = chain_entries(_sound_requests(requests))
-    return entries.join(bars.select("contract").distinct(), "contract", "left_semi").select("request_id")
+    sound = _sound_requests(requests)
+    servable = stored_entries(sound.select(*_ARGUMENTS).distinct(), bars).select(*_ARGUMENTS).distinct()
+    return sound.join(servable, _ARGUMENTS, "left_semi").select("request_id")
 
 
 def request_problems(requests: DataFrame, served: DataFrame) -> DataFrame:
@@ -66,3 +67,14 @@ def request_problems(requests: DataFrame, served: DataFrame) -> DataFrame:
     return requests.join(served, "request_id", "left").selectExpr(
         "request_id", f"explode({problems}) AS problem", "is_served IS NOT NULL AS is_served"
     )
+
+
+def distinct_choices(requests: DataFrame) -> DataFrame:
+    """The symbols, rules and adjustments that ``requests`` choose, with the same defaults, each once."""
+    adjusted = "coalesce(is_backadjusted, false) AS is_backadjusted"
+    return requests.where("symbol IS NOT NULL").selectExpr("symbol", f"{_RULE_USED} AS roll_rule", adjusted).distinct()
+
+
+def chosen_series(chains: Chains, choices: DataFrame) -> DataFrame:
+    """The series of each of the ``distinct_choices``, from ``chains`` by symbol and ``roll_rule``."""
+    return shift_prices(stitch_with_offsets(chains).join(choices, ["symbol", "roll_rule"]), when="is_backadjusted")
