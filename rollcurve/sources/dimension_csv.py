@@ -42,6 +42,12 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, INPUT_SCHEMAS["contract_catalog"], ("code", "to_date"), {}, {}).fillna({"code": ""})
 
 
+def _record_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to guess this, Spark's parser would also rewrite line ends inside quotes."""
+    first = spark.read.text(path, lineSep="\n").selectExpr(r"regexp_extract(value, r'(?s)\r.?', 0)").first()
+    return {"": "\n", "\r": "\r\n"}.get(first[0] if first else "", "\r")
+
+
 def _read_csv(
     spark: SparkSession,
     path: str,
@@ -52,13 +58,14 @@ def _read_csv(
 ) -> DataFrame:
     """Bind columns by heading to their declared types. Absent ones take a default or are null."""
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    header = spark.read.csv(path, **CSV_DIALECT).columns
+    dialect = CSV_DIALECT | {"lineSep": _record_end(spark, path)}
+    header = spark.read.csv(path, **dialect).columns
     names = [headings.get(heading, heading) for heading in header]
     missing = [name for name in required if name not in names]
     if missing:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
     layout = StructType([StructField(text, declared.get(name, StringType())) for text, name in zip(header, names)])
-    rows = spark.read.csv(path, schema=layout, **CSV_DIALECT).toDF(*names)
+    rows = spark.read.csv(path, schema=layout, **dialect).toDF(*names)
     return rows.selectExpr(
         *(
             name if name in names else f"CAST({defaults.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}"
