@@ -6,14 +6,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollcurve.jobs import daily, inbox, load, publish, reports, requests
+from rollcurve.functions.labels import AXIS_PATTERNS
+from rollcurve.jobs import backtest, daily, inbox, load, publish, reports, requests, store
 from rollcurve.operators.bars import bars_from_lines, newest_files
 from rollcurve.operators.chains import Chains, chain_bars, product_entries
 from rollcurve.operators.rolls import OPEN_INTEREST, ROLL_RULES
 from rollcurve.operators.series import continuous_series
 from rollcurve.plans.registry import named_queries
-from rollcurve.session import build_session, scratch_scope
+from rollcurve.session import build_session, materialize, scratch_scope
 from rollcurve.sinks.contract_tree import read_contract_tree, write_contract_tree
 from rollcurve.sinks.warehouse import Warehouse
 from rollcurve.sources.tables import MarketTables
@@ -23,17 +25,24 @@ from rollcurve.streaming import boards, ingest, refresh
 Options = argparse.Namespace
 
 
+def _chosen(rows: DataFrame, options: Options) -> DataFrame:
+    return rows.where(F.col("symbol").isin(options.symbols)) if options.symbols else rows
+
+
 def _bars(tables: MarketTables, warehouse: Warehouse, options: Options) -> DataFrame:
+    """The bars of the chosen products. The store first takes in the deliveries that it has not seen."""
     if options.from_tree:
-        return read_contract_tree(tables.spark, options.from_tree)
-    if options.from_line_store:
-        return bars_from_lines(warehouse.line_store.read())
-    inbox.seed_bar_store(tables, warehouse)
-    return warehouse.bar_store.read()
+        return _chosen(read_contract_tree(tables.spark, options.from_tree), options)
+    table = warehouse.line_store if options.from_line_store else warehouse.bar_store
+    if not (options.from_line_store or options.as_stored) and (tables.has("deliveries") or not table.exists()):
+        store.store_deliveries(tables.deliveries, tables.lines, warehouse)
+    rows = _chosen(table.read_groups(_chosen(tables.products, options)) if options.symbols else table.read(), options)
+    return bars_from_lines(rows) if options.from_line_store else rows
 
 
 def _chains(tables: MarketTables, warehouse: Warehouse, options: Options, cycle: str = "priced_cycle") -> Chains:
-    return chain_bars(_bars(tables, warehouse, options), product_entries(tables.products, tables.catalog, cycle))
+    entries = product_entries(_chosen(tables.products, options), tables.catalog, cycle)
+    return chain_bars(_bars(tables, warehouse, options), entries)
 
 
 def _publish(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
@@ -48,11 +57,16 @@ def _load(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
 
 def _ingest(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Parse a folder of contract files into typed lines and a quarantine."""
-    files = read_file_folder(tables.spark, options.folder, options.run_id)
+    files = materialize(read_file_folder(tables.spark, options.folder, options.run_id))
     inbox.ingest_files(files, warehouse)
     inbox.quarantine_files(files, warehouse)
 
 
+def _refresh(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
+    """Let a folder of contract files replace their contracts in the bar store."""
+    inbox.merge_folder(options.folder, options.run_id, warehouse)
+
+
 def _export(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Write each contract's current file as a CSV file under its product's folder."""
     write_contract_tree(newest_files(tables.deliveries), tables.lines, warehouse.root)
@@ -69,21 +83,42 @@ def _requests(tables: MarketTables, warehouse: Warehouse, options: Options) -> N
     requests.serve_requests(tables.requests, _bars(tables, warehouse, options), warehouse)
 
 
+def _chart(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
+    """Write the chart pages of some products, with any rule, adjustment and axis labels."""
+    choices = _chosen(tables.products, options).withColumns(
+        {"roll_rule": F.lit(options.rule), "is_backadjusted": F.lit(options.backadjusted)}
+    )
+    patterns = {timeframe: getattr(options, f"{timeframe}_labels") for timeframe in AXIS_PATTERNS}
+    warehouse.replace_table("charts", requests.chart_products(choices, tables, patterns).pages)
+
+
+def _backtest(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
+    """Replay following the moving averages, and write every day and a summary."""
+    adjusted = continuous_series(_chains(tables, warehouse, options), is_backadjusted=True)
+    warehouse.replace_table("backtest_summary", backtest.run_backtest(adjusted, warehouse, options.spans))
+
+
 def _report(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
-    """Write a date's market report."""
-    reports.write_market_report(_chains(tables, warehouse, options), tables.products, warehouse, options.date)
+    """Write a date's market report. One for chosen products goes to a table of its own."""
+    table = "chosen_reports" if options.symbols else reports.MARKET_REPORTS
+    reports.write_market_report(_chains(tables, warehouse, options), tables.products, warehouse, options.date, table)
 
 
 def _variants(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Write every product's comparison of the roll rules."""
-    reports.write_variant_reports(_chains(tables, warehouse, options), tables.products, warehouse)
+    reports.write_variant_reports(_chains(tables, warehouse, options), _chosen(tables.products, options), warehouse)
 
 
 def _daily(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
-    """Run the scheduled job: publish, merge the inbox, and write the report and its index."""
+    """Run the scheduled job: publish, merge the runs up to a date, and write the report and its index."""
     daily.run_daily_update(tables, warehouse, options.date)
 
 
+def _schedule(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
+    """Load each run's due files and report on each run date, up to a date; resumes if stopped."""
+    daily.run_schedule(tables, warehouse, options.date)
+
+
 def _backfill(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
     """Replace each run date's report by one from the files that had landed by then; resumes if stopped."""
     reports.backfill_reports(tables, warehouse, load.run_dates(tables.runs))
@@ -111,9 +146,11 @@ def _stream(tables: MarketTables, warehouse: Warehouse, options: Options) -> Non
 
 
 def _compact(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
-    """Rewrite each keyed table as one folder, after which its older folders may expire."""
+    """Rewrite each keyed table as one sorted folder, and print the folders that may now expire."""
     for table in warehouse.keyed_tables():
         table.compact()
+    for folder in warehouse.superseded():
+        print(folder)
 
 
 def _query(tables: MarketTables, warehouse: Warehouse, options: Options) -> None:
@@ -135,6 +172,16 @@ def _parser() -> argparse.ArgumentParser:
     source = on_bars.add_mutually_exclusive_group()
     source.add_argument("--from-tree", metavar="ROOT", help="read a tree of contract files, not the bar store")
     source.add_argument("--from-line-store", action="store_true", help="read what 'load' stored, not the bar store")
+    source.add_argument("--as-stored", action="store_true", help="do not take in new deliveries first")
+    on_bars.set_defaults(symbols=None)
+    for_some = argparse.ArgumentParser(add_help=False)
+    for_some.add_argument("--symbols", nargs="+", help="only these products")
+    rolled = argparse.ArgumentParser(add_help=False)
+    rolled.add_argument("--rule", choices=ROLL_RULES, default=OPEN_INTEREST)
+    rolled.add_argument("--backadjusted", action="store_true")
+    landed = argparse.ArgumentParser(add_help=False)
+    landed.add_argument("folder")
+    landed.add_argument("run_id", type=int)
 
     def command(job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
@@ -144,18 +191,21 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_publish)
     command(_load, dated).add_argument("--mode", choices=load.LOAD_MODES, default="update")
-    sub = command(_ingest)
-    sub.add_argument("folder")
-    sub.add_argument("run_id", type=int)
+    command(_ingest, landed)
+    command(_refresh, landed)
     command(_export)
-    sub = command(_series, on_bars)
-    sub.add_argument("--rule", choices=ROLL_RULES, default=OPEN_INTEREST)
+    sub = command(_series, on_bars, for_some, rolled)
     sub.add_argument("--cycle", choices=("priced_cycle", "hold_cycle", "listed_months"), default="priced_cycle")
-    sub.add_argument("--backadjusted", action="store_true")
+    sub = command(_chart, rolled)
+    sub.add_argument("symbols", nargs="+")
+    for timeframe, pattern in AXIS_PATTERNS.items():
+        sub.add_argument(f"--{timeframe}-labels", default=pattern, metavar="PATTERN", help="a Spark date pattern")
+    command(_backtest, on_bars, for_some).add_argument("--spans", type=int, nargs="+", default=backtest.SPANS)
     command(_requests, on_bars)
-    command(_report, dated, on_bars)
-    command(_variants, on_bars)
+    command(_report, dated, on_bars, for_some)
+    command(_variants, on_bars, for_some)
     command(_daily, dated)
+    command(_schedule, dated)
     command(_backfill)
     sub = command(_stream)
     sub.add_argument("name", choices=("contracts", "report", "rolls", "inbox", "quotes", "deliveries"))
@@ -172,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = build_session()
-    tables = MarketTables(spark, options.tables, options.products_csv, options.catalog_csv)
+    until = getattr(options, "date", None)
+    tables = MarketTables(spark, options.tables, options.products_csv, options.catalog_csv, until)
     with scratch_scope(spark):
         options.job(tables, Warehouse(spark, options.warehouse), options)

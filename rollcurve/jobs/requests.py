@@ -1,11 +1,20 @@
-"""Answering a batch of requests for series."""
+"""Answering users' calls: series with their own arguments, and charts of chosen products."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rollcurve.operators.requests import request_problems, requested_series
+from rollcurve.functions.codes import symbol_of
+from rollcurve.functions.labels import AXIS_PATTERNS
+from rollcurve.operators.bars import newest_files
+from rollcurve.operators.chains import chain_files, product_entries
+from rollcurve.operators.lookup import narrow_scan
+from rollcurve.operators.reports import variant_pages
+from rollcurve.operators.requests import chosen_series, distinct_choices, request_problems, requested_series
+from rollcurve.session import materialize
 from rollcurve.sinks.warehouse import Warehouse
+from rollcurve.sources.tables import MarketTables
 
 
 class Answers(NamedTuple):
@@ -13,7 +22,31 @@ class Answers(NamedTuple):
     problems: DataFrame
 
 
+class Charts(NamedTuple):
+    series: DataFrame
+    pages: DataFrame
+
+
 def serve_requests(requests: DataFrame, bars: DataFrame, warehouse: Warehouse) -> Answers:
     """Write the requested series, and the list of requests that gave no rows or named an unknown rule."""
     series = warehouse.replace_table("requested_series", requested_series(requests, bars))
     return Answers(series, warehouse.replace_table("request_problems", request_problems(requests, series)))
+
+
+def chart_products(
+    choices: DataFrame, tables: MarketTables, axis_patterns: Mapping[str, str] = AXIS_PATTERNS
+) -> Charts:
+    """The series and the chart pages for ``choices`` of ``symbol``, ``roll_rule`` and ``is_backadjusted``.
+
+    The symbols reach the scan of the lines, and nothing is built for other products. An unknown rule
+    means 'expiration', and a symbol without a chain gives no rows.
+    """
+    choices = materialize(distinct_choices(choices))
+    rules = choices.select("symbol", "roll_rule").distinct()
+    products = tables.products.join(choices, "symbol", "left_semi")
+    notices = tables.deliveries.selectExpr("*", f"{symbol_of('contract')} AS symbol")
+    files = newest_files(notices.join(choices, "symbol", "left_semi"))
+    entries = product_entries(products, tables.catalog).join(rules, "symbol")
+    chains = chain_files(files, narrow_scan(tables.lines, choices, "symbol"), entries, by=["roll_rule"])
+    series = chosen_series(chains, choices)
+    return Charts(series, variant_pages(series, products, axis_patterns))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.jobs.inbox import inbox_lines, qualifying_files
+from rollcurve.jobs.inbox import checked_lines, qualifying_files
 from rollcurve.jobs.load import run_dates
 from rollcurve.operators import revisions
-from rollcurve.operators.bars import newest_files
+from rollcurve.operators.bars import lines_of, newest_files
 from rollcurve.operators.catalog import followed_contracts
 from rollcurve.operators.chains import chain_files, product_entries
 from rollcurve.operators.series import continuous_series
@@ -13,6 +13,7 @@ from rollcurve.plans.common import CLOSES_ONLY, INTEREST_ONLY, bars_in, chains_i
 from rollcurve.schemas import BAR_VALUES
 from rollcurve.session import materialize
 from rollcurve.sources.tables import MarketTables
+from rollcurve.sources.vendor_files import good_lines
 from rollcurve.studies import audits
 
 
@@ -78,7 +79,8 @@ def roll_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def series_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The back-adjusted prices that merging the inbox would add, withdraw or rewrite."""
     tables = MarketTables(spark, sf_dir)
-    replacements = materialize(qualifying_files(tables.inbox, tables))
-    lines = tables.lines.unionByName(inbox_lines(tables.inbox, replacements), allowMissingColumns=True)
+    parsed = materialize(checked_lines(tables.inbox))
+    replacements = materialize(qualifying_files(parsed, tables))
+    lines = tables.lines.unionByName(lines_of(good_lines(parsed), replacements), allowMissingColumns=True)
     entries = product_entries(tables.products, tables.catalog)
     return revisions.series_restatements(newest_files(tables.deliveries), replacements, lines, entries)

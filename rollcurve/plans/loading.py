@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcurve.jobs import inbox
 from rollcurve.jobs.load import load_contracts, run_dates
+from rollcurve.jobs.store import replay_landings
 from rollcurve.operators import bars
 from rollcurve.plans.common import bars_in, scratch_warehouse
 from rollcurve.schemas import BAR_COLUMNS
@@ -31,6 +32,14 @@ def update_load_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.line_store.read()
 
 
+def store_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bar store after an update for every week of landings, rewritten as one sorted table."""
+    tables, warehouse = MarketTables(spark, sf_dir), scratch_warehouse(spark)
+    replay_landings(tables.deliveries, tables.lines, warehouse)
+    warehouse.bar_store.compact()
+    return warehouse.bar_store.read().drop("from_inbox")
+
+
 def canonical_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each contract's current file as clean daily bars with one close, the base of every series."""
     return bars_in(spark, sf_dir).selectExpr(*BAR_COLUMNS)

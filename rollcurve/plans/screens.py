@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.plans.common import averaged_closes_in, closes_in
+from rollcurve.jobs.backtest import run_backtest
+from rollcurve.plans.common import averaged_closes_in, closes_in, scratch_warehouse
 from rollcurve.sources.tables import MarketTables
 from rollcurve.studies import market, trends
 
@@ -17,6 +18,11 @@ def ema_crossings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.ema_crossings(averaged_closes_in(spark, sf_dir, is_backadjusted=True))
 
 
+def trend_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Profit, trades and drawdown of following each of four moving averages through every product's history."""
+    return run_backtest(closes_in(spark, sf_dir, is_backadjusted=True), scratch_warehouse(spark))
+
+
 def market_breadth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each exchange and day, how many products close above and below their moving average."""
     averaged = averaged_closes_in(spark, sf_dir, is_backadjusted=False)

@@ -1,113 +1,40 @@
 """The store as a tree of CSV files, ``raw_csv/futures/<symbol>/daily/<contract>.csv``.
 
-This layout serves tools that open one contract by name. Spark's writers cannot name a file, and
-its readers pass over names that start with an underscore, as a symbol may. So the tasks open the
-files themselves, through Arrow's file systems: a shared folder, HDFS, S3, GCS or Azure.
+This layout serves tools that open one contract by name.
 """
 
-import itertools
-import posixpath
-import sys
-import uuid
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcurve.folders import full_uri
 from rollcurve.functions.codes import CONTRACT_FOLDER, storage_path
 from rollcurve.operators.bars import bars_from_lines, distinct_lines, lines_of
 from rollcurve.schemas import BAR_COLUMNS, LINE_VALUES
 from rollcurve.sources.vendor_files import SCIENTIFIC_NUMBER, good_lines, parse_files
-
-# The task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rollcurve.text_files import read_text_files, write_text_files
 
 HEADER = "Date,Open,High,Low,Last,Change,Settle,Volume,Open Interest"
 
 # Only such contracts get a file, so that no name can lead out of the tree.
 _HAS_SAFE_NAME = r"contract RLIKE r'^[A-Z0-9_]{6,}\z'"
-_FILES_PER_BATCH = 256
-_LINES_PER_WRITE = 10_000
 
 
 def write_contract_tree(files: DataFrame, lines: DataFrame, root: str) -> int:
     """Write the lines of ``files``, one file per contract, over earlier ones. Returns the file count.
 
-    A file without lines gets only the header. Lines stream to their file in sorted order, and a
-    file appears whole or not at all, so a repeated task does no harm.
+    A file without lines gets only the header.
     """
     files = files.where(_HAS_SAFE_NAME)
     fields = ", ".join(f"coalesce(STRING({name}), '')" for name in ("trade_date", *LINE_VALUES))
-    text = (
+    parts = (
         distinct_lines(lines_of(lines, files))
         .selectExpr("contract", "line_no", f"concat_ws(',', {fields}) AS line")
         .unionByName(files.selectExpr("contract", "INT(NULL) AS line_no", f"'{HEADER}' AS line"))
-        .repartition("contract")
-        .sortWithinPartitions("contract", "line_no")
-        .selectExpr(f"{storage_path('contract')} AS file_path", "line")
+        .selectExpr(f"{storage_path('contract')} AS file_path", "line_no AS part_no", r"concat(line, '\n') AS text")
     )
-    return text.mapInArrow(partial(_write_files, full_uri(files.sparkSession, root)), "file_path STRING").count()
+    return write_text_files(parts, root)
 
 
 def read_contract_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read the whole tree as daily bars. Tasks list the product folders and share out their files."""
-    root = full_uri(spark, root)
-    file_system, base = _open_root(root)
-    entries = file_system.get_file_info(fs.FileSelector(f"{base}/{CONTRACT_FOLDER}", allow_not_found=True))
-    folders = pa.table({"folder": pa.array([e.path for e in entries if e.type == fs.FileType.Directory], pa.string())})
-    tasks = spark.sparkContext.defaultParallelism
-    files = (
-        spark.createDataFrame(folders)
-        .mapInArrow(partial(_list_files, root), "file_path STRING")
-        .repartition(tasks, "file_path")
-        .mapInArrow(partial(_read_files, root), "file_path STRING, body STRING")
-        .selectExpr("*", "xxhash64(file_path) AS file_id")
-    )
-    return bars_from_lines(good_lines(parse_files(files, number=SCIENTIFIC_NUMBER))).selectExpr(*BAR_COLUMNS)
-
-
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-
-
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
-    written = []
-    for file_path, rows in itertools.groupby(_values(batches), key=lambda row: row[0]):
-        target = f"{base}/{file_path}"
-        draft = f"{target}.{uuid.uuid4().hex}.draft"
-        file_system.create_dir(posixpath.dirname(target))
-        with file_system.open_output_stream(draft) as output:
-            while chunk := list(itertools.islice(rows, _LINES_PER_WRITE)):
-                output.write("".join(f"{line}\n" for _, line in chunk).encode())
-        file_system.move(draft, target)
-        written.append(file_path)
-    yield pa.record_batch({"file_path": pa.array(written, pa.string())})
-
-
-def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, _ = _open_root(root)
-    for (folder,) in _values(batches):
-        entries = file_system.get_file_info(fs.FileSelector(f"{folder}/daily", allow_not_found=True))
-        paths = [entry.path for entry in entries if entry.is_file and entry.extension == "csv"]
-        yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, _ = _open_root(root)
-    remaining = (path for (path,) in _values(batches))
-    while paths := list(itertools.islice(remaining, _FILES_PER_BATCH)):
-        bodies = []
-        for path in paths:
-            with file_system.open_input_stream(path) as source:
-                bodies.append(source.read().decode(errors="replace"))
-        yield pa.record_batch({"file_path": paths, "body": bodies})
+    """Read the whole tree as daily bars."""
+    files = read_text_files(spark, f"{root}/{CONTRACT_FOLDER}", ".csv").where("file_path RLIKE '/daily/[^/]*$'")
+    parsed = parse_files(files.selectExpr("*", "xxhash64(file_path) AS file_id"), number=SCIENTIFIC_NUMBER)
+    return bars_from_lines(good_lines(parsed)).selectExpr(*BAR_COLUMNS)

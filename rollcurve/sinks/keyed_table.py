@@ -4,35 +4,57 @@ An update touches a few contracts of nearly every product. Overwriting partition
 decades of history each day, and lose it if the job stopped between removing a partition and moving
 the new one in. So every write adds a folder and changes no earlier one::
 
-    <root>/000001-full/keys, rows    a complete table
-    <root>/000002-part/keys, rows    the keys that it replaces, and their new rows, if any
+    <root>/000001-from000000-keys7000-digits2/bucket=44-keys, bucket=44-rows, ...   a complete table
+    <root>/000002-from000002-keys900-digits1/bucket=4-keys, bucket=4-rows, ...      keys that replace it in part
 
-A folder counts once Spark has marked both its parts as written. Reading starts at the newest full
-folder, so older ones are free to expire. The table expects one writer at a time.
+A folder counts once Spark has marked it as written. It stands in for all folders ``from`` a number
+on, which are then free to expire. Its buckets are the leading hexadecimal ``digits`` of the group
+names, as many as its size calls for, so reading some groups opens only their buckets. The table
+expects one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcurve.folders import list_names, path_exists
-from rollcurve.operators.lookup import narrow_scan
+from rollcurve.folders import list_names, locate, path_exists
+from rollcurve.functions.sql import named
+from rollcurve.session import materialize, materialize_measured
 
 RowsOfKeys = Callable[[DataFrame], DataFrame]
 
-_FOLDER_NAME = re.compile(r"(\d+)-(?:full|part)")
+MAX_LIVE_FOLDERS = 6
+# Buckets hold about this many keys at most. A smaller table has smaller ones, so that it can be pruned too.
+KEYS_PER_BUCKET = 100_000
+
+_FOLDER_NAME = re.compile(r"(\d+)-from(\d+)-keys(\d+)-digits(\d+)")
+_MAX_DIGITS = 12
+
+
+class Folder(NamedTuple):
+    number: int
+    first: int
+    keys: int
+    digits: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:06d}-from{self.first:06d}-keys{self.keys}-digits{self.digits}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """``key_schema`` starts with the key, and may add facts about it, such as the file it came from.
 
-    Rows are grouped by the first of the ``layout`` columns and sorted by all of them. A group lies
-    in one run of one file, so that Parquet statistics lead to it, unless it is too large for a task.
+    Rows are grouped by the first of the ``layout`` columns and sorted by all of them. ``group_of_key``
+    is the SQL that gives a key's group, where that is not the key itself. A bucket that is too large
+    for one task is written by several.
     """
 
     spark: SparkSession
@@ -40,95 +62,175 @@ class KeyedTable:
     key_schema: str
     row_schema: str
     layout: Sequence[str]
+    group_of_key: str | None = None
+    own_folders: set[str] = field(default_factory=set, compare=False)
 
     @property
     def key(self) -> str:
         return self.key_schema.split()[0]
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return bool(self.live_folders())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current("rows")
+        return self._current("rows", self.live_folders())
 
     def read_keys(self) -> DataFrame:
         """The current keys with their facts, including those that have no rows."""
-        return self._current("keys")
+        return self._current("keys", self.live_folders())
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The current rows of the groups that ``groups`` lists."""
-        return narrow_scan(self.read(), groups, self.layout[0]).join(groups, self.layout[0], "left_semi")
+        """The current rows of the groups that ``groups`` lists, however many, from their buckets alone."""
+        folders, group = self.live_folders(), self.layout[0]
+        buckets = groups.selectExpr(_buckets_of(group, folders)).first()[0]
+        return self._current("rows", folders, buckets).join(groups, group, "left_semi")
 
     def replace(self, keys: DataFrame, rows_of: RowsOfKeys) -> None:
-        """Replace the rows of ``keys`` by ``rows_of(keys)``. A key that gets no rows is emptied."""
-        self._write("part", keys, rows_of)
-
-    def replace_newer(self, keys: DataFrame, order: Sequence[str], rows_of: RowsOfKeys) -> None:
-        """Replace only the keys whose ``order`` facts exceed the stored ones, so replays change nothing."""
-        rank = f"struct({', '.join(order)})"
-        stored = self._scan(self._live_folders(), "keys")
-        stored = stored.selectExpr(f"{self.key} AS stored_key", f"{rank} AS stored_rank")
-        self.replace(keys.join(stored, F.expr(f"{self.key} = stored_key AND {rank} <= stored_rank"), "anti"), rows_of)
+        """Replace the rows of ``keys`` by ``rows_of(keys)``. A key that gets no rows is emptied.
+
+        Without keys nothing is written. Beyond ``MAX_LIVE_FOLDERS``, the newest folders are merged.
+        """
+        self._write(keys, rows_of)
+        folders = self.live_folders()
+        if len(folders) > MAX_LIVE_FOLDERS:
+            # An older folder joins in only once the newer ones rival its size, so a key is rewritten rarely.
+            due = folders[-2:]
+            while len(due) < len(folders) and folders[-len(due) - 1].keys <= 2 * sum(folder.keys for folder in due):
+                due = folders[-len(due) - 1 :]
+            self._free_own_superseded()
+            self._merge(due)
+
+    def replace_newer(
+        self, keys: DataFrame, order: Sequence[str], rows_of: RowsOfKeys, peaks: Sequence[str] = ()
+    ) -> None:
+        """Replace only the keys whose ``order`` facts exceed the stored ones, so replays change nothing.
+
+        With an empty ``order`` all are replaced. The facts named in ``peaks`` keep their greatest value.
+        """
+        if folders := self.live_folders():
+            keys, found = materialize_measured(self._columns(keys, "keys"), buckets=_buckets_of(self._group, folders))
+            rank = f"struct({', '.join(order)})" if order else "NULL"
+            greatest = named(stored_rank=f"max({rank})", **{f"stored_{name}": f"max({name})" for name in peaks})
+            stored = self._scan("keys", folders, found["buckets"]).groupBy(self.key).agg(*greatest)
+            keys = keys.join(stored, self.key, "left").where(f"stored_rank IS NULL OR {rank} > stored_rank")
+            keys = keys.withColumns({name: F.greatest(name, f"stored_{name}") for name in peaks})
+        self.replace(keys, rows_of)
 
     def replace_all(self, keys: DataFrame, rows_of: RowsOfKeys) -> None:
         """Make ``keys`` and ``rows_of(keys)`` the whole table."""
-        self._write("full", keys, rows_of)
+        self._write(keys, rows_of, first=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the keys that occur in ``rows``."""
-        folder = self._new_folder("part")
-        written_rows = self._save(rows, folder, "rows")
-        self._save(written_rows.select(self.key).distinct(), folder, "keys")
+        rows = materialize(rows)
+        self.replace(rows.select(self.key).distinct(), lambda _: rows)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one full folder, after which a read needs no join."""
-        if len(self._live_folders()) > 1:
-            self.replace_all(self.read_keys(), lambda _: self.read())
-
-    def _write(self, kind: str, keys: DataFrame, rows_of: RowsOfKeys) -> None:
-        folder = self._new_folder(kind)
-        written_keys = self._save(keys, folder, "keys")
-        self._save(rows_of(written_keys), folder, "rows")
-
-    def _save(self, data: DataFrame, folder: str, part: str) -> DataFrame:
-        """Write one part and read it back, so that it is computed once and the planner knows its size."""
-        write_no = int(_FOLDER_NAME.fullmatch(folder)[1])
-        columns = data.selectExpr(*StructType.fromDDL(self._schema(part)).names, f"{write_no} AS write_no")
-        if part == "rows":
-            columns = columns.hint("rebalance", self.layout[0]).sortWithinPartitions(*self.layout)
-        writer = columns.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.root}/{folder}/{part}")
-        return self._scan([folder], part).drop("write_no")
-
-    def _current(self, part: str) -> DataFrame:
-        folders = self._live_folders()
-        rows = self._scan(folders, part)
+        """Rewrite the current rows as one folder, ordered by ``layout`` throughout. Emptied keys keep their facts.
+
+        Replaced folders are then removed if this run wrote them; ``superseded`` lists the others.
+        """
+        if folders := self.live_folders():
+            self._merge(folders)
+            self._free_own_superseded()
+
+    def live_folders(self) -> list[Folder]:
+        """The finished folders that no later one stands in for, oldest first."""
+        live = []
+        for folder in sorted(self._all_folders(), reverse=True):
+            is_needed = not live or folder.number < live[0].first
+            if is_needed and path_exists(self.spark, f"{self._path(folder)}/_SUCCESS"):
+                live.insert(0, folder)
+        return live
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs any more."""
+        live = self.live_folders()
+        older = (folder for folder in self._all_folders() if live and folder < live[-1])
+        return [self._path(folder) for folder in older if folder not in live]
+
+    @property
+    def _group(self) -> str:
+        return self.group_of_key or self.key
+
+    def _merge(self, folders: Sequence[Folder]) -> None:
+        keys, rows = self._current("keys", folders), self._current("rows", folders)
+        self._write(keys, lambda _: rows, folders[0].first, in_ranges=True)
+
+    def _write(self, keys: DataFrame, rows_of: RowsOfKeys, first: int | None = None, in_ranges: bool = False) -> None:
+        """Write keys and rows in one go. The keys are computed once beforehand, so the planner knows their size."""
+        counts = ", ".join(f"approx_count_distinct({_bucket(self._group, n)}, 0.2)" for n in range(_MAX_DIGITS + 1))
+        keys, size = materialize_measured(self._columns(keys, "keys"), keys="count(*)", buckets=f"array({counts})")
+        if not size["keys"] and first is None:
+            return
+        number = max((folder.number for folder in self._all_folders()), default=0) + 1
+        folder = Folder(number, number if first is None else first, size["keys"], _digits_for(**size))
+
+        def labelled(data: DataFrame, part: str, group: str) -> DataFrame:
+            bucket = f"concat({_bucket(group, folder.digits)}, '-{part}')"
+            return data.selectExpr(*self._names(part), f"{number} AS write_no", f"{bucket} AS bucket")
+
+        both = labelled(rows_of(keys), "rows", self.layout[0])
+        both = both.unionByName(labelled(keys, "keys", self._group), allowMissingColumns=True)
+        spread = both.repartitionByRange("bucket", *self.layout) if in_ranges else both.hint("rebalance", "bucket")
+        writer = spread.sortWithinPartitions("bucket", *self.layout).write.partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(folder))
+        self.own_folders.add(self._path(folder))
+
+    def _current(self, part: str, folders: Sequence[Folder], buckets: Sequence[str] | None = None) -> DataFrame:
+        rows = self._scan(part, folders, buckets)
         if len(folders) > 1:
-            later = self._scan(folders[1:], "keys").selectExpr(f"{self.key} AS later_key", "write_no AS later_no")
+            later = self._scan("keys", folders[1:], buckets)
+            later = later.selectExpr(f"{self.key} AS later_key", "write_no AS later_no")
             rows = rows.join(later, F.expr(f"{self.key} = later_key AND write_no < later_no"), "anti")
         return rows.drop("write_no")
 
-    def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
+    def _scan(self, part: str, folders: Sequence[Folder], buckets: Sequence[str] | None = None) -> DataFrame:
+        """One scan of ``folders``. It names the wanted buckets' folders, so that no other is even listed."""
+        paths = [f"{self._path(folder)}/{name}" for folder in folders for name in self._parts(folder, part, buckets)]
         reader = self.spark.read.schema(f"{self._schema(part)}, write_no INT")
-        return reader.parquet(*(f"{self.root}/{folder}/{part}" for folder in folders))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _parts(self, folder: Folder, part: str, buckets: Sequence[str] | None) -> list[str]:
+        names = [name for name in list_names(self.spark, self._path(folder)) if name.endswith(part)]
+        if buckets is None:
+            return names
+        return sorted({f"bucket={bucket[: folder.digits]}-{part}" for bucket in buckets}.intersection(names))
+
+    def _names(self, part: str) -> list[str]:
+        return StructType.fromDDL(self._schema(part)).names
+
+    def _columns(self, data: DataFrame, part: str) -> DataFrame:
+        return data.selectExpr(*self._names(part))
 
     def _schema(self, part: str) -> str:
         return self.row_schema if part == "rows" else self.key_schema
 
-    def _live_folders(self) -> list[str]:
-        """The finished folders from the newest full one on, oldest first."""
-        live = []
-        for _, folder in sorted(self._all_folders().items(), reverse=True):
-            if all(path_exists(self.spark, f"{self.root}/{folder}/{part}/_SUCCESS") for part in ("keys", "rows")):
-                live.insert(0, folder)
-                if folder.endswith("full"):
-                    break
-        return live
+    def _path(self, folder: Folder) -> str:
+        return f"{self.root}/{folder.name}"
+
+    def _all_folders(self) -> list[Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.root)))
+        return [Folder(*map(int, name.groups())) for name in names]
+
+    def _free_own_superseded(self) -> None:
+        for location in self.own_folders.intersection(self.superseded()):
+            file_system, path = locate(self.spark, location)
+            file_system.delete(path, True)
+            self.own_folders.remove(location)
+
+
+def _bucket(group: str, digits: int) -> str:
+    return f"left(hex(STRING({group})), {digits})"
+
+
+def _buckets_of(group: str, folders: Sequence[Folder]) -> str:
+    """Aggregate: the finest buckets that the groups fall in. Each starts with its bucket in every folder."""
+    return f"collect_set({_bucket(group, max((folder.digits for folder in folders), default=0))})"
 
-    def _new_folder(self, kind: str) -> str:
-        return f"{max(self._all_folders(), default=0) + 1:06d}-{kind}"
 
-    def _all_folders(self) -> dict[int, str]:
-        matches = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.root))
-        return {int(match[1]): match[0] for match in matches if match}
+def _digits_for(keys: int, buckets: Sequence[int]) -> int:
+    """Of the numbers of digits, which give so many ``buckets`` each, the one that suits this many keys."""
+    wanted = max(math.sqrt(keys) / 10, keys / KEYS_PER_BUCKET, 1)
+    return min(range(len(buckets)), key=lambda digits: abs(math.log(max(buckets[digits], 1) / wanted)))

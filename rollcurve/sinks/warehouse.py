@@ -1,27 +1,42 @@
-"""The tables that the jobs write."""
+"""The tables that the jobs write.
 
-from dataclasses import dataclass
+Nothing is deleted in order to be replaced. A new version of a table, or of some of its partitions,
+is written beside the old one and takes over when its marker file appears::
+
+    <root>/products/v000002/_PUBLISHED
+    <root>/market_reports/v000007/partition=2024-06-26/
+
+So a stop at any moment leaves the old rows readable, on any file system.
+"""
+
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollcurve.folders import path_exists
+from rollcurve.folders import list_names, make_folder, make_marker, path_exists
+from rollcurve.functions.codes import symbol_of
 from rollcurve.schemas import BAR_FIELDS, LINE_FIELDS, PANEL_FIELDS
 from rollcurve.sinks.keyed_table import KeyedTable
 
 _FILE_FACTS = "fetched_at TIMESTAMP_NTZ, file_id BIGINT"
+_VERSION_NAME = re.compile(r"v(\d+)")
+_MARKER = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """One Parquet table per folder under ``root``, a local folder or an object store.
 
-    Nothing is ever written to or replaced at ``root`` itself. Writers return the table as read back.
+    Writers return what they wrote as read back. A table takes one writer at a time.
     """
 
     spark: SparkSession
     root: str
+    own_folders: set[str] = field(default_factory=set, compare=False)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -30,40 +45,94 @@ class Warehouse:
         """Where a stream keeps its progress, next to the tables that it describes."""
         return self.path(f"stream_progress/{stream}")
 
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table with its columns in the order of ``schema``; empty if it was never written."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        paths = [self.path(table)] if path_exists(self.spark, self.path(table)) else []
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows of a table that is replaced whole or by partitions. Given a schema, it need not exist."""
+        return self._scan(self.locations(table).values(), schema)
+
+    def locations(self, table: str) -> dict[str, str]:
+        """The current folder of each partition, by its value. A table without partitions has one, under ''."""
+        found = {}
+        for version in self._published(table):
+            partitions = [name for name in list_names(self.spark, version) if "=" in name]
+            if not partitions:
+                return found or {"": version}
+            found = {name.partition("=")[2]: f"{version}/{name}" for name in partitions} | found
+        return found
+
+    def read_partitions(self, table: str, values: Iterable, schema: StructType | str) -> DataFrame:
+        """The current rows of some partitions."""
+        locations = self.locations(table)
+        return self._scan((locations[str(value)] for value in values), schema)
 
     def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole."""
-        rows.write.mode("overwrite").parquet(self.path(table))
-        return self.read(table, rows.schema)
+        version = self._new_version(table)
+        rows.write.parquet(version)
+        return self._publish(version, [version], rows.schema)
 
     def replace_snapshot(self, table: str, report_date: date, rows: DataFrame) -> DataFrame:
-        """Replace one ``report_date`` partition, even by no rows, and keep the other dates."""
-        snapshot = self.path(f"{table}/report_date={report_date.isoformat()}")
-        rows.drop("report_date").write.mode("overwrite").parquet(snapshot)
-        written = self.spark.read.schema(rows.schema).option("basePath", self.path(table)).parquet(snapshot)
-        return written.selectExpr(*rows.columns)
-
-    def replace_partitions(self, table: str, column: str, rows: DataFrame) -> DataFrame:
-        """Replace the partitions by ``column`` that ``rows`` fall in, and keep the others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(table))
-        return self.read(table, rows.schema)
+        """Replace one ``report_date`` partition, even by no rows, and keep the other dates. Rows keep their order."""
+        version = self._new_version(table)
+        snapshot = f"{version}/partition={report_date}"
+        rows.write.parquet(snapshot)
+        return self._publish(version, [snapshot], rows.schema)
+
+    def replace_partitions(self, table: str, column: str, values: Iterable, rows: DataFrame) -> DataFrame:
+        """Replace the partitions where ``column`` has one of ``values``, even by no rows, and keep the others."""
+        version = self._new_version(table)
+        partitions = [f"{version}/partition={value}" for value in values]
+        if not partitions:
+            return self._scan([], rows.schema)
+        rows.selectExpr("*", f"{column} AS partition").write.partitionBy("partition").parquet(version)
+        for partition in partitions:
+            make_folder(self.spark, partition)
+        return self._publish(version, partitions, rows.schema)
 
     def append_batch(self, table: str, batch_id: int, rows: DataFrame) -> None:
-        """Append a stream's batch exactly once: a replay replaces its own partition, if it has rows."""
-        self.replace_partitions(table, "batch_id", rows.selectExpr("*", f"{batch_id:d}L AS batch_id"))
+        """Append a stream's batch to a log exactly once: a replay replaces its own partition, if it has rows."""
+        writer = rows.selectExpr("*", f"{batch_id:d}L AS batch_id").write.partitionBy("batch_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
+    def read_batches(self, table: str, schema: str) -> DataFrame:
+        """All that ``append_batch`` has added to a log, with the columns of ``schema``."""
+        paths = [self.path(table)] if path_exists(self.spark, self.path(table)) else []
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*StructType.fromDDL(schema).names)
+
+    def superseded(self) -> list[str]:
+        """The folders that newer ones have replaced, for the storage's retention rules to expire."""
+        replaced = [folder for table in self.keyed_tables() for folder in table.superseded()]
+        for table in list_names(self.spark, self.root):
+            current = {location.partition("/partition=")[0] for location in self.locations(table).values()}
+            replaced += [version for version in self._published(table) if version not in current]
+        return replaced
+
+    def _versions(self, table: str) -> list[int]:
+        names = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path(table))))
+        return sorted((int(name[1]) for name in names), reverse=True)
+
+    def _new_version(self, table: str) -> str:
+        return self.path(f"{table}/v{max(self._versions(table), default=0) + 1:06d}")
+
+    def _published(self, table: str) -> Iterator[str]:
+        """The finished versions, newest first."""
+        versions = (self.path(f"{table}/v{number:06d}") for number in self._versions(table))
+        return (version for version in versions if path_exists(self.spark, f"{version}/{_MARKER}"))
+
+    def _publish(self, version: str, folders: list[str], schema: StructType) -> DataFrame:
+        make_marker(self.spark, f"{version}/{_MARKER}")
+        return self._scan(folders, schema)
+
+    def _scan(self, folders: Iterable[str], schema: StructType | str | None) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return (reader if schema is None else reader.schema(schema)).parquet(*folders)
 
     def keyed_tables(self) -> list[KeyedTable]:
         """The tables below, whose rows are replaced a key at a time."""
         return [getattr(self, name) for name, member in vars(Warehouse).items() if isinstance(member, property)]
 
     def _keyed(self, table: str, key_schema: str, row_schema: str, *layout: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(table), key_schema, row_schema, layout)
+        group = None if key_schema.startswith(layout[0]) else symbol_of("contract")
+        return KeyedTable(self.spark, self.path(table), key_schema, row_schema, layout, group, self.own_folders)
 
     @property
     def line_store(self) -> KeyedTable:
@@ -74,8 +143,11 @@ class Warehouse:
 
     @property
     def bar_store(self) -> KeyedTable:
-        """The clean bars of each contract's current file, grouped by symbol."""
-        keys = f"contract STRING, from_inbox BOOLEAN, {_FILE_FACTS}"
+        """The clean bars of each contract's current file, grouped by symbol. ``jobs.store`` explains the facts."""
+        keys = (
+            f"contract STRING, file_id BIGINT, from_inbox BOOLEAN, folder_run BIGINT, last_file STRUCT<{_FILE_FACTS}>, "
+            f"last_inbox_file STRUCT<{_FILE_FACTS}>, last_run STRUCT<run_date DATE, run_id BIGINT, {_FILE_FACTS}>"
+        )
         rows = f"symbol STRING, contract STRING, trade_date DATE, {BAR_FIELDS}, file_id BIGINT, from_inbox BOOLEAN"
         return self._keyed("bar_store", keys, rows, "symbol", "contract", "trade_date")
 

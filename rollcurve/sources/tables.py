@@ -1,9 +1,12 @@
 """The input tables."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcurve.folders import path_exists
+from rollcurve.functions.sql import date_literal
 from rollcurve.schemas import INPUT_SCHEMAS
 from rollcurve.sources.dimension_csv import read_catalog_csv, read_products_csv
 
@@ -12,13 +15,18 @@ from rollcurve.sources.dimension_csv import read_catalog_csv, read_products_csv
 class MarketTables:
     """The Parquet tables ``<root>/<name>.parquet``, each a file or a folder, on any Hadoop file system.
 
-    The products and the catalog are read from CSV instead where their paths are given.
+    The products and the catalog are read from CSV instead where their paths are given. With
+    ``until``, the runs after that date and their files are left out.
     """
 
     spark: SparkSession
     root: str
     products_csv: str | None = None
     catalog_csv: str | None = None
+    until: date | None = None
+
+    def has(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
@@ -45,12 +53,13 @@ class MarketTables:
     @property
     def runs(self) -> DataFrame:
         """The runs of the loader, full or update."""
-        return self.read("load_runs")
+        runs = self.read("load_runs")
+        return runs if self.until is None else runs.where(f"run_date <= {date_literal(self.until)}")
 
     @property
     def deliveries(self) -> DataFrame:
         """Landing notices of the parsed files; a notice may repeat."""
-        return self.read("deliveries")
+        return self._without_later_runs(self.read("deliveries"))
 
     @property
     def lines(self) -> DataFrame:
@@ -60,9 +69,14 @@ class MarketTables:
     @property
     def inbox(self) -> DataFrame:
         """Newly fetched files, still as CSV text."""
-        return self.read("inbox_files")
+        return self._without_later_runs(self.read("inbox_files"))
 
     @property
     def requests(self) -> DataFrame:
         """Users' calls for a series with their own arguments."""
         return self.read("series_requests")
+
+    def _without_later_runs(self, files: DataFrame) -> DataFrame:
+        if self.until is None:
+            return files
+        return files.join(self.read("load_runs").where(f"run_date > {date_literal(self.until)}"), "run_id", "anti")

@@ -31,12 +31,13 @@ def quoted_lines(lines: DataFrame) -> DataFrame:
 def latest_quotes(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each contract's newest quoted line, from any of its files.
 
-    Every file shrinks to its own newest line before the join that looks up when it was fetched.
+    Every file shrinks to its own newest line before the join that looks up when it was fetched. A
+    repeated notice only repeats a candidate, so the notices need no shuffle of their own.
     """
     newest_line = {name: f"max_by({name}, {_DAY_THEN_LINE})" for name in ("trade_date", "line_no", *_QUOTED)}
     per_file = quotes.groupBy(*FILE_KEY).agg(*named(**newest_line))
     return (
-        per_file.join(deliveries.select("file_id", "fetched_at").distinct(), "file_id")
+        per_file.join(deliveries.select("file_id", "fetched_at"), "file_id")
         .groupBy("contract")
         .agg(*named(newest=f"max(struct({', '.join(_QUOTE_ORDER + _QUOTED)}))"))
         .selectExpr("contract", f"{symbol_of('contract')} AS symbol", "newest.*")

@@ -35,4 +35,4 @@ def ingest_stream(files: DataFrame, warehouse: Warehouse, every: str | None = No
 
 def read_file_ledger(warehouse: Warehouse) -> DataFrame:
     """One row per file that ``ingest_stream`` has finished."""
-    return warehouse.read(_LEDGER, _LEDGER_SCHEMA)
+    return warehouse.read_batches(_LEDGER, _LEDGER_SCHEMA)

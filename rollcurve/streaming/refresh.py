@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcurve.functions.codes import symbol_of
-from rollcurve.jobs.inbox import qualifying_files, seed_bar_store, store_deliveries, store_inbox_files
+from rollcurve.jobs.inbox import checked_lines, qualifying_files
+from rollcurve.jobs.store import store_deliveries, store_inbox_files
 from rollcurve.operators.chains import Chains, chain_bars, product_entries
 from rollcurve.operators.reports import market_panels, with_market_title
 from rollcurve.operators.rolls import OPEN_INTEREST, kept_rolls, roll_calendar
@@ -13,7 +14,7 @@ from rollcurve.schemas import BAR_VALUES
 from rollcurve.session import materialize
 from rollcurve.sinks.warehouse import Warehouse
 from rollcurve.sources.tables import MarketTables
-from rollcurve.sources.vendor_files import bad_lines, parse_files
+from rollcurve.sources.vendor_files import bad_lines
 from rollcurve.streaming.runner import run_stream
 
 _ROLL_ALERTS = "roll_alerts"
@@ -33,21 +34,24 @@ def refresh_contracts(notices: DataFrame, tables: MarketTables, warehouse: Wareh
 
 
 def refresh_report(files: DataFrame, tables: MarketTables, warehouse: Warehouse, every: str | None = None) -> None:
-    """Merge a stream of inbox files into the bar store, and rebuild the pages of the touched products."""
+    """Merge a stream of inbox files into the bar store, and rebuild the pages of the touched products.
+
+    Each start first builds all pages, since deliveries and other jobs may have changed the store meanwhile.
+    """
 
     def pages(symbols: DataFrame) -> DataFrame:
         return with_market_title(market_panels(_stored_chains(symbols, tables, warehouse)), tables.products)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch("report_refresh_quarantine", batch_id, bad_lines(parse_files(batch)))
-        chosen = materialize(qualifying_files(batch, tables))
-        store_inbox_files(batch, chosen, warehouse)
+        parsed = materialize(checked_lines(batch))
+        warehouse.append_batch("report_refresh_quarantine", batch_id, bad_lines(parsed))
+        chosen = materialize(qualifying_files(parsed, tables))
+        store_inbox_files(parsed, chosen, warehouse)
         # The batch says what is touched: on a replay the store no longer changes, but the report may be behind.
         warehouse.live_report.replace(chosen.select("symbol").distinct(), pages)
 
-    seed_bar_store(tables, warehouse)
-    if not warehouse.live_report.exists():
-        warehouse.live_report.replace_all(tables.products, pages)
+    store_deliveries(tables.deliveries, tables.lines, warehouse)
+    warehouse.live_report.replace_all(tables.products, pages)
     run_stream(files, warehouse.checkpoint_of("report_refresh"), apply, every)
 
 
@@ -59,7 +63,7 @@ def watch_rolls(notices: DataFrame, tables: MarketTables, warehouse: Warehouse,
 
         def reschedule(symbols: DataFrame) -> DataFrame:
             chains = _stored_chains(symbols, tables, warehouse, ["open_interest"])
-            old = warehouse.live_rolls.read().join(symbols, "symbol", "left_semi")
+            old = warehouse.live_rolls.read_groups(symbols)
             new = materialize(kept_rolls(roll_calendar(chains, [OPEN_INTEREST])).selectExpr(*old.columns))
             # Alerts go out before the schedule changes. A replay then finds the same ones, or none.
             warehouse.append_batch(_ROLL_ALERTS, batch_id, roll_changes(old, new))
@@ -89,7 +93,7 @@ def roll_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def read_roll_alerts(warehouse: Warehouse) -> DataFrame:
     """All alerts that ``watch_rolls`` has raised."""
-    return warehouse.read(_ROLL_ALERTS, _ALERT_SCHEMA)
+    return warehouse.read_batches(_ROLL_ALERTS, _ALERT_SCHEMA)
 
 
 def _stored_chains(

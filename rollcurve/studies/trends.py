@@ -1,9 +1,11 @@
 """Trend screens on closes and their moving averages."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from rollcurve.functions.prices import side_of
-from rollcurve.functions.sql import named, over
+from rollcurve.functions.prices import PRICE_TOLERANCE, side_of
+from rollcurve.functions.sql import UP_TO_HERE, named, over
 from rollcurve.operators.catalog import with_exchange
 from rollcurve.operators.panels import TIMEFRAMES, chart_panels
 
@@ -62,3 +64,41 @@ def market_breadth(averaged: DataFrame, products: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "above_count / product_count AS above_share")
     )
+
+
+def follow_averages(averaged: DataFrame, spans: Mapping[str, int]) -> DataFrame:
+    """Replay holding one lot long above each average and short below it, in price points and without costs.
+
+    ``spans`` maps the columns of the averages to their spans. Returns each day's ``position``, taken
+    at its close, whether that ``is_trade``, and the ``profit``, ``equity`` and ``drawdown``.
+    """
+    stacked = ", ".join(f"{span:d}, {column}" for column, span in spans.items())
+    by_date, so_far = (over(["symbol", "span"], "trade_date", frame) for frame in ("", UP_TO_HERE))
+    return (
+        averaged.selectExpr("symbol", "trade_date", "close_price", f"stack({len(spans)}, {stacked}) AS (span, ema)")
+        .where("close_price IS NOT NULL AND ema IS NOT NULL")
+        .selectExpr("*", f"CASE {_SIDE} WHEN 'above' THEN 1 WHEN 'below' THEN -1 ELSE 0 END AS position")
+        .selectExpr(
+            "*",
+            f"position <> lag(position, 1, 0) {by_date} AS is_trade",
+            f"coalesce(lag(position) {by_date} * (close_price - lag(close_price) {by_date}), 0D) AS profit",
+        )
+        .selectExpr("*", f"sum(profit) {so_far} AS equity")
+        .selectExpr("*", f"max(equity) {so_far} - equity AS drawdown")
+    )
+
+
+def backtest_summary(days: DataFrame) -> DataFrame:
+    """Per product and span of ``follow_averages``: days, trades, profit, and the deepest and longest drawdown."""
+    so_far = over(["symbol", "span"], "trade_date", UP_TO_HERE)
+    last_peak = f"max(IF(drawdown > {PRICE_TOLERANCE}, 0, day_no)) {so_far}"
+    numbered = days.selectExpr("*", f"count(*) {so_far} AS day_no").selectExpr("*", f"{last_peak} AS last_peak")
+    return numbered.groupBy("symbol", "span").agg(
+        *named(
+            day_count="count(*)",
+            trade_count="count_if(is_trade)",
+            total_profit="max_by(equity, trade_date)",
+            max_drawdown="max(drawdown)",
+            longest_drawdown="max(day_no - last_peak)",
+        )
+    )

@@ -1,5 +1,6 @@
 """The command line and the session's shared folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,10 @@ from rollcurve.folders import path_exists
 from rollcurve.jobs.reports import read_market_reports
 from rollcurve.plans.sql import statement
 from rollcurve.session import materialize, scratch_scope, shared_folder
+from rollcurve.sinks.contract_tree import HEADER
 from rollcurve.sources.dimension_csv import PRODUCT_HEADINGS
-from tests.compare import assert_same, database, expected
+from tests.compare import assert_same, database, expected, rows_of
+from tests.markets import Market, line
 
 
 def test_jobs_build_on_each_other_in_one_warehouse(spark, tiny, warehouse):
@@ -20,15 +23,16 @@ def test_jobs_build_on_each_other_in_one_warehouse(spark, tiny, warehouse):
     run("stream contracts")
     run("series --rule open_interest --cycle hold_cycle --backadjusted")
     wanted = expected(tiny.root, "hold_cycle_series")
-    assert_same(spark.read.parquet(warehouse.path("series")).select(wanted.column_names), wanted)
+    assert_same(warehouse.read("series").select(wanted.column_names), wanted)
 
     run("daily 2024-06-26")
     run("compact")
-    assert all("-full/" in path for path in warehouse.bar_store.read().inputFiles())
+    (folder,) = warehouse.bar_store.live_folders()
+    assert all(folder.name in path for path in warehouse.bar_store.read().inputFiles())
     assert_same(warehouse.bar_store.read().drop("file_id"), expected(tiny.root, "inbox_merge"))
 
     run("query product_spec")
-    assert_same(spark.read.parquet(warehouse.path("results/product_spec")), expected(tiny.root, "product_spec"))
+    assert_same(warehouse.read("results/product_spec"), expected(tiny.root, "product_spec"))
 
 
 def test_series_can_be_built_from_what_a_load_stored(spark, tiny, warehouse):
@@ -40,7 +44,7 @@ def test_series_can_be_built_from_what_a_load_stored(spark, tiny, warehouse):
     loaded = f"SELECT file_id FROM ({statement('full_load_store')})"
     connection.sql(f"DELETE FROM deliveries WHERE file_id NOT IN ({loaded})")
     wanted = connection.sql(statement("continuous_series")).to_arrow_table()
-    assert_same(spark.read.parquet(warehouse.path("series")).select(wanted.column_names), wanted)
+    assert_same(warehouse.read("series").select(wanted.column_names), wanted)
 
 
 def test_a_report_needs_only_csv_files(spark, tiny, tmp_path, warehouse):
@@ -55,6 +59,56 @@ def test_a_report_needs_only_csv_files(spark, tiny, tmp_path, warehouse):
     assert_same(read_market_reports(warehouse), expected(tiny.root, "market_report"))
 
 
+def market_of_one_day(*contracts: str) -> Market:
+    market = Market()
+    for contract in contracts:
+        market.product(contract[:-5], "H", 2024)
+        market.deliver(contract, [line(date(2024, 1, 2), 1)])
+    return market
+
+
+def test_every_job_shows_a_delivery_that_landed_after_the_last_run(spark, tmp_path, warehouse):
+    def closes(command: str, table: str) -> set[float]:
+        main(["--tables", market.write(spark, tmp_path).root, "--warehouse", warehouse.root, *command.split()])
+        return {row.close_price for row in warehouse.read(table).collect()}
+
+    market = market_of_one_day("DH2024")
+    market.drop_in_inbox("DH2024", f"{HEADER}\n2024-01-02,,,,2,,,,", run_id=1, minute=-5)
+    assert closes("daily 2024-06-26", "market_reports") == closes("series", "series") == {2}
+    jobs = {"series": "series", "report 2024-06-26": "market_reports", "daily 2024-06-26": "market_reports"}
+    for close, job in enumerate(jobs.items(), 5):
+        market.deliver("DH2024", [line(date(2024, 1, 2), close)], run_id=2, minute=close)
+        assert closes(*job) == {close}
+
+
+def test_the_daily_job_leaves_out_later_runs(spark, tmp_path, warehouse):
+    market = market_of_one_day("DH2024")
+    market.deliver("DH2024", [line(date(2024, 1, 2), 2)], run_id=2)
+    market.deliver("DH2024", [line(date(2024, 1, 2), 3)], run_id=3)
+    market.drop_in_inbox("DH2024", f"{HEADER}\n2024-01-02,,,,5,,,,", run_id=5)
+    main(["--tables", market.write(spark, tmp_path).root, "--warehouse", warehouse.root, "daily", "2024-04-12"])
+    assert set(rows_of(read_market_reports(warehouse), "close_price")) == {(2,)}
+
+
+def test_exported_files_come_back_whatever_their_names(spark, tmp_path, warehouse):
+    tables = market_of_one_day("DH2024", "_XH2024").write(spark, tmp_path)
+    main(["--tables", tables.root, "--warehouse", f"{tmp_path}/tree", "export"])
+    for job in ("ingest", "refresh"):
+        main(["--warehouse", warehouse.root, job, f"{tmp_path}/tree", "7"])
+    for table in (warehouse.read("inbox_lines"), warehouse.bar_store.read()):
+        assert rows_of(table, "contract") == [("DH2024",), ("_XH2024",)]
+
+
+def test_jobs_serve_chosen_products(spark, tmp_path, warehouse):
+    tables = market_of_one_day("DH2024", "EH2024").write(spark, tmp_path)
+    places = ["--tables", tables.root, "--warehouse", warehouse.root]
+    main([*places, "series", "--symbols", "E", "UNKNOWN"])
+    assert rows_of(warehouse.read("series"), "contract") == [("EH2024",)]
+    main([*places, "chart", "D", "--rule", "exp_month", "--daily-labels", "d.M.yyyy"])
+    labels = [("D", "exp_month", label) for label in ("2.1.2024", "Jan 2024", "Jan 24'")]
+    assert rows_of(warehouse.read("charts"), "symbol", "roll_rule", "axis_label") == labels
+
+
 @pytest.mark.parametrize("command", ["query no_such_query", "report yesterday", "series --rule open_interes"])
 def test_bad_arguments_are_refused(tmp_path, command):
     with pytest.raises(SystemExit):

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
+from rollcurve.jobs.requests import chart_products
 from rollcurve.operators.bars import current_bars
 from rollcurve.operators.reports import market_panels
 from rollcurve.plans.common import chains_in
@@ -76,6 +77,19 @@ def test_roll_dates_read_no_prices(plans):
     assert "price" not in columns and "volume" not in columns
 
 
+def test_expiry_rolls_collect_no_chain(plans):
+    assert "collect_list" not in plans["roll_expiration"]
+
+
+def test_chosen_symbols_reach_the_scan_of_the_lines(spark, tiny):
+    tables = MarketTables(session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"}), tiny.root)
+    choices = tables.spark.sql("SELECT 'KX' AS symbol, 'exp_month' AS roll_rule, true AS is_backadjusted")
+    plan = final_plan(chart_products(choices, tables).series)
+    pushed = re.search(r"contract_bars.*PushedFilters: (.*)", plan)[1]
+    assert "GreaterThanOrEqual(symbol,KX), LessThanOrEqual(symbol,KX)" in pushed
+    assert len(line_scans(plan)) == 1
+
+
 def test_top_movers_are_cut_before_their_shuffle(plans):
     assert re.search(r"WindowGroupLimit .* Partial", plans["weekly_top_movers"])
 

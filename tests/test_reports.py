@@ -5,18 +5,26 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from rollcurve.jobs.daily import run_daily_update
+from rollcurve.jobs.daily import run_daily_update, run_schedule
+from rollcurve.jobs.inbox import merge_inbox
 from rollcurve.jobs.load import run_dates
 from rollcurve.jobs.reports import backfill_reports, read_market_reports, write_variant_reports
 from rollcurve.jobs.requests import serve_requests
 from rollcurve.operators.bars import current_bars, newest_files
-from rollcurve.operators.chains import chain_files, product_entries
+from rollcurve.operators.chains import chain_files, product_entries, stored_entries
 from rollcurve.operators.panels import TIMEFRAMES
 from rollcurve.plans.common import UPDATE_DATE
 from rollcurve.plans.sql import statement
+from rollcurve.sinks.contract_tree import HEADER
 from tests.compare import assert_same, database, expected, rows_of
 from tests.faults import stopped_at_write
+from tests.markets import RUN_DATES, Market, line
+
+
+def snapshot_of(warehouse, day: date) -> Path:
+    return Path(warehouse.locations("market_reports")[str(day)])
 
 
 def assert_in_reading_order(snapshot: Path) -> None:
@@ -37,17 +45,17 @@ def test_a_snapshot_replaces_its_own_date_only(spark, warehouse):
 
 
 def test_the_daily_job_recovers_from_a_stop_at_each_stage(tiny, warehouse):
-    for place in ("bar_store/000001-part/rows", "quarantine", "bar_store/000003-part/rows", "dispatch_index"):
+    for place in ("bar_store/000001", "quarantine", "bar_store/000002", "market_reports", "dispatch_index"):
         with stopped_at_write(place):
             run_daily_update(tiny, warehouse, UPDATE_DATE)
     report = run_daily_update(tiny, warehouse, UPDATE_DATE)
 
     assert_same(read_market_reports(warehouse), expected(tiny.root, "daily_update_report"))
     assert_same(warehouse.bar_store.read().drop("file_id"), expected(tiny.root, "inbox_merge"))
-    assert_in_reading_order(Path(warehouse.path(f"market_reports/report_date={UPDATE_DATE}")))
-    quarantine = tiny.spark.read.parquet(warehouse.path("quarantine"))
+    assert_in_reading_order(snapshot_of(warehouse, UPDATE_DATE))
+    quarantine = warehouse.read("quarantine")
     assert_same(quarantine.drop("run_id"), expected(tiny.root, "inbox_quarantine"))
-    index = tiny.spark.read.parquet(warehouse.path("dispatch_index"))
+    index = warehouse.read("dispatch_index")
     assert set(rows_of(index, "subject", "file_name")) == {("Chart Package for 2024-06-26", "2024-06-26.pdf")}
     page = ("page_no", "symbol", "title")
     assert rows_of(index.where("status = 'reported'"), *page) == rows_of(report.select(*page).distinct())
@@ -57,17 +65,17 @@ def test_a_backfill_uses_what_had_landed_and_resumes(hostile, warehouse):
     dates = run_dates(hostile.runs)
     with stopped_at_write("market_reports", skip=1, after=True):
         backfill_reports(hostile, warehouse, dates, dates_per_pass=2)
-    first_snapshot = Path(warehouse.path(f"market_reports/report_date={dates[0]}"))
+    first_snapshot = snapshot_of(warehouse, dates[0])
     first_files = set(first_snapshot.iterdir())
     backfill_reports(hostile, warehouse, dates, dates_per_pass=2)
-    assert set(first_snapshot.iterdir()) == first_files
+    assert set(snapshot_of(warehouse, dates[0]).iterdir()) == first_files
 
     connection, wanted = database(hostile.root), []
     for day in reversed(dates):
         connection.sql(f"DELETE FROM deliveries WHERE landed_at::DATE > '{day}'")
         report = f"SELECT * REPLACE (DATE '{day}' AS report_date) FROM ({statement('market_report')})"
         wanted.append(connection.sql(report).to_arrow_table())
-        assert_in_reading_order(Path(warehouse.path(f"market_reports/report_date={day}")))
+        assert_in_reading_order(snapshot_of(warehouse, day))
     assert_same(read_market_reports(warehouse), pa.concat_tables(wanted))
 
 
@@ -81,3 +89,65 @@ def test_a_rerun_replaces_the_variant_reports_of_its_products_only(tiny, warehou
 def test_serving_requests_also_lists_the_faulty_ones(hostile, warehouse):
     answers = serve_requests(hostile.requests, current_bars(hostile.deliveries, hostile.lines), warehouse)
     assert_same(answers.problems, expected(hostile.root, "request_problems"))
+
+
+def test_a_request_for_all_years_names_only_contracts_that_exist(spark):
+    specs = spark.sql("VALUES ('D', 'ZH', 0, 9999), ('X', 'H', 0, 9999)")
+    specs = specs.toDF("symbol", "month_cycle", "first_year", "last_year")
+    bars = spark.sql("VALUES ('DH2024'), ('DH2024'), ('DZ2024'), ('DM2024'), ('DH20XX'), ('DH0007') AS b(contract)")
+    entries = stored_entries(specs, bars).orderBy("place").collect()
+    assert [entry.contract for entry in entries] == ["DH0007", "DZ2024", "DH2024"]
+
+
+def test_a_failure_in_the_middle_of_a_write_leaves_the_old_rows(spark, warehouse):
+    dated = "DATE'2024-01-01' AS report_date"
+    old = spark.range(2).selectExpr(dated, "id")
+    failing = spark.range(10, 90, numPartitions=4).selectExpr(dated, "id DIV (89 - id) AS id")
+    writers = {
+        "whole": lambda rows: warehouse.replace_table("whole", rows),
+        "dated": lambda rows: warehouse.replace_snapshot("dated", date(2024, 1, 1), rows),
+        "parts": lambda rows: warehouse.replace_partitions("parts", "report_date", [date(2024, 1, 1)], rows),
+    }
+    for table, write in writers.items():
+        write(old)
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            write(failing)
+        assert rows_of(warehouse.read(table)) == rows_of(old)
+        write(old.limit(0))
+        assert warehouse.read(table, old.schema).isEmpty()
+    assert sorted(warehouse.superseded()) == [warehouse.path(f"{table}/v000001") for table in sorted(writers)]
+
+
+def test_only_new_or_mended_inbox_runs_are_parsed(spark, tmp_path, warehouse):
+    market = Market()
+    market.product("D", "HM", 2024)
+    market.drop_in_inbox("DH2024", f"{HEADER}\n2024-01-02,,,,1,,,,", run_id=4)
+    market.drop_in_inbox("DM2024", "<html>busy", run_id=5)
+    merge_inbox(market.write(spark, tmp_path), warehouse)
+    assert rows_of(warehouse.read("quarantine"), "contract") == [("DM2024",)]
+
+    market.rows["inbox_files"][1]["body"] = f"{HEADER}\n2024-01-02,,,,2,,,,"
+    for _ in range(2):
+        assert rows_of(merge_inbox(market.write(spark, tmp_path), warehouse), "close_price") == [(1,), (2,)]
+    assert warehouse.read("quarantine", "contract STRING").isEmpty()
+    parses = sorted(path.name.split("_")[0] for path in Path(warehouse.path("parsed_runs")).glob("*/partition=*"))
+    assert parses == ["partition=4", "partition=5", "partition=5"]
+
+
+def test_the_schedule_resumes_and_never_changes_an_earlier_report(spark, tmp_path, warehouse):
+    def closes(last_run: int) -> list[tuple]:
+        run_schedule(tables, warehouse, RUN_DATES[last_run])
+        return rows_of(read_market_reports(warehouse).where("timeframe = 'daily'"), "report_date", "close_price")
+
+    market = Market()
+    market.rows["load_runs"] = [run for run in market.rows["load_runs"] if run["run_id"] != 2]
+    market.product("D", "H", 2024)
+    for run_id, minute in ((1, 0), (3, 9), (4, 0), (5, 0)):
+        market.deliver("DH2024", [line(date(2024, 1, 2), run_id)], run_id, minute)
+    market.drop_in_inbox("DH2024", f"{HEADER}\n2024-01-02,,,,6,,,,", run_id=5, minute=1)
+    tables = market.write(spark, tmp_path)
+
+    with stopped_at_write("market_reports", skip=1):
+        closes(4)
+    assert closes(4) == [(RUN_DATES[1], 1), (RUN_DATES[4], 4)]
+    assert closes(5) == closes(1) == [(RUN_DATES[1], 1), (RUN_DATES[4], 4), (RUN_DATES[5], 6)]

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from rollcurve.jobs.inbox import ingest_files, quarantine_files
+from rollcurve.jobs.inbox import bars_with_folder_runs, ingest_files, merge_folder, quarantine_files
 from rollcurve.jobs.publish import load_catalog_csv, load_products_csv
 from rollcurve.operators.bars import newest_files
 from rollcurve.sinks.contract_tree import HEADER, read_contract_tree, write_contract_tree
@@ -48,6 +48,24 @@ def test_a_folder_is_ingested_file_by_file_and_only_once(spark, tmp_path, wareho
     ]
 
 
+def test_landed_folders_replace_whole_contracts_and_a_mended_one_clears_its_quarantine(tmp_path, warehouse):
+    def land(run_id: int, **bodies: str) -> list[tuple]:
+        (tmp_path / f"{run_id}/_deep").mkdir(parents=True, exist_ok=True)
+        for contract, body in bodies.items():
+            (tmp_path / f"{run_id}/_deep/{contract}.csv").write_text(body)
+        merge_folder(str(tmp_path / str(run_id)), run_id, warehouse)
+        return rows_of(bars_with_folder_runs(warehouse), "contract", "close_price", "run_id")
+
+    one, two = (f"{HEADER}\n2024-01-0{close},,,,{close},,,," for close in (1, 2))
+    land(1, DH2024=one, DM2024=one, _XH2024=one)
+    assert land(2, DH2024="", DM2024=HEADER, _XH2024=two) == land(2) == [("DH2024", 1, 1), ("_XH2024", 2, 2)]
+    assert rows_of(warehouse.read("quarantine"), "contract", "reason", "run_id") == [("DH2024", "no_body", 2)]
+    assert land(2, DH2024=two) == [("DH2024", 2, 2), ("_XH2024", 2, 2)]
+    assert warehouse.read("quarantine", "contract STRING").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        merge_folder(str(tmp_path / "missing"), 3, warehouse)
+
+
 def test_the_tree_holds_one_file_per_contract_and_replaces_it(spark, tmp_path):
     market, root = Market(), tmp_path / "tree"
     market.deliver("DH2024", [line(date(2024, 1, 2), 1), line(date(2024, 1, 3), 2)])
@@ -71,10 +89,11 @@ def test_the_tree_holds_one_file_per_contract_and_replaces_it(spark, tmp_path):
     assert rows_of(read_contract_tree(spark, str(root)), "symbol", "close_price") == [("D", 3), ("_X", 1e-9)]
 
 
-def test_free_text_survives_the_catalog_load(tmp_path, warehouse):
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_free_text_survives_the_catalog_load(tmp_path, warehouse, ending):
     texts = ['a,"b"', "ends with \\", '\\"\0', "a\nb", "a\r\nb", "a\rb", " padded ", "#", "NA", "ü" * 20_000]
     records = [(text, "ignored", "2024-01-02", f"C{number} ") for number, text in enumerate(texts)]
-    source = write_csv(tmp_path / "catalog.csv", ("description", "extra", "to_date", "code"), *records)
+    source = write_csv(tmp_path / "catalog.csv", ("description", "extra", "to_date", "code"), *records, ending=ending)
     published = rows_of(load_catalog_csv(source, warehouse), "code", "description", "from_date", "to_date")
     assert published == [(f"C{number} ", text, None, date(2024, 1, 2)) for number, text in enumerate(texts)]
 
@@ -86,7 +105,7 @@ def test_a_bad_catalog_is_refused_and_a_good_one_replaces_the_table(spark, tmp_p
         load_catalog_csv(write_csv(tmp_path / "narrow.csv", ("code",), ("NEW",)), warehouse)
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         load_catalog_csv(write_csv(tmp_path / "broken.csv", header, ("NEW", "soon")), warehouse)
-    assert rows_of(spark.read.parquet(warehouse.path("contract_catalog")), "code") == [("OLD",)]
+    assert rows_of(warehouse.read("contract_catalog"), "code") == [("OLD",)]
 
     source = write_csv(tmp_path / "new.csv", header, ("NEW", "2024-01-02"), ending="\r\n")
     assert rows_of(load_catalog_csv(source, warehouse), "code") == [("NEW",)]

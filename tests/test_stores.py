@@ -1,14 +1,19 @@
 """Keyed tables and the loads: replacing whole keys, repeating a run, and stopping part way."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollcurve.jobs.load import load_contracts
+from rollcurve.jobs.store import store_deliveries
+from rollcurve.operators.lookup import SCAN_RANGES, narrow_scan
+from rollcurve.session import materialize
 from rollcurve.sinks.keyed_table import KeyedTable
-from tests.compare import rows_of
-from tests.faults import stopped_at_write
+from tests.compare import assert_same, expected, rows_of
+from tests.faults import session_with, stopped_at_write
 from tests.markets import RUN_DATES, Market, line
 
 
@@ -36,20 +41,76 @@ def test_a_key_is_replaced_whole_or_emptied(table):
 
 def test_a_half_written_folder_is_ignored(table):
     before = rows_of(table.read())
-    with stopped_at_write("/rows"):
-        table.replace_all(values(table, "('a', 0)"), lambda _: values(table, "('a', 9)"))
-    with stopped_at_write("/keys"):
+    table.replace_all(values(table, "('a', 0)"), lambda _: values(table, "('a', 9)"))
+    Path(table.root, table.live_folders()[-1].name, "_SUCCESS").unlink()
+    with stopped_at_write(table.root):
         table.upsert(values(table, "('a', 9)"))
     assert rows_of(table.read()) == before
     table.upsert(values(table, "('a', 9)"))
     assert rows_of(table.read()) == [("a", 9), ("b", 3), ("c", 4)]
 
 
-def test_after_compaction_only_the_new_folder_is_read(table):
-    table.upsert(values(table, "('a', 9)"))
-    table.compact()
+def test_a_batch_without_keys_writes_no_folder(table):
+    table.upsert(values(table, "('a', 9)").limit(0))
+    assert len(list(Path(table.root).iterdir())) == 1
+
+
+def test_compaction_survives_a_stop_and_frees_only_what_this_run_wrote(table):
+    later_run = replace(table, own_folders=set())
+    later_run.upsert(values(table, "('a', 9)"))
+    with stopped_at_write(table.root):
+        later_run.compact()
     assert rows_of(table.read()) == [("a", 9), ("b", 3), ("c", 4)]
-    assert all("000003-full" in path for path in table.read().inputFiles())
+    later_run.compact()
+    assert rows_of(table.read()) == [("a", 9), ("b", 3), ("c", 4)]
+    assert all("000003-from000001" in path for path in table.read().inputFiles())
+    assert sorted(path.name[:6] for path in Path(table.root).iterdir()) == ["000001", "000003"]
+    assert [Path(path).name[:6] for path in table.superseded()] == ["000001"]
+
+
+def test_a_compacted_store_is_sorted_and_still_refuses_older_files(spark, hostile, warehouse):
+    store = warehouse.bar_store
+    store_deliveries(hostile.deliveries.where("run_id < 3"), hostile.lines, warehouse)
+    store.compact()
+    store_deliveries(hostile.deliveries, hostile.lines, warehouse)
+    store.compact()
+    files = sorted(Path(store.root).glob("*/*-rows/*.parquet"))
+    order = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read(store.layout).to_pylist()]
+    assert order == sorted(order) and len(order) == store.read().count()
+    store_deliveries(hostile.deliveries.where("run_id = 1"), hostile.lines, warehouse)
+    assert len(store.live_folders()) == 1
+    assert_same(store.read().drop("from_inbox"), expected(hostile.root, "current_bars"))
+
+
+@pytest.fixture(scope="module")
+def large_table(spark, tmp_path_factory) -> KeyedTable:
+    """A million names, of which one holds a third of the rows."""
+    session = session_with(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    table = KeyedTable(session, str(tmp_path_factory.mktemp("large")), "name STRING", "name STRING, n INT", ["name"])
+    name = "IF(id % 3 = 0, 'KX', upper(md5(STRING(id)))) AS name"
+    table.upsert(session.range(1_500_000).selectExpr(name, "INT(id) AS n"))
+    return table
+
+
+@pytest.mark.parametrize("names", [1, 10, 5000])
+def test_reading_some_groups_opens_few_of_the_files(large_table, names):
+    groups = materialize(large_table.read_keys().orderBy("name").limit(names))
+    rows = large_table.read_groups(groups)
+    opened = [path for path in rows.inputFiles() if large_table.root in path]
+    assert rows.count() == names and len(opened) <= len(large_table.read().inputFiles()) / 20
+
+
+def test_a_hot_group_is_written_by_several_tasks(large_table):
+    assert len(large_table.read_groups(large_table.spark.sql("SELECT 'KX' AS name")).inputFiles()) > 1
+
+
+@pytest.mark.parametrize("count", [0, 10, 5000])
+def test_a_scan_is_narrowed_for_few_or_many_values(spark, count):
+    rows, wanted = materialize(spark.range(100_000)), spark.range(20_000, 20_000 + 3 * count, 3)
+    narrowed = narrow_scan(rows, wanted, "id")
+    assert narrowed.join(wanted, "id").count() == count
+    assert narrowed.count() <= (count if count <= SCAN_RANGES else 3 * count)
+    assert not count or "PushedFilters: [Or(" in narrowed._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("others", [0, 2000])
@@ -78,7 +139,7 @@ def test_loads_replace_due_contracts_and_can_be_repeated(spark, tmp_path, wareho
 
     full = load("full", 1)
     first_files = stored_files(warehouse.line_store.root)
-    with stopped_at_write("/rows"):
+    with stopped_at_write("line_store"):
         load("update", 2)
     assert load("update", 2) == [("DH2024", 1), ("DH2024", 1), ("DM2024", 2), ("DZ2024", 2)]
     latest = load("update", 3)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rollcurve.sinks.keyed_table import MAX_LIVE_FOLDERS
 from rollcurve.sources.tables import MarketTables
 from rollcurve.streaming import boards, ingest, refresh
 from tests.compare import assert_same, expected, rows_of
@@ -27,14 +28,24 @@ def in_batches(hostile, tmp_path):
 
 def test_contract_refresh(hostile, in_batches, warehouse):
     notices = in_batches("deliveries")
-    with stopped_at_write("/rows", skip=1):
+    with stopped_at_write("bar_store", skip=1):
         refresh.refresh_contracts(notices, hostile, warehouse)
-    with stopped_at_write("/rows", after=True):
+    with stopped_at_write("bar_store", after=True):
         refresh.refresh_contracts(notices, hostile, warehouse)
     refresh.refresh_contracts(notices, hostile, warehouse)
     assert_same(warehouse.bar_store.read().drop("from_inbox"), expected(hostile.root, "stream_contract_refresh"))
 
 
+def test_thirty_batches_with_a_restart_leave_few_folders(hostile, in_batches, warehouse):
+    notices = in_batches("deliveries", batches=30)
+    with stopped_at_write("bar_store", skip=17):
+        refresh.refresh_contracts(notices, hostile, warehouse)
+    refresh.refresh_contracts(notices, hostile, warehouse)
+    assert len(warehouse.bar_store.live_folders()) <= MAX_LIVE_FOLDERS
+    assert len(list(Path(warehouse.bar_store.root).iterdir())) <= 2 * MAX_LIVE_FOLDERS + 1
+    assert_same(warehouse.bar_store.read().drop("from_inbox"), expected(hostile.root, "stream_contract_refresh"))
+
+
 def test_inbox_ingest(hostile, in_batches, warehouse):
     files = in_batches("inbox_files")
     with stopped_at_write("file_ledger", skip=1):
@@ -51,13 +62,14 @@ def test_report_refresh_catches_up_when_stopped_between_store_and_report(hostile
         refresh.refresh_report(files, hostile, warehouse)
     refresh.refresh_report(files, hostile, warehouse)
     assert_same(warehouse.live_report.read(), expected(hostile.root, "stream_report_refresh"))
-    rebuilt = hostile.spark.read.parquet(warehouse.path("live_report/*-part/keys"))
+    by_batches = warehouse.path("live_report/*-from00000[1-9]-*/*-keys")
+    rebuilt = hostile.spark.read.option("recursiveFileLookup", True).parquet(by_batches)
     assert rebuilt.where("symbol = 'LA'").isEmpty()
 
 
 def test_roll_alerts_add_up_to_the_schedule(hostile, in_batches, warehouse):
     notices = in_batches("deliveries")
-    with stopped_at_write("live_rolls/000002-part/rows", after=True):
+    with stopped_at_write("live_rolls/000002", after=True):
         refresh.watch_rolls(notices, hostile, warehouse)
     refresh.watch_rolls(notices, hostile, warehouse)
     schedule = warehouse.live_rolls.read()
@@ -76,7 +88,7 @@ def test_roll_alerts_add_up_to_the_schedule(hostile, in_batches, warehouse):
 
 def test_latest_quotes(hostile, in_batches, warehouse):
     lines = in_batches("contract_bars")
-    with stopped_at_write("/keys", skip=1):
+    with stopped_at_write("quote_board", skip=1):
         boards.keep_quote_board(lines, hostile, warehouse)
     boards.keep_quote_board(lines, hostile, warehouse)
     assert_same(warehouse.quote_board.read(), expected(hostile.root, "stream_latest_quotes"))
@@ -84,7 +96,7 @@ def test_latest_quotes(hostile, in_batches, warehouse):
 
 def test_delivery_monitor_counts_a_notice_once_however_late_it_repeats(hostile, in_batches, tmp_path, warehouse):
     notices = in_batches("deliveries")
-    with stopped_at_write("/keys", skip=1, after=True):
+    with stopped_at_write("delivery_windows", skip=1, after=True):
         boards.monitor_deliveries(notices, warehouse)
     boards.monitor_deliveries(notices, warehouse)
     shutil.copy(Path(hostile.root, "deliveries.parquet"), tmp_path / "deliveries.parquet/again.parquet")
