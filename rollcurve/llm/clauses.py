@@ -14,7 +14,7 @@ STEM_MARK = "*"
 _ENDS_CLAUSE = bytes(byte in b".,;:!?\n" for byte in range(256))
 # Punctuation beyond ASCII, and what it is read as.
 _PLAIN_MARKS = {"“": '"', "”": '"', "„": '"', "«": '"', "»": '"', "’": "'", "‘": "'", "…": ".", "—": ",", "–": ","}
-_PLAIN_MARKS |= {"¡": "!", "¿": "?", " ": " "}
+_PLAIN_MARKS |= {"¡": "!", "¿": "?", "\u00a0": " "}
 
 
 class Clause(NamedTuple):

@@ -68,7 +68,9 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return (~least[run_starts(least)] & low).view(np.int64)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """Hold ``docs`` against ``benchmark`` (item_id, text), ignoring ASCII case and punctuation.
 
     Returns per document ``doc_id``, ``n_words``, ``n_hit``, the sorted ``spans`` of hit words (word
@@ -82,7 +84,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
     return _judged(docs, benchmark, rule).drop("version")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``find_contamination`` does not call contaminated."""
     bad = materialize(_judged(docs, benchmark, rule).where("contaminated").selectExpr("doc_id AS bad_id", "version"))
     return whole_rows(docs).join(bad, F.expr("doc_id <=> bad_id AND hash(row.text) = version"), "anti").select("row.*")
@@ -149,7 +153,8 @@ def _item_fingerprints(benchmark: DataFrame, rule: ContaminationRule) -> DataFra
                 firsts, values = _fingerprints(hashes, needed, rule)
                 texts, context = _context(words, hashes, firsts, needed, rule)
                 keys = {"item_id": piece["item_id"].take(texts), "needed": lengths[texts]}
-                yield pa.record_batch(keys | {"fingerprint": values.view(np.int64)} | context).filter(lengths[texts] == needed)
+                found = pa.record_batch(keys | {"fingerprint": values.view(np.int64)} | context)
+                yield found.filter(lengths[texts] == needed)
 
     items = benchmark.selectExpr("STRING(item_id) AS item_id", "STRING(text) AS text")
     found = items.mapInArrow(fingerprint, f"item_id STRING, needed BIGINT, {_CONTEXT}")

@@ -123,4 +123,4 @@ def _decoded(text: str) -> str:
     try:
         return html.unescape(text)
     except ValueError:
-        return html.unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))

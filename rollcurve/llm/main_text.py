@@ -86,9 +86,11 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
                     total[kind] += amount
         return record_batches(((*kind, inside[kind], amount) for kind, amount in total.items()), _COUNTS)
 
-    labelled = pages.select("page_id", "html", (F.col(label) if label else F.lit(None)).cast("string").alias("main_text"))
+    truth = F.col(label) if label else F.lit(None)
+    labelled = pages.select("page_id", F.col("html").cast("string"), truth.cast("string").alias("main_text"))
     labelled = labelled.where("main_text IS NOT NULL") if label else labelled
-    sample = labelled.join(F.broadcast(hashed_sample(labelled.select("page_id"), "page_id", max_pages)), "page_id", "semi")
+    drawn = hashed_sample(labelled.select("page_id"), "page_id", max_pages)
+    sample = labelled.join(F.broadcast(drawn), "page_id", "semi")
     counts = sample.mapInArrow(count, spark_schema(_COUNTS)).groupBy("is_word", "zone", "name").sum("inside", "total")
     return TokenWeights({tuple(row[:3]): tuple(row[3:]) for row in counts.collect()})
 
@@ -150,7 +152,8 @@ def _labelled_kinds(tokens: Sequence[Token], main_text: str | None) -> Iterator[
     first, last = min(wanted), max(wanted)
     for token in tokens:
         (is_word, zone, name), amount = _kind_and_amount(token)
-        is_inside = token.block in wanted and zone not in (FURNITURE, INSET) if is_word else first <= token.block <= last
+        is_wanted = token.block in wanted and zone not in (FURNITURE, INSET)
+        is_inside = is_wanted if is_word else first <= token.block <= last
         yield (is_word, zone, name), amount, is_inside
         if zone in (ARTICLE, OUTSIDE):
             yield (is_word, PLAIN, name), amount, is_inside

@@ -163,7 +163,8 @@ def _block_seats(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = materialize(neighbours.groupBy("leader").agg(blocks))
     columns = ("leader", "blocks > 1 AS is_split")
     seated = neighbours.join(sizes, "leader").selectExpr(*columns, "doc_id", "pmod(xxhash64(doc_id), blocks) AS block")
-    return seated.unionByName(sizes.selectExpr(*columns, "leader AS doc_id", "explode(sequence(0, blocks - 1)) AS block"))
+    leaders = sizes.selectExpr(*columns, "leader AS doc_id", "explode(sequence(0, blocks - 1)) AS block")
+    return seated.unionByName(leaders)
 
 
 class _Seat(NamedTuple):

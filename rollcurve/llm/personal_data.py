@@ -75,7 +75,10 @@ class Tagger:
 
 
 def fit_tagger(labelled: DataFrame, max_rows: int = 5000) -> Tagger:
-    """Train on a sample of at most ``max_rows`` short texts with ``spans`` of (kind, start, end). Nulls count as empty."""
+    """Train on a sample of at most ``max_rows`` short texts with ``spans`` of (kind, start, end).
+
+    A null text or list of spans counts as empty.
+    """
     rows = hashed_sample(labelled.select("text", "spans"), "text", max_rows).collect()
     return Tagger.train([(text or "", [(s.kind, s.start, s.end) for s in spans or []]) for text, spans in rows])
 

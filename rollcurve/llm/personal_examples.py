@@ -50,6 +50,8 @@ _FILLERS = (
     "to was we with account answer city dear dot drive house later letter meeting name net report road street today"
 ).split()
 _NAMES = "Ada Alex Amara Chen Élodie Farid Garcia Ivanova Kim Lee-Hart Meyer Noor Okafor Rossi Sam Silva".split()
+_PHONES = ("+1 (###) 555-####", "(###) 555-####", "###-555-####", "###.555.####", "+## ## #### ####")
+_NUMBERS = ("#", "##", "###", "####", "#.#", "#.##.#", "####-##-##", "##/##/####", "######", "9##.#.#.#")
 _MARKS = ["", "", "", "", "", "", ".", ",", "!", "?", ";", "**", " -"]
 
 
@@ -89,7 +91,8 @@ def _field_makers(draw: random.Random) -> dict[str, Callable[[], str]]:
         return filled("a#", "sk_#", "#f") + "".join(some(alphabet, 8, 44))
 
     def mail(at: str, dot: str) -> str:
-        return f"{draw.choice(_NAMES[4:]).lower()}{filled('', '##', '.##')}{at}example{dot}{draw.choice(['com', 'org'])}"
+        user = draw.choice(_NAMES).lower() + filled("", "##", ".##")
+        return f"{user}{at}example{dot}{draw.choice(['com', 'org'])}"
 
     return {
         "email": lambda: mail("@", "."),
@@ -97,7 +100,7 @@ def _field_makers(draw: random.Random) -> dict[str, Callable[[], str]]:
         "ip": lambda: ".".join(str(draw.randrange(256)) for _ in range(4)),
         "card": lambda: card(is_valid=True),
         "card_grouped": lambda: filled("#### #### #### ####", "####-####-####-####", "####.####.####.####"),
-        "phone": lambda: filled("+1 (###) 555-####", "(###) 555-####", "###-555-####", "###.555.####", "+## ## #### ####"),
+        "phone": lambda: filled(*_PHONES),
         "phone_local": lambda: filled("555-####", "0## #### ####", "0### ######", "###555####"),
         "secret": key,
         "id": lambda: filled("9##-##-####"),
@@ -108,7 +111,7 @@ def _field_makers(draw: random.Random) -> dict[str, Callable[[], str]]:
         "TITLE": lambda: " ".join(some(_FILLERS, 1, 3)).title(),
         "LIST": lambda: draw.choice([", ", ", ", " ", ". "]).join(some(_FILLERS + _NAMES, 3, 20)).title(),
         "SHOUT": lambda: "! ".join(some(_FILLERS, 1, 4)).upper(),
-        "NUMBER": lambda: filled("#", "##", "###", "####", "#.#", "#.##.#", "####-##-##", "##/##/####", "######", "9##.#.#.#"),
+        "NUMBER": lambda: filled(*_NUMBERS),
         "NO_CARD": lambda: card(is_valid=False),
         "DIGEST": key,
         "CALL": one_of("call phone: tel. mobile fax:"),

@@ -58,7 +58,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 
     usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").selectExpr("doc_id", "INT(toxic) = 1 AS is_toxic")
     sample = hashed_sample(usable, "doc_id", max_labels).groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic"))
-    texts = id_and_text(docs).join(F.broadcast(sample), "doc_id").selectExpr("xxhash64(text) AS example", "is_toxic", "text")
+    texts = id_and_text(docs).join(F.broadcast(sample), "doc_id")
+    texts = texts.selectExpr("xxhash64(text) AS example", "is_toxic", "text")
     copies = texts.mapInArrow(keyed, "example BIGINT, is_toxic BOOLEAN, text STRING").groupBy("example", "is_toxic")
     distinct = copies.agg(F.min("text").alias("text"))
     return distinct.withColumn("example", F.xxhash64("example", "is_toxic"))
@@ -116,7 +117,8 @@ def _learn_insults(examples: DataFrame, evidence: _Evidence, model: ToxicityMode
 
     Spark weighs every term alone. Only the ``MAX_CANDIDATES`` best are then weighed against each other.
     """
-    keys, is_toxic, log_odds, weight = evidence.keys, evidence.is_toxic, evidence.log_odds(model), model.weights["insult"]
+    keys, is_toxic = evidence.keys, evidence.is_toxic
+    log_odds, weight = evidence.log_odds(model), model.weights["insult"]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         matcher = ClauseMatcher(model.insults)
@@ -141,12 +143,13 @@ def _learn_insults(examples: DataFrame, evidence: _Evidence, model: ToxicityMode
             for found in candidates.find(terms)[0]:
                 word = words.data[words.starts[places[found]] : words.ends[places[found]]]
                 entry = (word[:size] + STEM_MARK.encode() if size else word).decode(errors="replace")
-                if "�" not in entry:
+                if "\ufffd" not in entry:
                     yield entry, numbers[found], added[found]
 
     schema = pa.schema({"entry": pa.string(), "example": pa.int64(), "added": pa.float64()})
     rows = examples.mapInArrow(lambda batches: record_batches(candidate_rows(batches), schema), spark_schema(schema))
-    return _select_greedily(rows.toArrow().sort_by([("entry", "ascending"), ("example", "ascending")]), log_odds, is_toxic)
+    ordered = rows.toArrow().sort_by([("entry", "ascending"), ("example", "ascending")])
+    return _select_greedily(ordered, log_odds, is_toxic)
 
 
 def _select_greedily(occurrences: pa.Table, log_odds: np.ndarray, is_toxic: np.ndarray) -> tuple[str, ...]:
@@ -172,7 +175,7 @@ def _covers(entry: str, other: str) -> bool:
 def _fit_weights(evidence: _Evidence, model: ToxicityModel) -> ToxicityModel:
     """The likeliest bias and factors, by sign steps that shrink. Factors without examples keep their defaults."""
     names = sorted(model.weights)
-    uses = np.array([[name in kind.split() for name in names] for kind in evidence.kinds], float).reshape(-1, len(names))
+    uses = np.reshape([float(name in kind.split()) for kind in evidence.kinds for name in names], (-1, len(names)))
     prior = np.array([*np.log([model.weights[name] for name in names]), model.bias])
     fitted = prior.copy()
     for step in range(_STEPS):
