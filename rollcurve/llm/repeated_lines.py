@@ -68,7 +68,8 @@ def _holdings(docs: DataFrame, rule: LineRule) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         surely_long = rule.min_chars * _MAX_UTF8_BYTES
         for piece in pieces(batches):
-            for doc_id, version, text in zip(piece["doc_id"].to_pylist(), piece["version"].to_pylist(), utf8(piece["text"])):
+            keys = piece["doc_id"].to_pylist(), piece["version"].to_pylist()
+            for doc_id, version, text in zip(*keys, utf8(piece["text"])):
                 places: dict[bytes, list[int]] = {}
                 for number, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
                     if len(key) >= surely_long or len(key.decode(errors="replace")) >= rule.min_chars:
@@ -95,7 +96,8 @@ def _without_lines(docs: DataFrame, holdings: DataFrame, runs: LineRuns, rule: L
     # As a written table, this side lets Spark split the join on a very common line.
     common = materialize(runs.read().where(F.col("n_docs") >= rule.min_docs).drop("n_docs"))
     lost = holdings.join(common, "line_hash").where("doc_id != owner").groupBy("doc_id", "version")
-    lost = materialize(lost.agg(F.flatten(F.collect_set("line_numbers")).alias("dropped")))
+    # Most documents lose some line, so this side grows with the corpus and is never broadcast.
+    lost = lost.agg(F.flatten(F.collect_set("line_numbers")).alias("dropped")).hint("merge")
     rows = whole_rows(docs).selectExpr("*", "hash(row.text) AS version").join(lost, ["doc_id", "version"], "left")
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
     return rows.selectExpr("*", r"split(coalesce(row.text, ''), '\n') AS lines").selectExpr(
