@@ -32,7 +32,7 @@ class LineRuns:
 
     Level 0 has one run per batch. Every ``fanout`` batches these merge into the single run of level 1,
     every ``fanout`` such merges that run moves on into level 2, and so on. A batch therefore meets a
-    logarithmic number of runs, and neither a join nor a compaction shuffles them.
+    logarithmic number of runs, and joining them needs no shuffle on their side.
 
     A run counts once Spark has marked it written, and is never changed. One that a compaction has
     replaced is no longer read and may expire. The store expects one writer at a time.
@@ -86,8 +86,17 @@ class LineRuns:
             self._write(self._merged(due), due[0].first_batch, batches, due[0].buckets)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._open, runs)) if runs else self.spark.createDataFrame([], _COLUMNS)
-        return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
+        """Merge-join the runs from the newest back, so that the large old ones are read in place.
+
+        Grouping their union would be wrong: Spark 4.1 takes a union of bucketed scans to be bucketed, which it is not.
+        """
+
+        def merge(newer: DataFrame, older: DataFrame) -> DataFrame:
+            both = older.join(newer.toDF("line_hash", "later_docs", "later_owner").hint("merge"), "line_hash", "full")
+            n_docs = "coalesce(n_docs, 0) + coalesce(later_docs, 0)"
+            return both.selectExpr("line_hash", f"{n_docs} AS n_docs", "coalesce(owner, later_owner) AS owner")
+
+        return reduce(merge, map(self._open, reversed(runs))) if runs else self.spark.createDataFrame([], _COLUMNS)
 
     def _write(self, entries: DataFrame, first_batch: int, last_batch: int, buckets: int) -> None:
         # Only a catalog table can declare buckets. It is an external one, so dropping it keeps the files.
