@@ -5,14 +5,15 @@
    its neighbourhood, which therefore holds each candidate pair without any pair being listed.
 3. A neighbourhood is cut into blocks of bounded size, each with a copy of the leader. A task finds
    the links inside a block and emits only a spanning forest.
-4. Members that reached the leader are connected across blocks already. The others, the strays, visit
-   those blocks that an exact prefix filter cannot rule out, so no candidate link is lost.
+4. Members that reached the leader are connected across blocks already. For the others, the strays,
+   all members shrink to their edits from the leader and regroup into far larger districts. A stray
+   visits the districts that an exact prefix filter cannot rule out, so no candidate link is lost.
 5. The forests are merged into components.
 
 Each join with a popular key reads a written table on its other side, so that Spark can split it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
@@ -24,27 +25,27 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcurve.llm.components import connected_components, local_roots
+from rollcurve.llm.components import connected_components
 from rollcurve.llm.minmax_hash import band_keys, bands_needed, shingle_sets
 from rollcurve.llm.rows import record_batches, spark_schema, whole_rows
-from rollcurve.llm.text import id_and_text, list_array, offsets_of, pieces, run_starts, utf8
+from rollcurve.llm.set_links import LinkIndex, connect, edits, is_in, unite
+from rollcurve.llm.text import id_and_text, list_array, offsets_of, pieces, utf8
 from rollcurve.session import materialize
 
-# A member weighs its shingles but no less than this, which bounds both the rows and the bytes of a block.
-_LEAST_WEIGHT = 2048
-_MATRIX_CELLS = 1 << 22
+# A member counts as this many shingles in a block and edits in a district at least, which bounds their rows too.
+_LEAST_SHINGLES, _LEAST_EDITS = 4096, 16
 # Among probes, this stands for all shingles of the leader.
 _LEADER_PROBE = 0
 
 _MEMBERS = pa.schema(
     {
         "leader": pa.int64(),
-        "block": pa.int64(),
         "doc_id": pa.int64(),
         "hub": pa.int64(),
         "is_stray": pa.bool_(),
         "probes": pa.list_(pa.int64()),
-        "shingles": pa.binary(),
+        "size": pa.int64(),
+        "edits": pa.binary(),
     }
 )
 _LINKS = pa.schema({"node": pa.int64(), "hub": pa.int64()})
@@ -55,30 +56,27 @@ class Similarity:
     """Two documents are linked if their sets of ``shingle_words``-word shingles reach Jaccard ``threshold``.
 
     There are as many bands of ``band_rows`` values as it takes to overlook a pair exactly on the
-    threshold with a probability of at most ``miss_rate``. ``block_docs`` sets how many documents of
-    ordinary length a task compares at once, and does not change the result.
+    threshold with a probability of at most ``miss_rate``. A block holds about ``block_docs`` documents
+    of ordinary length and a district ``district_edits`` edits; neither changes the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     band_rows: int = 6
     miss_rate: float = 1e-6
-    block_docs: int = 512
+    block_docs: int = 64
+    district_edits: int = 500_000
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
-        if min(self.shingle_words, self.band_rows, self.block_docs) < 1:
-            raise ValueError("shingle_words, band_rows and block_docs must be positive")
+        if min(self.shingle_words, self.band_rows, self.block_docs, self.district_edits) < 1:
+            raise ValueError("shingle_words, band_rows, block_docs and district_edits must be positive")
 
     @property
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    @property
-    def block_weight(self) -> int:
-        return self.block_docs * _LEAST_WEIGHT
-
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
@@ -99,7 +97,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     links = (
         copies.selectExpr("doc_id AS node", "hub")
         .unionByName(members.where("doc_id != hub").selectExpr("doc_id AS node", "hub"))
-        .unionByName(_compare_strays(members.where("shingles IS NOT NULL"), similarity))
+        .unionByName(_compare_strays(members.where("edits IS NOT NULL"), similarity))
     )
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     labelled = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
@@ -159,7 +157,7 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
 
 def _block_seats(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each neighbour in one block of its leader, and the leader in all of them."""
-    blocks = F.expr(f"ceil(sum(greatest(n_shingles, {_LEAST_WEIGHT})) / {similarity.block_weight}) AS blocks")
+    blocks = F.expr(f"ceil(sum(greatest(n_shingles / {_LEAST_SHINGLES}, 1)) / {similarity.block_docs}) AS blocks")
     sizes = materialize(neighbours.groupBy("leader").agg(blocks))
     columns = ("leader", "blocks > 1 AS is_split")
     seated = neighbours.join(sizes, "leader").selectExpr(*columns, "doc_id", "pmod(xxhash64(doc_id), blocks) AS block")
@@ -190,69 +188,68 @@ def _compare_within_blocks(seated_texts: DataFrame, similarity: Similarity) -> D
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, group in groupby(seats(batches), lambda seat: (seat.leader, seat.block)):
             block = list({(seat.doc_id, xxhash.xxh3_128_digest(seat.shingles)): seat for seat in group}.values())
-            roots = _connect([seat.shingles for seat in block], threshold).tolist()
-            for seat, root in zip(block[1:], roots[1:]):
-                probes = _probes(seat.shingles, block[0].shingles, threshold) if seat.is_split else None
-                packed = seat.shingles.tobytes() if seat.is_split else None
-                yield seat.leader, seat.block, seat.doc_id, block[root].doc_id, root > 0, probes, packed
+            sets = [seat.shingles for seat in block]
+            for seat, root in zip(block[1:], connect(sets, threshold)[1:].tolist()):
+                probes = _probes(seat.shingles, sets[0], threshold) if seat.is_split else None
+                packed = edits(seat.shingles, sets[0]).tobytes() if seat.is_split else None
+                yield seat.leader, seat.doc_id, block[root].doc_id, root > 0, probes, len(seat.shingles), packed
 
     leader_first = ["leader", "block", F.expr("doc_id != leader"), "doc_id", "text"]
     blocks = seated_texts.repartition("leader", "block").sortWithinPartitions(*leader_first)
     return blocks.mapInArrow(lambda batches: record_batches(members(batches), _MEMBERS), spark_schema(_MEMBERS))
 
 
+class _Party(NamedTuple):
+    leader: int
+    district: int
+    is_visitor: bool
+    hub: int
+    size: int
+    edits: np.ndarray
+
+
 def _compare_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from strays to the hubs of other blocks. A task holds one block and streams its visitors."""
+    """Links from strays to the hubs of other blocks. A task holds one district and streams its visitors."""
     threshold = similarity.exact_threshold
-    offers = materialize(members.selectExpr("leader", "block", "explode(probes) AS probe").distinct())
-    strays = members.where("is_stray")
-    routes = (
-        strays.selectExpr("leader", "block AS home", "doc_id", "explode(probes) AS probe")
-        .join(offers, ["leader", "probe"])
-        .where("block != home")
-        .groupBy("leader", "doc_id")
-        .agg(F.collect_set("block").alias("blocks"))
-    )
-    visitors = strays.join(routes, ["leader", "doc_id"]).selectExpr(
-        "leader", "explode(blocks) AS block", "true AS is_visitor", "hub", "shingles"
-    )
-    residents = members.selectExpr("leader", "block", "false AS is_visitor", "hub", "shingles")
 
-    def parties(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, list, list]]:
-        for piece in pieces(batches, "shingles"):
-            keys = [piece[name].to_numpy(zero_copy_only=False) for name in ("leader", "block", "is_visitor")]
-            hubs, sets = piece["hub"].to_pylist(), [np.frombuffer(row, np.uint64) for row in utf8(piece["shingles"])]
-            cuts = [*run_starts(*keys), len(piece)]
-            for start, stop in zip(cuts, cuts[1:]):
-                yield (keys[0][start], keys[1][start]), keys[2][start], hubs[start:stop], sets[start:stop]
+    def parties(batches: Iterator[pa.RecordBatch]) -> Iterator[_Party]:
+        for piece in pieces(batches, "edits"):
+            unpacked = (np.frombuffer(packed, np.uint64) for packed in utf8(piece["edits"]))
+            yield from map(_Party, *(piece[name].to_pylist() for name in _Party._fields[:-1]), unpacked)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, block in groupby(parties(batches), lambda party: party[0]):
-            resident_hubs, resident_sets, index = [], [], None
-            for _, is_visitor, hubs, sets in block:
-                if not is_visitor:
-                    resident_hubs += hubs
-                    resident_sets += sets
-                    continue
-                index = index or _SetIndex(resident_sets)
-                yield from {(hubs[guest], resident_hubs[host]) for guest, host in zip(*index.links(sets, threshold))}
-
-    meetings = residents.unionByName(visitors).repartition("leader", "block")
-    meetings = meetings.sortWithinPartitions("leader", "block", "is_visitor")
+        for (_, _, are_visitors), group in groupby(parties(batches), lambda party: party[:3]):
+            if not are_visitors:
+                *_, hubs, sizes, sets = zip(*group)
+                hubs, index = np.array(hubs), LinkIndex(sets, sizes, threshold)
+                continue
+            for visitor in group:
+                met = unite(hubs, index.linked(visitor.edits, visitor.size)).tolist()
+                yield from ((visitor.hub, hub) for hub in met if hub != visitor.hub)
+
+    meetings = _meetings(members, similarity).repartition("leader", "district")
+    meetings = meetings.sortWithinPartitions("leader", "district", "is_visitor")
     return meetings.mapInArrow(lambda batches: record_batches(links(batches), _LINKS), spark_schema(_LINKS))
 
 
-def _connect(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Each set's least connected set. Those linked with the first need no comparison among themselves."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    shared = np.array([np.count_nonzero(_is_in(shingles, sets[0])) for shingles in sets])
-    is_near = _reaches(shared, sizes + sizes[0], threshold)
-    left, others = np.flatnonzero(is_near), np.flatnonzero(~is_near)
-    right = np.zeros_like(left)
-    if len(others) and len(sets) > 2:
-        rows, columns = _SetIndex(sets).links([sets[other] for other in others], threshold, are_indexed=True)
-        left, right = np.append(left, others[rows]), np.append(right, columns)
-    return local_roots(len(sets), left, right)
+def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every member in its own district, and every stray in each where another member shares a probe with it."""
+    weight = f"sum(greatest(length(edits) DIV 8, {_LEAST_EDITS}))"
+    sizes = members.groupBy("leader").agg(F.expr(f"ceil({weight} / {similarity.district_edits}) AS districts"))
+    housed = members.join(materialize(sizes), "leader").selectExpr("*", "pmod(hash(doc_id), districts) AS district")
+    offers = housed.selectExpr("leader", "district", "doc_id", "explode(probes) AS probe")
+    lone_holder = F.expr("IF(min(doc_id) = max(doc_id), min(doc_id), NULL) AS lone_holder")
+    strays = members.where("is_stray")
+    routes = (
+        strays.selectExpr("leader", "doc_id", "explode(probes) AS probe")
+        .join(materialize(offers.groupBy("leader", "probe", "district").agg(lone_holder)), ["leader", "probe"])
+        .where("NOT doc_id <=> lone_holder")
+        .select("leader", "doc_id", "district")
+        .distinct()
+    )
+    visitors = strays.join(routes, ["leader", "doc_id"]).withColumn("is_visitor", F.lit(True))
+    residents = housed.withColumn("is_visitor", F.lit(False))
+    return residents.select(*_Party._fields).union(visitors.select(*_Party._fields))
 
 
 def _probes(shingles: np.ndarray, leader: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -261,48 +258,5 @@ def _probes(shingles: np.ndarray, leader: np.ndarray, threshold: Fraction) -> np
     It is longer than what the set can lack in a linked one, so two linked sets share a probe.
     """
     length = int(len(shingles) * (1 - threshold)) + 1
-    own = shingles[~_is_in(shingles, leader)][:length].view(np.int64)
+    own = shingles[~is_in(shingles, leader)][:length].view(np.int64)
     return own if len(own) == length else np.append(own, _LEADER_PROBE)
-
-
-def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
-def _reaches(shared: np.ndarray, size_sum: np.ndarray, threshold: Fraction) -> np.ndarray:
-    return shared * threshold.denominator >= (size_sum - shared) * threshold.numerator
-
-
-class _SetIndex:
-    """The sets of one block, ordered by shingle, for exact intersection sizes by matrix products."""
-
-    def __init__(self, sets: Sequence[np.ndarray]):
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        self.shingles, self.owners = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
-
-    def links(self, sets: Sequence[np.ndarray], threshold: Fraction, are_indexed: bool = False) -> tuple:
-        """The positions, in ``sets`` and in this index, of the linked pairs.
-
-        If ``sets`` are indexed themselves, a shingle that occurs once is shared with no other set.
-        """
-        guests = _SetIndex(sets)
-        offered = self.shingles[1:][self.shingles[1:] == self.shingles[:-1]] if are_indexed else self.shingles
-        wanted = guests.shingles[run_starts(guests.shingles)]
-        common = wanted[_is_in(wanted, offered)] if len(offered) else offered
-        shared = np.zeros((len(sets), len(self.sizes)), np.int64)
-        step = max(_MATRIX_CELLS // max(shared.shape), 1)
-        for start in range(0, len(common), step):
-            columns = common[start : start + step]
-            shared += (guests._incidence(columns) @ self._incidence(columns).T).astype(np.int64)
-        return np.nonzero(_reaches(shared, guests.sizes[:, None] + self.sizes, threshold))
-
-    def _incidence(self, columns: np.ndarray) -> np.ndarray:
-        within = slice(np.searchsorted(self.shingles, columns[0]), np.searchsorted(self.shingles, columns[-1], "right"))
-        shingles, owners = self.shingles[within], self.owners[within]
-        places = np.searchsorted(columns, shingles)
-        present = columns[places] == shingles
-        matrix = np.zeros((len(self.sizes), len(columns)), np.float32)
-        matrix[owners[present], places[present]] = 1
-        return matrix

@@ -30,10 +30,21 @@ def all_pairs_groups(texts: dict, width: int, percent: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("width", "percent", "block_docs"), [(3, 85, 512), (3, 85, 2), (5, 80, 4)])
 def test_groups_equal_those_of_all_pairs_at_any_block_size(docs, texts, width, percent, block_docs):
-    similarity = Similarity(width, percent / 100, block_docs=block_docs)
+    similarity = Similarity(width, percent / 100, block_docs=block_docs, district_edits=50 * block_docs)
     assert rows_of(near_duplicate_groups(docs, similarity)) == all_pairs_groups(texts, width, percent)
 
 
+def test_no_link_is_lost_in_a_large_loose_family_or_around_a_common_passage(spark):
+    draw, original, texts = random.Random(0), prose(1, 60).split(), {}
+    for doc_id in range(900):
+        words = list(original)
+        for _ in range(draw.randint(1, 5)):
+            words[draw.randrange(60)] = draw.choice(["", "x", "y"])
+        texts[doc_id] = " ".join(words) if doc_id % 3 else f"{prose(2, 40)} {prose(doc_id, draw.randint(2, 25), 2)}"
+    groups = near_duplicate_groups(documents(spark, texts.items()), Similarity(3, 0.85, district_edits=2000))
+    assert rows_of(groups) == all_pairs_groups(texts, 3, 85)
+
+
 def test_the_query_on_sample_documents(spark, sample):
     texts = dict(table_rows(sample.root, "documents", "doc_id", "text"))
     assert rows_of(queries.near_duplicates(spark, sample.root)) == all_pairs_groups(texts, 3, 85)
