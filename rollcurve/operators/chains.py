@@ -158,7 +158,7 @@ def bars_on(chains: Chains, days: DataFrame, columns: Sequence[str], how: str =
     same_slice = " AND ".join(f"{key} = wanted_{key}" for key in chains.slice_keys)
     # As a plain equality the place would become a join key, and the bars would be shuffled by it.
     named_bar = f"place - wanted_place = 0 AND wanted_bits & {bit_of('trade_date')} <> 0"
-    joined = chains.bars.join(wanted.hint("shuffle_hash"), F.expr(f"{same_slice} AND {named_bar}"), how)
+    joined = chains.bars.join(wanted, F.expr(f"{same_slice} AND {named_bar}"), how)
     return joined.drop(*(f"wanted_{name}" for name in address))
 
 
@@ -176,4 +176,4 @@ def bars_within(chains: Chains, spans: DataFrame, start: str, end: str, columns:
 def join_contracts(chains: Chains, contracts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All bars of the ``contracts``, named by the chain keys and ``place``, with their ``columns``."""
     address = [*chains.keys, "place"]
-    return chains.bars.join(contracts.selectExpr(*address, *columns).hint("shuffle_hash"), address)
+    return chains.bars.join(contracts.selectExpr(*address, *columns), address)

@@ -43,7 +43,7 @@ def requested_series(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
     chains = chain_bars(bars, stored_entries(builds, bars), by=["build_id", "lanes", "roll_rule"])
     copies = stitch_with_offsets(chains).selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
-    served = shift_prices(copies.join(callers.hint("shuffle_hash"), ["build_id", "lane"]), when="is_backadjusted")
+    served = shift_prices(copies.join(callers, ["build_id", "lane"]), when="is_backadjusted")
     return served.selectExpr("request_id", "trade_date", "roll_rule AS rule_used", "contract", *BAR_VALUES)
 
 

@@ -26,6 +26,13 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One report compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal steps of different queries, on the driver or in a task, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution prints the whole plan for its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Bars compress well, so a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # The delivery monitor remembers every file, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
