@@ -6,6 +6,8 @@ tasks of the current stage. All stages but the last return the columns that they
 their names, and an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from rollcurve.llm.packing import pack_documents
 from rollcurve.llm.queries import piece_digests, read_table, toxicity_model
 from rollcurve.llm.repeated_lines import remove_repeated_lines
 from rollcurve.llm.toxicity import drop_toxic
-from rollcurve.session import materialize
+from rollcurve.session import build_session, materialize, scratch_scope
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
