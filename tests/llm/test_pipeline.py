@@ -49,4 +49,5 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
 @pytest.mark.parametrize(("rows", "packed_ids"), [(ROWS, {None, 2, 5, 6, 7}), ([], set())])
 def test_a_run_packs_what_is_left(spark, folder, rows, packed_ids):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == packed_ids
+    corpus_pipeline.main([folder, f"{folder}/packed"])
+    assert {row.doc_id for row in spark.read.parquet(f"{folder}/packed").collect()} == packed_ids
