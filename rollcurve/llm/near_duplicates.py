@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, found by banded min-max hashing and confirmed on whole sets.
 
 1. Documents with equal sets collapse to one, so exact copies cost one row each and no comparison.
-2. Every bucket elects as its leader the member that collides most. All buckets of one leader form
-   its neighbourhood, which therefore holds each candidate pair without any pair being listed.
+2. Every bucket goes to a leader, a document near it that collides most. All buckets of one leader
+   form its neighbourhood, which therefore holds each candidate pair without any pair being listed.
 3. A neighbourhood is cut into blocks of bounded size, each with a copy of the leader. A task finds
    the links inside a block and emits only a spanning forest.
 4. Members that reached the leader are connected across blocks already. For the others, the strays,
@@ -34,6 +34,9 @@ from rollcurve.session import materialize
 
 # A member counts as this many shingles in a block and edits in a district at least, which bounds their rows too.
 _LEAST_SHINGLES, _LEAST_EDITS = 4096, 16
+_VISITORS_PER_LANE = 100_000
+# A neighbourhood that would fit one task is still cut into this many districts and lanes, if it has the rows.
+_PARTS_FOR_PARALLELISM, _LEAST_ROWS_PER_PART = 8, 128
 # Among probes, this stands for all shingles of the leader.
 _LEADER_PROBE = 0
 
@@ -150,9 +153,12 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
             F.collect_set("bucket").alias("buckets"),
         )
     ).selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
-    leaders = materialize(colliding.groupBy("bucket").agg(F.expr("max(struct(collisions, doc_id)).doc_id AS leader")))
-    led = colliding.join(leaders, "bucket").where("doc_id != leader")
-    return materialize(led.select("leader", "doc_id", "n_shingles").distinct())
+    elected = materialize(colliding.groupBy("bucket").agg(F.expr("max(struct(collisions, doc_id)) AS elected")))
+    led = materialize(colliding.join(elected, "bucket").select("elected", "doc_id", "n_shingles").distinct())
+    # An elected document hands its buckets on to the best one elected in any bucket that it is in.
+    heirs = led.groupBy(F.col("doc_id").alias("giver")).agg(F.expr("max(elected).doc_id AS leader"))
+    handed_on = led.join(materialize(heirs), F.expr("elected.doc_id = giver")).where("doc_id != leader")
+    return materialize(handed_on.select("leader", "doc_id", "n_shingles").distinct())
 
 
 def _block_seats(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
@@ -202,6 +208,7 @@ def _compare_within_blocks(seated_texts: DataFrame, similarity: Similarity) -> D
 class _Party(NamedTuple):
     leader: int
     district: int
+    lane: int
     is_visitor: bool
     hub: int
     size: int
@@ -218,7 +225,7 @@ def _compare_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
             yield from map(_Party, *(piece[name].to_pylist() for name in _Party._fields[:-1]), unpacked)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for (_, _, are_visitors), group in groupby(parties(batches), lambda party: party[:3]):
+        for (*_, are_visitors), group in groupby(parties(batches), lambda party: party[:4]):
             if not are_visitors:
                 *_, hubs, sizes, sets = zip(*group)
                 hubs, index = np.array(hubs), LinkIndex(sets, sizes, threshold)
@@ -227,19 +234,31 @@ def _compare_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
                 met = unite(hubs, index.linked(visitor.edits, visitor.size)).tolist()
                 yield from ((visitor.hub, hub) for hub in met if hub != visitor.hub)
 
-    meetings = _meetings(members, similarity).repartition("leader", "district")
-    meetings = meetings.sortWithinPartitions("leader", "district", "is_visitor")
+    meetings = _meetings(members, similarity).repartition("leader", "district", "lane")
+    meetings = meetings.sortWithinPartitions("leader", "district", "lane", "is_visitor")
     return meetings.mapInArrow(lambda batches: record_batches(links(batches), _LINKS), spark_schema(_LINKS))
 
 
 def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every member in its own district, and every stray in each where another member shares a probe with it."""
-    weight = f"sum(greatest(length(edits) DIV 8, {_LEAST_EDITS}))"
-    sizes = members.groupBy("leader").agg(F.expr(f"ceil({weight} / {similarity.district_edits}) AS districts"))
-    housed = members.join(materialize(sizes), "leader").selectExpr("*", "pmod(hash(doc_id), districts) AS district")
+    """Every member in its own district, and every stray in each where another member shares a probe with it.
+
+    A district's visitors are salted into lanes, each with a copy of its members.
+    """
+
+    def parts(by_size: str, rows: str) -> str:
+        return f"ceil(greatest({by_size}, least({rows} / {_LEAST_ROWS_PER_PART}, {_PARTS_FOR_PARALLELISM}), 1))"
+
+    by_edits = f"sum(greatest(length(edits) DIV 8, {_LEAST_EDITS})) / {similarity.district_edits}"
+    sizes = members.groupBy("leader").agg(
+        F.expr(parts(by_edits, "count(*)")).alias("districts"),
+        F.expr(parts(f"count_if(is_stray) / {_VISITORS_PER_LANE}", "count_if(is_stray)")).alias("lanes"),
+        F.bool_or("is_stray").alias("has_strays"),
+    )
+    housed = members.join(materialize(sizes.where("has_strays")), "leader")
+    housed = housed.selectExpr("*", "pmod(hash(doc_id), districts) AS district")
     offers = housed.selectExpr("leader", "district", "doc_id", "explode(probes) AS probe")
     lone_holder = F.expr("IF(min(doc_id) = max(doc_id), min(doc_id), NULL) AS lone_holder")
-    strays = members.where("is_stray")
+    strays = housed.where("is_stray").drop("district")
     routes = (
         strays.selectExpr("leader", "doc_id", "explode(probes) AS probe")
         .join(materialize(offers.groupBy("leader", "probe", "district").agg(lone_holder)), ["leader", "probe"])
@@ -247,8 +266,9 @@ def _meetings(members: DataFrame, similarity: Similarity) -> DataFrame:
         .select("leader", "doc_id", "district")
         .distinct()
     )
-    visitors = strays.join(routes, ["leader", "doc_id"]).withColumn("is_visitor", F.lit(True))
-    residents = housed.withColumn("is_visitor", F.lit(False))
+    visitors = strays.join(routes, ["leader", "doc_id"])
+    visitors = visitors.selectExpr("*", "true AS is_visitor", "pmod(xxhash64(doc_id, 1), lanes) AS lane")
+    residents = housed.selectExpr("*", "false AS is_visitor", "explode(sequence(0, lanes - 1)) AS lane")
     return residents.select(*_Party._fields).union(visitors.select(*_Party._fields))
 
 
