@@ -41,7 +41,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         forest = materialize(_contract(graph, tasks, salt=len(levels)))
         largest = F.expr("max(struct(size, xxhash64(root), root)).root AS hub")
         homes = materialize(forest.groupBy("node").agg(largest, F.min("lowest").alias("lowest")))
-        bridges = forest.select("node", "root").join(homes, "node").where("root != hub")
+        # Two tasks may draw the same root. A bridge from it to itself then passes the lowest node on.
+        sightings = forest.selectExpr("node", "root", "lowest AS lowest_there").join(homes, "node")
+        bridges = sightings.where("root != hub OR lowest_there != lowest")
         graph = materialize(bridges.groupBy(F.col("root").alias("node"), "hub").agg(F.min("lowest").alias("lowest")))
         levels.append(homes)
     labels = levels.pop() if levels else graph

@@ -99,3 +99,12 @@ def test_components_of_a_sorted_path_a_shuffled_path_and_a_hub_over_several_leve
     found = connected_components(spark.createDataFrame(links, "node BIGINT, hub BIGINT"), links_per_task=100)
     wanted = [(n, nodes[0]) for nodes in (range(200), range(1000, 1200), [*range(5000, 5300), 9999]) for n in nodes]
     assert rows_of(found) == wanted
+
+
+def test_components_of_many_small_random_trees(spark):
+    """Tasks often draw the same root for different parts of a tree, only one of which has its least node."""
+    draw = random.Random(0)
+    trees = np.reshape(draw.sample(range(6000), 6000), (-1, 6)).tolist()
+    links = [(node, draw.choice(tree[:at])) for tree in trees for at, node in enumerate(tree) if at]
+    found = connected_components(spark.createDataFrame(links, "node BIGINT, hub BIGINT"), links_per_task=1000)
+    assert rows_of(found) == sorted((node, min(tree)) for tree in trees for node in tree)
