@@ -105,7 +105,7 @@ def _repeated_spans(texts: DataFrame, min_words: int, group_suffixes: int, passe
 
     def deep_leaves(number: int) -> DataFrame:
         blocks = _suffix_blocks(texts, min_words, crowded, range(number, groups * passes, passes), group_suffixes)
-        forests = blocks.repartition(groups, "group").groupBy("group")
+        forests = blocks.repartitionById(groups, "group").groupBy("group")
         return forests.applyInArrow(lambda forest: _deep_leaves(forest, groups * passes), _block_schema(_PLACE))
 
     leaves = reduce(DataFrame.union, [materialize(deep_leaves(number)) for number in range(passes)])
@@ -142,7 +142,10 @@ def _prefix_counts(texts: DataFrame, min_words: int) -> np.ndarray:
 
 
 def _suffix_blocks(texts: DataFrame, min_words: int, crowded: Broadcast, groups: range, buffered: int) -> DataFrame:
-    """The suffixes that belong to ``groups``, packed into one row per group and ``buffered`` suffixes."""
+    """The suffixes that belong to ``groups``, packed into one row per group and ``buffered`` suffixes.
+
+    Rows name a group by its position in ``groups``.
+    """
 
     def routed(piece: pa.RecordBatch) -> tuple[_Suffixes, np.ndarray, np.ndarray]:
         words = Words(utf8(piece["text"]))
@@ -162,12 +165,13 @@ def _suffix_blocks(texts: DataFrame, min_words: int, crowded: Broadcast, groups:
         starts = (firsts[own] - words.bounds[rows]).astype(np.int32)
         is_unsplit = np.zeros(len(firsts), bool)
         is_unsplit[unsplit] = True
-        return _Suffixes(branches, prefixes[-1][own], doc_ids, versions, starts), group[own], is_unsplit[own]
+        suffixes = _Suffixes(branches, prefixes[-1][own], doc_ids, versions, starts)
+        return suffixes, group[own] // groups.step, is_unsplit[own]
 
     def flush(held: list) -> pa.RecordBatch:
         parts, group, is_unsplit = zip(*held)
         suffixes = _Suffixes.concatenate(parts)
-        return _packed(suffixes._asdict(), *_spread(suffixes, *map(np.concatenate, (group, is_unsplit)), groups))
+        return _packed(suffixes._asdict(), *_spread(suffixes, *map(np.concatenate, (group, is_unsplit)), len(groups)))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -182,7 +186,7 @@ def _suffix_blocks(texts: DataFrame, min_words: int, crowded: Broadcast, groups:
     return texts.mapInArrow(blocks, _block_schema(_Suffixes._fields))
 
 
-def _spread(suffixes: _Suffixes, group: np.ndarray, is_unsplit: np.ndarray, groups: range) -> tuple:
+def _spread(suffixes: _Suffixes, group: np.ndarray, is_unsplit: np.ndarray, groups: int) -> tuple:
     """Choose what to send where, as positions in ``suffixes`` and their groups.
 
     No prefix splits a passage that a large part of the corpus shares. But its leaves in this buffer
@@ -193,21 +197,21 @@ def _spread(suffixes: _Suffixes, group: np.ndarray, is_unsplit: np.ndarray, grou
     leaves, node_starts = deep_nodes(suffixes.branches[unsplit], suffixes.tips[unsplit])
     leaves = unsplit[leaves]
     envoys = leaves[node_starts]
-    lots = mix(suffixes.tips[envoys] + suffixes.doc_ids[envoys].view(np.uint64)) % len(groups)
+    lots = mix(suffixes.tips[envoys] + suffixes.doc_ids[envoys].view(np.uint64)) % groups
     moved = group.copy()
-    moved[leaves] = np.repeat(groups.start + lots * groups.step, np.diff(node_starts, append=len(leaves)))
+    moved[leaves] = np.repeat(lots, np.diff(node_starts, append=len(leaves)))
     return np.append(np.arange(len(group)), envoys), np.append(moved, group[envoys])
 
 
 def _block_schema(names: Iterable[str]) -> str:
-    return ", ".join(["group BIGINT", *(f"{name} BINARY" for name in names)])
+    return ", ".join(["group INT", *(f"{name} BINARY" for name in names)])
 
 
 def _packed(columns: Mapping[str, np.ndarray], chosen: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
     """One row for each ``group`` of the ``chosen`` positions, with the bytes of their values in each column."""
     group, order = _sort_32(group)
     cuts = run_starts(group)
-    blocks = {"group": pa.array(group[cuts], pa.int64())}
+    blocks = {"group": pa.array(group[cuts], pa.int32())}
     for name, column in columns.items():
         offsets = (np.append(cuts, len(group)) * column.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column[chosen[order]])]
