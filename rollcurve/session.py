@@ -33,6 +33,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Bars compress well, so a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Every sort and aggregate of every task clears a page first, which by default has up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # The delivery monitor remembers every file, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
