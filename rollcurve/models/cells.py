@@ -23,6 +23,8 @@ from rollcurve.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_AT_ONCE = 4_000_000
+# Even after rounding a pivot is nearest to itself, so no cell is left without a resident.
+_MOST_SIMILAR_OTHER = math.nextafter(1, 0)
 # A fixed random number from 0 to 1 for each point. Those with the least are the pivots.
 _DRAW = "shiftrightunsigned(xxhash64(point), 11) / pow(2, 53)"
 
@@ -96,11 +98,14 @@ def _search_cell(cell: pa.Table, wanted: int) -> pa.Table:
     best, similarity = np.zeros((len(visitors), wanted), np.int64), np.zeros((len(visitors), wanted))
     if best.size:
         hosts, guests = as_matrix(residents["vector"]), as_matrix(visitors["vector"])
+        host_no = np.where(cell["is_resident"], np.cumsum(cell["is_resident"]) - 1, -1)[cell["is_visitor"]]
         step = max(_SCORES_AT_ONCE // len(hosts), 1)
         for part in (slice(start, start + step) for start in range(0, len(guests), step)):
-            scores = guests[part] @ hosts.T
+            scores = (guests[part] @ hosts.T).clip(-1, _MOST_SIMILAR_OTHER)
+            at_home = np.flatnonzero(host_no[part] >= 0)
+            scores[at_home, host_no[part][at_home]] = 1
             best[part] = np.argpartition(scores, -wanted, axis=1)[:, -wanted:]
-            similarity[part] = np.take_along_axis(scores, best[part], axis=1).clip(-1, 1)
+            similarity[part] = np.take_along_axis(scores, best[part], axis=1)
     names = residents["point"].combine_chunks().take(best.ravel())
     matches = pa.StructArray.from_arrays([similarity.ravel(), names], ["similarity", "point"])
     lists = pa.ListArray.from_arrays(np.arange(len(visitors) + 1, dtype=np.int32) * wanted, matches)
