@@ -33,10 +33,11 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none")
-# Names such as "has-sidebar" describe what lies beside an element, not the element.
-_ASIDE_REMARK = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_]\S*")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
+# Names such as "has-sidebar" or "category-social" tell what lies beside an element or what it is about, not what it is.
+_ASIDE_REMARK = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile("[a-z]+")
 
 
@@ -105,19 +106,27 @@ def tokenize(page: str) -> list[Token]:
 
 
 def _zone(name: str, attributes: str, around: str) -> str:
-    values = " ".join(_NAMING.findall(attributes)) if attributes else ""
-    names = set(_NAME_PART.findall(_ASIDE_REMARK.sub("", values))) if values else ()
+    names, is_hidden = _described(attributes) if attributes else ((), False)
     if name == "main" or "articlebody" in names:
         return ARTICLE
     if around in (FURNITURE, INSET) or name in ("html", "body"):
         return around
     if around == ARTICLE and (name == "header" or "header" in names):
         return ARTICLE
-    if name in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names) or attributes and _HIDDEN.search(attributes):
+    if name in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names) or is_hidden:
         return INSET if around == ARTICLE else FURNITURE
     return ARTICLE if name == "article" else around
 
 
+def _described(attributes: str) -> tuple[set[str], bool]:
+    """The words that name an element, and whether it is hidden. Addresses, titles and other free text have no say."""
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    naming = " ".join(values[key] for key in _NAMING_ATTRIBUTES if key in values)
+    classes, style = values.get("class", "").split(), values.get("style", "")
+    is_hidden = "hidden" in values or "hidden" in classes or bool(_NOT_DISPLAYED.search(style))
+    return set(_NAME_PART.findall(_ASIDE_REMARK.sub("", naming))), is_hidden
+
+
 def _decoded(text: str) -> str:
     """Resolve character references. One with more digits than Python reads as a number is out of range anyway."""
     try:

@@ -28,6 +28,9 @@ PAGES = {
     f"</header><p>One <a href=x>link</a>.<div class='ad wide'>{BODY}</div><p class=share>Share<p>Two."
     f"<form><input>Send</form></article><section id=comments><article><p>{BODY}</article></section></main>"
     f"<aside>{BODY}</aside><div>{BODY}</div>": "Head\n\nOne link.\n\nTwo.",
+    "<article><p>See <a title='the hidden cost'>this</a> and <a href='/find?id=menu'>that</a>.": "See this and that.",
+    "<article><p>One<p hidden>no<p style='top:0; display: none'>no<p class=hidden>no<p>Two": "One\n\nTwo",
+    "<article class='post category-social tag-cookies'><p>A recipe.": "A recipe.",
     "<article>" + f"<p><b>{BODY}" * 5000: "\n\n".join([BODY] * 5000),
     "<div>" * 20_000 + "deep &#" + "9" * 5000 + ";" + "</span>" * 20_000 + '<a href="' * 20_000: "deep \ufffd",
 }
