@@ -4,7 +4,7 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +67,13 @@ def score_roll_chances(examples: DataFrame, split_date: date) -> DataFrame:
     described = [name for name in examples.columns if name not in _FEATURES]
     if not cells.selectExpr("min(label) < max(label)").first()[0]:
         return later.selectExpr(*described, "0.5D AS probability")
-    learner = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4, weightCol="count", probabilityCol="chances")
-    scored = learner.fit(_encode(cells)).transform(_encode(later))
-    return scored.select(*described, vector_to_array(F.col("chances"))[1].alias("probability"))
+    learner = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4, weightCol="count")
+    model = learner.fit(cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_inputs())})"))))
+    # ``transform`` would send the model's training summary to the tasks, and with it the session,
+    # which cannot be serialized once it has observed a query.
+    terms = (f"{float(weight)}D * ({value})" for weight, value in zip(model.coefficients.toArray(), _inputs()))
+    log_odds = " + ".join([f"{model.intercept}D", *terms])
+    return later.selectExpr(*described, f"1 / (1 + exp(-({log_odds}))) AS probability")
 
 
 def _on_grid(examples: DataFrame) -> DataFrame:
@@ -80,15 +84,14 @@ def _on_grid(examples: DataFrame) -> DataFrame:
     return examples.withColumns(snapped)
 
 
-def _encode(examples: DataFrame) -> DataFrame:
-    """Add ``features``: how far each value is through each interval between its knots, 0 if it is null."""
+def _inputs() -> list[str]:
+    """What the model weighs: how far each value is through each interval between its knots, 0 if it is null."""
     ramps = [
         f"({_clamp(name, low, high)} - {low}D) / {high - low}D"
         for name, (_, knots) in _FEATURES.items()
         for low, high in pairwise(knots)
     ]
-    values = f"array({', '.join(ramps)}, DOUBLE(interest_share IS NULL))"
-    return examples.withColumn("features", array_to_vector(F.expr(values)))
+    return [*ramps, "DOUBLE(interest_share IS NULL)"]
 
 
 def _clamp(value: str, low: float, high: float) -> str:

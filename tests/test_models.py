@@ -15,7 +15,7 @@ from rollcurve.models.roll_timing import roll_examples, score_roll_chances
 from rollcurve.models.similar_charts import CANDIDATES, CELL_SIZE, most_similar
 from rollcurve.plans import models
 from rollcurve.plans.common import chains_in
-from rollcurve.session import materialize
+from rollcurve.session import materialize, materialize_measured
 from tests.compare import assert_same, expected, rows_of
 
 
@@ -132,6 +132,12 @@ def test_later_labels_do_not_reach_the_model(examples):
     assert_same(*(score_roll_chances(rows, models.SCORED_FROM).drop("rolls_soon") for rows in (examples, flipped)))
 
 
+def test_rolls_are_scored_in_a_session_that_has_observed_a_query(spark, examples):
+    materialize_measured(spark.range(3), total="count(*)")
+    chances = score_roll_chances(examples, models.SCORED_FROM).toPandas()["probability"]
+    assert chances.between(0, 1).all() and chances.nunique() > 1
+
+
 def test_without_both_labels_the_chance_is_even(examples):
     for rows, split_date in ((examples, date(1800, 1, 1)), (examples.where("rolls_soon"), models.SCORED_FROM)):
         assert set(rows_of(score_roll_chances(rows, split_date), "probability")) == {(0.5,)}
