@@ -20,6 +20,11 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    file_system, path = locate(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, path = locate(spark, folder)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from rollcurve.functions.codes import symbol_of
 from rollcurve.functions.prices import close_of, without_nan
 from rollcurve.functions.sql import named
+from rollcurve.partitions import input_bytes, spread_join
 from rollcurve.schemas import BAR_VALUES, LINE_VALUES
+from rollcurve.session import SPLIT_SKEWED_JOINS
 
 FETCH_ORDER = ("fetched_at", "file_id")
 FILE_KEY = ["file_id", "contract"]
@@ -53,9 +55,20 @@ def bars_from_lines(lines: DataFrame) -> DataFrame:
     return bars.selectExpr(f"{symbol_of('contract')} AS symbol", "contract", "trade_date", *BAR_VALUES, "file_id")
 
 
+def bars_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The bars of ``files``, however often each is listed, from tasks that do not grow with the ``lines``.
+
+    A set number of tasks would keep a flood of copies in one of them. So a session that splits such
+    floods sizes the tasks itself.
+    """
+    if lines.sparkSession.conf.get(SPLIT_SKEWED_JOINS).lower() == "true":
+        return bars_from_lines(lines_of(lines, files))
+    return bars_from_lines(spread_join(lines, files.selectExpr(*FILE_KEY).distinct(), FILE_KEY, input_bytes(lines)))
+
+
 def current_bars(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """The bars of each contract's most recently fetched file. Older files never fill in."""
-    return bars_from_lines(lines_of(lines, newest_files(deliveries)))
+    return bars_of_files(lines, newest_files(deliveries))
 
 
 def contract_lifetimes(bars: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from rollcurve.functions.codes import contract_code, month_letter_of, symbol_of, year_of
 from rollcurve.functions.daysets import bit_of, bits_from, slice_of
 from rollcurve.functions.sql import UP_TO_HERE, day_sort_key, over
-from rollcurve.operators.bars import FILE_KEY, bars_from_lines, lines_of
+from rollcurve.operators.bars import FILE_KEY, bars_of_files
 from rollcurve.operators.catalog import product_specs
+from rollcurve.partitions import input_bytes, spread
 from rollcurve.schemas import BAR_VALUES
 from rollcurve.session import materialize
 
@@ -30,11 +31,13 @@ class Chains:
     """The bars of many chains, partitioned by ``keys`` and ``slice_no``.
 
     ``keys`` are ``symbol`` and any other columns that tell one chain from another. ``bars`` also
-    has ``contract``, its ``place``, ``trade_date`` and the bar's values.
+    has ``contract``, its ``place``, ``trade_date`` and the bar's values. ``size`` is the bytes of
+    input behind them, which sets the number of tasks.
     """
 
     bars: DataFrame
     keys: tuple[str, ...]
+    size: float = 0
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -46,6 +49,10 @@ class Chains:
         """The partition of a window over one chain's bars of one day."""
         return (day_sort_key("symbol"), "trade_date", *self.slice_keys)
 
+    def gather(self, days: DataFrame) -> DataFrame:
+        """Bring each chain's ``days`` into one task, for any windows and aggregates over its series."""
+        return spread(days, self.keys, self.size)
+
 
 def chain_entries(specs: DataFrame) -> DataFrame:
     """Every ``contract`` that a spec's symbol, years and cycle name, with its ``place``."""
@@ -100,7 +107,7 @@ def chain_bars(
     and shuffled; a bar's other values come out null.
     """
     places = entries.selectExpr("contract", "symbol", "place", *(name for name in by if name in entries.columns))
-    return _slice(bars.drop("symbol").join(materialize(places), "contract"), by, values)
+    return _slice(bars.drop("symbol").join(materialize(places), "contract"), by, values, input_bytes(bars))
 
 
 def chain_files(
@@ -110,8 +117,8 @@ def chain_files(
 
     Choosing, cleaning and placing are all keyed by file, so together they shuffle the lines once.
     """
-    bars = bars_from_lines(lines_of(lines, files)).drop("symbol")
-    return _slice(with_file_places(bars, files, entries, by), by, values)
+    bars = bars_of_files(lines, files).drop("symbol")
+    return _slice(with_file_places(bars, files, entries, by), by, values, input_bytes(lines))
 
 
 def with_file_places(rows: DataFrame, files: DataFrame, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +128,7 @@ def with_file_places(rows: DataFrame, files: DataFrame, entries: DataFrame, by:
     return rows.join(places.repartition(*FILE_KEY), FILE_KEY)
 
 
-def _slice(bars: DataFrame, by: Sequence[str], values: Sequence[str]) -> Chains:
+def _slice(bars: DataFrame, by: Sequence[str], values: Sequence[str], size: float) -> Chains:
     # Dating the rolls reads one value and stitching reads all. Spark runs this shuffle once for both
     # only if their plans agree. So the values cross it as one array, which cannot be pruned, and
     # the null checks that a later join would add to one side are stated here for both.
@@ -130,11 +137,11 @@ def _slice(bars: DataFrame, by: Sequence[str], values: Sequence[str]) -> Chains:
     sliced = (
         bars.selectExpr(*address, f"{slice_of('trade_date')} AS slice_no", f"array({', '.join(values)}) AS bar")
         .where(" AND ".join(f"{name} IS NOT NULL" for name in (*address, "slice_no")))
-        .repartition("slice_no", *keys)
+        .transform(spread, ["slice_no", *keys], size)
     )
     carried = {name: f"bar[{index}]" for index, name in enumerate(values)}
     unpacked = (f"{carried.get(name, 'DOUBLE(NULL)')} AS {name}" for name in BAR_VALUES)
-    return Chains(sliced.selectExpr(*address, "slice_no", f"{CONTRACT_AT_PLACE} AS contract", *unpacked), keys)
+    return Chains(sliced.selectExpr(*address, "slice_no", f"{CONTRACT_AT_PLACE} AS contract", *unpacked), keys, size)
 
 
 def with_nearer_contract(chains: Chains, columns: Sequence[str]) -> Chains:

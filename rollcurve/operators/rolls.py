@@ -22,6 +22,7 @@ from rollcurve.operators.chains import (
     with_file_places,
     with_nearer_contract,
 )
+from rollcurve.partitions import spread
 
 EXPIRATION = "expiration"
 OPEN_INTEREST = "open_interest"
@@ -32,6 +33,9 @@ ROLL_RULES = (EXPIRATION, OPEN_INTEREST, EXP_MONTH)
 # falls back on it where there is no crossover.
 _EXPIRY_ROLL = f"IF(roll_rule = '{EXP_MONTH}', {month_start_before('{0}')}, {{0}})"
 
+# As day sets, the bars shrink to less than this share of their size.
+_DAY_SET_SHARE = 1 / 8
+
 
 def series_keys(chains: Chains) -> tuple[str, ...]:
     """The columns that tell one rolled series from another."""
@@ -59,7 +63,8 @@ def roll_calendar(chains: Chains, rules: Sequence[str] = ROLL_RULES) -> DataFram
     if OPEN_INTEREST in rules:
         bars = with_nearer_contract(chains, ["place", "open_interest"]).bars
         overtaken = "IF(open_interest > nearer_open_interest, nearer_place, NULL)"
-    return _calendar(_day_bits(bars, [*chains.slice_keys, "place"], overtaken), chains.keys, rules)
+    day_bits = _day_bits(bars, [*chains.slice_keys, "place"], overtaken)
+    return _calendar(spread(day_bits, chains.keys, chains.size * _DAY_SET_SHARE), chains.keys, rules)
 
 
 def expiry_rolls(files: DataFrame, lines: DataFrame, entries: DataFrame, rule: str) -> DataFrame:
@@ -132,8 +137,7 @@ def _day_bits(bars: DataFrame, contract_slice: Sequence[str], overtaken: str) ->
 
 def _calendar(day_bits: DataFrame, keys: Sequence[str], rules: Sequence[str]) -> DataFrame:
     contracts = (
-        day_bits.repartition(*keys)
-        .groupBy(*keys, "place")
+        day_bits.groupBy(*keys, "place")
         .agg(*named(last_date="max(last_date)", days="collect_list(struct(slice_no, bits, overtaken_place))"))
         .selectExpr("*", f"{CONTRACT_AT_PLACE} AS contract")
     )

@@ -144,7 +144,7 @@ def _with_gaps(bars: DataFrame, chains: Chains, values: Sequence[str]) -> DataFr
     exit_bar = f"IF(trade_date = exit_date, struct(contract, trade_date, {', '.join(values)}), NULL)"
     before = over(series_keys(chains), "seq, trade_date", BEFORE_HERE)
     return (
-        bars.repartition(*chains.keys)
+        chains.gather(bars)
         .selectExpr("*", f"last({exit_bar}, true) {before} AS outgoing")
         .selectExpr("*", "coalesce(close_price - outgoing.close_price, 0D) AS gap")
     )

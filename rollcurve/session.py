@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from rollcurve.folders import locate
 from rollcurve.functions.sql import named
 
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
+    # Only adaptive execution can size the tasks of such a join, and it counts compressed bytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Join lines to their files by hash, without sorting them, where each partition of files is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Folds and windows take long per byte, so small shuffles should still use every core.
