@@ -22,6 +22,7 @@ BY_FILE, BY_SLICE, BY_CHAIN = "file_id, contract", "slice_no, symbol", "symbol"
 LARGE_SHUFFLES = {
     "roll_variant_sweep": (BY_FILE, BY_SLICE, BY_CHAIN),
     "variant_report": (BY_FILE, BY_SLICE, BY_CHAIN),
+    "chain_cutoff_audit": (BY_FILE, BY_SLICE),
 }
 
 
