@@ -23,6 +23,7 @@ LARGE_SHUFFLES = {
     "roll_variant_sweep": (BY_FILE, BY_SLICE, BY_CHAIN),
     "variant_report": (BY_FILE, BY_SLICE, BY_CHAIN),
     "chain_cutoff_audit": (BY_FILE, BY_SLICE),
+    "holding_segments": (BY_FILE, BY_SLICE),
 }
 
 
