@@ -24,6 +24,7 @@ LARGE_SHUFFLES = {
     "variant_report": (BY_FILE, BY_SLICE, BY_CHAIN),
     "chain_cutoff_audit": (BY_FILE, BY_SLICE),
     "holding_segments": (BY_FILE, BY_SLICE),
+    "report_dispatch": (BY_FILE, BY_SLICE),
 }
 
 
