@@ -25,6 +25,7 @@ LARGE_SHUFFLES = {
     "chain_cutoff_audit": (BY_FILE, BY_SLICE),
     "holding_segments": (BY_FILE, BY_SLICE),
     "report_dispatch": (BY_FILE, BY_SLICE),
+    "roll_open_interest": (BY_FILE, BY_SLICE),
 }
 
 
