@@ -26,6 +26,7 @@ LARGE_SHUFFLES = {
     "holding_segments": (BY_FILE, BY_SLICE),
     "report_dispatch": (BY_FILE, BY_SLICE),
     "roll_open_interest": (BY_FILE, BY_SLICE),
+    "roll_schedule": (BY_FILE, BY_SLICE),
 }
 
 
