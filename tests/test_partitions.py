@@ -27,6 +27,7 @@ LARGE_SHUFFLES = {
     "report_dispatch": (BY_FILE, BY_SLICE),
     "roll_open_interest": (BY_FILE, BY_SLICE),
     "roll_schedule": (BY_FILE, BY_SLICE),
+    "roll_rule_comparison": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
 
