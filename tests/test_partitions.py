@@ -28,6 +28,7 @@ LARGE_SHUFFLES = {
     "roll_open_interest": (BY_FILE, BY_SLICE),
     "roll_schedule": (BY_FILE, BY_SLICE),
     "roll_rule_comparison": (BY_FILE, BY_SLICE, BY_CHAIN),
+    "forward_curve": (BY_FILE, BY_SLICE),
 }
 
 
