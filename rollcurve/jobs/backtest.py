@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcurve.operators.ema import with_ema
+from rollcurve.partitions import input_bytes, spread
 from rollcurve.sinks.warehouse import Warehouse
 from rollcurve.studies.trends import backtest_summary, follow_averages
 
@@ -15,4 +16,5 @@ def run_backtest(adjusted: DataFrame, warehouse: Warehouse, spans: Sequence[int]
     """Write every day of following each span's average of the ``adjusted`` closes, and return their summary."""
     columns = {f"ema_{span}": span for span in spans}
     averaged = with_ema(adjusted.selectExpr("symbol", "trade_date", "close_price"), ["symbol"], spans=columns)
-    return backtest_summary(warehouse.replace_table("backtest_days", follow_averages(averaged, columns)))
+    days = warehouse.replace_table("backtest_days", follow_averages(averaged, columns))
+    return backtest_summary(spread(days, ["symbol", "span"], input_bytes(days)))

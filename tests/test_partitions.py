@@ -29,6 +29,7 @@ LARGE_SHUFFLES = {
     "roll_schedule": (BY_FILE, BY_SLICE),
     "roll_rule_comparison": (BY_FILE, BY_SLICE, BY_CHAIN),
     "forward_curve": (BY_FILE, BY_SLICE),
+    "trend_backtest": (BY_FILE, BY_SLICE, BY_CHAIN, "symbol, span"),
 }
 
 
