@@ -30,6 +30,7 @@ LARGE_SHUFFLES = {
     "roll_rule_comparison": (BY_FILE, BY_SLICE, BY_CHAIN),
     "forward_curve": (BY_FILE, BY_SLICE),
     "trend_backtest": (BY_FILE, BY_SLICE, BY_CHAIN, "symbol, span"),
+    "roll_window_profile": (BY_FILE, BY_SLICE),
 }
 
 
