@@ -31,6 +31,7 @@ LARGE_SHUFFLES = {
     "forward_curve": (BY_FILE, BY_SLICE),
     "trend_backtest": (BY_FILE, BY_SLICE, BY_CHAIN, "symbol, span"),
     "roll_window_profile": (BY_FILE, BY_SLICE),
+    "report_backfill": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
 
