@@ -39,7 +39,7 @@ def roll_examples(chains: Chains, horizon_days: int = HORIZON_DAYS) -> DataFrame
     recently = over(roll, "trade_date", "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW")
     share = f"last({_incoming_share('open_interest')}, true) {over(roll, 'trade_date', UP_TO_HERE)}"
     delivery = f"make_date({year_of('from_contract')}, {month_of('from_contract')}, 1)"
-    return days.selectExpr(
+    return chains.gather(days).selectExpr(
         *roll,
         "trade_date",
         "roll_date",

@@ -8,14 +8,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from rollcurve.models.roll_timing import roll_examples
 from rollcurve.partitions import BYTES_PER_TASK, input_bytes, spread
+from rollcurve.plans.common import chains_in
 from rollcurve.plans.registry import named_queries
 from rollcurve.plans.sql import has_statement
 from rollcurve.session import SPLIT_SKEWED_JOINS
 from tests.compare import assert_same, expected
 from tests.faults import session_with
 
-QUERIES = named_queries()
+QUERIES = named_queries() | {
+    "roll_examples": lambda spark, root: roll_examples(chains_in(spark, root)),
+}
 
 # The keys of each query's shuffles of lines, bars and series.
 BY_FILE, BY_SLICE, BY_CHAIN = "file_id, contract", "slice_no, symbol", "symbol"
@@ -32,6 +36,7 @@ LARGE_SHUFFLES = {
     "trend_backtest": (BY_FILE, BY_SLICE, BY_CHAIN, "symbol, span"),
     "roll_window_profile": (BY_FILE, BY_SLICE),
     "report_backfill": (BY_FILE, BY_SLICE, BY_CHAIN),
+    "roll_examples": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
 
