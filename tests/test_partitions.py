@@ -37,6 +37,7 @@ LARGE_SHUFFLES = {
     "roll_window_profile": (BY_FILE, BY_SLICE),
     "report_backfill": (BY_FILE, BY_SLICE, BY_CHAIN),
     "roll_examples": (BY_FILE, BY_SLICE, BY_CHAIN),
+    "contract_lifetimes": (BY_FILE,),
 }
 
 
