@@ -16,7 +16,7 @@ from rollcurve.functions.daysets import bit_of, bits_from, slice_of
 from rollcurve.functions.sql import UP_TO_HERE, day_sort_key, named, over
 from rollcurve.operators.bars import FILE_KEY, bars_of_files
 from rollcurve.operators.catalog import product_specs
-from rollcurve.partitions import input_bytes, spread
+from rollcurve.partitions import input_bytes, spread, spread_join
 from rollcurve.schemas import BAR_VALUES
 from rollcurve.session import materialize
 
@@ -200,4 +200,4 @@ def bars_within(chains: Chains, spans: DataFrame, start: str, end: str, columns:
 def join_contracts(chains: Chains, contracts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All bars of the ``contracts``, named by the chain keys and ``place``, with their ``columns``."""
     address = [*chains.keys, "place"]
-    return chains.bars.join(contracts.selectExpr(*address, *columns), address)
+    return spread_join(chains.bars, contracts.selectExpr(*address, *columns), address, chains.size)

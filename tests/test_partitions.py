@@ -38,6 +38,7 @@ LARGE_SHUFFLES = {
     "report_backfill": (BY_FILE, BY_SLICE, BY_CHAIN),
     "roll_examples": (BY_FILE, BY_SLICE, BY_CHAIN),
     "contract_lifetimes": (BY_FILE,),
+    "adjacent_contract_pairs": (BY_FILE, BY_SLICE, "symbol, place"),
 }
 
 
