@@ -41,8 +41,10 @@ def chains_in(
 
 
 def closes_in(spark: SparkSession, sf_dir: str, is_backadjusted: bool) -> DataFrame:
-    """Each product's continuous close under the open-interest rule."""
-    return continuous_series(chains_in(spark, sf_dir, CLOSES_ONLY), is_backadjusted=is_backadjusted)
+    """Each product's continuous close under the open-interest rule, partitioned by product."""
+    chains = chains_in(spark, sf_dir, CLOSES_ONLY)
+    closes = continuous_series(chains, is_backadjusted=is_backadjusted)
+    return closes if is_backadjusted else chains.gather(closes)
 
 
 def averaged_closes_in(spark: SparkSession, sf_dir: str, is_backadjusted: bool) -> DataFrame:

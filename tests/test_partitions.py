@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from rollcurve.models.roll_timing import roll_examples
+from rollcurve.models.similar_charts import chart_shapes
 from rollcurve.partitions import BYTES_PER_TASK, input_bytes, spread
-from rollcurve.plans.common import chains_in
+from rollcurve.plans.common import chains_in, closes_in
 from rollcurve.plans.registry import named_queries
 from rollcurve.plans.sql import has_statement
 from rollcurve.session import SPLIT_SKEWED_JOINS
@@ -19,6 +20,9 @@ from tests.faults import session_with
 
 QUERIES = named_queries() | {
     "roll_examples": lambda spark, root: roll_examples(chains_in(spark, root)),
+    "chart_shapes": lambda spark, root: chart_shapes(closes_in(spark, root, False), bars=5).selectExpr(
+        "symbol", "posexplode(vector)"
+    ),
 }
 
 # The keys of each query's shuffles of lines, bars and series.
@@ -39,6 +43,7 @@ LARGE_SHUFFLES = {
     "roll_examples": (BY_FILE, BY_SLICE, BY_CHAIN),
     "contract_lifetimes": (BY_FILE,),
     "adjacent_contract_pairs": (BY_FILE, BY_SLICE, "symbol, place"),
+    "chart_shapes": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
 
