@@ -44,6 +44,7 @@ LARGE_SHUFFLES = {
     "contract_lifetimes": (BY_FILE,),
     "adjacent_contract_pairs": (BY_FILE, BY_SLICE, "symbol, place"),
     "chart_shapes": (BY_FILE, BY_SLICE, BY_CHAIN),
+    "daily_ema": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
 
