@@ -45,6 +45,7 @@ LARGE_SHUFFLES = {
     "adjacent_contract_pairs": (BY_FILE, BY_SLICE, "symbol, place"),
     "chart_shapes": (BY_FILE, BY_SLICE, BY_CHAIN),
     "daily_ema": (BY_FILE, BY_SLICE, BY_CHAIN),
+    "front_contract_board": (BY_FILE, BY_SLICE),
 }
 
 
