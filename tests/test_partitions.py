@@ -46,6 +46,7 @@ LARGE_SHUFFLES = {
     "chart_shapes": (BY_FILE, BY_SLICE, BY_CHAIN),
     "daily_ema": (BY_FILE, BY_SLICE, BY_CHAIN),
     "front_contract_board": (BY_FILE, BY_SLICE),
+    "highest_interest_series": (BY_FILE, BY_SLICE),
 }
 
 
