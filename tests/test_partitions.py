@@ -47,6 +47,7 @@ LARGE_SHUFFLES = {
     "daily_ema": (BY_FILE, BY_SLICE, BY_CHAIN),
     "front_contract_board": (BY_FILE, BY_SLICE),
     "highest_interest_series": (BY_FILE, BY_SLICE),
+    "roll_gaps": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
 
