@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from rollcurve.functions.codes import symbol_of
 from rollcurve.functions.prices import close_of, without_nan
 from rollcurve.functions.sql import named
-from rollcurve.partitions import input_bytes, spread_join
+from rollcurve.partitions import input_bytes, spread_join, task_count
 from rollcurve.schemas import BAR_VALUES, LINE_VALUES
 from rollcurve.session import SPLIT_SKEWED_JOINS
 
@@ -59,11 +59,13 @@ def bars_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The bars of ``files``, however often each is listed, from tasks that do not grow with the ``lines``.
 
     A set number of tasks would keep a flood of copies in one of them. So a session that splits such
-    floods sizes the tasks itself.
+    floods sizes the tasks itself, as long as it has enough shuffle partitions to make them from.
     """
-    if lines.sparkSession.conf.get(SPLIT_SKEWED_JOINS).lower() == "true":
+    settings, size = lines.sparkSession.conf, input_bytes(lines)
+    has_partitions = (task_count(lines, size) or 1) <= int(settings.get("spark.sql.shuffle.partitions"))
+    if has_partitions and settings.get(SPLIT_SKEWED_JOINS).lower() == "true":
         return bars_from_lines(lines_of(lines, files))
-    return bars_from_lines(spread_join(lines, files.selectExpr(*FILE_KEY).distinct(), FILE_KEY, input_bytes(lines)))
+    return bars_from_lines(spread_join(lines, files.selectExpr(*FILE_KEY).distinct(), FILE_KEY, size))
 
 
 def current_bars(deliveries: DataFrame, lines: DataFrame) -> DataFrame:

@@ -101,3 +101,11 @@ def test_large_shuffles_are_not_merged_and_give_the_same_rows(spark, runs, hosti
     shuffles = dict(re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plans))
     assert set(shuffles) == set(LARGE_SHUFFLES[name])
     assert int(shuffles[BY_FILE]) == tasks
+
+
+def test_a_session_that_splits_floods_gets_more_tasks_than_its_shuffle_partitions(spark, hostile, tasks):
+    share = math.ceil(input_bytes(hostile.lines) / tasks)
+    settings = {BYTES_PER_TASK: str(share), SPLIT_SKEWED_JOINS: "true", "spark.sql.shuffle.partitions": "4"}
+    rows = QUERIES["chain_cutoff_audit"](session_with(spark, settings), hostile.root)
+    assert f"hashpartitioning({BY_FILE}, {tasks}), REPARTITION_BY_NUM" in plan_of(rows)
+    assert_same(rows, expected(hostile.root, "chain_cutoff_audit"))
