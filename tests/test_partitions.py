@@ -50,6 +50,10 @@ LARGE_SHUFFLES = {
     "roll_gaps": (BY_FILE, BY_SLICE, BY_CHAIN),
 }
 
+CLEANING_LINES = [
+    "holding_segments",
+]
+
 
 @pytest.fixture(scope="module")
 def tasks(spark) -> int:
@@ -109,3 +113,11 @@ def test_a_session_that_splits_floods_gets_more_tasks_than_its_shuffle_partition
     rows = QUERIES["chain_cutoff_audit"](session_with(spark, settings), hostile.root)
     assert f"hashpartitioning({BY_FILE}, {tasks}), REPARTITION_BY_NUM" in plan_of(rows)
     assert_same(rows, expected(hostile.root, "chain_cutoff_audit"))
+
+
+@pytest.mark.parametrize("name", CLEANING_LINES)
+def test_few_shuffle_partitions_do_not_limit_the_cleaning_tasks(spark, hostile, tasks, name):
+    share = math.ceil(input_bytes(hostile.lines) / tasks)
+    settings = {BYTES_PER_TASK: str(share), SPLIT_SKEWED_JOINS: "true", "spark.sql.shuffle.partitions": "4"}
+    plan = plan_of(QUERIES[name](session_with(spark, settings), hostile.root))
+    assert f"hashpartitioning({BY_FILE}, {tasks}), REPARTITION_BY_NUM" in plan
