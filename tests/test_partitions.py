@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from rollcurve.models.roll_timing import roll_examples
 from rollcurve.models.similar_charts import chart_shapes
+from rollcurve.operators.reports import series_ends
 from rollcurve.partitions import BYTES_PER_TASK, input_bytes, spread
 from rollcurve.plans.common import chains_in, closes_in
 from rollcurve.plans.registry import named_queries
@@ -19,6 +20,7 @@ from tests.compare import assert_same, expected
 from tests.faults import session_with
 
 QUERIES = named_queries() | {
+    "series_ends": lambda spark, root: series_ends(chains_in(spark, root)),
     "roll_examples": lambda spark, root: roll_examples(chains_in(spark, root)),
     "chart_shapes": lambda spark, root: chart_shapes(closes_in(spark, root, False), bars=5).selectExpr(
         "symbol", "posexplode(vector)"
@@ -52,6 +54,7 @@ LARGE_SHUFFLES = {
 
 CLEANING_LINES = [
     "holding_segments",
+    "series_ends",
 ]
 
 
