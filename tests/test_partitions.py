@@ -55,6 +55,7 @@ LARGE_SHUFFLES = {
 CLEANING_LINES = [
     "holding_segments",
     "series_ends",
+    "roll_open_interest",
 ]
 
 
