@@ -56,6 +56,7 @@ CLEANING_LINES = [
     "holding_segments",
     "series_ends",
     "roll_open_interest",
+    "roll_schedule",
 ]
 
 
