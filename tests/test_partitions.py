@@ -57,6 +57,7 @@ CLEANING_LINES = [
     "series_ends",
     "roll_open_interest",
     "roll_schedule",
+    "roll_rule_comparison",
 ]
 
 
