@@ -58,6 +58,7 @@ CLEANING_LINES = [
     "roll_open_interest",
     "roll_schedule",
     "roll_rule_comparison",
+    "forward_curve",
 ]
 
 
