@@ -60,6 +60,7 @@ CLEANING_LINES = [
     "roll_rule_comparison",
     "forward_curve",
     "roll_window_profile",
+    "contract_lifetimes",
 ]
 
 
