@@ -61,6 +61,7 @@ CLEANING_LINES = [
     "forward_curve",
     "roll_window_profile",
     "contract_lifetimes",
+    "daily_ema",
 ]
 
 
