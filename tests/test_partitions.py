@@ -64,6 +64,7 @@ CLEANING_LINES = [
     "daily_ema",
     "front_contract_board",
     "highest_interest_series",
+    "roll_gaps",
 ]
 
 
