store_compaction: scan the lines once for all later weeks

Symptom: Replaying landings read nearly all of contract_bars, and all of deliveries, again for every week.
Evidence: A week's file ids lie all over the table, so the range filter skipped little. On 7.7 million lines and 17 weeks, the run had read 111.3 million rows in 145 scans and 220 stages when it was stopped in the last update.
Fix: Choose each week's files in one pass, and set the lines of all weeks after the first aside in a scratch table partitioned by week. Every update is still applied to the store, and reads only its own partition.
Effect: at 1 GB of input CPU 2770 -> 1843 s, shuffle 8.06 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 5.58 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9929 -> 6930 s, shuffle 48.06 -> 48.73 GB, spill 0.00 -> 0.00 GB, read 121.26 -> 32.13 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2642 -> 1736 s, shuffle 8.06 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 5.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -115,6 +115,16 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(measures, *named(**aggregates))), measures.get
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize`` with a folder for each value of ``column``, so that a filter on it reads no other rows."""
+    spark = rows.sparkSession
+    table = new_scratch_folder(spark)
+    with setting(spark, _DROP_SHUFFLES, "true"):
+        rows.write.partitionBy(column).parquet(table)
+    _made_in_scope.get([]).append(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 def together(*steps: Callable) -> list:
     """Run independent steps at the same time, so that none leaves the cluster idle, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,14 +1,15 @@
 """Keyed tables and the loads: replacing whole keys, repeating a run, and stopping part way."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollcurve.jobs.load import load_contracts
-from rollcurve.jobs.store import store_deliveries
+from rollcurve.jobs.store import replay_landings, store_deliveries
 from rollcurve.operators.lookup import SCAN_RANGES, narrow_scan
 from rollcurve.session import materialize
 from rollcurve.sinks.keyed_table import KeyedTable
@@ -82,6 +83,40 @@ def test_a_compacted_store_is_sorted_and_still_refuses_older_files(spark, hostil
     assert_same(store.read().drop("from_inbox"), expected(hostile.root, "current_bars"))
 
 
+def test_later_weeks_share_one_scan_of_the_lines_whatever_their_files_hold(spark, tmp_path, warehouse, monkeypatch):
+    market, day = Market(), date(2024, 1, 2)
+    for contract in ("DH2024", "DM2024", "DU2024", ""):
+        market.deliver(contract, [line(day, 1)])
+    market.deliver("DH2024", [line(day, 2), line(None, 3), line(day, None)], run_id=2)
+    market.deliver("DM2024", [], run_id=2)
+    market.deliver("DM2024", [line(day, 4)], minute=5, delay=timedelta(weeks=7).total_seconds())
+    market.deliver("", [line(day, 5)], run_id=3)
+    market.deliver("", [line(day, float("nan"))], run_id=3, minute=1)
+    for name in ("deliveries", "contract_bars"):
+        market.rows[name] *= 2
+    tables, write, inputs = market.write(spark, tmp_path), DataFrameWriter.parquet, []
+
+    def noting_write(writer: DataFrameWriter, path: str) -> None:
+        inputs.extend(Path(file).stem for file in writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    replay_landings(tables.deliveries, tables.lines, warehouse)
+    assert_same(warehouse.bar_store.read().drop("from_inbox"), expected(tables.root, "store_compaction"))
+    assert [folder.keys for folder in warehouse.bar_store.live_folders()] == [4, 2, 1]
+    assert (inputs.count("contract_bars"), inputs.count("deliveries")) == (2, 1)
+
+
+@pytest.mark.parametrize("weeks", [0, 1, 2])
+def test_a_replay_needs_no_lines_after_its_first_week(spark, tmp_path, warehouse, weeks):
+    market = Market()
+    for run_id, lines in [(1, [line(date(2024, 1, 2), 1)]), (2, [])][:weeks]:
+        market.deliver("DH2024", lines, run_id)
+    tables = market.write(spark, tmp_path)
+    replay_landings(tables.deliveries, tables.lines, warehouse)
+    assert rows_of(warehouse.bar_store.read(), "close_price") == ([(1,)] if weeks == 1 else [])
+
+
 @pytest.fixture(scope="module")
 def large_table(spark, tmp_path_factory) -> KeyedTable:
     """A million names, of which one holds a third of the rows."""
